@@ -1,0 +1,71 @@
+"""Tables that a stream rewrites batch by batch, safely under replay."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from cuffline.schemas import Fields, ddl
+from cuffline.storage import Location, empty
+
+BEFORE_FIRST_BATCH = -1
+
+_SLOTS = range(3)
+_MARKER = "_version_"
+
+
+class _Version(NamedTuple):
+    batch_id: int
+    generation: int
+    slot: int
+
+
+class SnapshotTable:
+    """A table with its last few versions in rotating folders, each marked once it is complete.
+
+    A batch builds on the version from before it and never overwrites that one, so a replayed
+    batch starts from the same rows, and readers never see half a version.
+    """
+
+    def __init__(self, location: Location, fields: Fields) -> None:
+        self.location = location
+        self.fields = fields
+
+    def exists(self) -> bool:
+        return bool(self._versions())
+
+    def read(self) -> DataFrame:
+        """The latest version, or no rows if there is none."""
+        return self._load(self._versions())
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The version that this batch builds on."""
+        versions = self._versions()
+        if versions and versions[-1].batch_id > batch_id:
+            raise ValueError(f"{self.location} is ahead of batch {batch_id}: wrong progress folder?")
+        return self._load([version for version in versions if version.batch_id < batch_id])
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store the version after a batch or, without one, a revision of the latest version."""
+        versions = self._versions()
+        latest = versions[-1] if versions else _Version(BEFORE_FIRST_BATCH, 0, -1)
+        batch_id = latest.batch_id if batch_id is None else batch_id
+        earlier = [version.slot for version in versions if version.batch_id < batch_id]
+        folder = self._folder_of(min(set(_SLOTS) - {latest.slot, *earlier[-1:]}))
+        rows.selectExpr(*self.fields).write.mode("overwrite").parquet(folder.path)
+        (folder / f"{_MARKER}{batch_id}_{latest.generation + 1}").write_text()
+
+    def _versions(self) -> list[_Version]:
+        return sorted(
+            _Version(*map(int, marker.split("_")), slot)
+            for slot in map(int, self.location.names("slot-"))
+            for marker in self._folder_of(slot).names(_MARKER)
+        )
+
+    def _folder_of(self, slot: int) -> Location:
+        return self.location / f"slot-{slot}"
+
+    def _load(self, versions: list[_Version]) -> DataFrame:
+        spark, schema = self.location.spark, ddl(self.fields)
+        if not versions:
+            return empty(spark, schema)
+        return spark.read.schema(schema).parquet(self._folder_of(versions[-1].slot).path)
