@@ -7,7 +7,8 @@ training. The learner's repeated passes then cost the same however many readings
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -21,9 +22,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuffline.storage import Location, cached
+from cuffline.storage import Location, spooled
 
 SEED = 12345
+EXAMPLES_PER_TASK = 50_000
 
 _MODEL_TYPES = {kind.__name__: kind for kind in (DecisionTreeClassificationModel, LogisticRegressionModel)}
 
@@ -41,15 +43,21 @@ def as_vector(names: Sequence[str]) -> Column:
     return array_to_vector(F.array(*names).cast("array<double>"))
 
 
-def weighted_examples(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct combinations of these columns, each with its number of rows as `weight`.
+def merge_equal(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of these columns, each with its number of rows as `weight`."""
+    weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
+    return rows.groupBy(*columns).agg(weight.alias("weight"))
+
 
-    Their layout is fixed by their values, so that a learner that samples them is repeatable.
+@contextmanager
+def weighted_examples(rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
+    """The rows of `merge_equal`, held for a learner's passes.
+
+    Their layout is fixed by their values alone, so that a learner that samples is repeatable.
     """
-    weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    merged = rows.groupBy(*columns).agg(weight.alias("weight"))
-    return merged.repartition(tasks, *columns).sortWithinPartitions(*columns)
+    with spooled(merge_equal(rows, *columns)) as examples:
+        tasks = examples.count() // EXAMPLES_PER_TASK + 1
+        yield examples.repartition(tasks, *columns).sortWithinPartitions(*columns)
 
 
 @dataclass(frozen=True)
@@ -64,12 +72,17 @@ class Classifier:
     def train(
         cls, rows: DataFrame, features: Sequence[str], label: str, learner: Estimator
     ) -> Classifier:
-        with cached(weighted_examples(rows, *features, label), eager=False) as examples:
+        with weighted_examples(rows, *features, label) as examples:
             labels = sorted(examples.agg(F.collect_set(label)).first()[0])
             if not labels:
                 raise ValueError("there are no rows to train on")
             number = F.array_position(F.lit(labels), F.col(label)) - 1
-            encoded = examples.select(as_vector(features).alias("features"), number.alias("label"), "weight")
+            classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
+            encoded = examples.select(
+                as_vector(features).alias("features"),
+                number.cast("double").alias("label", metadata=classes),
+                "weight",
+            )
             return cls(learner.fit(encoded), list(features), labels)
 
     @classmethod

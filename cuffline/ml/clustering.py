@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.ml.classifier import SEED, as_vector, weighted_examples
-from cuffline.storage import cached, pin
+from cuffline.storage import pin
 
 POINT = ("mean_sys", "mean_dia")
 
@@ -21,7 +21,7 @@ def cluster_patients(profiles: DataFrame, clusters: int = 8) -> DataFrame:
     No cluster is empty, so there are fewer only if there are fewer distinct points.
     """
     patients = pin(profiles.select("id_patient", *POINT))
-    with cached(weighted_examples(patients, *POINT), eager=False) as points:
+    with weighted_examples(patients, *POINT) as points:
         centres = [tuple(row) for row in points.select(*POINT).take(clusters + 1)]
         if len(centres) > clusters:
             learner = KMeans(k=clusters, weightCol="weight", tol=TOLERANCE, maxIter=200, seed=SEED)

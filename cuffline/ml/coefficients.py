@@ -2,19 +2,21 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.ml.classifier import as_vector, weighted_examples
-from cuffline.storage import cached
 
 TERMS = ("systolique", "diastolique", "stress_level")
 
 # The loss is the mean log loss plus this factor times the sum of the squared weights.
 RIDGE_PENALTY = 0.005
 
-_SCHEMA = "term string, odds_ratio double, feature_mean double, feature_sd double"
+_SCHEMA = pa.schema(
+    {"term": pa.string()} | dict.fromkeys(("odds_ratio", "feature_mean", "feature_sd"), pa.float64())
+)
 
 
 def hypertension_odds(classified: DataFrame) -> DataFrame:
@@ -25,13 +27,12 @@ def hypertension_odds(classified: DataFrame) -> DataFrame:
     rows = classified.selectExpr(
         "*", "level AS stress_level", "double(type_anomalie = 'HYPERTENSION') AS label"
     )
-    with cached(weighted_examples(rows, *TERMS, "label"), eager=False) as examples:
+    with weighted_examples(rows, *TERMS, "label") as examples:
         scales, is_mixed = _scales(examples)
         odds = _fit(examples, scales) if is_mixed else [None] * (len(TERMS) + 1)
-    lines = zip(("intercept", *TERMS), odds, [(None, None), *scales])
-    return classified.sparkSession.createDataFrame(
-        [(term, ratio, *scale) for term, ratio, scale in lines], _SCHEMA
-    )
+    means, spreads = zip((None, None), *scales)
+    summary = pa.table([("intercept", *TERMS), odds, means, spreads], schema=_SCHEMA)
+    return classified.sparkSession.createDataFrame(summary)
 
 
 def _scales(examples: DataFrame) -> tuple[list[tuple], bool]:

@@ -59,7 +59,7 @@ def cross_validate(features: DataFrame, folder: Location, folds: int = FOLDS) ->
     A patient's fold depends on their id alone. A fold with nobody outside it scores one half.
     """
     folded = features.withColumn("fold", F.pmod(F.xxhash64("id_patient"), F.lit(folds)).cast("int"))
-    examples = pin(classifier.weighted_examples(folded, *FEATURES, "label_anomalie", "fold"))
+    examples = pin(classifier.merge_equal(folded, *FEATURES, "label_anomalie", "fold"))
     occupied = sorted(examples.agg(F.collect_set("fold")).first()[0])
 
     def score_fold(fold: int) -> DataFrame:

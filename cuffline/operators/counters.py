@@ -1,13 +1,13 @@
 """The counters of the consumer and the publisher, as closing totals or periodic snapshots."""
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuffline.functions.times import DAY, period_number, period_start, seconds_between
+from cuffline.functions.times import period_number, period_start, seconds_between, utc_day
 from cuffline.operators.routing import ROUTES
-from cuffline.operators.sequences import with_running_sums
 
 # Each counter with the condition under which a routed message or a published reading adds to it.
 CONSUMER_COUNTERS = {
@@ -45,22 +45,40 @@ def closing_totals(rows: DataFrame, counters: Mapping[str, str]) -> DataFrame:
 def counts_by_window(rows: DataFrame, counters: Mapping[str, str], seconds: int) -> DataFrame:
     """What each window of arrival time adds to the counters. `ts` is the window's end."""
     window_end = period_start(period_number("received_at", seconds) + 1, seconds)
-    return rows.groupBy(window_end.alias("ts")).agg(
-        F.min("received_at").alias("first_at"),
-        F.max("received_at").alias("last_at"),
+    return rows.groupBy(window_end.alias("ts"), utc_day(window_end).alias("day")).agg(
+        F.expr("unix_micros(min(received_at)) AS first_at"),
+        F.expr("unix_micros(max(received_at)) AS last_at"),
         *_counts(counters),
     )
 
 
-def snapshots(windows: DataFrame, before: Mapping[str, int], started_at: Column) -> DataFrame:
-    """The counters at each window's end, going on from `before`, and the first one's rate."""
-    amounts = {name: F.col(name) for name in before}
-    totals = {name: F.col(name) + value for name, value in before.items()}
-    rate = next(iter(totals.values())) / elapsed_seconds(started_at, "ts")
-    return with_running_sums(windows, [], ["ts"], period_number("ts", DAY), amounts).select(
-        "ts",
-        *(total.alias(name) for name, total in totals.items()),
-        F.bround(rate, 3).alias("debit_msg_par_sec"),
+def counts_by_day(windows: DataFrame, names: Iterable[str]) -> DataFrame:
+    return windows.groupBy("day").agg(
+        F.expr("min(first_at) AS first_at"),
+        F.expr("max(last_at) AS last_at"),
+        *(F.expr(f"sum({name}) AS {name}") for name in names),
+    )
+
+
+def snapshots(
+    windows: DataFrame, names: Sequence[str], openings: Mapping[dt.date, Sequence[int]], began: int
+) -> DataFrame:
+    """The counters at each window's end, and the first one's rate since `began` (microseconds).
+
+    Given the counters that each day opens with, the days add up their windows independently.
+    """
+    by_day = ", ".join(
+        f"DATE '{day}', array({', '.join(map(str, values))})" for day, values in openings.items()
+    )
+    totals = (
+        f"opening[{position}] + sum({name}) OVER (PARTITION BY day ORDER BY ts) AS {name}"
+        for position, name in enumerate(names)
+    )
+    rate = F.col(names[0]) / elapsed_seconds(F.timestamp_micros(F.lit(began)), "ts")
+    return (
+        windows.selectExpr("*", f"map({by_day})[day] AS opening")
+        .selectExpr("ts", *totals)
+        .withColumn("debit_msg_par_sec", F.bround(rate, 3))
     )
 
 

@@ -77,7 +77,7 @@ def label_crises(
     width = slice_seconds * MICROS_PER_SECOND
     rows = usable.withColumns(_rule_inputs()).selectExpr("*", f"{_slice('at', width)} AS slice")
     if carried is not None:
-        rows = _unslice_negative_counters(rows, carried)
+        rows = _unslice_damaged_counters(rows, carried)
 
     outcomes = _decisive_readings(rows, carried, width).mapInArrow(
         crisis_rule.tabulate_outcomes, from_arrow_schema(crisis_rule.OUTCOME)
@@ -119,10 +119,13 @@ def _slice(instant: str, width: int) -> str:
     return f"{instant} - pmod({instant}, {width}L)"
 
 
-def _unslice_negative_counters(rows: DataFrame, carried: DataFrame) -> DataFrame:
-    """Outcomes are tabulated from counter 0 up. A damaged saved counter below that, which the
-    rule itself never produces, is followed through a single slice instead."""
-    damaged = carried.where("counter < 0").selectExpr("id_patient", "0L AS _only_slice")
+def _unslice_damaged_counters(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """Follow a patient through a single slice if their saved counter is one the rule never leaves.
+
+    Outcomes are tabulated for the regular counters only.
+    """
+    regular = f"deadline IS NOT NULL OR counter BETWEEN 0 AND {crisis_rule.READINGS_TO_START - 1}"
+    damaged = carried.where(f"NOT ({regular})").selectExpr("id_patient", "0L AS _only_slice")
     return (
         rows.join(damaged, "id_patient", "left")
         .withColumn("slice", F.coalesce("_only_slice", "slice"))

@@ -134,6 +134,14 @@ def drop_entries(store: DataFrame, patients: DataFrame) -> DataFrame:
     return store.join(patients.select(state_key()), "state_key", "left_anti")
 
 
+def purge(store: DataFrame, patients: DataFrame, now: dt.datetime) -> DataFrame:
+    """The store without its crisis entries that have expired or belong to none of the patients."""
+    entries = read_entries(store)
+    expired = entries.where(F.col("expires_at") <= now)
+    unregistered = entries.join(patients, "id_patient", "left_anti")
+    return drop_entries(store, expired.unionByName(unregistered))
+
+
 def _state_if(condition: Column) -> list[Column]:
     return [
         F.coalesce(F.when(condition, F.col(name)), F.lit(default)).alias(name)

@@ -33,14 +33,14 @@ def start_tracking(restored: DataFrame) -> DataFrame:
     )
 
 
-def with_progress(readings: DataFrame, tracked: DataFrame) -> DataFrame:
+def with_progress(readings: DataFrame, tracked: DataFrame, *columns: str) -> DataFrame:
     """Add `is_behind`: the reading doesn't come after the last one applied for its patient.
 
     In a stream ordered by arrival, such a reading is a repeat that fell into a later batch.
+    Further `columns` of `tracked` come along.
     """
-    return readings.join(
-        tracked.select("id_patient", "last_at", "last_id"), "id_patient", "left"
-    ).selectExpr(
+    progress = tracked.select("id_patient", "last_at", "last_id", *columns)
+    return readings.join(progress, "id_patient", "left").selectExpr(
         "* EXCEPT (last_at, last_id)",
         "last_at IS NOT NULL AND array(unix_micros(received_at), reading_id)"
         " <= array(last_at, last_id) AS is_behind",

@@ -11,7 +11,7 @@ from cuffline.schemas import ORIGIN
 from cuffline.sinks.layout import ConsumerSinks, open_archive
 from cuffline.sources import tables
 from cuffline.sources.replay import DEFAULT_DELIVERIES, delivery_number
-from cuffline.storage import cached, new_workspace, pin
+from cuffline.storage import new_workspace, pin, spooled
 
 
 def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     index.declare()
     messages = tables.observation_messages(spark, data_dir)
     load = delivery_number(messages)
-    with cached(routing.route(messages).where(routing.ROUTES["index"])) as accepted:
+    with spooled(routing.route(messages).where(routing.ROUTES["index"])) as accepted:
         for number in range(DEFAULT_DELIVERIES):
             index.upsert(routing.index_documents(accepted.where(load == number)))
     return index.read().select(
@@ -96,7 +96,7 @@ def reunite_archive_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history from the archive and the index, with each observation's latest version."""
     sinks = _new_sinks(spark)
     sinks.index.declare()
-    with cached(_routed(spark, data_dir)) as routed:
+    with spooled(_routed(spark, data_dir)) as routed:
         run_together(
             spark,
             [

@@ -84,7 +84,7 @@ def concurrency(labelled: DataFrame) -> DataFrame:
     sweep = starts.selectExpr(
         "start_id",
         "id_praticien",
-        "inline(array((true, started), (false, greatest(started, deadline)))) AS (is_start, at)",
+        "stack(2, true, started, false, greatest(started, deadline)) AS (is_start, at)",
     ).selectExpr(
         "* EXCEPT (at)",
         "timestamp_micros(at) AS at",

@@ -5,19 +5,35 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Run-time settings that the jobs depend on: the last of a repeated JSON member counts, and a
-# join partition swollen by one patient is split even if that costs a further shuffle.
+# partition swollen by one patient or one day is split, even if that costs a further shuffle.
 REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Streams plan the same queries for every micro-batch, so planning is kept cheap and generated
+# code is kept for reuse.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Without its native library Hadoop starts a process for every local file that it creates or
+# renames. On one machine, these settings spare the checksum files and most of those processes.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -25,10 +41,11 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session suited to the jobs. Without `master`, spark-submit's choice holds."""
-    builder = SparkSession.builder.appName("cuffline")
+    chosen = dict(DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return prepare(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())
+        chosen |= {"spark.master": master, **(LOCAL_SETTINGS if is_local(master) else {})}
+    builder = SparkSession.builder.appName("cuffline").config(map={**chosen, **(settings or {})})
+    return prepare(builder.getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -36,3 +53,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return master.partition("[")[0] == "local"

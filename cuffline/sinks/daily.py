@@ -37,7 +37,7 @@ class DailyFolder:
     def read(self) -> DataFrame:
         fields = {**self.fields, "day": "date"}
         if not self.location.exists():
-            return empty(self.location.spark, ddl(fields))
+            return empty(self.location.spark, fields)
         reader = self.location.spark.read.schema(ddl(fields | {"load": "string"}))
         return reader.load(self.location.path, self._format, **self._options).drop("load")
 
@@ -63,9 +63,12 @@ class DailyFolder:
         return self.location / f"day={day}"
 
     def _writer(self, rows: DataFrame, load: int | str, mode: str, *by: str) -> DataFrameWriter:
+        """Whole days are regrouped into files of even size, lest every task write to every day."""
+        stored = rows.selectExpr(*self.fields, *by, f"'{load}' AS load")
+        if load == WHOLE_DAY:
+            stored = stored.hint("rebalance", *by)
         return (
-            rows.selectExpr(*self.fields, *by, f"'{load}' AS load")
-            .write.format(self._format)
+            stored.write.format(self._format)
             .options(partitionOverwriteMode=mode, **self._options)
             .mode("overwrite")
             .partitionBy(*by, "load")

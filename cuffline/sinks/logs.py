@@ -17,7 +17,7 @@ class AppendLog:
         return rows.writeStream.format("parquet").option("path", self.location.path)
 
     def read(self) -> DataFrame:
-        spark, schema = self.location.spark, ddl(self.fields)
+        spark = self.location.spark
         if not self.location.exists():
-            return empty(spark, schema)
-        return spark.read.schema(schema).parquet(self.location.path)
+            return empty(spark, self.fields)
+        return spark.read.schema(ddl(self.fields)).parquet(self.location.path)

@@ -65,7 +65,7 @@ class SnapshotTable:
         return self.location / f"slot-{slot}"
 
     def _load(self, versions: list[_Version]) -> DataFrame:
-        spark, schema = self.location.spark, ddl(self.fields)
+        spark = self.location.spark
         if not versions:
-            return empty(spark, schema)
-        return spark.read.schema(schema).parquet(self._folder_of(versions[-1].slot).path)
+            return empty(spark, self.fields)
+        return spark.read.schema(ddl(self.fields)).parquet(self._folder_of(versions[-1].slot).path)

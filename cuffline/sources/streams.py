@@ -1,15 +1,10 @@
 """Live inputs: a folder that Parquet files keep arriving in, or a Kafka topic."""
 
-import json
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cuffline.schemas import Fields, ddl
 from cuffline.session import prepare
 
-_EARLIEST = -2
-
 
 def folder_stream(spark: SparkSession, path: str, fields: Fields, **options: str) -> DataFrame:
     """The rows of all files in a folder and below it, those already there first."""
@@ -37,9 +32,3 @@ def as_messages(kafka_rows: DataFrame) -> DataFrame:
         "make_valid_utf8(string(key)) AS msg_key",
         "coalesce(try_validate_utf8(string(value)), 'base64:' || base64(value)) AS msg_value",
     )
-
-
-def starting_offsets(topic: str, partitions: int, handled: Mapping[int, int]) -> str:
-    """The connector's `startingOffsets` for going on after the last offset handled per partition."""
-    starts = {n: handled[n] + 1 if n in handled else _EARLIEST for n in range(partitions)}
-    return json.dumps({topic: starts})

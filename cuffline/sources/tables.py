@@ -6,7 +6,9 @@ from cuffline import schemas
 from cuffline.session import prepare
 from cuffline.storage import Location
 
-# Spark cuts files no finer than this, however much work their bytes expand to.
+# JSON compresses so well that this many stored bytes are a task's worth of parsing, while Spark
+# cuts files no finer than its smallest split.
+PARSING_TASK_BYTES = 128 * 1024
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -15,11 +17,12 @@ def read_parquet(spark: SparkSession, path: str, fields: schemas.Fields) -> Data
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """A stored topic. One too small to give every core a split is dealt out for parsing."""
+    """A stored topic. One whose few splits would leave most cores idle is dealt out first."""
     messages = read_parquet(spark, path, schemas.MESSAGE)
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, path).size() < cores * SMALLEST_SPLIT_BYTES // 2:
-        return messages.repartition(cores, *schemas.ORIGIN)
+    size = Location(spark, path).size()
+    tasks = min(size // PARSING_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    if tasks >= 2 * (size // SMALLEST_SPLIT_BYTES + 1):
+        return messages.repartition(tasks, *schemas.ORIGIN)
     return messages
 
 

@@ -11,6 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuffline.schemas import Fields
+from cuffline.session import is_local
+
 
 class Location:
     """A file or folder on any file system that Spark can reach (local, HDFS, object store)."""
@@ -75,22 +78,34 @@ class Location:
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cuffline-"))
-    return Location(spark, configured or context.getCheckpointDir())
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return Location(spark, configured)
+    if not is_local(context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cuffline-"))
+    return Location(spark, context.getCheckpointDir())
 
 
 def new_workspace(spark: SparkSession, label: str) -> Location:
     """A fresh folder under the shared one, for the sinks and state of a single run."""
-    return shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    application = shared_folder(spark) / f"cuffline-{spark.sparkContext.applicationId}"
+    return application / f"{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession, label: str) -> Iterator[Location]:
+    """A fresh folder that this block makes for itself, and takes away again when it ends."""
+    folder = new_workspace(spark, label)
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        folder._file_system.delete(folder._hadoop_path, True)
 
 
 def write_table(rows: DataFrame, location: Location, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and read it back."""
-    rows.write.partitionBy(*partition_by).parquet(location.path)
+    rows.write.parquet(location.path, partitionBy=partition_by or None)
     return location.spark.read.schema(rows.schema).parquet(location.path)
 
 
@@ -100,17 +115,22 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
-    """Hold `rows` on the executors for several uses. Lost blocks are computed again."""
-    rows.persist()
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `pin`, but only for the length of a block."""
+    with temporary_workspace(rows.sparkSession, "spool") as folder:
+        yield write_table(rows, folder / "rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold `rows` on the executors for repeated passes. Lost blocks are computed again."""
     try:
-        if eager:
-            rows.count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 
 
-def empty(spark: SparkSession, schema) -> DataFrame:
-    """No rows of the given schema, in a form that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def empty(spark: SparkSession, fields: Fields) -> DataFrame:
+    """No rows with these fields, in a form that the optimizer knows to be empty."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

@@ -14,7 +14,7 @@ from cuffline.operators.trend import trend_history
 from cuffline.sinks.layout import ConsumerSinks
 from cuffline.sinks.snapshots import SnapshotTable
 from cuffline.sinks.topics import Topic
-from cuffline.storage import Location, cached
+from cuffline.storage import Location, spooled
 from cuffline.streaming.delivery import Courier, DeliveryPolicy
 from cuffline.streaming.job import BatchwiseJob
 from cuffline.streaming.metrics import DEFAULT_GROUP, RunningMetrics, consumer_metrics
@@ -51,7 +51,7 @@ class Consumer(BatchwiseJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         history = self.history.read_before(batch_id)
-        with cached(routing.route(batch, history)) as routed:
+        with spooled(routing.route(batch, history)) as routed:
             failed = self._deliver(routed, batch_id)
             later_history = trend_history(history, routed.where(routing.ROUTES["validated"]))
             run_together(

@@ -9,7 +9,7 @@ from cuffline.operators.observations import valid_records
 from cuffline.schemas import MESSAGE, ORIGIN
 from cuffline.sinks.daily import DailyFolder
 from cuffline.sinks.snapshots import SnapshotTable
-from cuffline.storage import Location, cached
+from cuffline.storage import Location, spooled
 from cuffline.streaming.job import BatchwiseJob
 
 ATTRIBUTED_OBSERVATION = {
@@ -33,7 +33,7 @@ class DirectoryKeeper(BatchwiseJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         known = self._deciding.read_before(batch_id)
-        with cached(directory.inspect_patient_messages(batch), eager=False) as inspected:
+        with spooled(directory.inspect_patient_messages(batch)) as inspected:
             merged = directory.deciding_changes(directory.changes(inspected), known)
             ignored = inspected.where("reason IS NOT NULL").withColumn("day", utc_day("received_at"))
             run_together(

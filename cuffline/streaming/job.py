@@ -2,14 +2,16 @@
 
 import threading
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cuffline.concurrency import run_together
 from cuffline.session import prepare
 from cuffline.sources.replay import Replay
-from cuffline.storage import Location, new_workspace
+from cuffline.storage import Location, temporary_workspace
 
 
 class StreamJob(ABC):
@@ -39,11 +41,11 @@ class StreamJob(ABC):
 
     def replay(self, table: DataFrame, delivery: Column | None = None) -> None:
         """Run over a stored table, delivery by delivery, restarting from the checkpoint each time."""
-        replay = Replay(table, new_workspace(self.spark, "replay"), delivery)
-        self.open()
-        for _ in replay.deliveries():
-            self.process(replay.stream)
-        self.close()
+        with temporary_workspace(self.spark, "replay") as folder:
+            replay, _ = run_together(self.spark, [partial(Replay, table, folder, delivery), self.open])
+            for _ in replay.deliveries():
+                self.process(replay.stream)
+            self.close()
 
     def process(self, stream: DataFrame, every_seconds: float | None = None) -> None:
         """Run the queries alone, without `open` and `close`."""

@@ -57,26 +57,26 @@ class RunningMetrics:
         self._names = (*spec.counters, *spec.tallies)
 
     def update(self, rows: DataFrame, batch_id: int, **tallies: int) -> None:
-        spec = self._spec
-        before = self._totals(before_batch=batch_id)
+        """Count one batch of rows, publish its snapshots, and save the totals that it leaves."""
+        spec, totals = self._spec, self._totals(before_batch=batch_id)
         for name, amount in tallies.items():
-            before[name] += amount
-        windows = counters.counts_by_window(rows, spec.counters, spec.every_seconds)
-        with cached(windows, eager=False):
-            after = windows.agg(
-                F.least(F.unix_micros(F.min("first_at")), F.lit(before["first_at"])).alias("first_at"),
-                F.greatest(F.unix_micros(F.max("last_at")), F.lit(before["last_at"])).alias("last_at"),
-                *(F.expr(f"zeroifnull(sum({n})) + {before[n]}L AS {n}") for n in spec.counters),
-            ).first()
-            if after.first_at is not None:
-                self._topic.write(self._messages(windows, before, after.first_at), batch_id)
-        totals = before | after.asDict() | {"batch_id": batch_id}
-        (self._state / f"totals-{batch_id % 2}.json").write_text(json.dumps(totals))
+            totals[name] += amount
+        with cached(counters.counts_by_window(rows, spec.counters, spec.every_seconds)) as windows:
+            openings = {}
+            for added in sorted(counters.counts_by_day(windows, spec.counters).collect()):
+                openings[added.day] = [totals[name] for name in spec.counters]
+                totals |= {name: totals[name] + added[name] for name in spec.counters}
+                totals["first_at"] = min(added.first_at, totals.get("first_at", added.first_at))
+                totals["last_at"] = max(added.last_at, totals.get("last_at", added.last_at))
+            if openings:
+                self._topic.write(self._messages(windows, openings, totals), batch_id)
+        saved = json.dumps(totals | {"batch_id": batch_id})
+        (self._state / f"totals-{batch_id % 2}.json").write_text(saved)
 
     def final_statistics(self) -> dict[str, float]:
         """The counters so far, the seconds that they span, and the rate over those."""
         totals = self._totals()
-        span = (totals["last_at"] or 0) - (totals["first_at"] or 0)
+        span = totals.get("last_at", 0) - totals.get("first_at", 0)
         seconds = max(span / MICROS_PER_SECOND, 1.0)
         return {name: totals[name] for name in self._names} | {
             "duree_secondes": seconds,
@@ -84,19 +84,18 @@ class RunningMetrics:
         }
 
     def last_arrival_micros(self) -> int | None:
-        return self._totals()["last_at"]
+        return self._totals().get("last_at")
 
     def read(self) -> DataFrame:
         """The final snapshot of each window, from a topic that can be read back."""
         published = self._topic.read_payloads(self._spec.fields).select(*self._spec.fields)
         return last_per_key(published, ["ts"], self._names[:1])
 
-    def _messages(self, windows: DataFrame, before: dict, first_at: int) -> DataFrame:
+    def _messages(self, windows: DataFrame, openings: dict, totals: dict) -> DataFrame:
         spec = self._spec
-        fixed = {**spec.labels, **{name: before[name] for name in spec.tallies}}
+        fixed = {**spec.labels, **{name: totals[name] for name in spec.tallies}}
         members = (F.lit(fixed[name]).alias(name) if name in fixed else name for name in spec.fields)
-        started_at = F.timestamp_micros(F.lit(first_at))
-        return counters.snapshots(windows, {n: before[n] for n in spec.counters}, started_at).select(
+        return counters.snapshots(windows, list(spec.counters), openings, totals["first_at"]).select(
             F.expr("bigint(NULL) AS msg_partition"),
             F.expr("bigint(NULL) AS msg_offset"),
             F.col("ts").alias("received_at"),
@@ -106,7 +105,7 @@ class RunningMetrics:
 
     def _totals(self, before_batch: float = float("inf")) -> dict:
         """The totals alternate between two files, so a crash while writing one spares the other."""
-        found = [dict.fromkeys(self._names, 0) | {"first_at": None, "last_at": None, "batch_id": -1}]
+        found = [dict.fromkeys(self._names, 0) | {"batch_id": -1}]
         for name in self._state.names("totals-"):
             text = (self._state / f"totals-{name}").read_text()
             if text.endswith("}"):

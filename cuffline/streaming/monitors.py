@@ -16,7 +16,7 @@ from cuffline.schemas import MESSAGE_ARRIVAL, ORIGIN
 from cuffline.sinks.daily import DailyFolder
 from cuffline.sinks.logs import AppendLog
 from cuffline.sinks.snapshots import SnapshotTable
-from cuffline.storage import Location, cached
+from cuffline.storage import Location, spooled
 from cuffline.streaming.job import BatchwiseJob, StreamJob
 
 CRISIS_EVENT = {
@@ -59,7 +59,7 @@ class CrisisWatch(BatchwiseJob):
         tracked = self.tracked.read_before(batch_id)
         usable = usable_readings(batch, "id_patient", "received_at", "duree_crise_secondes")
         fresh = crisis_tracking.with_progress(usable, tracked).where("NOT is_behind")
-        with cached(label_crises(fresh, tracked, self._forget_after)) as labelled:
+        with spooled(label_crises(fresh, tracked, self._forget_after)) as labelled:
             run_together(
                 self.spark,
                 [

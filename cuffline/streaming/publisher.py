@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuffline.concurrency import run_together
+from cuffline.functions.times import utc_day
 from cuffline.operators import crisis_states, crisis_tracking, publishing
 from cuffline.operators.crises import label_crises
 from cuffline.operators.readings import unusable_reason
@@ -20,7 +21,7 @@ from cuffline.sinks.layout import PublisherSinks
 from cuffline.sinks.snapshots import SnapshotTable
 from cuffline.sinks.topics import Topic
 from cuffline.sources import tables
-from cuffline.storage import Location, cached, pin
+from cuffline.storage import Location, spooled, pin
 from cuffline.streaming.job import BatchwiseJob
 from cuffline.streaming.metrics import PUBLISHER_METRICS, RunningMetrics
 
@@ -63,9 +64,9 @@ class PublisherMeter(BatchwiseJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         tracked = self.tracked.read_before(batch_id)
-        with cached(self._screen(batch, tracked)) as screened:
+        with spooled(self._screen(batch, tracked)) as screened:
             admitted = screened.where("reason IS NULL").drop("reason")
-            with cached(label_crises(admitted, tracked)) as labelled:
+            with spooled(label_crises(admitted, tracked)) as labelled:
                 advanced = crisis_tracking.advance(tracked, labelled)
                 writes = [
                     partial(self._remember, advanced, batch_id),
@@ -76,11 +77,11 @@ class PublisherMeter(BatchwiseJob):
 
     def _screen(self, batch: DataFrame, tracked: DataFrame) -> DataFrame:
         """Each reading once, with the `reason` to hold it back, if any."""
-        accepted = self._patients.selectExpr("id_patient", "true AS accepted")
+        patients = self._patients.selectExpr("id_patient", "true AS accepted")
+        accepted = patients.join(tracked, "id_patient", "left")
         standing = F.when(F.isnull("accepted"), "patient").when(F.col("is_behind"), "behind")
         return (
-            crisis_tracking.with_progress(batch.distinct(), tracked)
-            .join(accepted, "id_patient", "left")
+            crisis_tracking.with_progress(batch.distinct(), accepted, "accepted")
             .withColumn("reason", F.coalesce(unusable_reason(), standing))
             .drop("accepted", "is_behind")
         )
@@ -133,7 +134,8 @@ class Publisher(PublisherMeter):
         self, screened: DataFrame, labelled: DataFrame, batch_id: int
     ) -> list[Callable[[], None]]:
         built = publishing.with_observation(labelled, self._patients, self.ward.practitioners)
+        held_back = screened.where("reason IS NOT NULL").withColumn("day", utc_day("received_at"))
         return [
             partial(self.sinks.observations.write, publishing.observation_messages(built), batch_id),
-            partial(self.sinks.held_back.write, screened.where("reason IS NOT NULL"), batch_id),
+            partial(self.sinks.held_back.write, held_back, batch_id),
         ]

@@ -10,7 +10,7 @@ from cuffline.operators.observations import valid_records
 from cuffline.operators.trend import trend_history, with_trend
 from cuffline.sinks.daily import DailyFolder
 from cuffline.sinks.snapshots import SnapshotTable
-from cuffline.storage import Location, cached
+from cuffline.storage import Location, spooled
 from cuffline.streaming.consumer import Annotate
 from cuffline.streaming.job import BatchwiseJob
 
@@ -37,7 +37,7 @@ class Scorer(BatchwiseJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         history = self._history.read_before(batch_id)
-        with cached(with_trend(valid_records(batch).drop("observation_complete"), history)) as records:
+        with spooled(with_trend(valid_records(batch).drop("observation_complete"), history)) as records:
             run_together(
                 self.spark,
                 [

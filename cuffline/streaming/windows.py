@@ -13,9 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cuffline.functions.times import MICROS_PER_SECOND, MINUTE, seconds_between
 from cuffline.operators.readings import is_usable
-from cuffline.schemas import READING, Fields
+from cuffline.schemas import READING, Fields, ddl
 from cuffline.sinks.logs import AppendLog
-from cuffline.storage import Location
+from cuffline.storage import Location, empty
 from cuffline.streaming.job import StreamJob
 
 
@@ -29,15 +29,21 @@ class _WindowedJob(StreamJob):
     def open_windows(self) -> DataFrame:
         checkpoint = self.progress / "checkpoint-windows"
         if not (checkpoint / "commits").names(""):
-            return self.finished.read().limit(0)
-        return self._totals_of(self.spark.read.format("statestore").load(checkpoint.path))
+            return empty(self.spark, self.finished.fields)
+        state = self.spark.read.format("statestore").load(checkpoint.path)
+        return self._totals_of(state).select(*self.finished.fields)
 
     def _all_windows(self) -> DataFrame:
         return self.finished.read().unionByName(self.open_windows())
 
     @abstractmethod
     def _totals_of(self, state: DataFrame) -> DataFrame:
-        """The state store's `key` and `value` in the columns of the finished windows."""
+        """The columns of the finished windows, from the state store's `key` and `value`."""
+
+    @staticmethod
+    def _with_named_value(state: DataFrame, layout: Fields) -> DataFrame:
+        """Spark names a value's fields after their functions, so names repeat; a cast mends that."""
+        return state.withColumn("value", F.col("value").cast(f"struct<{ddl(layout)}>"))
 
 
 class PressureWindows(_WindowedJob):
@@ -99,7 +105,9 @@ class PressureWindows(_WindowedJob):
         return self._untimely.read().distinct()
 
     def _totals_of(self, state: DataFrame) -> DataFrame:
-        return state.select("key.id_patient", "key.window.start", "value.*").toDF(*self.TOTALS)
+        _, _, *totals = self.TOTALS.items()
+        named = self._with_named_value(state, dict(totals))
+        return named.selectExpr("key.id_patient", "key.window.start AS window_start", "value.*")
 
 
 class MonitoringSessions(_WindowedJob):
@@ -159,4 +167,6 @@ class MonitoringSessions(_WindowedJob):
         )
 
     def _totals_of(self, state: DataFrame) -> DataFrame:
-        return state.select("value.*").drop("session_window").toDF(*self.TOTALS)
+        patient, *totals = self.TOTALS.items()
+        layout = dict([patient, ("session", "struct<start:timestamp,end:timestamp>"), *totals])
+        return self._with_named_value(state, layout).select("value.*")
