@@ -192,7 +192,9 @@ def _parser() -> argparse.ArgumentParser:
 
     catalogue = plans.catalogue()
     listing = "\n".join(f"  {name}\n      {_summary(plan)}" for name, plan in catalogue.items())
-    sub = add("query", query, epilog=f"plans:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    sub = add(
+        "query", query, epilog=f"plans:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
+    )
     sub.add_argument("name", choices=catalogue, metavar="PLAN")
     sub.add_argument("--data", required=True, help="folder with the tables")
     sub.add_argument("--output", help="new folder for the result; without it, show the first rows")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from cuffline.functions.text import strip
 from cuffline.schemas import Fields, ddl
 
-# With these options nulls and microseconds survive a round trip through JSON.
+# With these options nulls, microseconds and texts of any length survive a round trip through JSON.
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
     "timeZone": "UTC",
+    "maxStringLen": str(2**31 - 1),
 }
 
 _DECIMAL_TEXT = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
@@ -75,6 +76,16 @@ def is_void(value: Column) -> Column:
     return F.coalesce(void, F.lit(True))
 
 
+def as_text(value: Column) -> Column:
+    """A string unchanged, null for a JSON null, and any other value as compact JSON text.
+
+    Spark prints 12.0 as 12, which would make two ids one, so the fraction is put back.
+    """
+    whole_decimal = F.schema_of_variant(value).endswith(",0)")
+    lost_fraction = whole_decimal & value.try_cast("bigint").isNotNull()
+    return F.concat(value.try_cast("string"), F.when(lost_fraction, ".0").otherwise(""))
+
+
 def exactly(value: Column, kind: str) -> Column:
     """The value if it already is a 'string', 'boolean' or 'bigint'; nothing is converted."""
     return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))

@@ -100,14 +100,14 @@ def observation_resource(
     extensions = [_extension(spec, context[name]) for name, spec in PATIENT_EXTENSIONS.items()]
     with_mark = F.array(*extensions, _extension(CRISIS_EXTENSION, F.lit(True)))
     measured = iso_text(measured_at)
-    vital_signs = _codings(OBSERVATION_CATEGORIES, "vital-signs", "Vital Signs")
+    vital_signs = _concept(OBSERVATION_CATEGORIES, "vital-signs", "Vital Signs")
     return F.to_json(
         _object(
             resourceType="Observation",
             id=observation_id,
             status="final",
             category=F.array(vital_signs),
-            code=_codings(LOINC, PANEL_CODE, "Blood pressure panel"),
+            code=_concept(LOINC, PANEL_CODE, "Blood pressure panel"),
             subject=subject,
             performer=F.slice(F.array(performer), 1, performer.isNotNull().cast("int")),
             effectiveDateTime=measured,
@@ -134,13 +134,13 @@ def _official_names(given: Column, family: Column, **more) -> Column:
     return F.array(_object(use="official", family=family, given=F.array(given), **more))
 
 
-def _codings(system: str, code: str, display: str) -> Column:
-    return _object(coding=F.array(_object(system=system, code=code, display=display)))
+def _concept(system: str, code: str, display: str) -> Column:
+    return _object(coding=F.array(_object(system=system, code=code, display=display)), text=display)
 
 
 def _component(code: str, display: str, pressure: Column) -> Column:
     quantity = _object(value=pressure, unit="mmHg", system=UCUM, code="mm[Hg]")
-    return _object(code=_codings(LOINC, code, display), valueQuantity=quantity)
+    return _object(code=_concept(LOINC, code, display), valueQuantity=quantity)
 
 
 def _extension(spec: Extension, value: Column) -> Column:

@@ -27,7 +27,9 @@ from cuffline.storage import Location, spooled
 SEED = 12345
 EXAMPLES_PER_TASK = 50_000
 
-_MODEL_TYPES = {kind.__name__: kind for kind in (DecisionTreeClassificationModel, LogisticRegressionModel)}
+_MODEL_TYPES = {
+    kind.__name__: kind for kind in (DecisionTreeClassificationModel, LogisticRegressionModel)
+}
 
 
 def decision_tree() -> Estimator:
@@ -110,4 +112,6 @@ class Classifier:
         else:
             proba = F.array_max(chances)
             prediction = F.lit(self.labels)[F.array_position(chances, proba) - 1]
-        return scored.select(*rows.columns, proba.alias("ml_proba"), prediction.alias("ml_prediction"))
+        return scored.select(
+            *rows.columns, proba.alias("ml_proba"), prediction.alias("ml_prediction")
+        )

@@ -26,7 +26,8 @@ def cluster_patients(profiles: DataFrame, clusters: int = 8) -> DataFrame:
         if len(centres) > clusters:
             learner = KMeans(k=clusters, weightCol="weight", tol=TOLERANCE, maxIter=200, seed=SEED)
             model = learner.fit(points.withColumn("features", as_vector(POINT)))
-            centres = settle(points, sorted(tuple(c.tolist()) for c in model.clusterCenters()), clusters)
+            found = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+            centres = settle(points, found, clusters)
     return patients.withColumn("nearest", _nearest(sorted(centres) or [(0.0, 0.0)])).select(
         "id_patient", *POINT, "nearest.cluster", "nearest.centre_sys", "nearest.centre_dia"
     )

@@ -14,9 +14,8 @@ TERMS = ("systolique", "diastolique", "stress_level")
 # The loss is the mean log loss plus this factor times the sum of the squared weights.
 RIDGE_PENALTY = 0.005
 
-_SCHEMA = pa.schema(
-    {"term": pa.string()} | dict.fromkeys(("odds_ratio", "feature_mean", "feature_sd"), pa.float64())
-)
+_FIGURES = dict.fromkeys(("odds_ratio", "feature_mean", "feature_sd"), pa.float64())
+_SCHEMA = pa.schema({"term": pa.string(), **_FIGURES})
 
 
 def hypertension_odds(classified: DataFrame) -> DataFrame:
@@ -38,10 +37,12 @@ def hypertension_odds(classified: DataFrame) -> DataFrame:
 def _scales(examples: DataFrame) -> tuple[list[tuple], bool]:
     """Each term's mean and population spread, from exact sums, and whether both labels occur."""
     sums = (f"array(sum(weight * {term}), sum(weight * {term} * {term}))" for term in TERMS)
-    n, is_mixed, *moments = examples.selectExpr("sum(weight)", "min(label) < max(label)", *sums).first()
+    summary = examples.selectExpr("sum(weight)", "min(label) < max(label)", *sums)
+    n, is_mixed, *moments = summary.first()
     if n is None:
         return [(None, None)] * len(TERMS), False
-    return [(total / n, math.sqrt(n * squares - total**2) / n) for total, squares in moments], is_mixed
+    scales = [(total / n, math.sqrt(n * squares - total**2) / n) for total, squares in moments]
+    return scales, is_mixed
 
 
 def _fit(examples: DataFrame, scales: list[tuple]) -> list[float]:
@@ -49,7 +50,11 @@ def _fit(examples: DataFrame, scales: list[tuple]) -> list[float]:
         term: (F.col(term) - mean) / (spread or 1.0) for term, (mean, spread) in zip(TERMS, scales)
     }
     learner = LogisticRegression(
-        regParam=2 * RIDGE_PENALTY, standardization=False, weightCol="weight", tol=1e-12, maxIter=500
+        regParam=2 * RIDGE_PENALTY,
+        standardization=False,
+        weightCol="weight",
+        tol=1e-12,
+        maxIter=500,
     )
     model = learner.fit(examples.withColumns(standardised).withColumn("features", as_vector(TERMS)))
     return [math.exp(weight) for weight in (model.intercept, *model.coefficients.toArray())]

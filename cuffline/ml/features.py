@@ -1,6 +1,6 @@
 """Model inputs and labels. No input depends on a later reading."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions import clinical
@@ -32,7 +32,8 @@ HOLD_OUT_EVERY = 5
 def risk_features(readings: DataFrame) -> DataFrame:
     """Every usable reading with its `FEATURES`, its threshold labels and whether it `is_test`."""
     usable = usable_readings(readings, "id_patient", "received_at", "niveau_stress")
-    return _with_features(classify(_with_history(usable))).selectExpr(
+    rows = classify(_with_history(usable, F.col("systolique")))
+    return _with_features(rows, mean_of_previous(F.col("previous"))).selectExpr(
         "reading_id",
         "id_patient",
         *FEATURES,
@@ -45,15 +46,16 @@ def risk_features(readings: DataFrame) -> DataFrame:
 def record_features(records: DataFrame) -> DataFrame:
     """Add the same `FEATURES` to enriched records that have their trend."""
     whole = {name: F.col(f"pression_{name}") for name in ("systolique", "diastolique")}
-    return _with_features(records.withColumns(whole))
+    return _with_features(records.withColumns(whole), F.col("previous_mean"))
 
 
 def warning_features(readings: DataFrame) -> DataFrame:
-    """Every calm reading with its `WARNING_FEATURES` and, as `label`, whether a crisis soon starts."""
+    """Every calm reading with its `WARNING_FEATURES` and a `label`: does a crisis soon start?"""
     labelled = crisis_events(readings, "niveau_stress")
+    rows = _with_history(labelled, F.struct("systolique", "received_at"))
     pause = F.least(seconds_between(F.col("previous")[0]["received_at"], "received_at"), F.lit(DAY))
     timeline = pin(
-        _with_features(_with_history(labelled))
+        _with_features(rows, mean_of_previous(F.col("previous.systolique")))
         .withColumn("pause", F.floor(F.log2(pause + 1)))
         .where("event IN ('NORMAL', 'START')")
         .select("id_patient", *READING_ARRIVAL, "event", *WARNING_FEATURES)
@@ -68,23 +70,23 @@ def warning_features(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_history(usable: DataFrame) -> DataFrame:
+def _with_history(usable: DataFrame, value: Column) -> DataFrame:
     return with_previous(
         usable,
         key="id_patient",
         order=READING_ARRIVAL,
         slice_of=time_slice("received_at"),
-        value=F.struct("systolique", "received_at"),
+        value=value,
         depth=clinical.TREND_DEPTH,
-    ).withColumn("previous_mean", mean_of_previous(F.col("previous.systolique")))
+    )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, previous_mean: Column) -> DataFrame:
     return rows.withColumns(
         {
             "stress_level": clinical.stress_level(F.col("niveau_stress")),
             "pulse_pressure": F.expr("systolique - diastolique"),
             "mean_arterial": F.expr("(systolique + 2 * diastolique) / 3"),
-            "trend_delta": F.expr("zeroifnull(systolique - previous_mean)"),
+            "trend_delta": F.zeroifnull(F.col("systolique") - previous_mean),
         }
     )

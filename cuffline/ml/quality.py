@@ -30,4 +30,6 @@ def binary_quality(scored: DataFrame, label: str, by: str) -> DataFrame:
 def confusion_matrix(scored: DataFrame, label: str) -> DataFrame:
     """Rows by label and prediction, with their share of the label's rows."""
     cells = scored.groupBy(label, "ml_prediction").agg(F.count("*").alias("readings"))
-    return cells.withColumn("share", F.col("readings") / F.sum("readings").over(Window.partitionBy(label)))
+    return cells.withColumn(
+        "share", F.col("readings") / F.sum("readings").over(Window.partitionBy(label))
+    )

@@ -43,8 +43,9 @@ def train_category_model(features: DataFrame, folder: Location) -> DataFrame:
 
 
 def train_early_warning(readings: DataFrame, test_from: dt.datetime, folder: Location) -> DataFrame:
-    """Learn from the calm readings before `test_from` which ones precede a crisis; score them all."""
-    features = pin(warning_features(readings)).withColumn("is_test", F.col("received_at") >= test_from)
+    """Learn, before `test_from`, which calm readings precede a crisis, and score all of them."""
+    is_test = F.col("received_at") >= test_from
+    features = pin(warning_features(readings)).withColumn("is_test", is_test)
     training = features.where("NOT is_test")
     model = Classifier.train(training, WARNING_FEATURES, "label", classifier.logistic_regression())
     model.save(folder)

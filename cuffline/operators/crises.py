@@ -10,14 +10,14 @@ Only the second pass sees a whole patient, and it sees outcomes, not readings.
 """
 
 import math
+import sys
 from functools import cache, partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cuffline.functions.clinical import clamp, is_crisis_level
 from cuffline.functions.numbers import is_missing
@@ -29,6 +29,9 @@ from cuffline.operators.readings import usable_readings
 DEFAULT_CRISIS_SECONDS = 45.0
 SLICE_SECONDS = HOUR // 2
 
+# What the rule needs of a reading besides its id and pressures.
+RULE_COLUMNS = ("id_patient", "received_at", "duree_crise_secondes")
+
 # A patient's state between two batches of readings. Instants are in epoch microseconds.
 CARRIED_STATE = {
     "id_patient": "string",
@@ -36,6 +39,8 @@ CARRIED_STATE = {
     **dict.fromkeys(crisis_rule.State._fields, "bigint"),
 }
 
+_SLICE = ["id_patient", "slice"]
+
 # Longer than any calendar, yet small enough for microseconds to fit 64 bits.
 _FOREVER_SECONDS = 1e12
 
@@ -56,8 +61,7 @@ def whole_micros(seconds: Column) -> Column:
 
 def crisis_events(readings: DataFrame, *columns: str) -> DataFrame:
     """Every usable reading once, with the given columns and those of `label_crises`."""
-    needed = ("id_patient", "received_at", "duree_crise_secondes")
-    return label_crises(usable_readings(readings, *needed, *columns))
+    return label_crises(usable_readings(readings, *RULE_COLUMNS, *columns))
 
 
 def label_crises(
@@ -74,49 +78,72 @@ def label_crises(
     """
     if slice_seconds > forget_after_seconds:
         raise ValueError("a slice must not be longer than the silence after which state is lost")
-    width = slice_seconds * MICROS_PER_SECOND
-    rows = usable.withColumns(_rule_inputs()).selectExpr("*", f"{_slice('at', width)} AS slice")
-    if carried is not None:
-        rows = _unslice_damaged_counters(rows, carried)
-
-    outcomes = _decisive_readings(rows, carried, width).mapInArrow(
+    timeline = _timeline(usable, carried, slice_seconds * MICROS_PER_SECOND)
+    outcomes = _decisive_readings(timeline).mapInArrow(
         crisis_rule.tabulate_outcomes, from_arrow_schema(crisis_rule.OUTCOME)
     )
     if carried is not None:
         outcomes = unite([outcomes, carried.select(*CARRIED_STATE)])
+
     chain = partial(crisis_rule.chain_slices, forget_after=forget_after_seconds * MICROS_PER_SECOND)
     entries = (
         outcomes.repartition("id_patient")
-        .sortWithinPartitions("id_patient", "slice", "if_ends_by")
+        .sortWithinPartitions(*_SLICE, "if_ends_by")
         .mapInArrow(chain, from_arrow_schema(crisis_rule.ENTRY))
-        .selectExpr("*", "0L AS reading_id", "0L AS at", "false AS high", "0L AS deadline")
     )
 
-    slices = unite([rows, entries]).repartition("id_patient", "slice")
-    label = from_arrow_schema(pa.schema([("label", crisis_rule.LABEL)]))
+    # The join is on the timeline's own partitioning, so its slices stay whole and where they are.
+    label = partial(crisis_rule.label_readings, kept=usable.columns)
+    kept = (StructField(field.name, field.dataType) for field in usable.schema)
     return (
-        slices.sortWithinPartitions("id_patient", "slice", F.isnull("entry"), "at", "reading_id")
-        .mapInArrow(crisis_rule.label_readings, StructType([*slices.schema, *label]))
-        .selectExpr(
-            "* EXCEPT (slice, entry, at, high, deadline, label)",
-            "label.*",
-            "label.event IN ('START', 'IN') AS flagged",
-        )
+        timeline.join(entries.hint("shuffle_hash"), _SLICE, "left")
+        .sortWithinPartitions(*_SLICE, "at", "reading_id")
+        .mapInArrow(label, StructType([*kept, *from_arrow_schema(crisis_rule.LABEL)]))
+        .selectExpr("*", "event IN ('START', 'IN') AS flagged")
     )
 
 
-@cache
-def _rule_inputs() -> dict[str, Column]:
-    at = F.unix_micros("received_at")
-    return {
-        "at": at,
-        "high": is_crisis_level(F.col("systolique"), F.col("diastolique")),
-        "deadline": at + whole_micros(planned_seconds(F.col("duree_crise_secondes"))),
-    }
+def _timeline(usable: DataFrame, carried: DataFrame | None, width: int) -> DataFrame:
+    """The readings by slice, mixed with markers. The first and last pass share this shuffle.
+
+    A marker, a row without a `reading_id`, stands at each deadline that might reach over from an
+    earlier slice.
+    """
+    landing = _slice_of("deadline", width)
+    rows = usable.withColumns(_rule_inputs()).selectExpr("*", f"{_slice_of('at', width)} AS slice")
+    if carried is not None:
+        rows = _unslice_damaged_counters(rows, carried)
+    roles = f"IF(high AND {landing} > slice, array(false, true), array(false))"
+    parts = [
+        rows.selectExpr("*", f"explode({roles}) AS marker").selectExpr(
+            "* EXCEPT (marker, slice, at, reading_id)",
+            f"IF(marker, {landing}, slice) AS slice",
+            "IF(marker, deadline, at) AS at",
+            "IF(marker, NULL, reading_id) AS reading_id",
+        )
+    ]
+    if carried is not None:
+        marker = (f"{landing} AS slice", "deadline AS at", "true AS high")
+        parts.append(carried.where("deadline IS NOT NULL").selectExpr("id_patient", *marker))
+    return unite(parts).repartition(*_SLICE)
 
 
-def _slice(instant: str, width: int) -> str:
-    return f"{instant} - pmod({instant}, {width}L)"
+def _decisive_readings(timeline: DataFrame) -> DataFrame:
+    """The readings that can bear on a slice's outcome, sorted, with `may_end` on some.
+
+    A crisis that enters a slice can only end at its first reading or at one that follows a marker.
+    Of a run of ordinary readings, the last does all that the run does.
+    """
+    in_slice = Window.partitionBy(*_SLICE).orderBy("at", "reading_id")
+    neighbours = {
+        "may_end": F.lag("reading_id").over(in_slice).isNull(),
+        "ends_run": F.lead("high", 1, True).over(in_slice),
+    }
+    return (
+        timeline.withColumns(neighbours)
+        .where("reading_id IS NOT NULL AND (high OR may_end OR ends_run)")
+        .sortWithinPartitions(*_SLICE, "at", "reading_id")
+    )
 
 
 def _unslice_damaged_counters(rows: DataFrame, carried: DataFrame) -> DataFrame:
@@ -125,45 +152,23 @@ def _unslice_damaged_counters(rows: DataFrame, carried: DataFrame) -> DataFrame:
     Outcomes are tabulated for the regular counters only.
     """
     regular = f"deadline IS NOT NULL OR counter BETWEEN 0 AND {crisis_rule.READINGS_TO_START - 1}"
-    damaged = carried.where(f"NOT ({regular})").selectExpr("id_patient", "0L AS _only_slice")
-    return (
-        rows.join(damaged, "id_patient", "left")
-        .withColumn("slice", F.coalesce("_only_slice", "slice"))
-        .drop("_only_slice")
+    damaged = carried.where(f"NOT ({regular})").selectExpr("id_patient", "true AS damaged")
+    if damaged.isEmpty():
+        return rows
+    return rows.join(damaged, "id_patient", "left").selectExpr(
+        "* EXCEPT (slice, damaged)", f"IF(damaged, {sys.maxsize}L, slice) AS slice"
     )
 
 
-def _decisive_readings(rows: DataFrame, carried: DataFrame | None, width: int) -> DataFrame:
-    """The readings that can bear on a slice's outcome, sorted, with `may_end` on some.
+@cache
+def _rule_inputs() -> dict[str, Column]:
+    at = F.unix_micros("received_at")
+    return {
+        "at": at,
+        "high": is_crisis_level(F.col("systolique"), F.col("diastolique")),
+        "deadline": at + whole_micros(planned_seconds(F.col("duree_crise_secondes"))),
+    }
 
-    Every deadline that might reach over from an earlier slice is placed among the readings as a
-    marker. An entering crisis can only end at the reading after a marker, or at the slice's first.
-    Of a run of ordinary readings, the last does all that the run does.
-    """
-    landing = _slice("deadline", width)
-    timeline = rows.selectExpr(
-        "*", f"explode(IF(high AND {landing} > slice, array(false, true), array(false))) AS marker"
-    ).selectExpr(
-        "id_patient",
-        f"IF(marker, {landing}, slice) AS slice",
-        "IF(marker, deadline, at) AS at",
-        "IF(marker, NULL, reading_id) AS reading_id",
-        "marker OR high AS high",
-        "deadline",
-    )
-    if carried is not None:
-        running = carried.where("deadline IS NOT NULL")
-        markers = running.selectExpr("id_patient", f"{landing} AS slice", "deadline AS at")
-        timeline = unite([timeline, markers.withColumn("high", F.lit(True))])
-    in_slice = Window.partitionBy("id_patient", "slice").orderBy("at", "reading_id")
-    return (
-        timeline.repartition("id_patient", "slice")
-        .withColumns(
-            {
-                "may_end": F.lag("reading_id").over(in_slice).isNull(),
-                "ends_run": F.lead("high", 1, True).over(in_slice),
-            }
-        )
-        .where("reading_id IS NOT NULL AND (high OR may_end OR ends_run)")
-        .sortWithinPartitions("id_patient", "slice", "at", "reading_id")
-    )
+
+def _slice_of(instant: str, width: int) -> str:
+    return f"{instant} - pmod({instant}, {width}L)"

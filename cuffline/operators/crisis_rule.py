@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 READINGS_TO_START = 3
 ROWS_PER_BATCH = 10_000
@@ -41,7 +42,7 @@ OUTCOME = pa.schema(
     ]
 )
 ENTRY = pa.schema([*_SLICE_FIELDS, ("entry", pa.struct(_STATE_FIELDS))])
-LABEL = pa.struct([("event", pa.string()), ("counter_before", pa.int64()), *_STATE_FIELDS])
+LABEL = pa.schema([("event", pa.string()), ("counter_before", pa.int64()), *_STATE_FIELDS])
 
 
 def step(state: State, reading_id: int, at: int, high: bool, deadline: int) -> tuple[str, State]:
@@ -103,7 +104,7 @@ def _follow_every_entry(readings: Iterable[tuple]) -> tuple[int, int, list, list
 def chain_slices(
     batches: Iterable[pa.RecordBatch], forget_after: float
 ) -> Iterator[pa.RecordBatch]:
-    """Walk each patient's outcomes, slice by slice, to find the state that each is entered in.
+    """Walk each patient's outcomes, slice by slice, and name the slices not entered calmly.
 
     A state carried over from earlier readings comes first, as a row without a slice.
     """
@@ -118,7 +119,8 @@ def chain_slices(
                 if number != current:
                     if seen_at is not None and first_at - seen_at >= forget_after:
                         state = CALM
-                    yield patient, number, state
+                    if state != CALM:
+                        yield patient, number, state
                     entry, current, seen_at = state, number, last_at
                     state = CALM if entry.deadline is None else entry
                 if entry is not None and _applies(entry, if_counter, if_ends_by):
@@ -133,29 +135,37 @@ def _applies(entry: State, if_counter: int | None, if_ends_by: int | None) -> bo
     return if_ends_by is not None and entry.deadline <= if_ends_by
 
 
-def label_readings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply the rule to slices that each begin with a row holding their `entry` state.
+def label_readings(batches: Iterable[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
+    """Apply the rule to sorted slices from their `entry` states, adding labels to the columns kept.
 
     The label of an END reading still names the crisis that it ends.
     """
-    state = CALM
+    state, last_slice = CALM, None
     for batch in batches:
-        is_reading = batch["entry"].is_null()
-        entries = (State(**entry) for entry in batch["entry"].drop_null().to_pylist())
-        columns = [_values(batch[name]) for name in ("reading_id", "at", "high", "deadline")]
-        labels, picks = [("NORMAL", 0, *CALM)], np.zeros(len(batch), np.int64)
-        for row, (real, reading_id, at, high, deadline) in enumerate(
-            zip(_values(is_reading), *columns)
-        ):
-            if not real:
-                state = next(entries)
-            elif high or state != CALM:
+        batch = batch.filter(batch["reading_id"].is_valid())
+        if not batch.num_rows:
+            continue
+        opens, last_slice = _slice_openings(batch, last_slice)
+        columns = (_values(batch[name]) for name in ("reading_id", "at", "high", "deadline"))
+        labels, picks = [("NORMAL", 0, *CALM)], np.zeros(batch.num_rows, np.int64)
+        for row, (is_first, reading_id, at, high, deadline) in enumerate(zip(opens, *columns)):
+            if is_first:
+                state = State(**entry.as_py()) if (entry := batch["entry"][row]).is_valid else CALM
+            if high or state is not CALM:
                 before = state
                 event, state = step(before, reading_id, at, high, deadline)
                 crisis = before if event == "END" else state
                 picks[row] = len(labels)
                 labels.append((event, before.counter, state.counter, *crisis[1:]))
-        yield batch.append_column("label", pa.array(labels, LABEL).take(picks)).filter(is_reading)
+        added = _batch(labels, LABEL).take(picks)
+        yield pa.record_batch(batch.select(kept).columns + added.columns, kept + LABEL.names)
+
+
+def _slice_openings(batch: pa.RecordBatch, last_slice: tuple | None) -> tuple[list[bool], tuple]:
+    """Which rows are the first of their slice, and the slice in which the batch ends."""
+    patients, slices = batch["id_patient"], batch["slice"]
+    changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in (patients, slices)))
+    return [(patients[0], slices[0]) != last_slice, *_values(changes)], (patients[-1], slices[-1])
 
 
 def _values(column: pa.Array) -> list:
@@ -169,6 +179,9 @@ def _rows(batches: Iterable[pa.RecordBatch], names: Iterable[str]) -> Iterator[t
         yield from zip(*(_values(batch[name]) for name in names))
 
 
+def _batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*rows)), schema=schema)
+
+
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(rows, ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+    return (_batch(chunk, schema) for chunk in batched(rows, ROWS_PER_BATCH))

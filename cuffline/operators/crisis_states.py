@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions import json_values
-from cuffline.functions.times import DAY, MICROS_PER_SECOND, plus_seconds
+from cuffline.functions.times import DAY, plus_seconds
 from cuffline.operators.columns import fence
 from cuffline.operators.crises import DEFAULT_CRISIS_SECONDS
 from cuffline.operators.decoding import with_envelope
@@ -89,21 +89,10 @@ def list_states(store: DataFrame, patients: DataFrame, now: dt.datetime) -> Data
     )
 
 
-def changes_state() -> Column:
-    """Whether a labelled reading calls for a save."""
-    return F.expr("event IN ('START', 'END', 'COUNT') OR event = 'NORMAL' AND counter_before > 0")
-
-
 def as_entries(states: DataFrame) -> DataFrame:
-    """Store entries for patients' `counter`, `started`, `planned_seconds` and `saved_at`."""
-    members = (
-        F.col("started").isNotNull(),
-        F.col("counter"),
-        F.col("started") / MICROS_PER_SECOND,
-        F.col("planned_seconds"),
-    )
-    document = json_values.encode(*(value.alias(name) for name, value in zip(CRISIS_STATE, members)))
-    return states.select(state_key(), document.alias("state_json"), "saved_at")
+    """Store entries for rows with `id_patient`, `saved_at` and the members of a state."""
+    document = json_values.encode(*CRISIS_STATE).alias("state_json")
+    return states.select(state_key(), document, "saved_at")
 
 
 def put_entries(store: DataFrame, entries: DataFrame) -> DataFrame:

@@ -1,79 +1,101 @@
 """What a stream remembers about each patient's crises from one batch of readings to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuffline.operators.columns import unite
+from cuffline.functions.times import MICROS_PER_SECOND
 from cuffline.operators.crises import CARRIED_STATE, planned_seconds, whole_micros
-from cuffline.operators.crisis_states import changes_state
 
-# Besides the rule's own state: the last reading seen, the length of the latest crisis, and the
-# time and counter of the latest batch's last change that calls for a save.
+# Besides the rule's own state: the last reading seen, the crisis as the key-value store spells it,
+# and the time and counter of the latest batch's last change that calls for a save.
 TRACKED_STATE = {
     **CARRIED_STATE,
     "last_id": "bigint",
-    "planned_seconds": "double",
+    "ts_debut_crise": "double",
+    "duree_crise_secondes": "double",
     "saved_at": "timestamp",
     "saved_counter": "bigint",
 }
 
+_CALLS_FOR_SAVE = "event IN ('START', 'END', 'COUNT') OR event = 'NORMAL' AND counter_before > 0"
+
+# The columns that change together, each group with the labelled readings that set it. A row
+# without an event is the state from before the batch.
+_UPDATES = {
+    ("last_at", "last_id", "counter", "start_id", "started", "deadline"): "true",
+    ("ts_debut_crise",): "event IS NULL OR event IN ('START', 'END')",
+    ("duree_crise_secondes",): "event IS NULL OR event = 'START'",
+    ("saved_at", "saved_counter"): _CALLS_FOR_SAVE,
+}
+
 
 def start_tracking(restored: DataFrame) -> DataFrame:
-    """Tracked states for the patients whose state could be restored from the store."""
+    """Tracked states from those restored at start-up."""
     started = F.when(F.col("en_crise"), whole_micros(F.col("ts_debut_crise")))
     known = {
-        "id_patient": F.col("id_patient"),
+        **{name: F.col(name) for name in ("id_patient", "ts_debut_crise", "duree_crise_secondes")},
         "counter": F.col("compteur_mesures_anormales"),
         "started": started,
         "deadline": started + whole_micros(F.col("duree_crise_secondes")),
-        "planned_seconds": F.col("duree_crise_secondes"),
     }
-    return restored.where("status = 'restored'").select(
+    return restored.select(
         *(F.lit(known.get(name)).cast(kind).alias(name) for name, kind in TRACKED_STATE.items())
     )
 
 
-def with_progress(readings: DataFrame, tracked: DataFrame, *columns: str) -> DataFrame:
-    """Add `is_behind`: the reading doesn't come after the last one applied for its patient.
+def with_progress(readings: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Add whether the patient `is_tracked`, and whether the reading `is_behind` their last one.
 
     In a stream ordered by arrival, such a reading is a repeat that fell into a later batch.
-    Further `columns` of `tracked` come along.
     """
-    progress = tracked.select("id_patient", "last_at", "last_id", *columns)
+    progress = tracked.selectExpr("id_patient", "array(last_at, last_id) AS reached")
     return readings.join(progress, "id_patient", "left").selectExpr(
-        "* EXCEPT (last_at, last_id)",
-        "last_at IS NOT NULL AND array(unix_micros(received_at), reading_id)"
-        " <= array(last_at, last_id) AS is_behind",
+        "* EXCEPT (reached)",
+        "reached IS NOT NULL AS is_tracked",
+        "(array(unix_micros(received_at), reading_id) <= reached) IS TRUE AS is_behind",
     )
 
 
 def advance(tracked: DataFrame, labelled: DataFrame) -> DataFrame:
     """The tracked states after a batch of labelled readings."""
-    running = (F.when(F.col("flagged"), F.col(n)).alias(n) for n in ("start_id", "started", "deadline"))
-    planned = F.when(F.col("event") == "START", planned_seconds(F.col("duree_crise_secondes")))
-    after_each = labelled.select(
+    after_each = labelled.selectExpr(
         "id_patient",
-        F.unix_micros("received_at").alias("last_at"),
-        F.col("reading_id").alias("last_id"),
+        "event",
+        "counter_before",
         "counter",
-        *running,
-        planned.alias("planned_seconds"),
-        F.when(changes_state(), F.col("received_at")).alias("saved_at"),
-        F.col("counter").alias("saved_counter"),
+        "unix_micros(received_at) AS last_at",
+        "reading_id AS last_id",
+        *(f"IF(flagged, {name}, NULL) AS {name}" for name in ("start_id", "started", "deadline")),
+        f"IF(flagged, started / {MICROS_PER_SECOND}, NULL) AS ts_debut_crise",
+        "duree_crise_secondes",
+        "received_at AS saved_at",
+        "counter AS saved_counter",
     )
-    order = "struct(last_at, last_id)"
+    latest = {
+        f"group{number}": f"max_by(struct({', '.join(names)}), struct(last_at, last_id))"
+        f" FILTER (WHERE {condition})"
+        for number, (names, condition) in enumerate(_UPDATES.items())
+    }
     return (
-        unite([tracked.drop("saved_at", "saved_counter"), after_each])
+        after_each.unionByName(tracked, allowMissingColumns=True)
         .groupBy("id_patient")
-        .agg(
-            F.expr("max(struct(last_at, last_id, counter, start_id, started, deadline)) AS now"),
-            F.expr(f"max_by(planned_seconds, nvl2(planned_seconds, {order}, NULL)) AS planned"),
-            F.expr(f"max_by(struct(saved_at, saved_counter), nvl2(saved_at, {order}, NULL)) AS save"),
-        )
-        .select("id_patient", "now.*", planned_seconds(F.col("planned")).alias("planned_seconds"), "save.*")
+        .agg(*(F.expr(f"{value} AS {group}") for group, value in latest.items()))
+        .select("id_patient", *(f"{group}.*" for group in latest))
+        .withColumn("duree_crise_secondes", planned_seconds(F.col("duree_crise_secondes")))
     )
 
 
 def last_saves(tracked: DataFrame) -> DataFrame:
-    """Each patient's state as of their last change, for those changed by the latest batch."""
-    return tracked.where("saved_at IS NOT NULL").withColumn("counter", F.col("saved_counter"))
+    """The state, in the store's terms, as of each patient's last change in the latest batch."""
+    return _stored_form(tracked.where("saved_at IS NOT NULL"), "saved_counter")
+
+
+def all_saves(tracked: DataFrame, now: Column) -> DataFrame:
+    """Every patient's present state in the store's terms."""
+    return _stored_form(tracked.withColumn("saved_at", now), "counter")
+
+
+def _stored_form(tracked: DataFrame, counter: str) -> DataFrame:
+    return tracked.selectExpr(
+        "*", "started IS NOT NULL AS en_crise", f"{counter} AS compteur_mesures_anormales"
+    )

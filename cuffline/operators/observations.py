@@ -1,5 +1,6 @@
 """From raw Observation messages to judged and enriched records, without a shuffle."""
 
+from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from cuffline.functions.text import non_empty, reference_id, strip
 from cuffline.functions.times import utc_day
 from cuffline.operators.columns import Stages, derive, fence
 from cuffline.operators.decoding import with_envelope
+from cuffline.schemas import ddl
 
 # Header columns, and the top-level members that they come from.
 HEADER_MEMBERS = {
@@ -29,7 +31,7 @@ _RECORD_NAMES = {
 }
 
 _COMPONENT = "struct<code:struct<coding:variant>,valueQuantity:struct<value:variant>>"
-_EXTENSION = f"struct<url:variant,{','.join(f'{slot}:variant' for slot in resources.SLOT_TYPES)}>"
+_EXTENSION = f"struct<url:string,{ddl(dict.fromkeys(resources.SLOT_TYPES, 'variant'))}>"
 _REFERENCE = "struct<reference:variant,display:variant>"
 
 _SLOT_READERS = {
@@ -46,7 +48,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     the sender's `crisis_marked`. Only the columns that the caller keeps are computed.
     """
     inspected = derive(with_envelope(messages), _inspection())
-    return fence(inspected.drop("_components", "_extensions", "_subject", "_performer"))
+    return fence(inspected.drop("_void_id", "_components", "_extensions", "_subject", "_performer"))
 
 
 def enrich(inspected: DataFrame) -> DataFrame:
@@ -62,17 +64,16 @@ def valid_records(messages: DataFrame) -> DataFrame:
 @cache
 def _inspection() -> Stages:
     envelope = F.col("envelope")
-    header = {
-        name: json_values.member(envelope, member, "string")
-        for name, member in HEADER_MEMBERS.items()
-    }
     parts = {
-        "_components": _components(envelope),
-        "_extensions": _extensions(envelope),
+        **{name: json_values.member(envelope, path) for name, path in HEADER_MEMBERS.items()},
+        "_components": json_values.objects(envelope, "component", _COMPONENT),
+        "_extensions": json_values.objects(envelope, "extension", _EXTENSION),
         "_subject": json_values.first_object(envelope, "subject", _REFERENCE)["reference"],
         "_performer": json_values.first_object(envelope, "performer", _REFERENCE),
     }
     values = {
+        **{name: json_values.as_text(F.col(name)) for name in HEADER_MEMBERS},
+        "_void_id": json_values.is_void(F.col("id")),
         "systolique": _pressure(resources.SYSTOLIC_CODE),
         "diastolique": _pressure(resources.DIASTOLIC_CODE),
         **{name: _attribute(spec) for name, spec in resources.PATIENT_EXTENSIONS.items()},
@@ -89,7 +90,7 @@ def _inspection() -> Stages:
         "routing_key": F.coalesce(non_empty("id_patient"), "id"),
         "reason": _first_broken_rule(),
     }
-    return header | parts, values, conclusions
+    return parts, values, conclusions
 
 
 @cache
@@ -121,43 +122,31 @@ def _string(name: str) -> Column:
     return json_values.exactly(F.col(name), "string")
 
 
-def _components(envelope: Column) -> Column:
-    """Each component as the code of its first coding and its value."""
+def _last_usable(items: Column, read: Callable[[Column], Column], default: Column) -> Column:
+    return F.aggregate(items, default, lambda earlier, item: F.coalesce(read(item), earlier))
+
 
-    def code_and_value(component: Column) -> Column:
+def _pressure(code: str) -> Column:
+    def has_code(component: Column) -> Column:
         coding = component["code"]["coding"]
-        code = F.coalesce(
+        first_code = F.coalesce(
             F.try_variant_get(coding, "$[0].code", "string"),
             F.try_variant_get(coding, "$.code", "string"),
         )
-        value = json_values.lenient_number(component["valueQuantity"]["value"])
-        return F.struct(code.alias("code"), value.alias("value"))
-
-    return F.transform(json_values.objects(envelope, "component", _COMPONENT), code_and_value)
-
-
-def _pressure(code: str) -> Column:
-    usable = F.filter("_components", lambda c: (c["code"] == code) & c["value"].isNotNull())
-    return F.try_element_at(usable, F.lit(-1))["value"]
+        return first_code == code
 
-
-def _extensions(envelope: Column) -> Column:
-    """The extensions, each with its url as `address` if that is a string."""
-    return F.transform(
-        json_values.objects(envelope, "extension", _EXTENSION),
-        lambda item: item.withField("address", json_values.exactly(item["url"], "string")),
+    return _last_usable(
+        F.filter("_components", has_code),
+        lambda component: json_values.lenient_number(component["valueQuantity"]["value"]),
+        F.lit(None).cast("double"),
     )
 
 
 def _attribute(spec: resources.Extension) -> Column:
-    """The last usable value among the matching extensions, or the default."""
-    read = _SLOT_READERS[spec.slot]
-    return F.aggregate(
-        "_extensions",
+    return _last_usable(
+        F.filter("_extensions", lambda item: item["url"].endswith(spec.suffix)),
+        lambda item: _SLOT_READERS[spec.slot](item[spec.slot]),
         F.lit(spec.default).cast(resources.SLOT_TYPES[spec.slot]),
-        lambda earlier, item: F.coalesce(
-            F.when(item["address"].endswith(spec.suffix), read(item[spec.slot])), earlier
-        ),
     )
 
 
@@ -165,22 +154,27 @@ def _crisis_mark() -> Column:
     suffix, slot, default = resources.CRISIS_EXTENSION
     marked = F.exists(
         "_extensions",
-        lambda item: item["address"].endswith(suffix) & json_values.exactly(item[slot], "boolean"),
+        lambda item: item["url"].endswith(suffix) & json_values.exactly(item[slot], "boolean"),
     )
     return F.coalesce(marked, F.lit(default))
 
 
+def _has_mistyped_url() -> Column:
+    """Only a string reads as 'http...', so the urls' types are looked up only if one doesn't."""
+    return F.exists("_extensions", lambda item: ~item["url"].startswith("http")) & F.exists(
+        json_values.objects(F.col("envelope"), "extension", "struct<url:variant>"),
+        lambda item: ~json_values.is_string(item["url"]) & ~json_values.is_void(item["url"]),
+    )
+
+
 def _first_broken_rule() -> Column:
     systolic, diastolic = F.col("systolique"), F.col("diastolique")
-    mistyped_url = F.exists(
-        "_extensions", lambda item: item["address"].isNull() & ~json_values.is_void(item["url"])
-    )
     return (
         F.when(F.col("kind") != "object", F.col("kind"))
         .when(~F.col("resource_type").eqNullSafe("Observation"), "type")
-        .when(json_values.is_void(json_values.member(F.col("envelope"), "id")), "id")
+        .when(F.col("_void_id"), "id")
         .when(systolic.isNull() | diastolic.isNull(), "comp")
         .when(~clinical.in_range(systolic, diastolic), "range")
         .when(~clinical.far_enough_apart(systolic, diastolic), "gap")
-        .when(mistyped_url | ~json_values.is_string(F.col("_subject")), "enrich")
+        .when(_has_mistyped_url() | ~json_values.is_string(F.col("_subject")), "enrich")
     )

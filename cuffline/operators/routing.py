@@ -57,9 +57,10 @@ _FAILURES = {
 def judge(messages: DataFrame) -> DataFrame:
     """Every message inspected, enriched and tried against the index's types, without a shuffle.
 
-    That try adds `effective_at`, `issued_at` and the first `failed_field`, if any.
+    That try adds `effective_at`, `issued_at` and the first `failed_field`, if any. A reason to
+    reject the message may come with a `detail`.
     """
-    return derive(enrich(inspect_messages(messages)), _index_check())
+    return derive(enrich(inspect_messages(messages)), _judgement())
 
 
 def route(messages: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -67,6 +68,13 @@ def route(messages: DataFrame, history: DataFrame | None = None) -> DataFrame:
     return with_trend(judge(messages), history)
 
 
+def mark_undelivered(routed: DataFrame, failed_sinks: Iterable[str]) -> DataFrame:
+    """Reject the valid messages that should have gone to any of these sinks, naming the sinks."""
+    missed = non_empty(F.concat_ws(", ", *(F.when(F.expr(ROUTES[s]), s) for s in failed_sinks)))
+    reason = F.when(missed.isNotNull(), "delivery").otherwise(F.col("reason"))
+    return routed.withColumns({"reason": reason, "detail": F.coalesce(missed, "detail")})
+
+
 def index_name(day: Column) -> Column:
     return F.concat(F.lit(INDEX_PREFIX), F.translate(day.cast("string"), "-", "."))
 
@@ -80,14 +88,8 @@ def alert_messages(routed: DataFrame) -> DataFrame:
     return _messages(routed.where(ROUTES["alerts"]), F.col("routing_key"), _payload(*members))
 
 
-def dead_letter_messages(routed: DataFrame, failed_sinks: Iterable[str] = ()) -> DataFrame:
-    """Rejected messages, and valid ones that should have gone to one of the failed sinks."""
-    missed = "".join(f", IF({ROUTES[sink]}, '{sink}', NULL)" for sink in failed_sinks)
-    rejected = (
-        routed.selectExpr("*", f"nullif(concat_ws(', '{missed}), '') AS missed_sinks")
-        .withColumn("reason", F.expr("nvl2(missed_sinks, 'delivery', reason)"))
-        .where(ROUTES["dead_letters"])
-    )
+def dead_letter_messages(routed: DataFrame) -> DataFrame:
+    rejected = routed.where(ROUTES["dead_letters"])
     return _messages(rejected, F.lit(DEAD_LETTER_KEY), _dead_letter_payload())
 
 
@@ -135,12 +137,11 @@ def _dead_letter_payload() -> Column:
     stage, explanation = (
         F.map_from_arrays(reasons, F.lit(list(texts)))[reason] for texts in zip(*_FAILURES.values())
     )
-    pressures = F.when(reason.isin("range", "gap"), F.concat_ws("/", "systolique", "diastolique"))
     return json_values.encode(
         F.col("received_at").alias("ts_echec"),
         reason,
         stage.alias("stage"),
-        F.concat_ws(": ", stage, explanation, pressures, "missed_sinks").alias("raison"),
+        F.concat_ws(": ", stage, explanation, "detail").alias("raison"),
         F.col("topic").alias("topic_original"),
         F.col("msg_partition").alias("partition"),
         F.col("msg_offset").alias("offset"),
@@ -150,7 +151,7 @@ def _dead_letter_payload() -> Column:
 
 
 @cache
-def _index_check() -> Stages:
+def _judgement() -> Stages:
     typed = {
         "dateTimeEffective": F.col("effective_at"),
         "dateEmise": F.col("issued_at"),
@@ -162,6 +163,9 @@ def _index_check() -> Stages:
         {
             "effective_at": parse_iso(F.col("dateTimeEffective")),
             "issued_at": parse_iso(F.col("dateEmise")),
+            "detail": F.expr(
+                "IF(reason IN ('range', 'gap'), concat_ws('/', systolique, diastolique), NULL)"
+            ),
         },
         {"failed_field": F.coalesce(*failures)},
     )

@@ -10,7 +10,7 @@ A slice expression must never decrease along the order of the rows.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cuffline.functions.times import MINUTE, period_number
@@ -22,6 +22,11 @@ def time_slice(instant: Column | str) -> Column:
     return period_number(instant, SLICE_SECONDS)
 
 
+def trailing_week(key: str) -> WindowSpec:
+    """A row's `day` and the six calendar days before it, for tables with one row a day and key."""
+    return Window.partitionBy(key).orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

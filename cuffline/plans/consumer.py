@@ -29,7 +29,8 @@ def route_observations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_observations_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the whole topic in batch, then its last day again, and count the sinks by day."""
-    messages, output = tables.observation_messages(spark, data_dir), new_workspace(spark, "backfill")
+    messages = tables.observation_messages(spark, data_dir)
+    output = new_workspace(spark, "backfill")
     sinks = backfill(messages, output)
     if last_day := messages.agg(utc_day(F.max("received_at"))).first()[0]:
         backfill(messages, output, last_day, last_day)
@@ -64,7 +65,8 @@ def route_through_sink_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = ConsumerSinks.under(workspace / "sinks")
     failing = with_outages(sinks, archive={1, 2}, index={1, 2, 3}, alerts={2, 3, 4})
     policy = DeliveryPolicy(first_wait_seconds=0.1, keep_running=True)
-    Consumer(failing, workspace / "progress", policy).replay(tables.observation_messages(spark, data_dir))
+    consumer = Consumer(failing, workspace / "progress", policy)
+    consumer.replay(tables.observation_messages(spark, data_dir))
     return deliveries.sink_entries(sinks).select(*_ENTRY_COLUMNS)
 
 
@@ -79,7 +81,9 @@ def consumer_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "consumer-metrics")
     meter = ConsumerMeter(ConsumerSinks.under(workspace / "sinks").metrics, workspace / "progress")
     meter.replay(tables.observation_messages(spark, data_dir))
-    return meter.metrics.read().selectExpr("* EXCEPT (dlq, debit_msg_par_sec)", "dlq", "debit_msg_par_sec")
+    return meter.metrics.read().selectExpr(
+        "* EXCEPT (dlq, debit_msg_par_sec)", "dlq", "debit_msg_par_sec"
+    )
 
 
 def critical_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

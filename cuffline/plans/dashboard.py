@@ -34,7 +34,9 @@ def filter_index(
     """Store the index and serve named filters by category, level, patient and practitioner."""
     index = DailyIndex(new_workspace(spark, "index"))
     index.declare()
-    index.upsert(routing.index_documents(routing.route(tables.observation_messages(spark, data_dir))))
+    index.upsert(
+        routing.index_documents(routing.route(tables.observation_messages(spark, data_dir)))
+    )
     conditions = {name: dashboard.document_filter(**criteria) for name, criteria in filters.items()}
     return dashboard.apply_filters(index.read(), conditions).select(
         "filter_name",

@@ -25,13 +25,15 @@ def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the normal-or-abnormal model, then score every reading with it reloaded."""
-    scored = training.train_anomaly_model(risk_features(spark, data_dir), new_workspace(spark, "model"))
+    folder = new_workspace(spark, "model")
+    scored = training.train_anomaly_model(risk_features(spark, data_dir), folder)
     return scored.select("reading_id", "is_test", "label_anomalie", "ml_proba", "ml_prediction")
 
 
 def train_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model of the six categories, and score every reading."""
-    scored = training.train_category_model(risk_features(spark, data_dir), new_workspace(spark, "model"))
+    folder = new_workspace(spark, "model")
+    scored = training.train_category_model(risk_features(spark, data_dir), folder)
     return scored.select("reading_id", "is_test", "label_categorie", "ml_prediction", "ml_proba")
 
 
@@ -68,4 +70,6 @@ def score_observations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     training.fit_anomaly_model(examples).save(workspace / "model")
     scorer = Scorer(workspace / "model", workspace / "scored", workspace / "progress")
     scorer.replay(tables.observation_messages(spark, data_dir))
-    return scorer.scored.read().select(*ORIGIN, "id", "id_patient", "anomalie_detectee", *ANNOTATION)
+    return scorer.scored.read().select(
+        *ORIGIN, "id", "id_patient", "anomalie_detectee", *ANNOTATION
+    )

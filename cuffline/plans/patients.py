@@ -21,7 +21,8 @@ def patient_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_with_directory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the directory's patient and the listed practitioner to each streamed observation."""
     workspace = new_workspace(spark, "attributed")
-    patients = pin(directory.current_patients(directory.deciding_changes(_changes(spark, data_dir))))
+    deciding = directory.deciding_changes(_changes(spark, data_dir))
+    patients = pin(directory.current_patients(deciding))
     staff = tables.practitioners(spark, data_dir)
     job = Attributor(patients, staff, workspace / "observations", workspace / "progress")
     job.replay(tables.observation_messages(spark, data_dir))
@@ -31,7 +32,9 @@ def enrich_with_directory_stream(spark: SparkSession, data_dir: str) -> DataFram
 def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations that belong to no current patient, and why."""
     records = valid_records(tables.observation_messages(spark, data_dir))
-    return identity.orphan_observations(records, directory.deciding_changes(_changes(spark, data_dir)))
+    return identity.orphan_observations(
+        records, directory.deciding_changes(_changes(spark, data_dir))
+    )
 
 
 def identity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +44,6 @@ def identity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return directory.changes(directory.inspect_patient_messages(tables.patient_messages(spark, data_dir)))
+    return directory.changes(
+        directory.inspect_patient_messages(tables.patient_messages(spark, data_dir))
+    )

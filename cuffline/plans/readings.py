@@ -20,7 +20,9 @@ def screen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.readings(spark, data_dir)
         .groupBy("reading_id", "id_patient", "systolique", "diastolique")
         .agg(F.count("*").alias("copies"))
-        .withColumns({"usable": readings.unusable_reason().isNull(), "reason": readings.unusable_reason()})
+        .withColumns(
+            {"usable": readings.unusable_reason().isNull(), "reason": readings.unusable_reason()}
+        )
     )
 
 
@@ -29,7 +31,9 @@ def adjust_for_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(spark, data_dir).select("reading_id", "level", "impact", *_ADJUSTED)
 
 
-def adjust_with_jitter(spark: SparkSession, data_dir: str, seed: int = readings.JITTER_SEED) -> DataFrame:
+def adjust_with_jitter(
+    spark: SparkSession, data_dir: str, seed: int = readings.JITTER_SEED
+) -> DataFrame:
     """The stress adjustment with a random variation that the seed and the reading's id fix."""
     return readings.classify(_usable(spark, data_dir, "niveau_stress"), seed).select(
         "reading_id", "impact", "factor_sys", "factor_dia", *_ADJUSTED, "categorie"
@@ -67,7 +71,9 @@ def pressure_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resting_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the daily rhythm taken out, and then the effect of stress."""
-    resting = physiology.with_resting_pressure(_measured(spark, data_dir), tables.profiles(spark, data_dir))
+    resting = physiology.with_resting_pressure(
+        _measured(spark, data_dir), tables.profiles(spark, data_dir)
+    )
     return resting.select(
         "reading_id", "id_patient", "detrended_sys", "detrended_dia", "resting_sys", "resting_dia"
     )
@@ -75,7 +81,9 @@ def resting_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings unusual for the patient's declared baseline, whether or not they raise an alert."""
-    return physiology.baseline_outliers(_measured(spark, data_dir), tables.profiles(spark, data_dir))
+    return physiology.baseline_outliers(
+        _measured(spark, data_dir), tables.profiles(spark, data_dir)
+    )
 
 
 def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +92,7 @@ def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_stress_and_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stress factor and daily amplitude that the data give per age group, to check the rules."""
+    """The stress factor and daily amplitude fitted per age group, to hold against the rules'."""
     patients = accepted_patients(tables.profiles(spark, data_dir))
     return physiology.fit_stress_and_rhythm(_measured(spark, data_dir), patients)
 
@@ -102,7 +110,9 @@ def top_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered patients with no usable reading for 24 hours, whose monitor may need a look."""
-    return population.silent_patients(tables.readings(spark, data_dir), tables.profiles(spark, data_dir))
+    return population.silent_patients(
+        tables.readings(spark, data_dir), tables.profiles(spark, data_dir)
+    )
 
 
 def stress_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +132,9 @@ def pressure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_alerted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many patients were alerted at each level, per day and over the trailing week."""
-    return population.distinct_alerted_patients(_classified(spark, data_dir, "id_patient", "received_at"))
+    return population.distinct_alerted_patients(
+        _classified(spark, data_dir, "id_patient", "received_at")
+    )
 
 
 def frequent_alert_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: calm_seeds AS crisis_seeds, crisis_walk
 WITH numbered AS (
-  SELECT *, count(*) FILTER (event = 'START') OVER (PARTITION BY id_patient ORDER BY n) AS episode_no
+  SELECT *, count(*) FILTER (event = 'START') OVER (PARTITION BY id_patient ORDER BY n)
+    AS episode_no
   FROM crisis_walk WHERE event IN ('START', 'IN', 'END'))
 SELECT first(reading_id ORDER BY n) AS start_reading_id, id_patient,
   first(id_praticien ORDER BY n) AS id_praticien, episode_no, min(received_at) AS started_at,

@@ -13,7 +13,8 @@ WITH RECURSIVE walk AS (
   FROM (
     SELECT r.id_patient, r.n, micros, hold, started, duration, memory,
       ((micros - seen) / 1e6 >= memory) IS TRUE AS forgotten, if(forgotten, 0, counter) AS counted,
-      CASE WHEN in_crisis AND NOT forgotten THEN if((micros - started) / 1e6 >= duration, 'END', 'IN')
+      CASE WHEN in_crisis AND NOT forgotten
+        THEN if((micros - started) / 1e6 >= duration, 'END', 'IN')
            WHEN high THEN if(counted + 1 >= 3, 'START', 'COUNT') ELSE 'NORMAL' END AS outcome
     FROM walk JOIN usable_readings r ON r.id_patient = walk.id_patient AND r.n = walk.n + 1))
 SELECT * FROM walk JOIN usable_readings USING (id_patient, n)

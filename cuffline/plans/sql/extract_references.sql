@@ -1,6 +1,7 @@
 -- uses: judged_messages
 WITH picked AS (
-  SELECT *, coalesce(doc ->> '$.subject.reference', doc ->> '$.subject[0].reference', '') AS subject,
+  SELECT *, coalesce(doc ->> '$.subject.reference', doc ->> '$.subject[0].reference', '')
+    AS subject,
     coalesce(json_extract(doc, '$.performer[0]'), json_extract(doc, '$.performer')) AS who
   FROM judged_messages WHERE valid)
 SELECT msg_partition, msg_offset, split_part(subject, '/', -1) AS id_patient,

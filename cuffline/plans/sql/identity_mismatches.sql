@@ -3,7 +3,8 @@ WITH versions AS (
   FROM patient_changes QUALIFY arrival = max(arrival) OVER (PARTITION BY id_patient, received_at)),
 paired AS (
   SELECT r.*, v.received_at AS version_at, prenom, nom, (FROM white_space) AS padding
-  FROM records r ASOF JOIN versions v ON r.id_patient = v.id_patient AND r.received_at >= v.received_at
+  FROM records r ASOF JOIN versions v
+    ON r.id_patient = v.id_patient AND r.received_at >= v.received_at
   WHERE r.id_patient <> '' AND NOT deleted),
 folded AS (
   SELECT *, [lower(nfc_normalize(trim(name, padding)))

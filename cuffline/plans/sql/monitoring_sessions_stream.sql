@@ -1,7 +1,8 @@
 -- uses: screen_readings
 WITH gaps AS (
   SELECT *, epoch_us(received_at) - lag(epoch_us(received_at)) OVER own AS gap
-  FROM screen_readings JOIN (SELECT DISTINCT reading_id, received_at FROM bp_readings) USING (reading_id)
+  FROM screen_readings JOIN (SELECT DISTINCT reading_id, received_at FROM bp_readings)
+    USING (reading_id)
   WINDOW own AS (PARTITION BY id_patient ORDER BY received_at, reading_id)),
 numbered AS (
   SELECT *,

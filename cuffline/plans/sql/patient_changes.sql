@@ -3,7 +3,8 @@ WITH parsed AS (
     [item FOR item IN json_extract(doc, '$.name[*]') IF json_type(item) = 'OBJECT'] AS names
   FROM patient_messages),
 named AS (
-  SELECT *, coalesce([item FOR item IN names IF (item ->> '$.use') = 'official'][1], names[1]) AS name
+  SELECT *, coalesce([item FOR item IN names IF (item ->> '$.use') = 'official'][1], names[1])
+    AS name
   FROM parsed)
 SELECT msg_key AS id_patient, received_at, msg_value IS NULL AS deleted,
   row_number() OVER (ORDER BY received_at, msg_partition, msg_offset) AS arrival,

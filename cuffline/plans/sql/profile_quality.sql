@@ -1,5 +1,6 @@
 WITH outcomes AS (
-  SELECT unnest(['profile_age', 'profile_imc', 'profile_sys', 'profile_dia', 'profile_gap']) AS rule,
+  SELECT unnest(['profile_age', 'profile_imc', 'profile_sys', 'profile_dia', 'profile_gap'])
+    AS rule,
     unnest([age BETWEEN 0 AND 150, nullif(imc, 'NaN') BETWEEN 10 AND 60,
       nullif(moyenne_sys, 'NaN') BETWEEN 70 AND 240, nullif(moyenne_dia, 'NaN') BETWEEN 40 AND 140,
       nullif(moyenne_dia, 'NaN') < nullif(moyenne_sys, 'NaN') - 15]) AS holds

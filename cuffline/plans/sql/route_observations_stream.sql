@@ -8,6 +8,7 @@ FROM (
   SELECT 'archive' AS sink, id AS sink_key, * FROM records WHERE categorie = 'NORMALE'
   UNION ALL BY NAME SELECT 'index' AS sink, id AS sink_key, * FROM abnormal_records WHERE is_indexed
   UNION ALL BY NAME
-  SELECT 'index_rejects' AS sink, id AS sink_key, * FROM abnormal_records WHERE failed_field NOT NULL
+  SELECT 'index_rejects' AS sink, id AS sink_key, * FROM abnormal_records
+    WHERE failed_field NOT NULL
   UNION ALL BY NAME
   SELECT 'dead_letters' AS sink, 'dlq' AS sink_key, * FROM judged_messages WHERE NOT valid)

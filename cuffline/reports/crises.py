@@ -1,14 +1,14 @@
 """Studies of sustained crises, over readings labelled by the crisis rule."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuffline.functions import clinical
 from cuffline.functions.times import DAY, MICROS_PER_SECOND, period_number
 from cuffline.operators.crises import planned_seconds
+from cuffline.operators.crisis_rule import READINGS_TO_START
 from cuffline.operators.sequences import time_slice, with_running_sums
 from cuffline.schemas import READING_ARRIVAL
-from cuffline.operators.crisis_rule import READINGS_TO_START
 from cuffline.storage import pin
 
 LEAD_UP_SECONDS = 120
@@ -17,10 +17,10 @@ LEAD_UP_SECONDS = 120
 def episodes(labelled: DataFrame) -> DataFrame:
     """One row per crisis, numbered within its patient, with its end and its peak pressures."""
 
-    def at(event: str, column: str):
+    def at(event: str, column: str) -> Column:
         return F.max(F.when(F.col("event") == event, F.col(column)))
 
-    def peak(column: str):
+    def peak(column: str) -> Column:
         return F.max(F.when(F.col("flagged"), F.col(column))).alias(f"peak_{column}")
 
     crises = pin(
@@ -53,7 +53,9 @@ def abnormal_runs(usable: DataFrame) -> DataFrame:
     breaks = {"run": (~high).cast("bigint")}
     arrival = F.struct(*READING_ARRIVAL)
     return (
-        with_running_sums(usable, ["id_patient"], READING_ARRIVAL, time_slice("received_at"), breaks)
+        with_running_sums(
+            usable, ["id_patient"], READING_ARRIVAL, time_slice("received_at"), breaks
+        )
         .where(high)
         .groupBy("id_patient", "run")
         .agg(
@@ -80,7 +82,9 @@ def concurrency(labelled: DataFrame) -> DataFrame:
 
     A sweep adds one at each start and takes one away at each deadline; no crises are paired.
     """
-    starts = pin(labelled.where("event = 'START'").select("start_id", "id_praticien", "started", "deadline"))
+    starts = pin(
+        labelled.where("event = 'START'").select("start_id", "id_praticien", "started", "deadline")
+    )
     sweep = starts.selectExpr(
         "start_id",
         "id_praticien",
@@ -94,7 +98,11 @@ def concurrency(labelled: DataFrame) -> DataFrame:
     return (
         with_running_sums(sweep, ["scope"], ["at"], time_slice("at"), change)
         .where("is_start")
-        .groupBy(F.col("start_id").alias("start_reading_id"), "id_praticien", F.col("at").alias("started_at"))
+        .groupBy(
+            F.col("start_id").alias("start_reading_id"),
+            "id_praticien",
+            F.col("at").alias("started_at"),
+        )
         .agg(
             F.expr("max(level) FILTER (WHERE scope IS NULL) AS running"),
             F.expr("max(level) FILTER (WHERE scope IS NOT NULL) AS running_same_practitioner"),
@@ -121,9 +129,9 @@ def alert_lead_time(classified: DataFrame, seconds: int = LEAD_UP_SECONDS) -> Da
         "IF(probe, NULL, systolique) AS systolique",
         f"NOT probe AND niveau_alerte IN {clinical.URGENT_LEVELS} AS warning",
     )
-    bucket = Window.partitionBy("id_patient", "bucket")
-    head = bucket.orderBy("at", "reading_id").rowsBetween(Window.unboundedPreceding, -1)
-    tail = bucket.orderBy(F.desc("at"), F.desc("reading_id")).rowsBetween(Window.unboundedPreceding, -1)
+    passed = Window.partitionBy("id_patient", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    head = passed.orderBy("at", "reading_id")
+    tail = passed.orderBy(F.desc("at"), F.desc("reading_id"))
     measures = {
         "readings": F.count("systolique"),
         "warnings": F.count_if("warning"),

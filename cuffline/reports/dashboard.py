@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ def document_filter(
 def apply_filters(documents: DataFrame, filters: dict[str, Column]) -> DataFrame:
     """Each document once for every filter that it meets, named in `filter_name`, in one scan."""
     met = F.array_compact(F.array(*(F.when(test, name) for name, test in filters.items())))
-    return documents.withColumn("filter_name", F.explode(met))
+    return documents.where(reduce(or_, filters.values())).withColumn("filter_name", F.explode(met))
 
 
 def search_by_name(documents: DataFrame, word: str) -> DataFrame:
@@ -140,7 +140,10 @@ def counts_by_patient(records: DataFrame) -> DataFrame:
         records.groupBy("id_patient")
         .agg(
             F.count("*").alias("observations"),
-            *(F.count_if(category == name).alias(column) for column, name in _CATEGORY_COLUMNS.items()),
+            *(
+                F.count_if(category == name).alias(column)
+                for column, name in _CATEGORY_COLUMNS.items()
+            ),
             F.max("score_risque").alias("max_risk"),
             F.max_by(verdict, F.struct(*RECORD_ARRIVAL)).alias("verdict"),
         )
@@ -178,7 +181,9 @@ def recent_history(records: DataFrame, length: int = HISTORY_LENGTH) -> DataFram
     candidates = F.collect_list(F.struct(*RECORD_ARRIVAL, "pression_systolique"))
     newest = F.slice(F.sort_array(candidates, asc=False), 1, length)["pression_systolique"]
     return (
-        records.withColumns({"rank": F.row_number().over(newest_first), "size": F.count("*").over(share)})
+        records.withColumns(
+            {"rank": F.row_number().over(newest_first), "size": F.count("*").over(share)}
+        )
         .where(F.col("rank") <= length)
         .groupBy("id_patient")
         .agg(

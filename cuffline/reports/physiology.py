@@ -1,17 +1,17 @@
 """Each patient's own pressure: profile, resting level, outliers, drift, and what moves it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions import clinical
 from cuffline.functions.numbers import is_finite
 from cuffline.functions.times import utc_day
+from cuffline.operators.sequences import trailing_week
 
 # The 99.9% point of the chi-squared distribution with two degrees of freedom.
 OUTLIER_DISTANCE2 = 13.8
 
 MIN_DRIFT_DAYS = 3
-MOVING_MEAN_DAYS = 7
 
 _MEASURES = {"sys": "systolique", "dia": "diastolique"}
 
@@ -43,7 +43,7 @@ def daily_series(usable: DataFrame) -> DataFrame:
             for label, statistic in statistics.items()
         ),
     )
-    week = Window.partitionBy("id_patient").orderBy(F.unix_date("day")).rangeBetween(1 - MOVING_MEAN_DAYS, 0)
+    week = trailing_week("id_patient")
     moving = {
         f"mean_{short}_7d": F.sum(f"sum_{short}").over(week) / F.sum("readings").over(week)
         for short in _MEASURES
@@ -66,19 +66,25 @@ def with_resting_pressure(classified: DataFrame, profiles: DataFrame) -> DataFra
 
 
 def baseline_outliers(classified: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Readings whose resting pressures lie far from the declared profile, by Mahalanobis distance."""
+    """Readings whose resting pressures have a large Mahalanobis distance from the profile."""
     r = F.col("correlation")
     declared = profiles.where(F.abs(r) < 1)
     for short in _MEASURES:
         spread = F.col(f"ecart_type_{short}")
-        declared = declared.where(is_finite(F.col(f"moyenne_{short}")) & is_finite(spread) & (spread > 0))
-    z_sys, z_dia = (F.expr(f"try_divide(resting_{s} - moyenne_{s}, ecart_type_{s})") for s in _MEASURES)
+        declared = declared.where(
+            is_finite(F.col(f"moyenne_{short}")) & is_finite(spread) & (spread > 0)
+        )
+    z_sys, z_dia = (
+        F.expr(f"try_divide(resting_{s} - moyenne_{s}, ecart_type_{s})") for s in _MEASURES
+    )
     distance2 = F.try_divide(z_sys * z_sys - 2 * r * z_sys * z_dia + z_dia * z_dia, 1 - r * r)
     return (
         with_resting_pressure(classified, declared)
         .withColumn("distance2", distance2)
         .where(F.col("distance2") > OUTLIER_DISTANCE2)
-        .select("reading_id", "id_patient", "resting_sys", "resting_dia", "distance2", "niveau_alerte")
+        .select(
+            "reading_id", "id_patient", "resting_sys", "resting_dia", "distance2", "niveau_alerte"
+        )
     )
 
 
@@ -123,7 +129,10 @@ def fit_stress_and_rhythm(classified: DataFrame, patients: DataFrame) -> DataFra
     per_patient = (
         classified.withColumn("wave", clinical.rhythm_wave("measured_at"))
         .groupBy("id_patient")
-        .agg(F.count("*").alias("n"), *(F.regr_sxy(*pair).alias(name) for name, pair in pairs.items()))
+        .agg(
+            F.count("*").alias("n"),
+            *(F.regr_sxy(*pair).alias(name) for name, pair in pairs.items()),
+        )
     )
     per_group = (
         per_patient.join(patients, "id_patient")

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from cuffline.functions import clinical
 from cuffline.functions.times import DAY, MINUTE, plus_seconds, seconds_between, utc_day
 from cuffline.operators.readings import classify, distinct_readings, is_usable, unusable_reason
-from cuffline.operators.sequences import last_per_key, time_slice, top_per_key, with_previous
+from cuffline.operators.sequences import (
+    last_per_key,
+    time_slice,
+    top_per_key,
+    trailing_week,
+    with_previous,
+)
 from cuffline.reports.dashboard import ALL
 from cuffline.schemas import READING_ARRIVAL
 from cuffline.storage import pin
 
 PERCENTILES = {"p05": 5, "p50": 50, "p95": 95, "p99": 99}
-TRAILING_DAYS = 7
 
 # Sketches of 2**14 registers, which count distinct values with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -40,7 +45,7 @@ def cohort_prevalence(classified: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def top_risk_patients(classified: DataFrame, count: int = 5) -> DataFrame:
-    """Each practitioner's most alarming patients: most critical readings first, then most alerts."""
+    """Each practitioner's most alarming patients, by critical readings and then by alerts."""
     level = F.col("niveau_alerte")
     alarming = (
         classified.where("id_praticien IS NOT NULL")
@@ -69,7 +74,9 @@ def silent_patients(readings: DataFrame, profiles: DataFrame, seconds: int = DAY
         .selectExpr("id_patient", "received_at AS last_usable_at", "categorie AS last_categorie")
         .where(F.isnull("last_usable_at") | (F.col("last_usable_at") <= horizon))
     )
-    unusable = distinct_readings(readings.where(unusable_reason().isNotNull()), "id_patient", "received_at")
+    unusable = distinct_readings(
+        readings.where(unusable_reason().isNotNull()), "id_patient", "received_at"
+    )
     since = (
         unusable.join(silent, "id_patient")
         .where("last_usable_at IS NULL OR received_at > last_usable_at")
@@ -86,10 +93,14 @@ def stress_reclassification(classified: DataFrame) -> DataFrame:
         clinical.raises_alert(clinical.verdict_columns(F.col(name))["niveau_alerte"])
         for name in ("measured_categorie", "adjusted_categorie")
     )
-    effect = F.when(alerted == alerts, "none").when(alerts, "alert_created").otherwise("alert_hidden")
+    effect = (
+        F.when(alerted == alerts, "none").when(alerts, "alert_created").otherwise("alert_hidden")
+    )
     share = F.col("readings") / F.sum("readings").over(Window.partitionBy("measured_categorie"))
     return (
-        classified.groupBy(measured.alias("measured_categorie"), F.col("categorie").alias("adjusted_categorie"))
+        classified.groupBy(
+            measured.alias("measured_categorie"), F.col("categorie").alias("adjusted_categorie")
+        )
         .agg(F.count("*").alias("readings"), F.count_distinct("id_patient").alias("patients"))
         .select(
             "measured_categorie",
@@ -116,7 +127,9 @@ def category_transitions(classified: DataFrame, within_seconds: int = MINUTE) ->
     leaving = F.sum("transitions").over(Window.partitionBy("from_categorie"))
     return (
         paired.where(seconds_between(before["measured_at"], "measured_at") <= within_seconds)
-        .groupBy(before["categorie"].alias("from_categorie"), F.col("categorie").alias("to_categorie"))
+        .groupBy(
+            before["categorie"].alias("from_categorie"), F.col("categorie").alias("to_categorie")
+        )
         .agg(F.count("*").alias("transitions"), F.count_distinct("id_patient").alias("patients"))
         .withColumn("probability", F.col("transitions") / leaving)
     )
@@ -135,12 +148,19 @@ def pressure_percentiles(usable: DataFrame) -> DataFrame:
         .count()
     )
     series = Window.partitionBy("day", "measure")
-    ranks = {"total": F.sum("count").over(series), "up_to": F.sum("count").over(series.orderBy("pressure"))}
+    ranks = {
+        "total": F.sum("count").over(series),
+        "up_to": F.sum("count").over(series.orderBy("pressure")),
+    }
     percentiles = (
         F.expr(f"min(pressure) FILTER (WHERE 100 * up_to >= {percent} * total) AS {name}")
         for name, percent in PERCENTILES.items()
     )
-    return histogram.withColumns(ranks).groupBy("day", "measure").agg(F.sum("count").alias("readings"), *percentiles)
+    return (
+        histogram.withColumns(ranks)
+        .groupBy("day", "measure")
+        .agg(F.sum("count").alias("readings"), *percentiles)
+    )
 
 
 def distinct_alerted_patients(classified: DataFrame) -> DataFrame:
@@ -156,7 +176,7 @@ def distinct_alerted_patients(classified: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("id_patient"), _SKETCH_BITS).alias("sketch"),
         )
     )
-    week = Window.partitionBy("niveau_alerte").orderBy(F.unix_date("day")).rangeBetween(1 - TRAILING_DAYS, 0)
+    week = trailing_week("niveau_alerte")
     return daily.select(
         "day",
         "niveau_alerte",
@@ -170,7 +190,8 @@ def frequent_alert_patients(classified: DataFrame, share: float = 0.002) -> Data
     """The patients who raise more than this share of all alerts, with exact counts."""
     counts = _alerts(classified).groupBy("id_patient").agg(F.count("*").alias("alerts"))
     total = counts.agg(F.sum("alerts")).scalar()
-    return counts.withColumn("total_alerts", total).where(F.col("alerts") > F.col("total_alerts") * share)
+    is_frequent = F.col("alerts") > F.col("total_alerts") * share
+    return counts.withColumn("total_alerts", total).where(is_frequent)
 
 
 def _alerts(classified: DataFrame) -> DataFrame:

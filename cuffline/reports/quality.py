@@ -16,7 +16,9 @@ def rule_report(profiles: DataFrame, readings: DataFrame) -> DataFrame:
         **_pressure_rules("profile", _known("moyenne_sys"), _known("moyenne_dia")),
     }
     reading_rules = _pressure_rules("reading", _known("systolique"), _known("diastolique"))
-    return _tally(profiles, profile_rules).unionByName(_tally(distinct_readings(readings), reading_rules))
+    return _tally(profiles, profile_rules).unionByName(
+        _tally(distinct_readings(readings), reading_rules)
+    )
 
 
 def _known(name: str) -> Column:

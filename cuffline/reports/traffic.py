@@ -45,7 +45,8 @@ def dead_letter_recovery(inspected: DataFrame) -> DataFrame:
         inspected.where((valid | F.col("reason").isin(*MENDABLE_REASONS)) & (F.col("id") != ""))
         .select("id", "reason", *MESSAGE_ARRIVAL)
     )
-    affected = messages.join(messages.where(~valid).select("id").distinct(), "id", "left_semi")
+    rejected_ids = pin(messages.where(~valid).select("id").distinct())
+    affected = messages.join(rejected_ids, "id", "left_semi")
     replacement = {"next": F.when(valid, F.struct(*MESSAGE_ARRIVAL))}
     return (
         with_next_known(affected, ["id"], MESSAGE_ARRIVAL, time_slice("received_at"), replacement)
@@ -67,7 +68,12 @@ def repeated_observations(records: DataFrame) -> DataFrame:
     version = F.struct(*RECORD_ARRIVAL, F.col("categorie_pression_arterielle").alias("categorie"))
     first, last = F.col("first.categorie"), F.col("last.categorie")
     return (
-        records.select("id", "day", version.alias("version"), F.sha2("observation_complete", 256).alias("digest"))
+        records.select(
+            "id",
+            "day",
+            version.alias("version"),
+            F.sha2("observation_complete", 256).alias("digest"),
+        )
         .groupBy("id")
         .agg(
             F.count("*").alias("deliveries"),
@@ -148,7 +154,9 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     groups = positions.agg(F.collect_set("group_id")).scalar()
     segments = (
         messages.join(cuts, "msg_partition", "left")
-        .groupBy("msg_partition", F.expr("array_max(filter(cuts, cut -> cut < msg_offset)) AS after"))
+        .groupBy(
+            "msg_partition", F.expr("array_max(filter(cuts, cut -> cut < msg_offset)) AS after")
+        )
         .agg(
             F.count("*").alias("size"),
             F.min("received_at").alias("oldest"),

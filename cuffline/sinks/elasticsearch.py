@@ -36,7 +36,9 @@ _SPECIAL_FIELDS = {
 class ElasticsearchIndex:
     """One Elasticsearch index a day, with the observation id as the document id."""
 
-    def __init__(self, url: str, prefix: str = "", options: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, url: str, prefix: str = "", options: Mapping[str, str] | None = None
+    ) -> None:
         self.url = url.rstrip("/")
         self.prefix = prefix
         self.options = {
@@ -87,4 +89,5 @@ class ElasticsearchIndex:
 
 def bulk_documents(documents: DataFrame) -> DataFrame:
     """One version per document, since tasks write in no set order, with its `index_name`."""
-    return latest_documents(documents).withColumn("index_name", index_name(F.col("day"))).drop("day")
+    latest = latest_documents(documents)
+    return latest.withColumn("index_name", index_name(F.col("day"))).drop("day")

@@ -89,7 +89,8 @@ class BufferedIndex:
     def flush_if_due(self) -> None:
         waiting = self._waiting()
         size = sum(slot.size() for slot in waiting)
-        if len(waiting) >= self.MAX_WAITING_BATCHES or self.target.worth_merging(size, _days(waiting)):
+        crowded = len(waiting) >= self.MAX_WAITING_BATCHES
+        if crowded or self.target.worth_merging(size, _days(waiting)):
             self.flush()
 
     def flush(self) -> None:

@@ -33,6 +33,10 @@ class SnapshotTable:
     def exists(self) -> bool:
         return bool(self._versions())
 
+    def is_replay(self, batch_id: int) -> bool:
+        """Whether this batch has written a version before."""
+        return any(version.batch_id == batch_id for version in self._versions())
+
     def read(self) -> DataFrame:
         """The latest version, or no rows if there is none."""
         return self._load(self._versions())
@@ -41,7 +45,9 @@ class SnapshotTable:
         """The version that this batch builds on."""
         versions = self._versions()
         if versions and versions[-1].batch_id > batch_id:
-            raise ValueError(f"{self.location} is ahead of batch {batch_id}: wrong progress folder?")
+            raise ValueError(
+                f"{self.location} is ahead of batch {batch_id}: wrong progress folder?"
+            )
         return self._load([version for version in versions if version.batch_id < batch_id])
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:

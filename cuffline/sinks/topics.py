@@ -28,7 +28,11 @@ PATIENTS = "patients"
 PRACTITIONERS = "practitioners"
 
 # Every replica acknowledges, a retry doubles nothing, and messages leave in small batches.
-PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "kafka.linger.ms": "20"}
+PRODUCER_OPTIONS = {
+    "kafka.acks": "all",
+    "kafka.enable.idempotence": "true",
+    "kafka.linger.ms": "20",
+}
 
 
 class Topic(Protocol):

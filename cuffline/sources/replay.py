@@ -25,7 +25,9 @@ class Replay:
     All tasks write the copy together, and each delivery is a folder of many files.
     """
 
-    def __init__(self, rows: DataFrame, workspace: Location, delivery: Column | None = None) -> None:
+    def __init__(
+        self, rows: DataFrame, workspace: Location, delivery: Column | None = None
+    ) -> None:
         self._staged, self._inbox = workspace / "staged", workspace / "inbox"
         number = delivery_number(rows) if delivery is None else delivery
         rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(self._staged.path)

@@ -14,7 +14,11 @@ def folder_stream(spark: SparkSession, path: str, fields: Fields, **options: str
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """A Kafka topic from its earliest offset, through Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+    }
     reader = prepare(spark).readStream.format("kafka").options(**settings | options)
     return as_messages(reader.load())
 

@@ -110,7 +110,11 @@ def write_table(rows: DataFrame, location: Location, *partition_by: str) -> Data
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    Spark then knows their true size when it weighs a broadcast, and can split a skewed join with
+    them, which it can't with the direct output of an aggregation.
+    """
     return write_table(rows, new_workspace(rows.sparkSession, "pinned"))
 
 

@@ -50,52 +50,50 @@ class Consumer(BatchwiseJob):
         self._courier.insist("index", self.sinks.index.declare)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write to all sinks at once. After any trouble, correct the dead letters and counters."""
         history = self.history.read_before(batch_id)
         with spooled(routing.route(batch, history)) as routed:
-            failed = self._deliver(routed, batch_id)
-            later_history = trend_history(history, routed.where(routing.ROUTES["validated"]))
-            run_together(
-                self.spark,
-                [
-                    partial(self._quarantine, routed, failed, batch_id),
-                    partial(self._count, routed, failed, batch_id),
-                    partial(self.history.write, later_history, batch_id),
-                ],
-            )
+            steps = [partial(self._deliver, name) for name in routing.VALID_SHAPES]
+            steps += [self._quarantine, self._count, partial(self._remember, history)]
+            outcomes = run_together(self.spark, (partial(step, routed, batch_id) for step in steps))
+            if failed := [name for name, taken in zip(routing.VALID_SHAPES, outcomes) if not taken]:
+                routed = routing.mark_undelivered(routed, failed)
+                self._quarantine(routed, batch_id)
+            if (retries := self._courier.take_retries()) or failed:
+                self._count(routed, batch_id, retries)
 
     def close(self) -> None:
         self._courier.attempt("index", self.sinks.index.flush)
         log.info("consumer stopped: %s", self.metrics.final_statistics())
 
-    def _deliver(self, routed: DataFrame, batch_id: int) -> list[str]:
-        """Write the valid records to all their sinks, and name the sinks that stayed down."""
-        shapes = routing.VALID_SHAPES | {"validated": self._validated_messages}
-
-        def deliver(name: str) -> bool:
-            sink, rows = getattr(self.sinks, name), shapes[name](routed)
-            return self._courier.attempt(name, partial(sink.write, rows, batch_id))
-
-        delivered = run_together(self.spark, [partial(deliver, name) for name in shapes])
-        self._courier.attempt("index", self.sinks.index.flush_if_due)
-        return [name for name, done in zip(shapes, delivered) if not done]
-
-    def _validated_messages(self, routed: DataFrame) -> DataFrame:
-        if self._annotate is None:
-            return routing.validated_messages(routed)
-        annotated = self._annotate(routed.where(routing.ROUTES["validated"]))
-        return routing.validated_messages(annotated, schemas.RECORD | schemas.ANNOTATION)
-
-    def _quarantine(self, routed: DataFrame, failed: list[str], batch_id: int) -> None:
+    def _deliver(self, name: str, routed: DataFrame, batch_id: int) -> bool:
+        """Write the valid records bound for one sink, and tell whether it took them.
+
+        Documents count as taken once they are in the index's buffer, whether or not they merge.
+        """
+        if name == "validated" and self._annotate:
+            annotated = self._annotate(routed.where(routing.ROUTES[name]))
+            rows = routing.validated_messages(annotated, schemas.RECORD | schemas.ANNOTATION)
+        else:
+            rows = routing.VALID_SHAPES[name](routed)
+        sink = getattr(self.sinks, name)
+        taken = self._courier.attempt(name, partial(sink.write, rows, batch_id))
+        if name == "index":
+            self._courier.attempt(name, sink.flush_if_due)
+        return taken
+
+    def _quarantine(self, routed: DataFrame, batch_id: int) -> None:
         """Dead letters are the last resort, so a failure here always fails the batch."""
-        letters = routing.dead_letter_messages(routed, failed)
-        self._courier.insist("dead_letters", partial(self.sinks.dead_letters.write, letters, batch_id))
+        topic, letters = self.sinks.dead_letters, routing.dead_letter_messages(routed)
+        self._courier.insist("dead_letters", partial(topic.write, letters, batch_id))
+
+    def _count(self, routed: DataFrame, batch_id: int, retries: int = 0) -> None:
+        update = partial(self.metrics.update, routed, batch_id, retries=retries)
+        self._courier.insist("metrics", update)
 
-    def _count(self, routed: DataFrame, failed: list[str], batch_id: int) -> None:
-        if failed:
-            undelivered = " OR ".join(f"({routing.ROUTES[name]})" for name in failed)
-            routed = routed.withColumn("reason", F.expr(f"IF({undelivered}, 'delivery', reason)"))
-        retries = self._courier.take_retries()
-        self._courier.insist("metrics", partial(self.metrics.update, routed, batch_id, retries=retries))
+    def _remember(self, history: DataFrame, routed: DataFrame, batch_id: int) -> None:
+        valid = routed.where(routing.ROUTES["validated"])
+        self.history.write(trend_history(history, valid), batch_id)
 
 
 class ResumingConsumer(Consumer):
@@ -110,7 +108,8 @@ class ResumingConsumer(Consumer):
     def open(self) -> None:
         super().open()
         if not self._start.exists():
-            self._start.write(offsets.positions(self._commits.where(F.col("group_id") == self.group)))
+            own = self._commits.where(F.col("group_id") == self.group)
+            self._start.write(offsets.positions(own))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         start = self._start.read()

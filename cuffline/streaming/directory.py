@@ -35,7 +35,9 @@ class DirectoryKeeper(BatchwiseJob):
         known = self._deciding.read_before(batch_id)
         with spooled(directory.inspect_patient_messages(batch)) as inspected:
             merged = directory.deciding_changes(directory.changes(inspected), known)
-            ignored = inspected.where("reason IS NOT NULL").withColumn("day", utc_day("received_at"))
+            ignored = inspected.where("reason IS NOT NULL").withColumn(
+                "day", utc_day("received_at")
+            )
             run_together(
                 self.spark,
                 [
@@ -49,7 +51,7 @@ class DirectoryKeeper(BatchwiseJob):
 
 
 class Attributor(BatchwiseJob):
-    """Writes every valid observation with its patient and practitioner as the registers know them."""
+    """Writes every valid observation with its patient and practitioner from the registers."""
 
     def __init__(
         self, patients: DataFrame, practitioners: DataFrame, output: Location, progress: Location
@@ -59,4 +61,6 @@ class Attributor(BatchwiseJob):
         self._registers = (patients, practitioners)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.attributed.write(directory.with_directory(valid_records(batch), *self._registers), batch_id)
+        self.attributed.write(
+            directory.with_directory(valid_records(batch), *self._registers), batch_id
+        )

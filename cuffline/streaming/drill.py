@@ -40,7 +40,7 @@ class UnreliableSink:
 
 
 def with_outages(sinks: ConsumerSinks, **failing_attempts: Container[int]) -> ConsumerSinks:
-    """The same sinks, with those named failing at the given attempts. The index's buffer stays up."""
+    """The sinks, with those named failing at the given attempts. The index's buffer stays up."""
 
     def unreliable(name: str, attempts: Container[int]):
         if name == "index":

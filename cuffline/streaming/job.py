@@ -40,9 +40,10 @@ class StreamJob(ABC):
         self.close()
 
     def replay(self, table: DataFrame, delivery: Column | None = None) -> None:
-        """Run over a stored table, delivery by delivery, restarting from the checkpoint each time."""
+        """Run over a stored table, restarting from the checkpoint for each delivery of it."""
         with temporary_workspace(self.spark, "replay") as folder:
-            replay, _ = run_together(self.spark, [partial(Replay, table, folder, delivery), self.open])
+            stage = partial(Replay, table, folder, delivery)
+            replay, _ = run_together(self.spark, [stage, self.open])
             for _ in replay.deliveries():
                 self.process(replay.stream)
             self.close()

@@ -94,8 +94,11 @@ class RunningMetrics:
     def _messages(self, windows: DataFrame, openings: dict, totals: dict) -> DataFrame:
         spec = self._spec
         fixed = {**spec.labels, **{name: totals[name] for name in spec.tallies}}
-        members = (F.lit(fixed[name]).alias(name) if name in fixed else name for name in spec.fields)
-        return counters.snapshots(windows, list(spec.counters), openings, totals["first_at"]).select(
+        members = (
+            F.lit(fixed[name]).alias(name) if name in fixed else name for name in spec.fields
+        )
+        snapshots = counters.snapshots(windows, list(spec.counters), openings, totals["first_at"])
+        return snapshots.select(
             F.expr("bigint(NULL) AS msg_partition"),
             F.expr("bigint(NULL) AS msg_offset"),
             F.col("ts").alias("received_at"),

@@ -8,7 +8,7 @@ from cuffline.concurrency import run_together
 from cuffline.functions.clinical import CRITICAL
 from cuffline.functions.times import DAY, MICROS_PER_SECOND, utc_day
 from cuffline.operators import crisis_tracking
-from cuffline.operators.crises import label_crises
+from cuffline.operators.crises import RULE_COLUMNS, label_crises
 from cuffline.operators.observations import valid_records
 from cuffline.operators.readings import classify, is_usable, usable_readings
 from cuffline.operators.sequences import last_per_key
@@ -57,7 +57,7 @@ class CrisisWatch(BatchwiseJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         tracked = self.tracked.read_before(batch_id)
-        usable = usable_readings(batch, "id_patient", "received_at", "duree_crise_secondes")
+        usable = usable_readings(batch, *RULE_COLUMNS)
         fresh = crisis_tracking.with_progress(usable, tracked).where("NOT is_behind")
         with spooled(label_crises(fresh, tracked, self._forget_after)) as labelled:
             run_together(
@@ -92,7 +92,9 @@ class StatusBoard(BatchwiseJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = classify(batch.where(is_usable())).select(*PATIENT_STATUS)
         known = arrived.unionByName(self.statuses.read_before(batch_id))
-        self.statuses.write(last_per_key(known, ["id_patient"], ["measured_at", "reading_id"]), batch_id)
+        self.statuses.write(
+            last_per_key(known, ["id_patient"], ["measured_at", "reading_id"]), batch_id
+        )
 
 
 class CriticalAlerts(StreamJob):

@@ -54,16 +54,15 @@ class PublisherMeter(BatchwiseJob):
         self._patients = accepted_patients(ward.profiles)
 
     def open(self) -> None:
-        """Restore the saved states, unless an earlier run has taken them further."""
-        ward = self.ward
         self._patients = pin(self._patients)
-        if not self.tracked.exists():
-            states = crisis_states.restore_states(ward.saved_states, ward.profiles, ward.started_at)
-            self.tracked.write(crisis_tracking.start_tracking(states))
-        log.info("%d patients resume in crisis", self.tracked.read().where("started IS NOT NULL").count())
+        self.tracked.write(self._aligned_with_register(self.tracked.read()))
+        in_crisis = self.tracked.read().where("started IS NOT NULL")
+        log.info("%d patients resume in crisis", in_crisis.count())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         tracked = self.tracked.read_before(batch_id)
+        if self.tracked.is_replay(batch_id):
+            tracked = pin(self._aligned_with_register(tracked))
         with spooled(self._screen(batch, tracked)) as screened:
             admitted = screened.where("reason IS NULL").drop("reason")
             with spooled(label_crises(admitted, tracked)) as labelled:
@@ -75,15 +74,20 @@ class PublisherMeter(BatchwiseJob):
                 ]
                 run_together(self.spark, writes)
 
+    def _aligned_with_register(self, tracked: DataFrame) -> DataFrame:
+        """A state for each accepted patient: as an earlier run left it, else from the store."""
+        known = tracked.join(self._patients, "id_patient", "left_semi")
+        new = self._patients.join(tracked, "id_patient", "left_anti")
+        restored = crisis_states.restore_states(self.ward.saved_states, new, self.ward.started_at)
+        return known.unionByName(crisis_tracking.start_tracking(restored))
+
     def _screen(self, batch: DataFrame, tracked: DataFrame) -> DataFrame:
         """Each reading once, with the `reason` to hold it back, if any."""
-        patients = self._patients.selectExpr("id_patient", "true AS accepted")
-        accepted = patients.join(tracked, "id_patient", "left")
-        standing = F.when(F.isnull("accepted"), "patient").when(F.col("is_behind"), "behind")
+        standing = F.when(~F.col("is_tracked"), "patient").when(F.col("is_behind"), "behind")
         return (
-            crisis_tracking.with_progress(batch.distinct(), accepted, "accepted")
+            crisis_tracking.with_progress(batch.distinct(), tracked)
             .withColumn("reason", F.coalesce(unusable_reason(), standing))
-            .drop("accepted", "is_behind")
+            .drop("is_tracked", "is_behind")
         )
 
     def _remember(self, advanced: DataFrame, batch_id: int) -> None:
@@ -120,15 +124,20 @@ class Publisher(PublisherMeter):
         run_together(self.spark, writes)
 
     def close(self) -> None:
-        now = F.timestamp_micros(F.lit(self.metrics.last_arrival_micros()).cast("bigint"))
-        states = self.tracked.read().withColumn("saved_at", F.greatest(now, F.lit(self.ward.started_at)))
-        self.store.write(crisis_states.put_entries(self.store.read(), crisis_states.as_entries(states)))
+        last_arrival = F.timestamp_micros(F.lit(self.metrics.last_arrival_micros()).cast("bigint"))
+        now = F.greatest(last_arrival, F.lit(self.ward.started_at))
+        states = crisis_tracking.all_saves(self.tracked.read(), now)
+        self.store.write(
+            crisis_states.put_entries(self.store.read(), crisis_states.as_entries(states))
+        )
         log.info("publisher stopped: %s", self.metrics.final_statistics())
 
     def _remember(self, advanced: DataFrame, batch_id: int) -> None:
         super()._remember(advanced, batch_id)
         saves = crisis_states.as_entries(crisis_tracking.last_saves(self.tracked.read()))
-        self.store.write(crisis_states.put_entries(self.store.read_before(batch_id), saves), batch_id)
+        self.store.write(
+            crisis_states.put_entries(self.store.read_before(batch_id), saves), batch_id
+        )
 
     def _deliveries(
         self, screened: DataFrame, labelled: DataFrame, batch_id: int
@@ -136,6 +145,8 @@ class Publisher(PublisherMeter):
         built = publishing.with_observation(labelled, self._patients, self.ward.practitioners)
         held_back = screened.where("reason IS NOT NULL").withColumn("day", utc_day("received_at"))
         return [
-            partial(self.sinks.observations.write, publishing.observation_messages(built), batch_id),
+            partial(
+                self.sinks.observations.write, publishing.observation_messages(built), batch_id
+            ),
             partial(self.sinks.held_back.write, held_back, batch_id),
         ]

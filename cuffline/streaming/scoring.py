@@ -31,13 +31,16 @@ class Scorer(BatchwiseJob):
 
     def __init__(self, model_folder: Location, output: Location, progress: Location) -> None:
         super().__init__(progress)
-        self.scored = DailyFolder(output, schemas.ORIGIN | schemas.LIGHT_RECORD | schemas.ANNOTATION)
+        self.scored = DailyFolder(
+            output, schemas.ORIGIN | schemas.LIGHT_RECORD | schemas.ANNOTATION
+        )
         self._history = SnapshotTable(progress / "trend-history", schemas.TREND_HISTORY)
         self._annotate = load_annotator(model_folder, progress)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         history = self._history.read_before(batch_id)
-        with spooled(with_trend(valid_records(batch).drop("observation_complete"), history)) as records:
+        light = valid_records(batch).drop("observation_complete")
+        with spooled(with_trend(light, history)) as records:
             run_together(
                 self.spark,
                 [

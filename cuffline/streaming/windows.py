@@ -42,7 +42,7 @@ class _WindowedJob(StreamJob):
 
     @staticmethod
     def _with_named_value(state: DataFrame, layout: Fields) -> DataFrame:
-        """Spark names a value's fields after their functions, so names repeat; a cast mends that."""
+        """Spark names a value's fields after their functions; a cast tells namesakes apart."""
         return state.withColumn("value", F.col("value").cast(f"struct<{ddl(layout)}>"))
 
 
@@ -111,7 +111,7 @@ class PressureWindows(_WindowedJob):
 
 
 class MonitoringSessions(_WindowedJob):
-    """Cuts each patient's readings into sessions wherever `gap_seconds` or more pass without one."""
+    """Cuts each patient's readings into sessions at every pause of `gap_seconds` or more."""
 
     TOTALS = {
         "id_patient": "string",
@@ -136,7 +136,9 @@ class MonitoringSessions(_WindowedJob):
 
         Spark joins sessions that merely touch, hence a gap shorter by one microsecond.
         """
-        self.spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+        self.spark.conf.set(
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"
+        )
         gap = f"{self._gap_seconds * MICROS_PER_SECOND - 1} microseconds"
         systolic = F.when(is_usable(), F.col("systolique")).alias("systolique")
         sessions = (

@@ -117,4 +117,8 @@ def profile(patient="p1", **changes) -> dict:
 
 def saved_state(patient: str, seconds: float = -60, **members) -> dict:
     state_json = json.dumps(members)
-    return {"state_key": f"crisis:state:{patient}", "state_json": state_json, "saved_at": at(seconds)}
+    return {
+        "state_key": f"crisis:state:{patient}",
+        "state_json": state_json,
+        "saved_at": at(seconds),
+    }

@@ -10,7 +10,17 @@ import random
 from itertools import count
 
 from cuffline import schemas
-from tests.builders import ABSENT, DAY, at, extension, message, observation, profile, reading, saved_state
+from tests.builders import (
+    ABSENT,
+    DAY,
+    at,
+    extension,
+    message,
+    observation,
+    profile,
+    reading,
+    saved_state,
+)
 
 PATIENTS = ("odd-hot", "odd-hot", "odd-debt", "odd-ahead", "odd-resumed", "odd-stranger", "")
 STAFF = ("odd-doctor", "odd-nurse", "odd-unlisted", "", None)
@@ -62,8 +72,9 @@ def _readings(dice: random.Random) -> list[dict]:
             rows += [row] * dice.choice((1, 1, 1, 3))
     for patient, silence in (("odd-forgotten", DAY), ("odd-remembered", DAY - 0.001)):
         rows += [reading(next(ids), s, (190, 90), patient) for s in (1, 2, 3, 3 + silence)]
-    rows += [reading(next(ids), s, (190, 90), "odd-endless", duree_crise_secondes=math.inf) for s in BURSTS]
-    return rows
+    endless = {"patient": "odd-endless", "duree_crise_secondes": math.inf}
+    rows += [reading(next(ids), seconds, (190, 90), **endless) for seconds in BURSTS]
+    return [*rows, reading(next(ids), 1, (190, 90), "odd-leftover")]
 
 
 def _observations(dice: random.Random) -> list[dict]:
@@ -73,7 +84,9 @@ def _observations(dice: random.Random) -> list[dict]:
     for offset, now in zip(dice.sample(range(3_000_000), len(moments)), moments):
         patient, staff = dice.choice(PATIENTS), dice.choice(STAFF)
         value = observation(
-            dice.choice((*PRESSURES, (110.9, 70.2), ("125", " 75 "), (100, 85), (300, 80), (None, 70))),
+            dice.choice(
+                (*PRESSURES, (110.9, 70.2), ("125", " 75 "), (100, 85), (300, 80), (None, 70))
+            ),
             patient,
             id=dice.choice(("odd-a", "odd-a", "ODD-A", 12, f"odd-{offset}", f"odd-{offset}", "")),
             effectiveDateTime=dice.choice(dates),
@@ -85,16 +98,26 @@ def _observations(dice: random.Random) -> list[dict]:
                 extension("crise-hypertensive", valueBoolean=dice.choice((True, False, "true"))),
             ],
         )
-        rows.append(message(offset, value, now, dice.choice((7, 8)), dice.choice((patient, "odd-hot", None))))
+        rows.append(
+            message(
+                offset, value, now, dice.choice((7, 8)), dice.choice((patient, "odd-hot", None))
+            )
+        )
     return rows
 
 
 def _patient_versions(dice: random.Random) -> list[dict]:
     rows = []
     for offset, now in zip(count(), _moments(dice, 12)):
-        name = {"use": "official", "given": [dice.choice((*NAMES, 5))], "family": dice.choice(("test", "Other", None))}
+        name = {
+            "use": "official",
+            "given": [dice.choice((*NAMES, 5))],
+            "family": dice.choice(("test", "Other", None)),
+        }
         names = dice.choice(([name], ["junk", {"use": "old", "family": "Old"}, name], [], name))
-        version = json.dumps({"resourceType": "Patient", "name": names, "gender": dice.choice(("femme", 2))})
+        version = json.dumps(
+            {"resourceType": "Patient", "name": names, "gender": dice.choice(("femme", 2))}
+        )
         value = dice.choice((version, version, version, None, "", version + "x", "[]"))
         rows.append(message(offset, value, now, 7, dice.choice((*PATIENTS[:5], "", None))))
     return rows
@@ -107,6 +130,7 @@ def _profiles() -> list[dict]:
         profile("odd-ahead", age=65, genre="homme", moyenne_dia=105.0, correlation=1.0),
         profile("odd-resumed", age=150, imc=22.25, taille=1.625, ecart_type_sys=math.nan),
         profile("odd-idle", age=0, prenom="", nom=""),
+        profile("odd-leftover"),
         profile("odd-endless", ecart_type_dia=math.inf),
         profile("", ecart_type_sys=0.0),
         profile("odd-nan", moyenne_dia=math.nan),
@@ -117,7 +141,12 @@ def _profiles() -> list[dict]:
 
 
 def _staff() -> list[dict]:
-    names = {"odd-doctor": "\t Dr\t Ana  Test ", "odd-nurse": "Test ", "odd-idle": " ", "": "Nobody"}
+    names = {
+        "odd-doctor": "\t Dr\t Ana  Test ",
+        "odd-nurse": "Test ",
+        "odd-idle": " ",
+        "": "Nobody",
+    }
     return [{"id_praticien": staff, "nom_praticien": name} for staff, name in names.items()]
 
 
@@ -125,9 +154,14 @@ def _states() -> list[dict]:
     began = at(-20).timestamp()
     return [
         saved_state("odd-hot", compteur_mesures_anormales=7, ts_debut_crise=5),
+        saved_state("odd-leftover", ts_debut_crise=began),
         saved_state("odd-debt", compteur_mesures_anormales=-4, duree_crise_secondes=33),
-        saved_state("odd-ahead", en_crise=True, ts_debut_crise=began + 1_800, duree_crise_secondes=100),
-        saved_state("odd-resumed", en_crise=True, ts_debut_crise=began, compteur_mesures_anormales=3.0),
+        saved_state(
+            "odd-ahead", en_crise=True, ts_debut_crise=began + 1_800, duree_crise_secondes=100
+        ),
+        saved_state(
+            "odd-resumed", en_crise=True, ts_debut_crise=began, compteur_mesures_anormales=3.0
+        ),
         saved_state("odd-idle", en_crise=True, ts_debut_crise=began, duree_crise_secondes=20),
         saved_state("odd-stranger", en_crise=True, ts_debut_crise=began),
         saved_state("odd-endless", -DAY, en_crise=True, ts_debut_crise=began),

@@ -20,8 +20,17 @@ def test_train_publish_and_consume(spark, data_root, folder, tmp_path, capsys):
         return capsys.readouterr().out
 
     run("train", "anomaly", source="inbox", model="model")
-    sent = run("publish", f"--data={data}", "--now=2026-02-23", source="inbox", output="topics", progress="p")
-    taken = run("consume", source=f"topics/{topics.RAW}", output="sinks", progress="c", model="model")
+    sent = run(
+        "publish",
+        f"--data={data}",
+        "--now=2026-02-23",
+        source="inbox",
+        output="topics",
+        progress="p",
+    )
+    taken = run(
+        "consume", source=f"topics/{topics.RAW}", output="sinks", progress="c", model="model"
+    )
 
     published = json.loads(sent)["observations_envoyees"]
     assert json.loads(taken)["valides"] == json.loads(taken)["consommes"] == published > 0
@@ -31,5 +40,7 @@ def test_train_publish_and_consume(spark, data_root, folder, tmp_path, capsys):
 
 def test_a_plan_is_written_where_asked(spark, data_root, tmp_path):
     output = str(tmp_path / "report")
-    cli.main(["query", "profile_quality", f"--data={data_root / 'sf0.001'}", "--output", output], spark)
+    cli.main(
+        ["query", "profile_quality", f"--data={data_root / 'sf0.001'}", "--output", output], spark
+    )
     assert spark.read.parquet(output).count() == 8

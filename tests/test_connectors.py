@@ -24,7 +24,9 @@ def test_kafka_rows_become_messages_even_if_not_utf8(spark):
 
 
 def test_kafka_records_carry_their_origin(spark):
-    [record] = kafka_records(frame(spark, [message(7, "{}", partition=2)], schemas.MESSAGE)).collect()
+    [record] = kafka_records(
+        frame(spark, [message(7, "{}", partition=2)], schemas.MESSAGE)
+    ).collect()
     assert (record.key, record.value) == ("p1", "{}")
     assert dict(record.headers) == {"msg_partition": b"2", "msg_offset": b"7"}
     assert KafkaTopic("broker.example:9092", "alerts").options["kafka.acks"] == "all"
@@ -34,7 +36,9 @@ def test_a_bulk_holds_one_version_of_each_document(spark):
     rows = [message(offset, observation((150 + offset, 95))) for offset in range(3)]
     documents = routing.index_documents(routing.route(frame(spark, rows, schemas.MESSAGE)))
     bulk = bulk_documents(documents)
-    assert rows_of(bulk, "index_name", "id", "lecture_pa") == [("observations-2026.02.23", "o1", "152/95")]
+    assert rows_of(bulk, "index_name", "id", "lecture_pa") == [
+        ("observations-2026.02.23", "o1", "152/95")
+    ]
 
 
 def test_the_template_is_installed_only_if_absent(monkeypatch):

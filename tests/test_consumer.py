@@ -95,7 +95,11 @@ def test_counters_survive_a_replay_within_a_window(streamed):
 
 def test_topics_carry_exactly_their_declared_fields(streamed):
     sinks = ConsumerSinks.under(streamed / "sinks")
-    declared = {sinks.validated: schemas.RECORD, sinks.alerts: schemas.ALERT, sinks.dead_letters: schemas.DEAD_LETTER}
+    declared = {
+        sinks.validated: schemas.RECORD,
+        sinks.alerts: schemas.ALERT,
+        sinks.dead_letters: schemas.DEAD_LETTER,
+    }
     for topic, fields in declared.items():
         assert list(json.loads(topic.read().first().msg_value)) == list(fields)
 
@@ -122,13 +126,17 @@ def test_new_positions_leave_nothing_for_a_second_restart(spark, messages, folde
     consumer.replay(ending_in_a_reject, F.lit(0))
     assert entries(consumer.sinks) == [("dead_letters", 2, None)]
     reached = offsets.positions(commits.unionByName(consumer.positions.read()))
-    assert offsets.after_positions(ending_in_a_reject, reached.where("group_id = 'router'")).isEmpty()
+    assert offsets.after_positions(
+        ending_in_a_reject, reached.where("group_id = 'router'")
+    ).isEmpty()
 
 
 def test_documents_are_held_while_the_index_is_down(messages, folder):
     sinks = ConsumerSinks.under(folder / "sinks")
     failing = with_outages(sinks, index=range(100), alerts=range(100), archive={1, 2})
-    consumer = Consumer(failing, folder / "progress", DeliveryPolicy(first_wait_seconds=0, keep_running=True))
+    consumer = Consumer(
+        failing, folder / "progress", DeliveryPolicy(first_wait_seconds=0, keep_running=True)
+    )
     consumer.replay(messages, F.lit(0))
 
     letters = sinks.dead_letters.read_payloads(schemas.DEAD_LETTER).where("reason = 'delivery'")
@@ -145,7 +153,10 @@ def test_documents_are_held_while_the_index_is_down(messages, folder):
 
 def test_the_drill_only_moves_alerts_to_the_dead_letters(spark, data_root):
     data_dir, key = str(data_root / "sf0.001"), ("sink", *schemas.ORIGIN)
-    usual = {tuple(row.values()) for row in run_sql("route_observations_stream", data_dir).select(key).to_pylist()}
+    usual = {
+        tuple(row.values())
+        for row in run_sql("route_observations_stream", data_dir).select(key).to_pylist()
+    }
     drilled = rows_of(route_through_sink_outage(spark, data_dir), *key)
     missing, extra = usual - set(drilled), set(drilled) - usual
     assert len(drilled) == len(usual)

@@ -40,7 +40,15 @@ def random_readings(dice: random.Random, patients: int, each: int) -> list[dict]
         for _ in range(each):
             pressures = HIGH if dice.random() < share_high else ORDINARY
             duration = dice.choice((-1, 0, 1, 2.5, 5, 7, 30, 300))
-            rows.append(reading(len(rows), dice.randint(0, span), pressures, f"p{patient}", duree_crise_secondes=duration))
+            rows.append(
+                reading(
+                    len(rows),
+                    dice.randint(0, span),
+                    pressures,
+                    f"p{patient}",
+                    duree_crise_secondes=duration,
+                )
+            )
     return rows
 
 
@@ -59,7 +67,9 @@ def test_the_course_of_a_crisis(spark):
         (90_031.1, HIGH, "END", 0),
         (90_031.1, HIGH, "COUNT", 1),
     ]
-    rows = [reading(n, step[0], step[1], duree_crise_secondes=30.1) for n, step in enumerate(course)]
+    rows = [
+        reading(n, step[0], step[1], duree_crise_secondes=30.1) for n, step in enumerate(course)
+    ]
     labelled = crises.crisis_events(frame(spark, rows * 2, schemas.READING))
     assert labels_of(labelled) == [(n, *step[2:]) for n, step in enumerate(course)]
 
@@ -93,10 +103,17 @@ def test_patients_resume_from_any_carried_state(spark):
 
     carried = [
         {"id_patient": patient, "counter": counter}
-        | ({} if start is None else {"started": micros(start), "deadline": micros(start + duration)})
+        | (
+            {} if start is None else {
+                "started": micros(start),
+                "deadline": micros(start + duration),
+            }
+        )
         for patient, (counter, start, duration) in states.items()
     ]
     labelled = crises.label_crises(
-        frame(spark, rows, schemas.READING), frame(spark, carried, crises.CARRIED_STATE), slice_seconds=10
+        frame(spark, rows, schemas.READING), frame(
+            spark, carried, crises.CARRIED_STATE
+        ), slice_seconds=10
     )
     assert labels_of(labelled) == walk(rows, states)

@@ -60,16 +60,22 @@ def model_folder(spark, feature_table, tmp_path_factory):
 
 
 def test_the_anomaly_model_reports_its_true_held_out_quality(feature_table, model_folder):
-    held_out = Classifier.load(model_folder).score(feature_table.where("is_test")).toArrow().to_pandas()
+    held_out = Classifier.load(model_folder).score(
+        feature_table.where("is_test")
+    ).toArrow().to_pandas()
     [report] = json.loads((model_folder / "quality.json").read_text())
     assert report["roc_auc"] == pytest.approx(roc_auc(held_out.label_anomalie, held_out.ml_proba))
-    assert report["accuracy"] == pytest.approx((held_out.ml_prediction == held_out.label_anomalie).mean())
+    assert report["accuracy"] == pytest.approx(
+        (held_out.ml_prediction == held_out.label_anomalie).mean()
+    )
     assert min(report["roc_auc"], report["accuracy"]) > 0.95
 
 
 def test_reloading_and_row_order_change_no_score(feature_table, model_folder):
     retrained = training.fit_anomaly_model(feature_table.where("NOT is_test").repartition(5))
-    saved, fresh = (model.score(feature_table) for model in (Classifier.load(model_folder), retrained))
+    saved, fresh = (
+        model.score(feature_table) for model in (Classifier.load(model_folder), retrained)
+    )
     assert rows_of(saved, "reading_id", "ml_proba") == rows_of(fresh, "reading_id", "ml_proba")
 
 
@@ -89,7 +95,9 @@ def test_a_job_refuses_to_resume_with_another_model(model_folder, folder):
 
 def test_the_category_model_recalls_every_category(outputs):
     held_out = outputs[models.train_category_model].query("is_test")
-    recall = (held_out.ml_prediction == held_out.label_categorie).groupby(held_out.label_categorie).mean()
+    recall = (
+        held_out.ml_prediction == held_out.label_categorie
+    ).groupby(held_out.label_categorie).mean()
     assert len(recall) == 6 and recall.min() > 0.8
     assert held_out.ml_proba.between(1 / 6, 1).all()
 
@@ -111,13 +119,17 @@ def test_odds_ratios_match_newtons_method(outputs, data_dir):
     rows = run_sql("risk_features", data_dir).to_pandas()
     inputs = rows[["systolique", "diastolique", "stress_level"]]
     x = np.c_[np.ones(len(rows)), (inputs - inputs.mean()) / inputs.std(ddof=0)]
-    y, ridge, weights = rows.label_categorie.str.contains("HYPER"), np.diag([0, 0.01, 0.01, 0.01]), np.zeros(4)
+    y, ridge, weights = rows.label_categorie.str.contains("HYPER"), np.diag(
+        [0, 0.01, 0.01, 0.01]
+    ), np.zeros(4)
     for _ in range(20):
         p = 1 / (1 + np.exp(-x @ weights))
         curvature = (x.T * p * (1 - p)) @ x / len(x) + ridge
         weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(x) + ridge @ weights)
     fitted = outputs[models.fit_risk_coefficients].set_index("term")
-    assert list(fitted.odds_ratio[["intercept", *inputs]]) == pytest.approx(np.exp(weights), rel=1e-7)
+    assert list(fitted.odds_ratio[["intercept", *inputs]]) == pytest.approx(
+        np.exp(weights), rel=1e-7
+    )
     assert list(fitted.feature_sd[inputs.columns]) == pytest.approx(list(inputs.std(ddof=0)))
 
 

@@ -37,31 +37,57 @@ def test_crisis_watch_ignores_repeats_and_releases_silent_patients(folder):
 
 def test_an_older_measurement_replaces_no_status(folder):
     newer, older = reading(2, 50, (150, 95)), reading(3, 90, measured_at=at(10), id_praticien="d1")
-    board = feed(StatusBoard, folder, schemas.READING, [newer], [older, reading(1, 50), reading(4, 99, (0, 0))])
-    assert rows_of(board.statuses.read(), "reading_id", "id_praticien", "lecture_pa") == [(2, None, "150/95")]
+    board = feed(
+        StatusBoard,
+        folder,
+        schemas.READING,
+        [newer],
+        [older, reading(1, 50), reading(4, 99, (0, 0))],
+    )
+    assert rows_of(
+        board.statuses.read(), "reading_id", "id_praticien", "lecture_pa"
+    ) == [(2, None, "150/95")]
 
 
 def test_a_late_version_does_not_undo_a_delete(folder):
     version = json.dumps({"resourceType": "Patient", "gender": "femme"})
     first = [message(5, None, key="gone"), message(6, None, key="back")]
-    second = [message(1, version, key="gone"), message(7, version, key="back"), message(8, "{", key="back")]
+    second = [
+        message(1, version, key="gone"),
+        message(7, version, key="back"),
+        message(8, "{", key="back"),
+    ]
     keeper = feed(DirectoryKeeper, folder, schemas.MESSAGE, first, second)
     assert rows_of(keeper.read(), "id_patient", "updated_at") == [("back", at(7))]
     assert rows_of(keeper.quarantine.read(), "msg_offset", "reason") == [(8, "json")]
 
 
 def test_the_deduplicator_remembers_ids_only_for_their_day(spark, folder):
-    first = [message(0, observation((300, 70))), message(2, observation()), message(1, observation())]
+    first = [
+        message(0, observation((300, 70))),
+        message(2, observation()),
+        message(1, observation()),
+    ]
     second = [message(3, observation((120, 70))), message(4, observation(), 2 * DAY)]
     job = feed(Deduplicator, folder, schemas.MESSAGE, first, second)
     assert rows_of(job.kept.read(), "msg_offset") == [(1,), (4,)]
-    assert spark.read.format("statestore").load((job.progress / "checkpoint-main").path).count() == 1
+    assert spark.read.format("statestore").load(
+        (job.progress / "checkpoint-main").path
+    ).count() == 1
 
 
 def test_the_latest_timely_reading_still_reaches_its_window(folder):
-    ahead, behind = reading(2, 600, measured_at=at(1200)), reading(3, 600, (130, 60), measured_at=at(0))
+    ahead, behind = reading(2, 600, measured_at=at(1200)), reading(
+        3, 600, (130, 60), measured_at=at(0)
+    )
     too_late = reading(4, 601, measured_at=at(0))
-    job = feed(PressureWindows, folder, schemas.READING, [reading(1, 1), ahead], [ahead, behind, too_late, reading(5, 9000)])
+    job = feed(
+        PressureWindows,
+        folder,
+        schemas.READING,
+        [reading(1, 1), ahead],
+        [ahead, behind, too_late, reading(5, 9000)],
+    )
     assert rows_of(job.read(), "window_start", "readings", "mean_sys", "min_dia") == [
         (at(0), 2, 120.0, 60),
         (at(1200), 1, 110.0, 70),

@@ -8,7 +8,17 @@ from cuffline import schemas
 from cuffline.operators import routing
 from cuffline.operators.observations import valid_records
 from cuffline.sources.tables import read_messages
-from tests.builders import ABSENT, at, component, diastolic, extension, frame, message, observation, systolic
+from tests.builders import (
+    ABSENT,
+    at,
+    component,
+    diastolic,
+    extension,
+    frame,
+    message,
+    observation,
+    systolic,
+)
 
 VALID = observation()
 
@@ -53,7 +63,7 @@ REASONS = {
         VALID.replace("110", "0110"),
         VALID.replace("final", "fi\tnal"),
         VALID[:-1] + ",}",
-        "﻿" + VALID,
+        "\ufeff" + VALID,
     ],
     "not_object": ["null", "12", "true", f"[{VALID}]", json.dumps(VALID)],
     "type": [
@@ -86,10 +96,14 @@ REASONS = {
 CASES = [
     *((text, {"reason": reason}) for reason, texts in REASONS.items() for text in texts),
     (observation(id=12, status={"a": [1, "é"]}), {"id": "12", "statut": '{"a":[1,"é"]}'}),
+    (observation(id=12.0, status=1.5), {"id": "12.0", "statut": "1.5"}),
     (with_components(systolic(99), systolic(121.9)), {"systolique": 121.9, "lecture_pa": "121/70"}),
     (with_components(systolic(" +1.21e2\t"), None, "x", systolic("high")), {"systolique": 121.0}),
     (with_components(systolic("121."), component("8867-4", 60)), {"systolique": 121.0}),
-    (with_components({**systolic(122), "code": {"coding": {"code": "8480-6"}}}), {"systolique": 122}),
+    (
+        with_components({**systolic(122), "code": {"coding": {"code": "8480-6"}}}),
+        {"systolique": 122},
+    ),
     (
         observation(extension=ABSENT),
         {

@@ -24,7 +24,12 @@ FIRST_DELIVERY = [
     reading(3, 3, patient="refused"),
     reading(4, 4, HIGH, duree_crise_secondes=30.0),
 ]
-SECOND_DELIVERY = [FIRST_DELIVERY[-1], reading(5, 5, patient="p2"), reading(6, 33), reading(7, 40, patient="p2")]
+SECOND_DELIVERY = [
+    FIRST_DELIVERY[-1],
+    reading(5, 5, patient="p2"),
+    reading(6, 33),
+    reading(7, 40, patient="p2"),
+]
 
 
 class CrashingPublisher(Publisher):
@@ -40,18 +45,34 @@ def publisher(spark, tmp_path_factory):
     root = Location(spark, str(tmp_path_factory.mktemp("published")))
     states = [
         saved_state("p1", compteur_mesures_anormales=1),
-        saved_state("p2", en_crise=True, ts_debut_crise=at(-10).timestamp(), duree_crise_secondes=50),
+        saved_state(
+            "p2", en_crise=True, ts_debut_crise=at(-10).timestamp(), duree_crise_secondes=50
+        ),
         {"state_key": "other", "state_json": "not JSON", "saved_at": at(-1)},
     ]
     ward = Ward(
-        frame(spark, [profile(nom=' "Zoé" '), profile("p2"), profile("refused", age=None)], schemas.PROFILE),
+        frame(
+            spark,
+            [profile(nom=' "Zoé" '), profile("p2"), profile("refused", age=None)],
+            schemas.PROFILE,
+        ),
         frame(spark, [{"id_praticien": "d1", "nom_praticien": "Dr A B"}], schemas.PRACTITIONER),
         frame(spark, states, schemas.STATE_ENTRY),
         START,
     )
-    rows = [row | {"part": n} for n, part in enumerate((FIRST_DELIVERY, SECOND_DELIVERY)) for row in part]
-    replay = Replay(frame(spark, rows, schemas.READING | {"part": "int"}), root / "source", F.col("part"))
-    stream, arguments = replay.stream.drop("part"), (ward, PublisherSinks.under(root), root / "progress")
+    rows = [
+        row | {"part": n}
+        for n, part in enumerate((FIRST_DELIVERY, SECOND_DELIVERY))
+        for row in part
+    ]
+    replay = Replay(
+        frame(spark, rows, schemas.READING | {"part": "int"}), root / "source", F.col("part")
+    )
+    stream, arguments = replay.stream.drop("part"), (
+        ward,
+        PublisherSinks.under(root),
+        root / "progress",
+    )
     crashing = CrashingPublisher(*arguments)
     crashing.open()
     with pytest.raises(StreamingQueryException, match="crash"):

@@ -66,9 +66,15 @@ def test_instants_are_written_in_utc(spark):
 
 
 def test_undetermined_statistics_are_null(spark):
-    rows = [reading(1, 0, (120, 70)), reading(2, 1, (120, 80), niveau_stress=9), reading(3, 0, patient="p2")]
+    rows = [
+        reading(1, 0, (120, 70)),
+        reading(2, 1, (120, 80), niveau_stress=9),
+        reading(3, 0, patient="p2"),
+    ]
     classified = readings.classify(frame(spark, rows, schemas.READING))
-    assert rows_of(estimate_profiles(classified), "id_patient", "sd_sys", "sys_dia_correlation") == [
+    assert rows_of(
+        estimate_profiles(classified), "id_patient", "sd_sys", "sys_dia_correlation"
+    ) == [
         ("p1", 0.0, None),
         ("p2", None, None),
     ]
@@ -79,7 +85,9 @@ def test_undetermined_statistics_are_null(spark):
 
 def test_distinct_patient_estimates_are_close(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    exact = sorted(tuple(row.values()) for row in run_sql("exact_alerted_patients", data_dir).to_pylist())
+    exact = sorted(
+        tuple(row.values()) for row in run_sql("exact_alerted_patients", data_dir).to_pylist()
+    )
     estimated = rows_of(plans.distinct_alerted_patients(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for got, wanted in zip(estimated, exact):

@@ -16,7 +16,12 @@ def rows():
     """One crowded key, sparse ones and a null key, with ties in time and null values."""
     dice = random.Random(1)
     drawn = [
-        (dice.choice(["hot"] * 12 + ["a", "b", None]), dice.randint(-60, 60), n, dice.choice((n, n, None)))
+        (
+            dice.choice(["hot"] * 12 + ["a", "b", None]),
+            dice.randint(-60, 60),
+            n,
+            dice.choice((n, n, None)),
+        )
         for n in range(400)
     ]
     return sorted(drawn, key=lambda row: row[1:3])
@@ -38,7 +43,9 @@ def test_previous_values(source, rows, width, depth):
         before = seen.get(key, [None] * depth)
         expected.append((number, before))
         seen[key] = [value, *before[:-1]]
-    result = sequences.with_previous(source, "key", ["time", "id"], slices(width), F.col("value"), depth)
+    result = sequences.with_previous(
+        source, "key", ["time", "id"], slices(width), F.col("value"), depth
+    )
     assert rows_of(result, "id", "previous") == sorted(expected)
 
 
@@ -48,13 +55,17 @@ def test_running_sums_include_ties(source, rows, width):
         (number, sum(v or 0 for k, t, _, v in rows if k == key and t <= time))
         for key, time, number, _ in rows
     ]
-    result = sequences.with_running_sums(source, ["key"], ["time"], slices(width), {"sum": F.col("value")})
+    result = sequences.with_running_sums(
+        source, ["key"], ["time"], slices(width), {"sum": F.col("value")}
+    )
     assert rows_of(result, "id", "sum") == sorted(expected)
 
 
 def test_last_and_next_known_values(source, rows):
     def known(key, candidates):
-        return next((value for k, _, _, value in candidates if k == key and value is not None), None)
+        return next(
+            (value for k, _, _, value in candidates if k == key and value is not None), None
+        )
 
     version = {"found": F.when(F.isnotnull("value"), F.struct("time", "id", "value"))}
     arguments = (source, ["key"], ["time", "id"], slices(4), version)

@@ -62,7 +62,9 @@ def test_replacing_days_spares_the_others(spark, folder):
 
 
 def test_archive_lines_survive_the_round_trip(routed, folder):
-    archive, lines = open_archive(folder / "archive", with_origin=False), routing.archive_lines(routed)
+    archive, lines = open_archive(
+        folder / "archive", with_origin=False
+    ), routing.archive_lines(routed)
     archive.write(lines)
     archive.write(lines)
     [file] = files_in(archive.location / f"day={SECOND}")
@@ -77,7 +79,11 @@ def test_the_last_arrival_wins_in_the_index_whatever_the_order_of_loads(routed,
     untouched = files_in(index.location / f"day={SECOND}")
     index.upsert(documents(routed, 2))
     index.upsert(documents(routed, 0, 1))
-    assert rows_of(index.read(), "day", "id", "msg_offset") == [(FIRST, "A", 1), (FIRST, "a", 2), (SECOND, "a", 3)]
+    assert rows_of(index.read(), "day", "id", "msg_offset") == [
+        (FIRST, "A", 1),
+        (FIRST, "a", 2),
+        (SECOND, "a", 3),
+    ]
     assert files_in(index.location / f"day={SECOND}") == untouched
 
 
