@@ -23,7 +23,8 @@ def non_empty(text: Column | str) -> Column:
 
 def first_word_and_rest(text: Column) -> tuple[Column, Column]:
     """Split once at the first inner run of white space. A missing part is null."""
-    parts = F.split(F.ltrim(text, F.lit(WHITE_SPACE)), f"[{WHITE_SPACE}]+", 2)
+    blanks = f"[{WHITE_SPACE}]+"
+    parts = F.split(F.regexp_replace(text, f"^{blanks}", ""), blanks, 2)
     return non_empty(F.get(parts, 0)), non_empty(F.get(parts, 1))
 
 

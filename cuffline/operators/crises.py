@@ -21,13 +21,13 @@ from pyspark.sql.types import StructField, StructType
 
 from cuffline.functions.clinical import clamp, is_crisis_level
 from cuffline.functions.numbers import is_missing
-from cuffline.functions.times import HOUR, MICROS_PER_SECOND
+from cuffline.functions.times import MICROS_PER_SECOND
 from cuffline.operators import crisis_rule
 from cuffline.operators.columns import unite
 from cuffline.operators.readings import usable_readings
+from cuffline.operators.sequences import slice_seconds
 
 DEFAULT_CRISIS_SECONDS = 45.0
-SLICE_SECONDS = HOUR // 2
 
 # What the rule needs of a reading besides its id and pressures.
 RULE_COLUMNS = ("id_patient", "received_at", "duree_crise_secondes")
@@ -65,20 +65,17 @@ def crisis_events(readings: DataFrame, *columns: str) -> DataFrame:
 
 
 def label_crises(
-    usable: DataFrame,
-    carried: DataFrame | None = None,
-    forget_after_seconds: float = math.inf,
-    slice_seconds: int = SLICE_SECONDS,
+    usable: DataFrame, carried: DataFrame | None = None, forget_after_seconds: float = math.inf
 ) -> DataFrame:
     """Add each reading's `event` (NORMAL, COUNT, START, IN or END) and `flagged`.
 
     `counter_before` and `counter` surround the reading. `start_id`, `started` and `deadline`
     describe the crisis that it starts, lies in or ends. Patients resume from their row in
     `carried` (see `CARRIED_STATE`), and start afresh after a silence of `forget_after_seconds`.
+    Slices are never longer than that silence, so it can only fall between them.
     """
-    if slice_seconds > forget_after_seconds:
-        raise ValueError("a slice must not be longer than the silence after which state is lost")
-    timeline = _timeline(usable, carried, slice_seconds * MICROS_PER_SECOND)
+    width = int(min(slice_seconds(), forget_after_seconds) * MICROS_PER_SECOND)
+    timeline = _timeline(usable, carried, width)
     outcomes = _decisive_readings(timeline).mapInArrow(
         crisis_rule.tabulate_outcomes, from_arrow_schema(crisis_rule.OUTCOME)
     )

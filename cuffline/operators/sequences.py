@@ -10,16 +10,22 @@ A slice expression must never decrease along the order of the rows.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cuffline.functions.times import MINUTE, period_number
 
-SLICE_SECONDS = 10 * MINUTE
+# Shorter slices spread a hot key over more tasks, and bring more rows together at the cuts.
+SLICE_SETTING = "spark.cuffline.sliceSeconds"
+DEFAULT_SLICE_SECONDS = 30 * MINUTE
+
+
+def slice_seconds() -> int:
+    return int(SparkSession.active().conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
 
 
 def time_slice(instant: Column | str) -> Column:
-    return period_number(instant, SLICE_SECONDS)
+    return period_number(instant, slice_seconds())
 
 
 def trailing_week(key: str) -> WindowSpec:

@@ -147,13 +147,13 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     The groups' positions cut a partition into a few segments. Messages are counted once, per
     segment, and a group is then behind by the segments from its position onward.
     """
-    positions = pin(offsets.positions(commits)).selectExpr(
+    positions = offsets.positions(commits).selectExpr(
         "group_id", "msg_partition", "msg_offset AS committed_offset"
     )
     cuts = positions.groupBy("msg_partition").agg(F.collect_set("committed_offset").alias("cuts"))
     groups = positions.agg(F.collect_set("group_id")).scalar()
     segments = (
-        messages.join(cuts, "msg_partition", "left")
+        messages.join(pin(cuts), "msg_partition", "left")
         .groupBy(
             "msg_partition", F.expr("array_max(filter(cuts, cut -> cut < msg_offset)) AS after")
         )

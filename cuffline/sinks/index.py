@@ -33,6 +33,7 @@ class DailyIndex:
     def __init__(self, location: Location) -> None:
         self.location = location
         self._files = DailyFolder(location, INDEX_DOCUMENT)
+        self._before_merge = location / "_merge" / "days-before"
 
     def declare(self) -> None:
         """Create the index with its schema if it is absent; refuse one with another schema."""
@@ -50,18 +51,38 @@ class DailyIndex:
 
         The later arrival wins whichever side it is on, so loads may repeat and come in any order.
         """
-        if stored := set(self._files.days()):
-            touched = {row.day for row in documents.select("day").distinct().collect()}
-            if shared := sorted(stored & touched):
-                documents = documents.unionByName(self.read().where(F.col("day").isin(shared)))
-        self._files.write(latest_documents(documents))
+        self._recover()
+        if days := set(self._files.days()):
+            days &= set(documents.agg(F.collect_set("day")).first()[0])
+        if not days:
+            self._files.write(latest_documents(documents))
+            return
+        stored = self.read().where(F.col("day").isin(sorted(days)))
+        stored.write.parquet(self._before_merge.path, "overwrite")
+        (self._before_merge / "_begun").write_text()
+        self._finish_merge(latest_documents(documents.unionByName(self._saved_days())))
 
     def replace_days(self, documents: DataFrame, days: Sequence[dt.date]) -> None:
+        self._recover()
         self._files.replace_days(latest_documents(documents), days)
 
     def worth_merging(self, size: int, days: Sequence[dt.date]) -> bool:
         return size >= self.MERGE_MIN_BYTES and size >= self.MERGE_SHARE * self._files.size(days)
 
+    def _saved_days(self) -> DataFrame:
+        fields = INDEX_DOCUMENT | {"day": "date"}
+        return self.location.spark.read.schema(ddl(fields)).parquet(self._before_merge.path)
+
+    def _finish_merge(self, documents: DataFrame) -> None:
+        self._files.write(documents)
+        (self._before_merge / "_finished").write_text()
+
+    def _recover(self) -> None:
+        """Swapping a day's folder isn't atomic, so undo a merge that didn't finish."""
+        saved = self._before_merge
+        if (saved / "_begun").exists() and not (saved / "_finished").exists():
+            self._finish_merge(self._saved_days())
+
 
 class BufferedIndex:
     """An index behind a durable buffer, which holds a stream's documents until they are merged.

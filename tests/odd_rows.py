@@ -98,11 +98,8 @@ def _observations(dice: random.Random) -> list[dict]:
                 extension("crise-hypertensive", valueBoolean=dice.choice((True, False, "true"))),
             ],
         )
-        rows.append(
-            message(
-                offset, value, now, dice.choice((7, 8)), dice.choice((patient, "odd-hot", None))
-            )
-        )
+        partition, key = dice.choice((7, 8)), dice.choice((patient, "odd-hot", None))
+        rows.append(message(offset, value, now, partition, key))
     return rows
 
 

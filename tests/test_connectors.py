@@ -24,9 +24,8 @@ def test_kafka_rows_become_messages_even_if_not_utf8(spark):
 
 
 def test_kafka_records_carry_their_origin(spark):
-    [record] = kafka_records(
-        frame(spark, [message(7, "{}", partition=2)], schemas.MESSAGE)
-    ).collect()
+    messages = frame(spark, [message(7, "{}", partition=2)], schemas.MESSAGE)
+    [record] = kafka_records(messages).collect()
     assert (record.key, record.value) == ("p1", "{}")
     assert dict(record.headers) == {"msg_partition": b"2", "msg_offset": b"7"}
     assert KafkaTopic("broker.example:9092", "alerts").options["kafka.acks"] == "all"

@@ -126,9 +126,8 @@ def test_new_positions_leave_nothing_for_a_second_restart(spark, messages, folde
     consumer.replay(ending_in_a_reject, F.lit(0))
     assert entries(consumer.sinks) == [("dead_letters", 2, None)]
     reached = offsets.positions(commits.unionByName(consumer.positions.read()))
-    assert offsets.after_positions(
-        ending_in_a_reject, reached.where("group_id = 'router'")
-    ).isEmpty()
+    own = reached.where("group_id = 'router'")
+    assert offsets.after_positions(ending_in_a_reject, own).isEmpty()
 
 
 def test_documents_are_held_while_the_index_is_down(messages, folder):

@@ -2,11 +2,13 @@
 
 import math
 import random
+from functools import partial
 
 import pytest
 
 from cuffline import schemas
 from cuffline.operators import crises
+from cuffline.operators.sequences import SLICE_SETTING
 from tests.builders import START, frame, reading, rows_of
 
 HIGH, ORDINARY = (185, 95), (120, 80)
@@ -52,6 +54,16 @@ def random_readings(dice: random.Random, patients: int, each: int) -> list[dict]
     return rows
 
 
+@pytest.fixture
+def slice_by(spark):
+    """Sets the slice length, with Arrow batches so short that slices often span two."""
+    batch_size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch_size, 97)
+    yield partial(spark.conf.set, SLICE_SETTING)
+    spark.conf.unset(SLICE_SETTING)
+    spark.conf.unset(batch_size)
+
+
 def labels_of(labelled) -> list[tuple]:
     return rows_of(labelled, "reading_id", "event", "counter")
 
@@ -75,22 +87,22 @@ def test_the_course_of_a_crisis(spark):
 
 
 @pytest.mark.parametrize("slice_seconds", [1, 7, 60, 3600])
-def test_slicing_changes_no_label(spark, slice_seconds):
+def test_slicing_changes_no_label(spark, slice_by, slice_seconds):
+    slice_by(slice_seconds)
     rows = random_readings(random.Random(slice_seconds), patients=150, each=160)
-    labelled = crises.label_crises(frame(spark, rows, schemas.READING), slice_seconds=slice_seconds)
+    labelled = crises.label_crises(frame(spark, rows, schemas.READING))
     assert labels_of(labelled) == walk(rows)
 
 
 def test_silence_clears_the_state(spark):
     rows = random_readings(random.Random(1), patients=60, each=80)
     source = frame(spark, rows, schemas.READING)
-    labelled = crises.label_crises(source, forget_after_seconds=20, slice_seconds=20)
+    labelled = crises.label_crises(source, forget_after_seconds=20)
     assert labels_of(labelled) == walk(rows, memory=20)
-    with pytest.raises(ValueError, match="slice"):
-        crises.label_crises(source, forget_after_seconds=20, slice_seconds=21)
 
 
-def test_patients_resume_from_any_carried_state(spark):
+def test_patients_resume_from_any_carried_state(spark, slice_by):
+    slice_by(10)
     dice = random.Random(2)
     rows = random_readings(dice, patients=200, each=40)
     states = {
@@ -111,9 +123,6 @@ def test_patients_resume_from_any_carried_state(spark):
         )
         for patient, (counter, start, duration) in states.items()
     ]
-    labelled = crises.label_crises(
-        frame(spark, rows, schemas.READING), frame(
-            spark, carried, crises.CARRIED_STATE
-        ), slice_seconds=10
-    )
+    source = frame(spark, rows, schemas.READING)
+    labelled = crises.label_crises(source, frame(spark, carried, crises.CARRIED_STATE))
     assert labels_of(labelled) == walk(rows, states)

@@ -60,9 +60,8 @@ def model_folder(spark, feature_table, tmp_path_factory):
 
 
 def test_the_anomaly_model_reports_its_true_held_out_quality(feature_table, model_folder):
-    held_out = Classifier.load(model_folder).score(
-        feature_table.where("is_test")
-    ).toArrow().to_pandas()
+    scored = Classifier.load(model_folder).score(feature_table.where("is_test"))
+    held_out = scored.toArrow().to_pandas()
     [report] = json.loads((model_folder / "quality.json").read_text())
     assert report["roc_auc"] == pytest.approx(roc_auc(held_out.label_anomalie, held_out.ml_proba))
     assert report["accuracy"] == pytest.approx(
@@ -95,9 +94,8 @@ def test_a_job_refuses_to_resume_with_another_model(model_folder, folder):
 
 def test_the_category_model_recalls_every_category(outputs):
     held_out = outputs[models.train_category_model].query("is_test")
-    recall = (
-        held_out.ml_prediction == held_out.label_categorie
-    ).groupby(held_out.label_categorie).mean()
+    hits = held_out.ml_prediction == held_out.label_categorie
+    recall = hits.groupby(held_out.label_categorie).mean()
     assert len(recall) == 6 and recall.min() > 0.8
     assert held_out.ml_proba.between(1 / 6, 1).all()
 
@@ -119,9 +117,8 @@ def test_odds_ratios_match_newtons_method(outputs, data_dir):
     rows = run_sql("risk_features", data_dir).to_pandas()
     inputs = rows[["systolique", "diastolique", "stress_level"]]
     x = np.c_[np.ones(len(rows)), (inputs - inputs.mean()) / inputs.std(ddof=0)]
-    y, ridge, weights = rows.label_categorie.str.contains("HYPER"), np.diag(
-        [0, 0.01, 0.01, 0.01]
-    ), np.zeros(4)
+    y = rows.label_categorie.str.contains("HYPER")
+    ridge, weights = np.diag([0, 0.01, 0.01, 0.01]), np.zeros(4)
     for _ in range(20):
         p = 1 / (1 + np.exp(-x @ weights))
         curvature = (x.T * p * (1 - p)) @ x / len(x) + ridge

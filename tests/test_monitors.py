@@ -71,9 +71,8 @@ def test_the_deduplicator_remembers_ids_only_for_their_day(spark, folder):
     second = [message(3, observation((120, 70))), message(4, observation(), 2 * DAY)]
     job = feed(Deduplicator, folder, schemas.MESSAGE, first, second)
     assert rows_of(job.kept.read(), "msg_offset") == [(1,), (4,)]
-    assert spark.read.format("statestore").load(
-        (job.progress / "checkpoint-main").path
-    ).count() == 1
+    state = spark.read.format("statestore").load((job.progress / "checkpoint-main").path)
+    assert state.count() == 1
 
 
 def test_the_latest_timely_reading_still_reaches_its_window(folder):

@@ -73,7 +73,7 @@ def test_joins_on_a_hot_patient_or_practitioner_are_split(spark, hot, capsys):
     staff = pin(frame(spark, [{"id_praticien": "d1"}], schemas.PRACTITIONER))
     readings = classified_readings(hot, "id_patient", "id_praticien", "measured_at")
     built = publishing.with_observation(readings, accepted_patients(profiles), staff)
-    assert executed_plan(built.select("subject", "performer"), capsys).count("skew=true") == 2
+    assert executed_plan(built.select("document"), capsys).count("skew=true") == 2
     assert "skew=true" in executed_plan(with_resting_pressure(readings, profiles), capsys)
 
 

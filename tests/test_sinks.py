@@ -62,9 +62,8 @@ def test_replacing_days_spares_the_others(spark, folder):
 
 
 def test_archive_lines_survive_the_round_trip(routed, folder):
-    archive, lines = open_archive(
-        folder / "archive", with_origin=False
-    ), routing.archive_lines(routed)
+    archive = open_archive(folder / "archive", with_origin=False)
+    lines = routing.archive_lines(routed)
     archive.write(lines)
     archive.write(lines)
     [file] = files_in(archive.location / f"day={SECOND}")
@@ -87,6 +86,21 @@ def test_the_last_arrival_wins_in_the_index_whatever_the_order_of_loads(routed,
     assert files_in(index.location / f"day={SECOND}") == untouched
 
 
+def test_a_merge_that_dies_half_way_loses_no_document(routed, folder, monkeypatch):
+    def write_too_little(files, rows):
+        monkeypatch.undo()
+        files.write(rows.where("id = 'a'"))
+        raise OSError("crash")
+
+    index = DailyIndex(folder / "index")
+    index.upsert(documents(routed, 0, 1))
+    monkeypatch.setattr(DailyFolder, "write", write_too_little)
+    with pytest.raises(OSError, match="crash"):
+        index.upsert(documents(routed, 2))
+    index.upsert(documents(routed, 2))
+    assert rows_of(index.read(), "id", "msg_offset") == [("A", 1), ("a", 2)]
+
+
 def test_an_index_with_another_schema_is_refused(folder):
     (folder / "_schema.json").write_text('{"id": "int"}')
     with pytest.raises(ValueError, match="another schema"):
