@@ -38,7 +38,7 @@ def decision_tree() -> Estimator:
 
 
 def logistic_regression() -> Estimator:
-    return LogisticRegression(regParam=1e-4, weightCol="weight")
+    return LogisticRegression(regParam=1e-4, tol=1e-4, weightCol="weight")
 
 
 def as_vector(names: Sequence[str]) -> Column:

@@ -1,25 +1,20 @@
 """Model inputs and labels. No input depends on a later reading."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuffline.functions import clinical
-from cuffline.functions.times import DAY, MINUTE, seconds_between
+from cuffline.functions.times import DAY, MINUTE, period_number, seconds_between
 from cuffline.operators.crises import crisis_events
 from cuffline.operators.readings import classify, usable_readings
-from cuffline.operators.sequences import time_slice, with_next_known, with_previous
+from cuffline.operators.sequences import time_slice, with_previous
 from cuffline.operators.trend import mean_of_previous
 from cuffline.schemas import READING_ARRIVAL
-from cuffline.storage import pin
 
-FEATURES = (
-    "systolique",
-    "diastolique",
-    "stress_level",
-    "pulse_pressure",
-    "mean_arterial",
-    "trend_delta",
-)
+# Threshold labels follow from the reading alone, so the models of them leave the trend out. That
+# also bounds their distinct examples: 171 systolic values, 101 diastolic ones, 10 stress levels.
+READING_FEATURES = ("systolique", "diastolique", "stress_level", "pulse_pressure", "mean_arterial")
+FEATURES = (*READING_FEATURES, "trend_delta")
 
 # `pause` is the time since the patient's previous reading, in doublings of a second.
 WARNING_FEATURES = ("systolique", "diastolique", "stress_level", "trend_delta", "pause")
@@ -54,20 +49,25 @@ def warning_features(readings: DataFrame) -> DataFrame:
     labelled = crisis_events(readings, "niveau_stress")
     rows = _with_history(labelled, F.struct("systolique", "received_at"))
     pause = F.least(seconds_between(F.col("previous")[0]["received_at"], "received_at"), F.lit(DAY))
-    timeline = pin(
+    timeline = (
         _with_features(rows, mean_of_previous(F.col("previous.systolique")))
         .withColumn("pause", F.floor(F.log2(pause + 1)))
         .where("event IN ('NORMAL', 'START')")
         .select("id_patient", *READING_ARRIVAL, "event", *WARNING_FEATURES)
     )
-    start = {"next_start": F.when(F.col("event") == "START", F.col("received_at"))}
-    soon = seconds_between("received_at", "next_start") <= WARNING_SECONDS
-    return (
-        with_next_known(timeline, ["id_patient"], READING_ARRIVAL, time_slice("received_at"), start)
-        .where("event = 'NORMAL'")
-        .withColumn("label", F.coalesce(soon, F.lit(False)))
-        .drop("event", "next_start")
-    )
+    return _with_warning_label(timeline).where("event = 'NORMAL'").drop("event")
+
+
+def _with_warning_label(timeline: DataFrame) -> DataFrame:
+    """Cut time into warning periods, and show each start to its own period and the one before."""
+    period = period_number("received_at", WARNING_SECONDS)
+    is_start = F.col("event") == "START"
+    periods = F.sequence(period - is_start.cast("int"), period)
+    later = Window.partitionBy("id_patient", "period").orderBy(*map(F.desc, READING_ARRIVAL))
+    next_start = F.min(F.when(is_start, F.col("received_at"))).over(later)
+    soon = F.coalesce(seconds_between("received_at", next_start) <= WARNING_SECONDS, F.lit(False))
+    shown = timeline.withColumn("period", F.explode(periods))
+    return shown.withColumn("label", soon).drop("period")
 
 
 def _with_history(usable: DataFrame, value: Column) -> DataFrame:

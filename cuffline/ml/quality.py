@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 _SCORE_DECIMALS = 5
 
 
-def binary_quality(scored: DataFrame, label: str, by: str) -> DataFrame:
-    """Rows, positives, accuracy and the area under the ROC curve for each value of `by`."""
+def binary_quality(scored: DataFrame, label: str, by: str, weight: str = "1") -> DataFrame:
+    """Rows, positives, accuracy and the area under the ROC curve for each value of `by`.
+
+    `weight` names a column that tells how many readings a row stands for.
+    """
     curve = scored.groupBy(by, F.round("ml_proba", _SCORE_DECIMALS).alias("score")).agg(
-        F.expr(f"count_if({label}) AS yes"),
-        F.expr(f"count_if(NOT {label}) AS no"),
-        F.expr(f"count_if(ml_prediction = {label}) AS hits"),
+        F.expr(f"sum(IF({label}, {weight}, 0)) AS yes"),
+        F.expr(f"sum(IF({label}, 0, {weight})) AS no"),
+        F.expr(f"sum(IF(ml_prediction = {label}, {weight}, 0)) AS hits"),
     )
     outranked = F.sum("no").over(Window.partitionBy(by).orderBy("score")) - F.col("no") / 2
     return (

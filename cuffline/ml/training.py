@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cuffline.concurrency import run_together
 from cuffline.ml import classifier, quality
 from cuffline.ml.classifier import Classifier
-from cuffline.ml.features import FEATURES, WARNING_FEATURES, warning_features
+from cuffline.ml.features import READING_FEATURES, WARNING_FEATURES, warning_features
 from cuffline.operators.columns import unite
 from cuffline.storage import Location, pin
 
@@ -21,7 +21,9 @@ FOLDS = 5
 
 
 def fit_anomaly_model(features: DataFrame) -> Classifier:
-    return Classifier.train(features, FEATURES, "label_anomalie", classifier.decision_tree())
+    return Classifier.train(
+        features, READING_FEATURES, "label_anomalie", classifier.decision_tree()
+    )
 
 
 def train_anomaly_model(features: DataFrame, folder: Location) -> DataFrame:
@@ -35,7 +37,9 @@ def train_anomaly_model(features: DataFrame, folder: Location) -> DataFrame:
 def train_category_model(features: DataFrame, folder: Location) -> DataFrame:
     """Learn the categories, and return all rows scored."""
     training = features.where("NOT is_test")
-    model = Classifier.train(training, FEATURES, "label_categorie", classifier.decision_tree())
+    model = Classifier.train(
+        training, READING_FEATURES, "label_categorie", classifier.decision_tree()
+    )
     model.save(folder)
     scored = model.score(features)
     _report(quality.confusion_matrix(scored.where("is_test"), "label_categorie"), folder)
@@ -60,19 +64,21 @@ def cross_validate(features: DataFrame, folder: Location, folds: int = FOLDS) ->
     A patient's fold depends on their id alone. A fold with nobody outside it scores one half.
     """
     folded = features.withColumn("fold", F.pmod(F.xxhash64("id_patient"), F.lit(folds)).cast("int"))
-    examples = pin(classifier.merge_equal(folded, *FEATURES, "label_anomalie", "fold"))
+    keys = [*READING_FEATURES, "label_anomalie", "fold"]
+    examples = pin(classifier.merge_equal(folded, *keys))
     occupied = sorted(examples.agg(F.collect_set("fold")).first()[0])
 
     def score_fold(fold: int) -> DataFrame:
         model = fit_anomaly_model(examples.where(F.col("fold") != fold))
-        return model.score(folded.where(F.col("fold") == fold))
+        return model.score(examples.where(F.col("fold") == fold))
 
     if len(occupied) > 1:
-        scored = unite(run_together(folder.spark, [partial(score_fold, fold) for fold in occupied]))
+        parts = run_together(folder.spark, [partial(score_fold, fold) for fold in occupied])
+        scored = pin(unite(parts))
     else:
-        scored = folded.withColumns({"ml_proba": F.lit(0.5), "ml_prediction": F.lit(True)})
-    _report(quality.binary_quality(scored, "label_anomalie", "fold"), folder)
-    return scored
+        scored = examples.withColumns({"ml_proba": F.lit(0.5), "ml_prediction": F.lit(True)})
+    _report(quality.binary_quality(scored, "label_anomalie", "fold", weight="weight"), folder)
+    return folded.join(scored.drop("weight"), keys)
 
 
 def _report(summary: DataFrame, folder: Location) -> None:

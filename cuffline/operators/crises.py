@@ -40,6 +40,7 @@ CARRIED_STATE = {
 }
 
 _SLICE = ["id_patient", "slice"]
+_ARRIVAL = ["at", "reading_id"]
 
 # Longer than any calendar, yet small enough for microseconds to fit 64 bits.
 _FOREVER_SECONDS = 1e12
@@ -70,9 +71,11 @@ def label_crises(
     """Add each reading's `event` (NORMAL, COUNT, START, IN or END) and `flagged`.
 
     `counter_before` and `counter` surround the reading. `start_id`, `started` and `deadline`
-    describe the crisis that it starts, lies in or ends. Patients resume from their row in
-    `carried` (see `CARRIED_STATE`), and start afresh after a silence of `forget_after_seconds`.
-    Slices are never longer than that silence, so it can only fall between them.
+    describe the crisis that it starts, lies in or ends. `may_be_last` marks a few readings, among
+    them each patient's last.
+
+    Patients resume from their row in `carried` (see `CARRIED_STATE`), and start afresh after a
+    silence of `forget_after_seconds`. No slice is longer than that, so it falls between slices.
     """
     width = int(min(slice_seconds(), forget_after_seconds) * MICROS_PER_SECOND)
     timeline = _timeline(usable, carried, width)
@@ -94,7 +97,7 @@ def label_crises(
     kept = (StructField(field.name, field.dataType) for field in usable.schema)
     return (
         timeline.join(entries.hint("shuffle_hash"), _SLICE, "left")
-        .sortWithinPartitions(*_SLICE, "at", "reading_id")
+        .sortWithinPartitions(*_SLICE, *_ARRIVAL)
         .mapInArrow(label, StructType([*kept, *from_arrow_schema(crisis_rule.LABEL)]))
         .selectExpr("*", "event IN ('START', 'IN') AS flagged")
     )
@@ -131,7 +134,7 @@ def _decisive_readings(timeline: DataFrame) -> DataFrame:
     A crisis that enters a slice can only end at its first reading or at one that follows a marker.
     Of a run of ordinary readings, the last does all that the run does.
     """
-    in_slice = Window.partitionBy(*_SLICE).orderBy("at", "reading_id")
+    in_slice = Window.partitionBy(*_SLICE).orderBy(*_ARRIVAL)
     neighbours = {
         "may_end": F.lag("reading_id").over(in_slice).isNull(),
         "ends_run": F.lead("high", 1, True).over(in_slice),
@@ -139,7 +142,7 @@ def _decisive_readings(timeline: DataFrame) -> DataFrame:
     return (
         timeline.withColumns(neighbours)
         .where("reading_id IS NOT NULL AND (high OR may_end OR ends_run)")
-        .sortWithinPartitions(*_SLICE, "at", "reading_id")
+        .sortWithinPartitions(*_SLICE, *_ARRIVAL)
     )
 
 

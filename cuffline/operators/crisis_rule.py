@@ -41,8 +41,9 @@ OUTCOME = pa.schema(
         *_STATE_FIELDS,
     ]
 )
-ENTRY = pa.schema([*_SLICE_FIELDS, ("entry", pa.struct(_STATE_FIELDS))])
-LABEL = pa.schema([("event", pa.string()), ("counter_before", pa.int64()), *_STATE_FIELDS])
+ENTRY = pa.schema([*_SLICE_FIELDS, ("entry", pa.list_(pa.int64()))])
+_EVENT = pa.schema([("event", pa.string()), ("counter_before", pa.int64()), *_STATE_FIELDS])
+LABEL = _EVENT.append(pa.field("may_be_last", pa.bool_()))
 
 
 def step(state: State, reading_id: int, at: int, high: bool, deadline: int) -> tuple[str, State]:
@@ -150,15 +151,15 @@ def label_readings(batches: Iterable[pa.RecordBatch], kept: list[str]) -> Iterat
         labels, picks = [("NORMAL", 0, *CALM)], np.zeros(batch.num_rows, np.int64)
         for row, (is_first, reading_id, at, high, deadline) in enumerate(zip(opens, *columns)):
             if is_first:
-                state = State(**entry.as_py()) if (entry := batch["entry"][row]).is_valid else CALM
+                state = State(*entry.as_py()) if (entry := batch["entry"][row]).is_valid else CALM
             if high or state is not CALM:
                 before = state
                 event, state = step(before, reading_id, at, high, deadline)
                 crisis = before if event == "END" else state
                 picks[row] = len(labels)
                 labels.append((event, before.counter, state.counter, *crisis[1:]))
-        added = _batch(labels, LABEL).take(picks)
-        yield pa.record_batch(batch.select(kept).columns + added.columns, kept + LABEL.names)
+        added = [*_batch(labels, _EVENT).take(picks).columns, pa.array([*opens[1:], True])]
+        yield pa.record_batch(batch.select(kept).columns + added, kept + LABEL.names)
 
 
 def _slice_openings(batch: pa.RecordBatch, last_slice: tuple | None) -> tuple[list[bool], tuple]:

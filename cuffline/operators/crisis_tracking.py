@@ -58,7 +58,7 @@ def with_progress(readings: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def advance(tracked: DataFrame, labelled: DataFrame) -> DataFrame:
     """The tracked states after a batch of labelled readings."""
-    after_each = labelled.selectExpr(
+    after_each = labelled.where(f"may_be_last OR {_CALLS_FOR_SAVE}").selectExpr(
         "id_patient",
         "event",
         "counter_before",

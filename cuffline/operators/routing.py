@@ -60,7 +60,8 @@ def judge(messages: DataFrame) -> DataFrame:
     That try adds `effective_at`, `issued_at` and the first `failed_field`, if any. A reason to
     reject the message may come with a `detail`.
     """
-    return derive(enrich(inspect_messages(messages)), _judgement())
+    judged = derive(enrich(inspect_messages(messages)), _judgement())
+    return judged.drop("kind", "systolique", "diastolique", "crisis_marked")
 
 
 def route(messages: DataFrame, history: DataFrame | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cuffline import schemas
 from cuffline.concurrency import run_together
 from cuffline.operators import routing
+from cuffline.operators.trend import with_trend
 from cuffline.reports import deliveries
 from cuffline.schemas import ORIGIN
 from cuffline.sinks.layout import ConsumerSinks, open_archive
@@ -49,7 +50,10 @@ def index_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast abnormal records to the index's types, and set aside those that it would refuse."""
     sinks = _new_sinks(spark)
     sinks.index.declare()
-    abnormal = pin(_routed(spark, data_dir).where("reason IS NULL AND anomalie_detectee"))
+    judged = routing.judge(tables.observation_messages(spark, data_dir))
+    only_if_refused = F.when(F.isnotnull("failed_field"), F.col("observation_complete"))
+    records = with_trend(judged.withColumn("observation_complete", only_if_refused))
+    abnormal = pin(records.where("reason IS NULL AND anomalie_detectee"))
     sinks.index_rejects.write(routing.index_rejects(abnormal))
     return abnormal.selectExpr(
         *ORIGIN,

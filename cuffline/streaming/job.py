@@ -1,6 +1,7 @@
 """The life cycle that all streaming jobs share."""
 
 import threading
+import time
 from abc import ABC, abstractmethod
 from functools import partial
 
@@ -21,7 +22,6 @@ class StreamJob(ABC):
         self.spark = prepare(progress.spark)
         self.progress = progress
         self.stop_requested = threading.Event()
-        self._writing = threading.Lock()
 
     def open(self) -> None:
         """Do what must precede the first batch. It must be safe to do again after a restart."""
@@ -64,14 +64,9 @@ class StreamJob(ABC):
             if _Stopping.__name__ not in str(error):
                 raise
         finally:
-            self._stop(queries)
-
-    def _stop(self, queries: list[StreamingQuery]) -> None:
-        """Let a batch that is being written finish, then end the queries."""
-        with self._writing:
-            active = [query for query in queries if query.isActive]
-        for query in active:
-            query.stop()
+            for query in queries:
+                if query.isActive:
+                    _stop_after_batch(query)
 
 
 class BatchwiseJob(StreamJob):
@@ -90,11 +85,23 @@ class BatchwiseJob(StreamJob):
         return {"main": stream.writeStream.foreachBatch(self._on_batch)}
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self._writing:
-            if self.stop_requested.is_set():
-                raise _Stopping
-            self.write_batch(batch, batch_id)
+        if self.stop_requested.is_set():
+            raise _Stopping
+        self.write_batch(batch, batch_id)
 
 
 class _Stopping(Exception):
     """Leaves a batch that came after the stop request for the next run."""
+
+
+def _stop_after_batch(query: StreamingQuery) -> None:
+    """Let a running batch finish and be recorded, so that the next run need not replay it."""
+
+    def last_batch() -> int | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.batchId
+
+    before = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == before:
+        time.sleep(0.1)
+    query.stop()

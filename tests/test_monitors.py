@@ -124,3 +124,5 @@ def test_a_stop_request_lets_the_running_batch_finish(spark, folder):
     list(replay.deliveries())
     Interrupted(folder / "progress").run(replay.stream, every_seconds=0.2)
     assert steps == [1, "closed"]
+    Interrupted(folder / "progress").run(replay.stream)
+    assert steps == [1, "closed", "closed"]
