@@ -75,7 +75,8 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn a stream of monitor readings into Observation messages."""
     ward = Ward.load(spark, options.data, options.now)
     sinks = PublisherSinks.under(Location(spark, options.output), _topics(options))
-    publisher = Publisher(ward, sinks, Location(spark, options.progress))
+    states = options.states and Location(spark, options.states)
+    publisher = Publisher(ward, sinks, Location(spark, options.progress), states)
     _run_stream(publisher, schemas.READING, options)
     print(json.dumps(publisher.metrics.final_statistics()))
 
@@ -175,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add("publish", publish, parents=[stream])
     sub.add_argument("--kafka", metavar="SERVERS", help="publish the topics to Kafka")
     sub.add_argument("--data", required=True, help="folder with the register, staff and states")
+    sub.add_argument("--states", help="folder to save crisis states in, if not with the progress")
     sub.add_argument("--now", type=_instant, default=dt.datetime.now(dt.UTC), help="start-up time")
 
     add("watch", watch, parents=[stream]).add_argument("what", choices=WATCHES)

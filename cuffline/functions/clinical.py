@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cuffline.functions.text import look_up
 from cuffline.functions.times import MINUTE, period_number
 
 # Plausible pressures in mmHg, bounds included, and the gap that must be exceeded between the two.
@@ -115,10 +116,9 @@ def category(systolic: Column, diastolic: Column) -> Column:
 
 def verdict_columns(category_name: Column) -> dict[str, Column]:
     """Anomaly type and flag, risk score and alert level of a category, by column name."""
-    categories = F.lit(list(VERDICTS))
     return {
-        field: F.map_from_arrays(categories, F.lit(list(values)))[category_name]
-        for field, values in zip(Verdict._fields, zip(*VERDICTS.values()))
+        field: look_up(category_name, {name: getattr(v, field) for name, v in VERDICTS.items()})
+        for field in Verdict._fields
     }
 
 

@@ -8,7 +8,7 @@ the text. Only text that is exactly one JSON value leaves the hash in second pla
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cuffline.functions.text import strip
+from cuffline.functions.text import look_up, strip
 from cuffline.schemas import Fields, ddl
 
 # With these options nulls, microseconds and texts of any length survive a round trip through JSON.
@@ -19,6 +19,9 @@ JSON_OPTIONS = {
     "maxStringLen": str(2**31 - 1),
 }
 
+# A type that every JSON object, and nothing else, can be cast to.
+ANY_OBJECT = "struct<_:variant>"
+
 _DECIMAL_TEXT = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 _INTEGER_TEXT = r"\A[+-]?\d++\z"
 _VOID_LITERALS = ("false", "0", "0.0", "-0.0", "[]", "{}")
@@ -58,22 +61,41 @@ def first_object(envelope: Column, path: str, kind: str) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """'object', 'array', 'string', 'boolean', 'null' or 'number'; null for an absent value."""
-    names = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
-    names |= dict.fromkeys(("BIG", "DEC", "DOU"), "number")
-    by_prefix = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
-    return by_prefix[F.substring(F.schema_of_variant(value), 1, 3)]
+    """'object', 'array', 'string', 'boolean', 'null' or 'number', for a value that is present."""
+    names = {name.upper(): name for name in ("object", "array", "string", "boolean")}
+    return F.coalesce(look_up(_variant_type(value), names | {"VOID": "null"}), F.lit("number"))
+
+
+def _variant_type(value: Column) -> Column:
+    """Containers are kept from `schema_of_variant`, whose recursion a deep one would overflow."""
+    return (
+        F.when(value.try_cast(ANY_OBJECT).isNotNull(), "OBJECT")
+        .when(value.try_cast(f"array<{ANY_OBJECT}>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
+
+
+def exact_string(value: Column) -> Column:
+    """The value if it is a JSON string. Nothing else can be cast to binary."""
+    return value.try_cast("binary").cast("string")
+
+
+def exact_boolean(value: Column) -> Column:
+    return F.when(_variant_type(value) == "BOOLEAN", value.try_cast("boolean"))
+
 
+def exact_integer(value: Column) -> Column:
+    return F.when(_variant_type(value) == "BIGINT", value.try_cast("bigint"))
 
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+
+def exact_number(value: Column) -> Column:
+    return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
 def is_void(value: Column) -> Column:
     """Whether a value is absent, null, false, zero, or an empty string, array or object."""
-    text = value.try_cast("string")
-    void = F.when(is_string(value), text == "").otherwise(text.isin(*_VOID_LITERALS))
-    return F.coalesce(void, F.lit(True))
+    is_void_literal = value.try_cast("string").isin(*_VOID_LITERALS)
+    return F.coalesce(exact_string(value) == "", is_void_literal, F.lit(True))
 
 
 def as_text(value: Column) -> Column:
@@ -81,19 +103,9 @@ def as_text(value: Column) -> Column:
 
     Spark prints 12.0 as 12, which would make two ids one, so the fraction is put back.
     """
-    whole_decimal = F.schema_of_variant(value).endswith(",0)")
-    lost_fraction = whole_decimal & value.try_cast("bigint").isNotNull()
-    return F.concat(value.try_cast("string"), F.when(lost_fraction, ".0").otherwise(""))
-
-
-def exactly(value: Column, kind: str) -> Column:
-    """The value if it already is a 'string', 'boolean' or 'bigint'; nothing is converted."""
-    return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
-
-
-def exact_number(value: Column) -> Column:
-    """The value as a double if it is a JSON number."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+    lost_fraction = _variant_type(value).endswith(",0)") & value.try_cast("bigint").isNotNull()
+    literal = F.concat(value.try_cast("string"), F.when(lost_fraction, ".0").otherwise(""))
+    return F.coalesce(exact_string(value), literal)
 
 
 def lenient_number(value: Column) -> Column:
@@ -107,8 +119,9 @@ def lenient_integer(value: Column) -> Column:
 
 
 def _lenient(value: Column, pattern: str, kind: str) -> Column:
-    digits = F.regexp_extract(strip(value.try_cast("string")), pattern, 0)
-    return F.when(is_string(value), digits.try_cast(kind)).otherwise(value.try_cast(kind))
+    text = exact_string(value)
+    digits = F.regexp_extract(strip(text), pattern, 0)
+    return F.when(text.isNull(), value.try_cast(kind)).otherwise(digits.try_cast(kind))
 
 
 def encode(*members: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Names, references and words."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def look_up(name: Column, table: Mapping[str, object]) -> Column:
+    """The entry of a small constant table, or null. `name` is evaluated only once."""
+    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[name]
+
+
 def reference_id(reference: Column) -> Column:
     """The id in a bare, relative or absolute resource reference."""
     return F.substring_index(reference, "/", -1)

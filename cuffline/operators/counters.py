@@ -1,7 +1,7 @@
 """The counters of the consumer and the publisher, as closing totals or periodic snapshots."""
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,23 +43,20 @@ def closing_totals(rows: DataFrame, counters: Mapping[str, str]) -> DataFrame:
 
 
 def counts_by_window(rows: DataFrame, counters: Mapping[str, str], seconds: int) -> DataFrame:
-    """What each window of arrival time adds to the counters. `ts` is the window's end."""
-    window_end = period_start(period_number("received_at", seconds) + 1, seconds)
-    return rows.groupBy(window_end.alias("ts"), utc_day(window_end).alias("day")).agg(
+    """What each window of arrival time adds to the counters. It ends at `ts`, on `day`."""
+    end = _window_end(seconds)
+    return rows.groupBy(end.alias("ts"), utc_day(end).alias("day")).agg(*_counts(counters))
+
+
+def counts_by_day(rows: DataFrame, counters: Mapping[str, str], seconds: int) -> DataFrame:
+    """What the windows that end on each day add, and their first and last arrival."""
+    return rows.groupBy(utc_day(_window_end(seconds)).alias("day")).agg(
         F.expr("unix_micros(min(received_at)) AS first_at"),
         F.expr("unix_micros(max(received_at)) AS last_at"),
         *_counts(counters),
     )
 
 
-def counts_by_day(windows: DataFrame, names: Iterable[str]) -> DataFrame:
-    return windows.groupBy("day").agg(
-        F.expr("min(first_at) AS first_at"),
-        F.expr("max(last_at) AS last_at"),
-        *(F.expr(f"sum({name}) AS {name}") for name in names),
-    )
-
-
 def snapshots(
     windows: DataFrame, names: Sequence[str], openings: Mapping[dt.date, Sequence[int]], began: int
 ) -> DataFrame:
@@ -82,5 +79,9 @@ def snapshots(
     )
 
 
+def _window_end(seconds: int) -> Column:
+    return period_start(period_number("received_at", seconds) + 1, seconds)
+
+
 def _counts(counters: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in counters.items()]

@@ -22,6 +22,12 @@ DEFAULT_STATE = {
     "duree_crise_secondes": DEFAULT_CRISIS_SECONDS,
 }
 
+_STRICT_READERS = {
+    "boolean": json_values.exact_boolean,
+    "bigint": json_values.exact_integer,
+    "double": json_values.exact_number,
+}
+
 
 def state_key() -> Column:
     return F.concat(F.lit(KEY_PREFIX), "id_patient").alias("state_key")
@@ -37,13 +43,10 @@ def read_entries(store: DataFrame) -> DataFrame:
     A member of the wrong JSON type takes its default, as do all members of an unreadable entry:
     one that is no JSON object, or that gives a crisis without a start.
     """
-    members = {}
-    for name, kind in CRISIS_STATE.items():
-        value = json_values.member(F.col("envelope"), name)
-        is_number = kind == "double"
-        members[name] = (
-            json_values.exact_number(value) if is_number else json_values.exactly(value, kind)
-        )
+    members = {
+        name: _STRICT_READERS[kind](json_values.member(F.col("envelope"), name))
+        for name, kind in CRISIS_STATE.items()
+    }
     readable = F.expr("kind = 'object' AND (en_crise IS NOT TRUE OR ts_debut_crise IS NOT NULL)")
     entries = with_envelope(store.where(F.col("state_key").startswith(KEY_PREFIX)), "state_json")
     return fence(entries.withColumns(members)).select(

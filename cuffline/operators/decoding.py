@@ -24,7 +24,7 @@ def _decoding(source: str) -> Stages:
     text, envelope = F.col(source), F.col("envelope")
     kind = (
         F.when(~json_values.is_sealed(envelope, text), "json")
-        .when(json_values.content(envelope, "struct<id:variant>").isNull(), "not_object")
+        .when(json_values.content(envelope, json_values.ANY_OBJECT).isNull(), "not_object")
         .otherwise("object")
     )
     return (

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuffline.functions.json_values import exactly, member
+from cuffline.functions.json_values import exact_string, member
 from cuffline.operators.columns import Stages, derive, fence, unite
 from cuffline.operators.decoding import with_envelope
 from cuffline.operators.sequences import last_per_key
@@ -74,10 +74,10 @@ def _inspection() -> Stages:
         {
             "id_patient": F.col("msg_key"),
             "deleted": F.isnull("msg_value"),
-            "prenom": exactly(F.get(name["given"], 0), "string"),
-            "nom": exactly(name["family"], "string"),
-            "gender": exactly(member(envelope, "gender"), "string"),
-            "birth_date": exactly(member(envelope, "birthDate"), "string"),
+            "prenom": exact_string(F.get(name["given"], 0)),
+            "nom": exact_string(name["family"]),
+            "gender": exact_string(member(envelope, "gender")),
+            "birth_date": exact_string(member(envelope, "birthDate")),
             "reason": reason,
         },
     )

@@ -1,7 +1,7 @@
 """From raw Observation messages to judged and enriched records, without a shuffle."""
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ _EXTENSION = f"struct<url:string,{ddl(dict.fromkeys(resources.SLOT_TYPES, 'varia
 _REFERENCE = "struct<reference:variant,display:variant>"
 
 _SLOT_READERS = {
-    "valueString": partial(json_values.exactly, kind="string"),
+    "valueString": json_values.exact_string,
     "valueInteger": json_values.lenient_integer,
     "valueDecimal": json_values.lenient_number,
 }
@@ -119,7 +119,7 @@ def _enrichment() -> Stages:
 
 
 def _string(name: str) -> Column:
-    return json_values.exactly(F.col(name), "string")
+    return json_values.exact_string(F.col(name))
 
 
 def _last_usable(items: Column, read: Callable[[Column], Column], default: Column) -> Column:
@@ -154,21 +154,23 @@ def _crisis_mark() -> Column:
     suffix, slot, default = resources.CRISIS_EXTENSION
     marked = F.exists(
         "_extensions",
-        lambda item: item["url"].endswith(suffix) & json_values.exactly(item[slot], "boolean"),
+        lambda item: item["url"].endswith(suffix) & json_values.exact_boolean(item[slot]),
     )
     return F.coalesce(marked, F.lit(default))
 
 
 def _has_mistyped_url() -> Column:
     """Only a string reads as 'http...', so the urls' types are looked up only if one doesn't."""
-    return F.exists("_extensions", lambda item: ~item["url"].startswith("http")) & F.exists(
-        json_values.objects(F.col("envelope"), "extension", "struct<url:variant>"),
-        lambda item: ~json_values.is_string(item["url"]) & ~json_values.is_void(item["url"]),
+    suspicious = F.exists("_extensions", lambda item: ~item["url"].startswith("http"))
+    urls = json_values.objects(F.col("envelope"), "extension", "struct<url:variant>")["url"]
+    return suspicious & F.exists(
+        urls, lambda url: json_values.exact_string(url).isNull() & ~json_values.is_void(url)
     )
 
 
 def _first_broken_rule() -> Column:
     systolic, diastolic = F.col("systolique"), F.col("diastolique")
+    mistyped_subject = F.isnotnull("_subject") & _string("_subject").isNull()
     return (
         F.when(F.col("kind") != "object", F.col("kind"))
         .when(~F.col("resource_type").eqNullSafe("Observation"), "type")
@@ -176,5 +178,5 @@ def _first_broken_rule() -> Column:
         .when(systolic.isNull() | diastolic.isNull(), "comp")
         .when(~clinical.in_range(systolic, diastolic), "range")
         .when(~clinical.far_enough_apart(systolic, diastolic), "gap")
-        .when(_has_mistyped_url() | ~json_values.is_string(F.col("_subject")), "enrich")
+        .when(_has_mistyped_url() | mistyped_subject, "enrich")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cuffline import schemas
 from cuffline.functions import clinical, json_values
-from cuffline.functions.text import non_empty
+from cuffline.functions.text import look_up, non_empty
 from cuffline.functions.times import parse_iso
 from cuffline.operators.columns import Stages, derive
 from cuffline.operators.observations import enrich, inspect_messages
@@ -22,7 +22,8 @@ from cuffline.operators.trend import with_trend
 INDEX_PREFIX = "observations-"
 DEAD_LETTER_KEY = "dlq"
 
-# Which of the routed rows each destination takes.
+# The columns that decide a message's route, and which rows each destination takes.
+ROUTE_COLUMNS = ("reason", "niveau_alerte", "anomalie_detectee", "failed_field")
 ROUTES = {
     "validated": "reason IS NULL",
     "alerts": f"reason IS NULL AND niveau_alerte IN {clinical.ALERT_LEVELS}",
@@ -134,10 +135,9 @@ def _payload(*members: str) -> Column:
 
 @cache
 def _dead_letter_payload() -> Column:
-    reason, reasons = F.col("reason"), F.lit(list(_FAILURES))
-    stage, explanation = (
-        F.map_from_arrays(reasons, F.lit(list(texts)))[reason] for texts in zip(*_FAILURES.values())
-    )
+    reason = F.col("reason")
+    stage = look_up(reason, {code: stage for code, (stage, _) in _FAILURES.items()})
+    explanation = look_up(reason, {code: text for code, (_, text) in _FAILURES.items()})
     return json_values.encode(
         F.col("received_at").alias("ts_echec"),
         reason,

@@ -17,7 +17,7 @@ from cuffline.storage import pin
 ALL = "ALL"
 HISTORY_LENGTH = 100
 
-_HISTORY_SALTS = 1024
+_HISTORY_SALTS = 256
 
 _CATEGORY_COLUMNS = {
     "normale": "NORMALE",

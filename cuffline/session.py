@@ -12,9 +12,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Spark parses JSON up to 1000 levels deep, but printing that much overflows a default stack.
+STACK_OPTION = "-Xss4m"
+
 # Streams plan the same queries for every micro-batch, so planning is kept cheap and generated
 # code is kept for reuse.
 DEFAULT_SETTINGS = {
+    "spark.executorEnv.JDK_JAVA_OPTIONS": STACK_OPTION,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +32,7 @@ DEFAULT_SETTINGS = {
 # Without its native library Hadoop starts a process for every local file that it creates or
 # renames. On one machine, these settings spare the checksum files and most of those processes.
 LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": STACK_OPTION,
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (

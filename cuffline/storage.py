@@ -125,15 +125,6 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_table(rows, folder / "rows")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold `rows` on the executors for repeated passes. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def empty(spark: SparkSession, fields: Fields) -> DataFrame:
     """No rows with these fields, in a form that the optimizer knows to be empty."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())

@@ -127,4 +127,5 @@ class ConsumerMeter(BatchwiseJob):
         self.metrics = RunningMetrics(consumer_metrics(group), topic, progress / "counters")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.metrics.update(routing.judge(batch), batch_id)
+        with spooled(routing.judge(batch).select("received_at", *routing.ROUTE_COLUMNS)) as judged:
+            self.metrics.update(judged, batch_id)

@@ -12,7 +12,7 @@ from cuffline.functions.times import MICROS_PER_SECOND
 from cuffline.operators import counters
 from cuffline.operators.sequences import last_per_key
 from cuffline.sinks.topics import Topic
-from cuffline.storage import Location, cached
+from cuffline.storage import Location
 
 DEFAULT_GROUP = "router"
 
@@ -57,19 +57,22 @@ class RunningMetrics:
         self._names = (*spec.counters, *spec.tallies)
 
     def update(self, rows: DataFrame, batch_id: int, **tallies: int) -> None:
-        """Count one batch of rows, publish its snapshots, and save the totals that it leaves."""
+        """Count one batch of rows, publish its snapshots, and save the totals that it leaves.
+
+        The rows are read twice, so spool them if they are costly.
+        """
         spec, totals = self._spec, self._totals(before_batch=batch_id)
         for name, amount in tallies.items():
             totals[name] += amount
-        with cached(counters.counts_by_window(rows, spec.counters, spec.every_seconds)) as windows:
-            openings = {}
-            for added in sorted(counters.counts_by_day(windows, spec.counters).collect()):
-                openings[added.day] = [totals[name] for name in spec.counters]
-                totals |= {name: totals[name] + added[name] for name in spec.counters}
-                totals["first_at"] = min(added.first_at, totals.get("first_at", added.first_at))
-                totals["last_at"] = max(added.last_at, totals.get("last_at", added.last_at))
-            if openings:
-                self._topic.write(self._messages(windows, openings, totals), batch_id)
+        openings = {}
+        by_day = counters.counts_by_day(rows, spec.counters, spec.every_seconds)
+        for added in sorted(by_day.collect()):
+            openings[added.day] = [totals[name] for name in spec.counters]
+            totals |= {name: totals[name] + added[name] for name in spec.counters}
+            totals["first_at"] = min(added.first_at, totals.get("first_at", added.first_at))
+            totals["last_at"] = max(added.last_at, totals.get("last_at", added.last_at))
+        if openings:
+            self._topic.write(self._messages(rows, openings, totals), batch_id)
         saved = json.dumps(totals | {"batch_id": batch_id})
         (self._state / f"totals-{batch_id % 2}.json").write_text(saved)
 
@@ -91,12 +94,13 @@ class RunningMetrics:
         published = self._topic.read_payloads(self._spec.fields).select(*self._spec.fields)
         return last_per_key(published, ["ts"], self._names[:1])
 
-    def _messages(self, windows: DataFrame, openings: dict, totals: dict) -> DataFrame:
+    def _messages(self, rows: DataFrame, openings: dict, totals: dict) -> DataFrame:
         spec = self._spec
         fixed = {**spec.labels, **{name: totals[name] for name in spec.tallies}}
         members = (
             F.lit(fixed[name]).alias(name) if name in fixed else name for name in spec.fields
         )
+        windows = counters.counts_by_window(rows, spec.counters, spec.every_seconds)
         snapshots = counters.snapshots(windows, list(spec.counters), openings, totals["first_at"])
         return snapshots.select(
             F.expr("bigint(NULL) AS msg_partition"),

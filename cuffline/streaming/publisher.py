@@ -21,7 +21,7 @@ from cuffline.sinks.layout import PublisherSinks
 from cuffline.sinks.snapshots import SnapshotTable
 from cuffline.sinks.topics import Topic
 from cuffline.sources import tables
-from cuffline.storage import Location, spooled, pin
+from cuffline.storage import Location, pin, spooled
 from cuffline.streaming.job import BatchwiseJob
 from cuffline.streaming.metrics import PUBLISHER_METRICS, RunningMetrics
 
@@ -102,14 +102,16 @@ class PublisherMeter(BatchwiseJob):
 class Publisher(PublisherMeter):
     """Publishes patients and practitioners, then an Observation for every admissible reading.
 
-    Other readings are held back with their reason. `store` is a copy of the saved states that
-    receives every change, and all states at an orderly stop.
+    Other readings are held back with their reason. `store`, kept in the `states` folder, starts
+    as a copy of the saved states, and receives every change and, at an orderly stop, all states.
     """
 
-    def __init__(self, ward: Ward, sinks: PublisherSinks, progress: Location) -> None:
+    def __init__(
+        self, ward: Ward, sinks: PublisherSinks, progress: Location, states: Location | None = None
+    ) -> None:
         super().__init__(ward, sinks.metrics, progress)
         self.sinks = sinks
-        self.store = SnapshotTable(progress / "crisis-states", STATE_ENTRY)
+        self.store = SnapshotTable(states or progress / "crisis-states", STATE_ENTRY)
 
     def open(self) -> None:
         super().open()
@@ -126,10 +128,8 @@ class Publisher(PublisherMeter):
     def close(self) -> None:
         last_arrival = F.timestamp_micros(F.lit(self.metrics.last_arrival_micros()).cast("bigint"))
         now = F.greatest(last_arrival, F.lit(self.ward.started_at))
-        states = crisis_tracking.all_saves(self.tracked.read(), now)
-        self.store.write(
-            crisis_states.put_entries(self.store.read(), crisis_states.as_entries(states))
-        )
+        saves = crisis_states.as_entries(crisis_tracking.all_saves(self.tracked.read(), now))
+        self.store.write(crisis_states.put_entries(self.store.read(), saves))
         log.info("publisher stopped: %s", self.metrics.final_statistics())
 
     def _remember(self, advanced: DataFrame, batch_id: int) -> None:
@@ -143,10 +143,9 @@ class Publisher(PublisherMeter):
         self, screened: DataFrame, labelled: DataFrame, batch_id: int
     ) -> list[Callable[[], None]]:
         built = publishing.with_observation(labelled, self._patients, self.ward.practitioners)
+        messages = publishing.observation_messages(built)
         held_back = screened.where("reason IS NOT NULL").withColumn("day", utc_day("received_at"))
         return [
-            partial(
-                self.sinks.observations.write, publishing.observation_messages(built), batch_id
-            ),
+            partial(self.sinks.observations.write, messages, batch_id),
             partial(self.sinks.held_back.write, held_back, batch_id),
         ]

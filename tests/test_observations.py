@@ -1,12 +1,13 @@
 """Decoding, extraction and validation of single messages. All texts here are made up."""
 
 import json
+from collections import defaultdict
 
 import pytest
 
 from cuffline import schemas
 from cuffline.operators import routing
-from cuffline.operators.observations import valid_records
+from cuffline.operators.observations import inspect_messages, valid_records
 from cuffline.sources.tables import read_messages
 from tests.builders import (
     ABSENT,
@@ -188,7 +189,12 @@ def messages(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def judged(messages):
-    return {row["msg_offset"]: row for row in routing.judge(messages).toArrow().to_pylist()}
+    """What inspection reads from each message, together with the record made of it."""
+    found = defaultdict(dict)
+    for result in (inspect_messages(messages).drop("envelope"), routing.judge(messages)):
+        for row in result.toArrow().to_pylist():
+            found[row["msg_offset"]] |= row
+    return found
 
 
 @pytest.mark.parametrize("number", range(len(CASES)))

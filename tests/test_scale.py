@@ -9,10 +9,11 @@ from cuffline.ml.features import risk_features
 from cuffline.operators import crises, publishing
 from cuffline.operators.readings import classified_readings
 from cuffline.operators.register import accepted_patients
+from cuffline.operators.sequences import SLICE_SETTING
 from cuffline.plans.readings import adjust_for_stress
 from cuffline.reports.physiology import with_resting_pressure
 from cuffline.storage import pin
-from tests.builders import frame, profile
+from tests.builders import frame, profile, rows_of
 
 ROWS = 40_000
 
@@ -68,6 +69,15 @@ def test_the_crisis_passes_share_one_shuffle_of_the_readings(hot, capsys):
     assert plan.count("FileScan") == 1
 
 
+def test_skew_handling_never_tears_a_slice_apart(spark, hot):
+    expected = rows_of(crises.crisis_events(hot), "reading_id", "event")
+    spark.conf.set(SLICE_SETTING, 300_007)
+    try:
+        assert rows_of(crises.crisis_events(hot), "reading_id", "event") == expected
+    finally:
+        spark.conf.unset(SLICE_SETTING)
+
+
 def test_joins_on_a_hot_patient_or_practitioner_are_split(spark, hot, capsys):
     profiles = pin(frame(spark, [profile(), profile("p2")], schemas.PROFILE))
     staff = pin(frame(spark, [{"id_praticien": "d1"}], schemas.PRACTITIONER))
