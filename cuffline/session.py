@@ -18,6 +18,7 @@ STACK_OPTION = "-Xss4m"
 # Streams plan the same queries for every micro-batch, so planning is kept cheap and generated
 # code is kept for reuse.
 DEFAULT_SETTINGS = {
+    "spark.driver.defaultJavaOptions": STACK_OPTION,
     "spark.executorEnv.JDK_JAVA_OPTIONS": STACK_OPTION,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,9 +31,8 @@ DEFAULT_SETTINGS = {
 }
 
 # Without its native library Hadoop starts a process for every local file that it creates or
-# renames. On one machine, these settings spare the checksum files and most of those processes.
-LOCAL_SETTINGS = {
-    "spark.driver.defaultJavaOptions": STACK_OPTION,
+# renames. A session that only touches its own disk can pass these to spare most of them.
+LOCAL_DISK_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -46,11 +46,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session suited to the jobs. Without `master`, spark-submit's choice holds."""
-    chosen = dict(DEFAULT_SETTINGS)
+    builder = SparkSession.builder.appName("cuffline")
     if master:
-        chosen |= {"spark.master": master, **(LOCAL_SETTINGS if is_local(master) else {})}
-    builder = SparkSession.builder.appName("cuffline").config(map={**chosen, **(settings or {})})
-    return prepare(builder.getOrCreate())
+        builder = builder.master(master)
+    return prepare(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -58,8 +57,3 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
-
-
-def is_local(master: str) -> bool:
-    """Whether all tasks run in the session's own process."""
-    return master.partition("[")[0] == "local"

@@ -12,7 +12,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cuffline.schemas import Fields
-from cuffline.session import is_local
 
 
 class Location:
@@ -80,7 +79,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return Location(spark, configured)
-    if not is_local(context.master):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cuffline-"))
     return Location(spark, context.getCheckpointDir())

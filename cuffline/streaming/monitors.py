@@ -126,7 +126,7 @@ class Deduplicator(StreamJob):
         Each message is stamped with its batch's time, which tells a first seen in this batch from
         one passed on before.
         """
-        message = F.struct(*MESSAGE_ARRIVAL, "batch_time", "id_patient", "lecture_pa")
+        message = F.struct(*MESSAGE_ARRIVAL, "id_patient", "lecture_pa")
         firsts = (
             valid_records(stream)
             .select("id", "id_patient", "lecture_pa", *MESSAGE_ARRIVAL)

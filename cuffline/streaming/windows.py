@@ -6,7 +6,10 @@ neither hides them nor closes them early.
 """
 
 from abc import abstractmethod
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +22,22 @@ from cuffline.storage import Location, empty
 from cuffline.streaming.job import StreamJob
 
 
+def _each_reading_once(stream: DataFrame, clock: str, lateness: str) -> DataFrame:
+    """Set the watermark and drop repeated rows.
+
+    A stream's `dropDuplicates` has no step before its shuffle, so each task first thins out the
+    copies that it holds. A monitor that repeats one reading without end then swamps no task.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["reading_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    return thinned.withWatermark(clock, lateness).dropDuplicates(["reading_id", clock])
+
+
 class _WindowedJob(StreamJob):
     """Aggregates with counts, sums, minima and maxima only, so that a state equals its result."""
 
@@ -70,11 +89,10 @@ class PressureWindows(_WindowedJob):
         watermark trails by just over twice the tolerance and never drops a timely reading."""
         usable = stream.where(is_usable())
         timely = F.abs(seconds_between("measured_at", "received_at")) <= self._tolerance
+        needed = ("reading_id", "id_patient", "measured_at", "systolique", "diastolique")
+        lateness = f"{2 * self._tolerance + 1} seconds"
         windows = (
-            usable.where(timely)
-            .select("reading_id", "id_patient", "measured_at", "systolique", "diastolique")
-            .withWatermark("measured_at", f"{2 * self._tolerance + 1} seconds")
-            .dropDuplicates(["reading_id", "measured_at"])
+            _each_reading_once(usable.where(timely).select(*needed), "measured_at", lateness)
             .groupBy("id_patient", F.window("measured_at", "1 minute"))
             .agg(
                 F.count("*").alias("readings"),
@@ -141,10 +159,9 @@ class MonitoringSessions(_WindowedJob):
         )
         gap = f"{self._gap_seconds * MICROS_PER_SECOND - 1} microseconds"
         systolic = F.when(is_usable(), F.col("systolique")).alias("systolique")
+        readings = stream.select("reading_id", "id_patient", "received_at", systolic)
         sessions = (
-            stream.select("reading_id", "id_patient", "received_at", systolic)
-            .withWatermark("received_at", self._lateness)
-            .dropDuplicates(["reading_id", "received_at"])
+            _each_reading_once(readings, "received_at", self._lateness)
             .groupBy("id_patient", F.session_window("received_at", gap))
             .agg(
                 F.min("received_at").alias("first_at"),

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from cuffline.session import build_session
+from cuffline.session import LOCAL_DISK_SETTINGS, build_session
 from cuffline.storage import Location
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **LOCAL_DISK_SETTINGS,
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
