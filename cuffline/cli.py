@@ -46,6 +46,7 @@ TRAINERS = {"anomaly": training.train_anomaly_model, "category": training.train_
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cuffline").setLevel(logging.INFO)
@@ -147,6 +148,16 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
+def _stream_arguments() -> argparse.ArgumentParser:
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--source", required=True, help="folder, or kafka://SERVERS/TOPIC")
+    stream.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE")
+    stream.add_argument("--output", required=True, help="folder for the sinks")
+    stream.add_argument("--progress", required=True, help="folder for checkpoints and state")
+    stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
+    return stream
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cuffline", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -158,13 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    stream = argparse.ArgumentParser(add_help=False)
-    stream.add_argument("--source", required=True, help="folder, or kafka://SERVERS/TOPIC")
-    stream.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE")
-    stream.add_argument("--output", required=True, help="folder for the sinks")
-    stream.add_argument("--progress", required=True, help="folder for checkpoints and state")
-    stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running at this pace")
-
+    stream = _stream_arguments()
     sub = add("consume", consume, parents=[stream])
     sub.add_argument("--kafka", metavar="SERVERS", help="publish the topics to Kafka")
     sub.add_argument("--elasticsearch", metavar="URL", help="keep the index in Elasticsearch")

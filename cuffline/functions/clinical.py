@@ -40,6 +40,8 @@ TREND_TOLERANCE = 5
 
 
 class Verdict(NamedTuple):
+    """What a category means, under the names of the record's fields."""
+
     type_anomalie: str
     anomalie_detectee: bool
     score_risque: float
@@ -98,6 +100,7 @@ def adjusted_systolic(systolic: Column, impact: Column) -> Column:
 
 
 def adjusted_diastolic(diastolic: Column, impact: Column, systolic_adjusted: Column) -> Column:
+    """Raised by its share of the impact, but kept in range and `MIN_GAP` below the systolic."""
     raised = clamp(diastolic + impact * ADJUSTED_DIASTOLIC_SHARE, *DIASTOLIC_RANGE)
     return F.least(raised, systolic_adjusted - MIN_GAP)
 

@@ -23,6 +23,8 @@ REGISTER_YEAR = 2026
 
 
 class Extension(NamedTuple):
+    """How an extension's url ends, which member holds its value, and the value without it."""
+
     suffix: str
     slot: str
     default: str | int | float | bool
@@ -53,6 +55,7 @@ SLOT_TYPES = {
 def patient_resource(
     patient_id: Column, given: Column, family: Column, gender: Column, age: Column
 ) -> Column:
+    """The register knows only ages, so everyone is born on the first of January."""
     birth_date = F.concat((REGISTER_YEAR - age).cast("string"), F.lit("-01-01"))
     return F.to_json(
         _object(

@@ -11,6 +11,7 @@ Stages = Sequence[Mapping[str, Column]]
 
 
 def derive(rows: DataFrame, stages: Stages) -> DataFrame:
+    """Add the stages' columns one projection at a time, so that none is computed twice."""
     return reduce(lambda frame, columns: frame.withColumns(columns), stages, rows)
 
 

@@ -50,6 +50,7 @@ cloudpickle.register_pickle_by_value(crisis_rule)
 
 
 def planned_seconds(reported: Column) -> Column:
+    """How long a crisis holds: as its first reading reports, or else the default."""
     return F.when(is_missing(reported), DEFAULT_CRISIS_SECONDS).otherwise(reported)
 
 

@@ -8,8 +8,8 @@ patient's readings. Times are microseconds since the epoch.
 
 import heapq
 from collections.abc import Iterable, Iterator
-from itertools import batched, count, groupby
-from operator import itemgetter
+from itertools import batched, chain, groupby, starmap
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,18 +31,42 @@ class State(NamedTuple):
 
 CALM = State()
 
-_STATE_FIELDS = [(name, pa.int64()) for name in State._fields]
-_SLICE_FIELDS = [("id_patient", pa.string()), ("slice", pa.int64())]
-
-OUTCOME = pa.schema(
-    [
-        *_SLICE_FIELDS,
-        *((name, pa.int64()) for name in ("first_at", "last_at", "if_counter", "if_ends_by")),
-        *_STATE_FIELDS,
-    ]
-)
-ENTRY = pa.schema([*_SLICE_FIELDS, ("entry", pa.list_(pa.int64()))])
-_EVENT = pa.schema([("event", pa.string()), ("counter_before", pa.int64()), *_STATE_FIELDS])
+
+class Outcome(NamedTuple):
+    """The state that a slice leaves if it is entered in a certain way.
+
+    That is either outside a crisis with the counter `if_counter`, or in a crisis whose deadline is
+    at most `if_ends_by`, where the least such bound is the one that holds.
+    """
+
+    id_patient: str
+    slice: int | None
+    first_at: int | None
+    last_at: int | None
+    if_counter: int | None
+    if_ends_by: int | None
+    counter: int
+    start_id: int | None
+    started: int | None
+    deadline: int | None
+
+    @property
+    def state(self) -> State:
+        return State(self.counter, self.start_id, self.started, self.deadline)
+
+    def applies_to(self, entry: State) -> bool:
+        if entry.deadline is None:
+            return self.if_counter == entry.counter
+        return self.if_ends_by is not None and entry.deadline <= self.if_ends_by
+
+
+def _integers(*names: str) -> dict[str, pa.DataType]:
+    return dict.fromkeys(names, pa.int64())
+
+
+OUTCOME = pa.schema(_integers(*Outcome._fields) | {"id_patient": pa.string()})
+ENTRY = pa.schema({"id_patient": pa.string(), "slice": pa.int64(), "entry": pa.list_(pa.int64())})
+_EVENT = pa.schema({"event": pa.string(), **_integers("counter_before", *State._fields)})
 LABEL = _EVENT.append(pa.field("may_be_last", pa.bool_()))
 
 
@@ -57,83 +81,91 @@ def step(state: State, reading_id: int, at: int, high: bool, deadline: int) -> t
     return "START", State(state.counter + 1, reading_id, at, deadline)
 
 
-def tabulate_outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice, the state that it leaves from every state in which it might be entered.
+class _Possibilities:
+    """Runs the rule from many entries at once, each an `(if_counter, if_ends_by)` pair.
 
-    A row applies if the slice is entered outside a crisis with the counter `if_counter`, or in
-    a crisis whose deadline is at most `if_ends_by`, the least such bound being the one that holds.
+    Entries that reach the same state go on as one group, and a group in crisis sleeps until its
+    deadline, so a reading costs a few steps however many entries there are.
     """
 
+    def __init__(self) -> None:
+        self._awake = {State(counter): [(counter, None)] for counter in range(READINGS_TO_START)}
+        self._asleep: list[tuple[int, State, list]] = []
+
+    def advance(self, may_end: bool, reading_id: int, at: int, high: bool, deadline: int) -> None:
+        """Take one reading. If an entering crisis `may_end` there, follow that entry from now."""
+        groups = list(self._awake.items())
+        while self._asleep and self._asleep[0][0] <= at:
+            groups.append(heapq.heappop(self._asleep)[1:])
+        self._awake = {CALM: [(None, at)]} if may_end else {}
+        for before, entries in groups:
+            _, state = step(before, reading_id, at, high, deadline)
+            if state.deadline is not None:
+                heapq.heappush(self._asleep, (state.deadline, state, entries))
+            else:
+                fewer, more = sorted((self._awake.get(state, []), entries), key=len)
+                more.extend(fewer)
+                self._awake[state] = more
+
+    def results(self) -> Iterator[tuple[int | None, int | None, State]]:
+        """Each entry's state. Counters that end calm go unsaid, and equal neighbours merge."""
+        by_end = {}
+        for state, entries in (*self._awake.items(), *(group[1:] for group in self._asleep)):
+            for counter, ends_by in entries:
+                if counter is None:
+                    by_end[ends_by] = state
+                elif state != CALM:
+                    yield counter, None, state
+        for state, ends in groupby(sorted(by_end), by_end.get):
+            yield None, max(ends), state
+
+
+def tabulate_outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each sorted slice, its outcome for every state in which it might be entered."""
+
     def outcomes() -> Iterator[tuple]:
         columns = ("id_patient", "slice", "may_end", "reading_id", "at", "high", "deadline")
         for key, readings in groupby(_rows(batches, columns), itemgetter(0, 1)):
-            first_at, last_at, from_calm, from_crisis = _follow_every_entry(readings)
-            for counter, state in from_calm:
-                if state != CALM:
-                    yield *key, first_at, last_at, counter, None, *state
-            for state, alike in groupby(sorted(from_crisis, key=itemgetter(0)), itemgetter(1)):
-                yield *key, first_at, last_at, None, max(at for at, _ in alike), *state
+            possibilities, first_at = _Possibilities(), None
+            for _, _, may_end, reading_id, at, high, deadline in readings:
+                possibilities.advance(may_end, reading_id, at, high, deadline)
+                first_at = at if first_at is None else first_at
+            for if_counter, if_ends_by, state in possibilities.results():
+                yield *key, first_at, at, if_counter, if_ends_by, *state
 
     return _batches(outcomes(), OUTCOME)
 
 
-def _follow_every_entry(readings: Iterable[tuple]) -> tuple[int, int, list, list]:
-    """Run the rule from all entries at once; entries that reach one state move on together."""
-    calm = {State(counter): [(False, counter)] for counter in range(READINGS_TO_START)}
-    crises, tiebreak, first_at = [], count(), None
-    for _, _, may_end, reading_id, at, high, deadline in readings:
-        first_at = at if first_at is None else first_at
-        moving, calm = list(calm.items()), {CALM: [(True, at)]} if may_end else {}
-        while crises and crises[0][0] <= at:
-            moving.append(heapq.heappop(crises)[2:])
-        for state, entries in moving:
-            _, state = step(state, reading_id, at, high, deadline)
-            if state.deadline is not None:
-                heapq.heappush(crises, (deadline, next(tiebreak), state, entries))
-            elif state in calm:
-                fewer, calm[state] = sorted((entries, calm[state]), key=len)
-                calm[state].extend(fewer)
-            else:
-                calm[state] = entries
-    from_calm, from_crisis = [], []
-    for state, entries in (*calm.items(), *(crisis[2:] for crisis in crises)):
-        for in_crisis, condition in entries:
-            (from_crisis if in_crisis else from_calm).append((condition, state))
-    return first_at, at, from_calm, from_crisis
-
-
 def chain_slices(
     batches: Iterable[pa.RecordBatch], forget_after: float
 ) -> Iterator[pa.RecordBatch]:
-    """Walk each patient's outcomes, slice by slice, and name the slices not entered calmly.
+    """Walk each patient's sorted outcomes, and name the slices that aren't entered calmly.
 
-    A state carried over from earlier readings comes first, as a row without a slice.
+    A state carried over from earlier readings comes first, as an outcome without a slice.
     """
 
-    def entries() -> Iterator[tuple]:
-        for patient, outcomes in groupby(_rows(batches, OUTCOME.names), itemgetter(0)):
-            state, seen_at, current = CALM, None, None
-            for _, number, first_at, last_at, if_counter, if_ends_by, *leaves in outcomes:
-                if number is None:
-                    state, seen_at = State(*leaves), last_at
-                    continue
-                if number != current:
-                    if seen_at is not None and first_at - seen_at >= forget_after:
-                        state = CALM
-                    if state != CALM:
-                        yield patient, number, state
-                    entry, current, seen_at = state, number, last_at
-                    state = CALM if entry.deadline is None else entry
-                if entry is not None and _applies(entry, if_counter, if_ends_by):
-                    state, entry = State(*leaves), None
+    def entries(patient: str, outcomes: Iterable[Outcome]) -> Iterator[tuple]:
+        state, seen_at = CALM, None
+        for number, options in groupby(outcomes, attrgetter("slice")):
+            first = next(options)
+            if number is None:
+                state = first.state
+            else:
+                if seen_at is not None and first.first_at - seen_at >= forget_after:
+                    state = CALM
+                if state != CALM:
+                    yield patient, number, state
+                state = _leave(state, chain([first], options))
+            seen_at = first.last_at
 
-    return _batches(entries(), ENTRY)
+    patients = groupby(map(Outcome._make, _rows(batches, OUTCOME.names)), attrgetter("id_patient"))
+    return _batches(chain.from_iterable(starmap(entries, patients)), ENTRY)
 
 
-def _applies(entry: State, if_counter: int | None, if_ends_by: int | None) -> bool:
-    if entry.deadline is None:
-        return if_counter == min(entry.counter, READINGS_TO_START - 1)
-    return if_ends_by is not None and entry.deadline <= if_ends_by
+def _leave(entry: State, outcomes: Iterable[Outcome]) -> State:
+    """If no outcome applies, a counter has come to rest, or a crisis outlasts the slice."""
+    otherwise = CALM if entry.deadline is None else entry
+    return next((outcome.state for outcome in outcomes if outcome.applies_to(entry)), otherwise)
 
 
 def label_readings(batches: Iterable[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +183,8 @@ def label_readings(batches: Iterable[pa.RecordBatch], kept: list[str]) -> Iterat
         labels, picks = [("NORMAL", 0, *CALM)], np.zeros(batch.num_rows, np.int64)
         for row, (is_first, reading_id, at, high, deadline) in enumerate(zip(opens, *columns)):
             if is_first:
-                state = State(*entry.as_py()) if (entry := batch["entry"][row]).is_valid else CALM
+                entry = batch["entry"][row].as_py()
+                state = State(*entry) if entry else CALM
             if high or state is not CALM:
                 before = state
                 event, state = step(before, reading_id, at, high, deadline)

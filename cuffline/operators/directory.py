@@ -40,6 +40,7 @@ def deciding_changes(*parts: DataFrame) -> DataFrame:
 
 
 def current_patients(deciding: DataFrame) -> DataFrame:
+    """The directory proper: the patients whose last change is a version."""
     return deciding.where("NOT deleted").selectExpr(
         "id_patient", *PATIENT_DETAILS, "received_at AS updated_at"
     )

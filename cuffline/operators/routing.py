@@ -82,15 +82,18 @@ def index_name(day: Column) -> Column:
 
 
 def validated_messages(routed: DataFrame, fields: Iterable[str] = schemas.RECORD) -> DataFrame:
+    """Every valid record as JSON, keyed by its patient or, without one, by its own id."""
     return _messages(routed.where(ROUTES["validated"]), F.col("routing_key"), _payload(*fields))
 
 
 def alert_messages(routed: DataFrame) -> DataFrame:
+    """The short payload of each record that raises an alert, under the same key as the record."""
     members = (f"{_ALERT_SOURCES.get(name, name)} AS {name}" for name in schemas.ALERT)
     return _messages(routed.where(ROUTES["alerts"]), F.col("routing_key"), _payload(*members))
 
 
 def dead_letter_messages(routed: DataFrame) -> DataFrame:
+    """Each rejected message with its reason, origin and untouched value, ready to send again."""
     rejected = routed.where(ROUTES["dead_letters"])
     return _messages(rejected, F.lit(DEAD_LETTER_KEY), _dead_letter_payload())
 

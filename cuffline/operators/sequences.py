@@ -25,6 +25,7 @@ def slice_seconds() -> int:
 
 
 def time_slice(instant: Column | str) -> Column:
+    """The slice expression for rows ordered by this instant."""
     return period_number(instant, slice_seconds())
 
 

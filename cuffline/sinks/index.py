@@ -15,6 +15,8 @@ from cuffline.storage import Location
 
 
 class Index(Protocol):
+    """What a `BufferedIndex` needs of the index behind it."""
+
     def declare(self) -> None: ...
 
     def upsert(self, documents: DataFrame) -> None: ...

@@ -24,6 +24,8 @@ def open_archive(location: Location, with_origin: bool = True) -> DailyFolder:
 
 @dataclass(frozen=True)
 class ConsumerSinks:
+    """One sink for each of `routing.ROUTES`, under the same name, and the metrics topic."""
+
     validated: Topic
     alerts: Topic
     dead_letters: Topic
@@ -51,6 +53,8 @@ class ConsumerSinks:
 
 @dataclass(frozen=True)
 class PublisherSinks:
+    """The publisher's topics, and the table of the readings that it doesn't publish."""
+
     patients: Topic
     practitioners: Topic
     observations: Topic

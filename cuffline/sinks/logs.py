@@ -8,6 +8,8 @@ from cuffline.storage import Location, empty
 
 
 class AppendLog:
+    """A Parquet folder that one streaming query appends to."""
+
     def __init__(self, location: Location, fields: Fields) -> None:
         self.location = location
         self.fields = fields

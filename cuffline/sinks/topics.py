@@ -36,6 +36,8 @@ PRODUCER_OPTIONS = {
 
 
 class Topic(Protocol):
+    """Where a job publishes. `load` names the delivery, for topics that can replace one."""
+
     def write(self, messages: DataFrame, load: int | str = WHOLE_DAY) -> None: ...
 
 
