@@ -72,6 +72,8 @@ class KafkaTopic:
     """A Kafka topic, through Spark's Kafka connector.
 
     Delivery is at least once. The origin travels in headers, so that readers can drop replays.
+    Trends depend on the order of the raw topic, so there each key's messages of a micro-batch leave
+    from one task, as they enter one partition. Other topics are written from all tasks at once.
     """
 
     def __init__(self, servers: str, name: str, options: Mapping[str, str] | None = None) -> None:
@@ -84,6 +86,8 @@ class KafkaTopic:
         }
 
     def write(self, messages: DataFrame, load: int | str = WHOLE_DAY) -> None:
+        if self.name == RAW:
+            messages = messages.repartition("msg_key")
         kafka_records(messages).write.format("kafka").options(**self.options).save()
 
 

@@ -89,7 +89,7 @@ class Consumer(BatchwiseJob):
 
     def _count(self, routed: DataFrame, batch_id: int, retries: int = 0) -> None:
         update = partial(self.metrics.update, routed, batch_id, retries=retries)
-        self._courier.insist("metrics", update)
+        self._courier.attempt("metrics", update)
 
     def _remember(self, history: DataFrame, routed: DataFrame, batch_id: int) -> None:
         valid = routed.where(routing.ROUTES["validated"])

@@ -57,9 +57,10 @@ class RunningMetrics:
         self._names = (*spec.counters, *spec.tallies)
 
     def update(self, rows: DataFrame, batch_id: int, **tallies: int) -> None:
-        """Count one batch of rows, publish its snapshots, and save the totals that it leaves.
+        """Count one batch of rows, save the totals that it leaves, and publish its snapshots.
 
-        The rows are read twice, so spool them if they are costly.
+        The totals thus survive an outage of the topic. The rows are read twice, so spool them if
+        they are costly.
         """
         spec, totals = self._spec, self._totals(before_batch=batch_id)
         for name, amount in tallies.items():
@@ -71,10 +72,10 @@ class RunningMetrics:
             totals |= {name: totals[name] + added[name] for name in spec.counters}
             totals["first_at"] = min(added.first_at, totals.get("first_at", added.first_at))
             totals["last_at"] = max(added.last_at, totals.get("last_at", added.last_at))
-        if openings:
-            self._topic.write(self._messages(rows, openings, totals), batch_id)
         saved = json.dumps(totals | {"batch_id": batch_id})
         (self._state / f"totals-{batch_id % 2}.json").write_text(saved)
+        if openings:
+            self._topic.write(self._messages(rows, openings, totals), batch_id)
 
     def final_statistics(self) -> dict[str, float]:
         """The counters so far, the seconds that they span, and the rate over those."""

@@ -6,7 +6,8 @@ import shutil
 from cuffline import cli, schemas
 from cuffline.sinks import topics
 from cuffline.sinks.layout import ConsumerSinks
-from tests.builders import rows_of
+from cuffline.streaming.monitors import StatusBoard
+from tests.builders import frame, reading, rows_of
 
 
 def test_train_publish_and_consume(spark, data_root, folder, tmp_path, capsys):
@@ -44,3 +45,19 @@ def test_a_plan_is_written_where_asked(spark, data_root, tmp_path):
         ["query", "profile_quality", f"--data={data_root / 'sf0.001'}", "--output", output], spark
     )
     assert spark.read.parquet(output).count() == 8
+
+
+def test_a_backfill_keeps_to_its_days(spark, data_root, folder):
+    source = data_root / "sf0.001" / "observation_messages.parquet"
+    days = ["--first-day=2026-03-07", "--last-day=2026-03-07"]
+    cli.main(["backfill", f"--source={source}", f"--output={folder}", *days], spark)
+    validated = ConsumerSinks.under(folder).validated.read()
+    assert set(rows_of(validated, "string(day)")) == {("2026-03-07",)}
+
+
+def test_a_watch_follows_a_folder(spark, folder):
+    frame(spark, [reading(1, 0)], schemas.READING).write.parquet((folder / "source").path)
+    paths = [f"--{name}={folder / name}" for name in ("source", "output", "progress")]
+    cli.main(["watch", "statuses", *paths, "--source-option=maxFilesPerTrigger=10"], spark)
+    board = StatusBoard(folder / "output", folder / "progress")
+    assert rows_of(board.statuses.read(), "id_patient", "categorie") == [("p1", "NORMALE")]

@@ -132,7 +132,8 @@ def test_new_positions_leave_nothing_for_a_second_restart(spark, messages, folde
 
 def test_documents_are_held_while_the_index_is_down(messages, folder):
     sinks = ConsumerSinks.under(folder / "sinks")
-    failing = with_outages(sinks, index=range(100), alerts=range(100), archive={1, 2})
+    always = range(100)
+    failing = with_outages(sinks, index=always, alerts=always, metrics=always, archive={1, 2})
     consumer = Consumer(
         failing, folder / "progress", DeliveryPolicy(first_wait_seconds=0, keep_running=True)
     )
@@ -143,7 +144,7 @@ def test_documents_are_held_while_the_index_is_down(messages, folder):
         (offset, "transaction_echouee", MESSAGES[offset]["msg_value"]) for offset in (3, 4)
     ]
     totals = consumer.metrics.final_statistics()
-    assert (totals["retries"], totals["dlq"], sinks.archive.read().count()) == (6, 3, 2)
+    assert (totals["retries"], totals["dlq"], sinks.archive.read().count()) == (8, 3, 2)
     assert sinks.index.target.read().isEmpty()
 
     Consumer(sinks, folder / "progress").close()
