@@ -2,7 +2,6 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -13,10 +12,10 @@ from pyspark.sql import functions as F
 from cuffline.concurrency import run_together
 from cuffline.functions.times import utc_day
 from cuffline.operators import crisis_states, crisis_tracking, publishing
-from cuffline.operators.crises import label_crises
+from cuffline.operators.crises import RULE_COLUMNS, label_crises
 from cuffline.operators.readings import unusable_reason
 from cuffline.operators.register import accepted_patients
-from cuffline.schemas import STATE_ENTRY
+from cuffline.schemas import READING, STATE_ENTRY
 from cuffline.sinks.layout import PublisherSinks
 from cuffline.sinks.snapshots import SnapshotTable
 from cuffline.sinks.topics import Topic
@@ -46,6 +45,8 @@ class Ward:
 class PublisherMeter(BatchwiseJob):
     """Follows the crises of accepted patients and publishes the counters, but no observations."""
 
+    _READING_COLUMNS = ("reading_id", "systolique", "diastolique", *RULE_COLUMNS)
+
     def __init__(self, ward: Ward, metrics_topic: Topic, progress: Location) -> None:
         super().__init__(progress)
         self.ward = ward
@@ -63,16 +64,7 @@ class PublisherMeter(BatchwiseJob):
         tracked = self.tracked.read_before(batch_id)
         if self.tracked.is_replay(batch_id):
             tracked = pin(self._aligned_with_register(tracked))
-        with spooled(self._screen(batch, tracked)) as screened:
-            admitted = screened.where("reason IS NULL").drop("reason")
-            with spooled(label_crises(admitted, tracked)) as labelled:
-                advanced = crisis_tracking.advance(tracked, labelled)
-                writes = [
-                    partial(self._remember, advanced, batch_id),
-                    partial(self.metrics.update, labelled, batch_id),
-                    *self._deliveries(screened, labelled, batch_id),
-                ]
-                run_together(self.spark, writes)
+        self._follow(self._screen(batch, tracked), tracked, batch_id)
 
     def _aligned_with_register(self, tracked: DataFrame) -> DataFrame:
         """A state for each accepted patient: as an earlier run left it, else from the store."""
@@ -90,13 +82,17 @@ class PublisherMeter(BatchwiseJob):
             .drop("is_tracked", "is_behind")
         )
 
-    def _remember(self, advanced: DataFrame, batch_id: int) -> None:
-        self.tracked.write(advanced, batch_id)
+    def _follow(self, screened: DataFrame, tracked: DataFrame, batch_id: int) -> None:
+        admitted = screened.where("reason IS NULL").select(*self._READING_COLUMNS)
+        with spooled(label_crises(admitted, tracked)) as labelled:
+            steps = (partial(self._remember, tracked), self.metrics.update, self._publish)
+            run_together(self.spark, (partial(step, labelled, batch_id) for step in steps))
+
+    def _remember(self, tracked: DataFrame, labelled: DataFrame, batch_id: int) -> None:
+        self.tracked.write(crisis_tracking.advance(tracked, labelled), batch_id)
 
-    def _deliveries(
-        self, screened: DataFrame, labelled: DataFrame, batch_id: int
-    ) -> list[Callable[[], None]]:
-        return []
+    def _publish(self, labelled: DataFrame, batch_id: int) -> None:
+        """The meter only counts what would be sent."""
 
 
 class Publisher(PublisherMeter):
@@ -106,6 +102,8 @@ class Publisher(PublisherMeter):
     as a copy of the saved states, and receives every change and, at an orderly stop, all states.
     """
 
+    _READING_COLUMNS = tuple(READING)
+
     def __init__(
         self, ward: Ward, sinks: PublisherSinks, progress: Location, states: Location | None = None
     ) -> None:
@@ -132,20 +130,18 @@ class Publisher(PublisherMeter):
         self.store.write(crisis_states.put_entries(self.store.read(), saves))
         log.info("publisher stopped: %s", self.metrics.final_statistics())
 
-    def _remember(self, advanced: DataFrame, batch_id: int) -> None:
-        super()._remember(advanced, batch_id)
+    def _follow(self, screened: DataFrame, tracked: DataFrame, batch_id: int) -> None:
+        with spooled(screened) as kept:
+            held_back = kept.where("reason IS NOT NULL").withColumn("day", utc_day("received_at"))
+            hold_back = partial(self.sinks.held_back.write, held_back, batch_id)
+            run_together(self.spark, [partial(super()._follow, kept, tracked, batch_id), hold_back])
+
+    def _remember(self, tracked: DataFrame, labelled: DataFrame, batch_id: int) -> None:
+        super()._remember(tracked, labelled, batch_id)
         saves = crisis_states.as_entries(crisis_tracking.last_saves(self.tracked.read()))
-        self.store.write(
-            crisis_states.put_entries(self.store.read_before(batch_id), saves), batch_id
-        )
+        merged = crisis_states.put_entries(self.store.read_before(batch_id), saves)
+        self.store.write(merged, batch_id)
 
-    def _deliveries(
-        self, screened: DataFrame, labelled: DataFrame, batch_id: int
-    ) -> list[Callable[[], None]]:
+    def _publish(self, labelled: DataFrame, batch_id: int) -> None:
         built = publishing.with_observation(labelled, self._patients, self.ward.practitioners)
-        messages = publishing.observation_messages(built)
-        held_back = screened.where("reason IS NOT NULL").withColumn("day", utc_day("received_at"))
-        return [
-            partial(self.sinks.observations.write, messages, batch_id),
-            partial(self.sinks.held_back.write, held_back, batch_id),
-        ]
+        self.sinks.observations.write(publishing.observation_messages(built), batch_id)
