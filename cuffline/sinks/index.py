@@ -28,7 +28,7 @@ class DailyIndex:
     """Whole records in Parquet, one folder a day and one document per day and observation id."""
 
     # Merging rewrites the days that it touches. Waiting until the new documents amount to a share
-    # of those days keeps the total work proportional to the data, however small the batches.
+    # of those days keeps the work of a merge proportional to what it adds.
     MERGE_SHARE = 0.25
     MERGE_MIN_BYTES = 32 * 1024 * 1024
 
@@ -36,6 +36,7 @@ class DailyIndex:
         self.location = location
         self._files = DailyFolder(location, INDEX_DOCUMENT)
         self._before_merge = location / "_merge" / "days-before"
+        self._merge_status = location / "_merge" / "status"
 
     def declare(self) -> None:
         """Create the index with its schema if it is absent; refuse one with another schema."""
@@ -61,7 +62,7 @@ class DailyIndex:
             return
         stored = self.read().where(F.col("day").isin(sorted(days)))
         stored.write.parquet(self._before_merge.path, "overwrite")
-        (self._before_merge / "_begun").write_text()
+        self._merge_status.write_text("begun")
         self._finish_merge(latest_documents(documents.unionByName(self._saved_days())))
 
     def replace_days(self, documents: DataFrame, days: Sequence[dt.date]) -> None:
@@ -77,12 +78,11 @@ class DailyIndex:
 
     def _finish_merge(self, documents: DataFrame) -> None:
         self._files.write(documents)
-        (self._before_merge / "_finished").write_text()
+        self._merge_status.write_text("finished")
 
     def _recover(self) -> None:
         """Swapping a day's folder isn't atomic, so undo a merge that didn't finish."""
-        saved = self._before_merge
-        if (saved / "_begun").exists() and not (saved / "_finished").exists():
+        if self._merge_status.exists() and self._merge_status.read_text() == "begun":
             self._finish_merge(self._saved_days())
 
 
@@ -93,6 +93,7 @@ class BufferedIndex:
     takes the next numbered slot, and the slots are used again once they are merged.
     """
 
+    # Reading many small slots is slow too, so this many are merged whatever their size.
     MAX_WAITING_BATCHES = 100
 
     def __init__(self, target: Index, buffer: Location) -> None:
