@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -94,12 +100,61 @@ def new_workspace(spark: SparkSession, label: str) -> Location:
 @contextmanager
 def temporary_workspace(spark: SparkSession, label: str) -> Iterator[Location]:
     """A fresh folder that this block makes for itself, and takes away again when it ends."""
+    with Scratch() as scratch:
+        yield scratch.folder(spark, label)
+
+
+class Scratch:
+    """The owner of some intermediate results. It removes only folders that it made itself."""
+
+    def __init__(self) -> None:
+        self._folders: list[Location] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+    def folder(self, spark: SparkSession, label: str) -> Location:
+        folder = new_workspace(spark, label)
+        folder.make_folder()
+        self._folders.append(folder)
+        return folder
+
+    @contextmanager
+    def owning(self) -> Iterator[None]:
+        """Take charge of everything that operators `pin` during this block."""
+        previous = _owner.set(self)
+        try:
+            yield
+        finally:
+            _owner.reset(previous)
+
+    def release(self) -> None:
+        while self._folders:
+            folder = self._folders.pop()
+            folder._file_system.delete(folder._hadoop_path, True)
+
+
+_owner: ContextVar[Scratch | None] = ContextVar("owner", default=None)
+
+
+@contextmanager
+def releasing_pins() -> Iterator[None]:
+    """Remove, when the block ends, whatever was pinned in it. Write or collect results inside."""
+    with Scratch() as scratch, scratch.owning():
+        yield
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """A fresh folder that goes with its `Scratch` or, without one, when the application ends."""
+    if owner := _owner.get():
+        return owner.folder(spark, label)
     folder = new_workspace(spark, label)
     folder.make_folder()
-    try:
-        yield folder
-    finally:
-        folder._file_system.delete(folder._hadoop_path, True)
+    folder._file_system.deleteOnExit(folder._hadoop_path)
+    return folder
 
 
 def write_table(rows: DataFrame, location: Location, *partition_by: str) -> DataFrame:
@@ -112,9 +167,10 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor.
 
     Spark then knows their true size when it weighs a broadcast, and can split a skewed join with
-    them, which it can't with the direct output of an aggregation.
+    them, which it can't with the direct output of an aggregation. See `scratch_folder` for how
+    long they stay.
     """
-    return write_table(rows, new_workspace(rows.sparkSession, "pinned"))
+    return write_table(rows, scratch_folder(rows.sparkSession, "pinned") / "rows")
 
 
 @contextmanager
