@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,11 @@ from cuffline.llm import arrays, columns, tally
 from cuffline.llm.units import Words
 
 _MODELS = ("target", "background")
-_START, _END, _UNKNOWN = arrays.mix(np.array([1, 2, 3], np.uint64))
-# The keys under which all tokens, the unknown ones, and the words of the vocabulary are counted.
-_TOTALS = arrays.mix(np.array([4, 5, 6], np.uint64))
+# Keys that no word has, since their names hold a blank. The `_TOTALS` count all tokens, the
+# unknown ones, and the words of the vocabulary.
+_NAMES = ("start mark", "end mark", "unknown word", "all tokens", "unknown tokens", "known words")
+_RESERVED = np.array([xxhash.xxh64_intdigest(name.encode()) for name in _NAMES], np.uint64)
+(_START, _END, _UNKNOWN), _TOTALS = _RESERVED[:3], _RESERVED[3:]
 _SCORE = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -116,7 +119,7 @@ class _Tokens:
 
     def own_counts(self, keys: np.ndarray) -> np.ndarray:
         """For each token, how often its key occurs in its own document."""
-        salted = keys + self.spread(arrays.mix(np.arange(len(self.starts), dtype=np.uint64)))
+        salted = keys + self.spread(np.arange(len(self.starts), dtype=np.uint64))
         _, number, counts = np.unique(salted, return_inverse=True, return_counts=True)
         return counts[number]
 
