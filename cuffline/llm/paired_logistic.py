@@ -33,7 +33,7 @@ class Objective:
     between a sentence and its counterfactual, and an elastic net on the coefficients."""
 
     pairing: float = 5.0
-    lasso: float = 0.5
+    lasso: float = 0.2
     ridge: float = 0.02
     iterations: int = 600
 
@@ -43,20 +43,19 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def minimise(
-    examples: Rows, labels: np.ndarray, changes: Rows, width: int, objective: Objective
+    examples: Rows, labels: np.ndarray, changes: Rows, doubt: np.ndarray, objective: Objective
 ) -> tuple[np.ndarray, float]:
     """The coefficients and the intercept, by accelerated proximal gradient steps with restarts.
 
-    A row of `changes` is a sentence's features less those of its counterfactual. The intercept
-    counts as one more feature, free of the lasso.
+    A row of `changes` is a sentence's features less those of its counterfactual. `doubt` multiplies
+    each feature's lasso. The intercept counts as one more feature, free of the lasso.
     """
-    everyone = np.arange(len(labels))
-    constant = (everyone, np.full(len(labels), width), np.ones(len(labels)))
+    constant = (np.arange(len(labels)), np.full(len(labels), len(doubt)), np.ones(len(labels)))
     examples = Rows(*map(np.append, examples[:3], constant), examples.weight)
-    width += 1
+    width = len(doubt) + 1
     curvature = examples.curvature(width) / 4 + objective.pairing * changes.curvature(width)
     step = 1 / (curvature + objective.ridge)
-    shrinkage = np.append(step[:-1] * objective.lasso, 0)
+    shrinkage = step * objective.lasso * np.append(doubt, 0)
 
     current, ahead, momentum = np.zeros(width), np.zeros(width), 0
     for _ in range(objective.iterations):

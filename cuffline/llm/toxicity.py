@@ -25,7 +25,9 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
 MAX_FEATURES = 4096
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
+# The information, in nats, that the best of very many unrelated features may show by chance.
+_CHANCE_INFORMATION = 15.0
 _FILTER_BITS = 20
 # Without any labelled row, every text scores about 0.01.
 _UNTRAINED_INTERCEPT = -4.6
@@ -87,9 +89,10 @@ def fit(
     """Learn from the texts of `docs` for which `labels` gives `toxic` as 0 or 1, by `doc_id`.
 
     At most `max_examples` labelled ids are used, chosen by hash. Spark counts their features and
-    keeps the `max_features` that say most about the label; only these reach the optimiser. Null ids
-    and labels teach nothing. Repeated texts count once, and as toxic if any label says so. Other
-    columns are ignored. With nothing to learn from, the model passes every text.
+    keeps the `max_features` that say most about the label. Only these reach the optimiser, which
+    holds back the weaker ones harder. Null ids and labels teach nothing. Repeated texts count once,
+    and as toxic if any label says so. Other columns are ignored. With nothing to learn from, the
+    model passes every text.
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     sample = (
@@ -100,7 +103,7 @@ def fit(
     )
     labelled = docs.select(columns.doc_id(), _valid_text()).join(F.broadcast(sample), "doc_id")
     with spooled(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))) as examples:
-        features = _select_features(examples, max_features)
+        features, information = _select_features(examples, max_features)
         described = (
             examples.mapInArrow(partial(_describe, features), "columns array<long>, toxic long")
             .groupBy("columns", "toxic")
@@ -117,8 +120,9 @@ def fit(
     if not described:
         return ToxicityModel(features, np.empty(0), _UNTRAINED_INTERCEPT)
     toxic = np.array([example.toxic for example in described])
+    doubt = 1 + _CHANCE_INFORMATION / np.maximum(information, 1)
     solution = paired_logistic.minimise(
-        _as_rows(described), toxic, _as_rows(changes), len(features.hashes), objective
+        _as_rows(described), toxic, _as_rows(changes), doubt, objective
     )
     return ToxicityModel(features, *solution)
 
@@ -145,20 +149,29 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows[long_enough], arrays.mix(words.heads[long_enough] << (64 - 8 * length))
 
 
-def _select_features(examples: DataFrame, limit: int) -> Features:
-    """The features with the greatest chi-square statistic, among those of two texts or more."""
-    total, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
-    rate, texts = (toxic or 0) / max(total, 1), F.col("texts")
-    strength = F.try_divide((F.col("toxic") - rate * texts) ** 2, texts * (total - texts))
+def _select_features(examples: DataFrame, limit: int) -> tuple[Features, np.ndarray]:
+    """The features of two texts or more that hold most information on the labels, and how much."""
+    total, toxic = map(F.lit, examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first())
+    with_it = _entropy(F.col("toxic"), F.col("texts"))
+    without_it = _entropy(toxic - F.col("toxic"), total - F.col("texts"))
     chosen = (
         examples.mapInArrow(_count_features, "feature long, texts long, toxic long")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where("texts > 1")
-        .orderBy(strength.desc(), "feature")
+        .select("feature", (_entropy(toxic, total) - with_it - without_it).alias("information"))
+        .orderBy(F.desc("information"), "feature")
         .limit(limit)
+        .toArrow()
     )
-    return Features(np.array([row.feature for row in chosen.collect()], np.int64).view(np.uint64))
+    hashes = chosen["feature"].to_numpy().view(np.uint64)
+    return Features(hashes), chosen["information"].to_numpy()[np.argsort(hashes)]
+
+
+def _entropy(toxic: Column, texts: Column) -> Column:
+    """The nats that it takes to tell which of so many texts are the toxic ones."""
+    whole, *parts = (n * F.log(F.greatest(n, F.lit(1))) for n in (texts, toxic, texts - toxic))
+    return whole - sum(parts)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
