@@ -28,3 +28,13 @@ def fence(rows: DataFrame) -> DataFrame:
     non-deterministic column, yet still prunes that projection's unused columns.
     """
     return rows.selectExpr("*", "spark_partition_id() AS _task").where("_task >= 0").drop("_task")
+
+
+def shuffled_once(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows that several branches of one plan will read, so that they share a shuffle.
+
+    Catalyst would prune each branch's columns below the shuffle, and so compute the rows again for
+    each. A filter that names all columns, and is true before it looks at any, holds the pruning
+    off. All columns are shuffled, so select the needed ones first.
+    """
+    return rows.repartition(*keys).where("spark_partition_id() >= 0 OR hash(*) = 0")

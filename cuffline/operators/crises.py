@@ -4,26 +4,25 @@ Each patient's readings are cut into time slices, and the work takes three passe
 
 1. every slice works out, on its own, what state it leaves for each state it might be entered in;
 2. these few outcomes are chained per patient, which tells the true entry state of every slice;
-3. every slice labels its readings from that state.
+3. every slice finds, from that state, the readings that start a crisis.
 
-Only the second pass sees a whole patient, and it sees outcomes, not readings.
+Only the second pass sees a whole patient, and it sees outcomes, not readings. The other two see just
+the decisive readings. With the starts known, all labels follow from window functions in the JVM.
 """
 
 import math
-import sys
 from functools import cache, partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructField, StructType
 
 from cuffline.functions.clinical import clamp, is_crisis_level
 from cuffline.functions.numbers import is_missing
 from cuffline.functions.times import MICROS_PER_SECOND
 from cuffline.operators import crisis_rule
-from cuffline.operators.columns import unite
+from cuffline.operators.columns import Stages, derive, shuffled_once, unite
 from cuffline.operators.readings import usable_readings
 from cuffline.operators.sequences import slice_seconds
 
@@ -41,6 +40,7 @@ CARRIED_STATE = {
 
 _SLICE = ["id_patient", "slice"]
 _ARRIVAL = ["at", "reading_id"]
+_CRISIS = list(enumerate(("start_id", "started", "deadline")))
 
 # Longer than any calendar, yet small enough for microseconds to fit 64 bits.
 _FOREVER_SECONDS = 1e12
@@ -80,8 +80,11 @@ def label_crises(
     """
     width = int(min(slice_seconds(), forget_after_seconds) * MICROS_PER_SECOND)
     timeline = _timeline(usable, carried, width)
-    outcomes = _decisive_readings(timeline).mapInArrow(
-        crisis_rule.tabulate_outcomes, from_arrow_schema(crisis_rule.OUTCOME)
+    decisive = _decisive_readings(timeline)
+    outcomes = (
+        _with_odd_counters(decisive, timeline, carried)
+        .sortWithinPartitions(*_SLICE, *_ARRIVAL)
+        .mapInArrow(crisis_rule.tabulate_outcomes, from_arrow_schema(crisis_rule.OUTCOME))
     )
     if carried is not None:
         outcomes = unite([outcomes, carried.select(*CARRIED_STATE)])
@@ -93,27 +96,32 @@ def label_crises(
         .mapInArrow(chain, from_arrow_schema(crisis_rule.ENTRY))
     )
 
-    # The join is on the timeline's own partitioning, so its slices stay whole and where they are.
-    label = partial(crisis_rule.label_readings, kept=usable.columns)
-    kept = (StructField(field.name, field.dataType) for field in usable.schema)
-    return (
-        timeline.join(entries.hint("shuffle_hash"), _SLICE, "left")
+    # The joins are on the timeline's own partitioning, so its slices stay whole and where they are.
+    courses = (
+        decisive.join(entries.hint("merge"), _SLICE, "left")
         .sortWithinPartitions(*_SLICE, *_ARRIVAL)
-        .mapInArrow(label, StructType([*kept, *from_arrow_schema(crisis_rule.LABEL)]))
-        .selectExpr("*", "event IN ('START', 'IN') AS flagged")
+        .mapInArrow(crisis_rule.find_starts, from_arrow_schema(crisis_rule.COURSE))
+    )
+    readings = timeline.where("reading_id IS NOT NULL").join(courses.hint("merge"), _SLICE, "left")
+    return derive(readings, _labelling()).selectExpr(
+        *usable.columns,
+        "event",
+        "counter_before",
+        "counter",
+        *(f"IF(is_start OR was_in_crisis, crisis[{n}], NULL) AS {name}" for n, name in _CRISIS),
+        "may_be_last",
+        "event IN ('START', 'IN') AS flagged",
     )
 
 
 def _timeline(usable: DataFrame, carried: DataFrame | None, width: int) -> DataFrame:
-    """The readings by slice, mixed with markers. The first and last pass share this shuffle.
+    """The readings by slice, mixed with markers. All passes share this shuffle.
 
     A marker, a row without a `reading_id`, stands at each deadline that might reach over from an
     earlier slice.
     """
     landing = _slice_of("deadline", width)
     rows = usable.withColumns(_rule_inputs()).selectExpr("*", f"{_slice_of('at', width)} AS slice")
-    if carried is not None:
-        rows = _unslice_damaged_counters(rows, carried)
     roles = f"IF(high AND {landing} > slice, array(false, true), array(false))"
     parts = [
         rows.selectExpr("*", f"explode({roles}) AS marker").selectExpr(
@@ -126,11 +134,11 @@ def _timeline(usable: DataFrame, carried: DataFrame | None, width: int) -> DataF
     if carried is not None:
         marker = (f"{landing} AS slice", "deadline AS at", "true AS high")
         parts.append(carried.where("deadline IS NOT NULL").selectExpr("id_patient", *marker))
-    return unite(parts).repartition(*_SLICE)
+    return shuffled_once(unite(parts), *_SLICE)
 
 
 def _decisive_readings(timeline: DataFrame) -> DataFrame:
-    """The readings that can bear on a slice's outcome, sorted, with `may_end` on some.
+    """The readings that can bear on a slice's outcome, with `may_end` on some.
 
     A crisis that enters a slice can only end at its first reading or at one that follows a marker.
     Of a run of ordinary readings, the last does all that the run does.
@@ -143,22 +151,67 @@ def _decisive_readings(timeline: DataFrame) -> DataFrame:
     return (
         timeline.withColumns(neighbours)
         .where("reading_id IS NOT NULL AND (high OR may_end OR ends_run)")
-        .sortWithinPartitions(*_SLICE, *_ARRIVAL)
+        .select(*_SLICE, "may_end", *crisis_rule.STEP_COLUMNS)
     )
 
 
-def _unslice_damaged_counters(rows: DataFrame, carried: DataFrame) -> DataFrame:
-    """Follow a patient through a single slice if their saved counter is one the rule never leaves.
+def _with_odd_counters(
+    decisive: DataFrame, timeline: DataFrame, carried: DataFrame | None
+) -> DataFrame:
+    """Add `odd_counter`, one more entry state for patients restored with an irregular counter.
 
-    Outcomes are tabulated for the regular counters only.
+    A negative one can outlive a slice, but only by counting every reading in it.
     """
+    if carried is None:
+        return decisive.selectExpr("*", "bigint(NULL) AS odd_counter")
     regular = f"deadline IS NOT NULL OR counter BETWEEN 0 AND {crisis_rule.READINGS_TO_START - 1}"
-    damaged = carried.where(f"NOT ({regular})").selectExpr("id_patient", "true AS damaged")
-    if damaged.isEmpty():
-        return rows
-    return rows.join(damaged, "id_patient", "left").selectExpr(
-        "* EXCEPT (slice, damaged)", f"IF(damaged, {sys.maxsize}L, slice) AS slice"
+    counted_before = "sum(count) OVER (PARTITION BY id_patient ORDER BY slice) - count"
+    odd = (
+        timeline.where("high AND reading_id IS NOT NULL")
+        .groupBy(*_SLICE)
+        .count()
+        .join(carried.where(f"NOT ({regular})").select("id_patient", "counter"), "id_patient")
+        .selectExpr(*_SLICE, f"counter + IF(counter < 0, {counted_before}, 0) AS odd_counter")
+    )
+    return decisive.join(odd.hint("merge"), _SLICE, "left")
+
+
+@cache
+def _labelling() -> Stages:
+    """From a slice's `entry` state and its `starts` to each reading's event and counters.
+
+    The readings that a counter has counted always follow one another directly.
+    """
+    in_slice = "PARTITION BY id_patient, slice ORDER BY at, reading_id"
+    so_far = f"OVER ({in_slice} ROWS UNBOUNDED PRECEDING)"
+    before = f"OVER ({in_slice} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    stages = (
+        {"is_start": "(high AND array_contains(starts, reading_id)) IS TRUE"},
+        {
+            "place": f"row_number() OVER ({in_slice})",
+            "previous_at": f"lag(IF(is_start, NULL, at)) OVER ({in_slice})",
+            "may_be_last": f"lead(false, 1, true) OVER ({in_slice})",
+            "crisis": f"""coalesce(
+                last(IF(is_start, array(reading_id, at, deadline), NULL), true) {so_far},
+                slice(entry, 2, 3))""",
+        },
+        {"was_in_crisis": "crisis[2] IS NOT NULL AND (previous_at >= crisis[2]) IS NOT TRUE"},
+        {
+            "event": """CASE WHEN is_start THEN 'START'
+                WHEN was_in_crisis THEN IF(at < crisis[2], 'IN', 'END')
+                ELSE IF(high, 'COUNT', 'NORMAL') END"""
+        },
+        {
+            "reset": f"max(IF(event IN ('END', 'NORMAL'), place, NULL)) {before}",
+            "counted": f"coalesce(max(IF(event IN ('COUNT', 'START'), place, 0)) {before}, 0)",
+        },
+        {"counter_before": "nvl2(reset, greatest(counted - reset, 0), nvl(entry[0], 0) + counted)"},
+        {
+            "counter": """CASE WHEN event IN ('COUNT', 'START') THEN counter_before + 1
+                ELSE IF(event = 'IN', counter_before, 0) END"""
+        },
     )
+    return [{name: F.expr(text) for name, text in stage.items()} for stage in stages]
 
 
 @cache

@@ -12,9 +12,7 @@ from itertools import batched, chain, groupby, starmap
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 READINGS_TO_START = 3
 ROWS_PER_BATCH = 10_000
@@ -66,8 +64,10 @@ def _integers(*names: str) -> dict[str, pa.DataType]:
 
 OUTCOME = pa.schema(_integers(*Outcome._fields) | {"id_patient": pa.string()})
 ENTRY = pa.schema({"id_patient": pa.string(), "slice": pa.int64(), "entry": pa.list_(pa.int64())})
-_EVENT = pa.schema({"event": pa.string(), **_integers("counter_before", *State._fields)})
-LABEL = _EVENT.append(pa.field("may_be_last", pa.bool_()))
+COURSE = ENTRY.append(pa.field("starts", pa.list_(pa.int64())))
+
+# What the scans see of a reading, after its patient and slice.
+STEP_COLUMNS = ("reading_id", "at", "high", "deadline")
 
 
 def step(state: State, reading_id: int, at: int, high: bool, deadline: int) -> tuple[str, State]:
@@ -88,8 +88,9 @@ class _Possibilities:
     deadline, so a reading costs a few steps however many entries there are.
     """
 
-    def __init__(self) -> None:
-        self._awake = {State(counter): [(counter, None)] for counter in range(READINGS_TO_START)}
+    def __init__(self, odd_counter: int | None) -> None:
+        counters = {*range(READINGS_TO_START), odd_counter or 0}
+        self._awake = {State(counter): [(counter, None)] for counter in counters}
         self._asleep: list[tuple[int, State, list]] = []
 
     def advance(self, may_end: bool, reading_id: int, at: int, high: bool, deadline: int) -> None:
@@ -124,10 +125,10 @@ def tabulate_outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """For each sorted slice, its outcome for every state in which it might be entered."""
 
     def outcomes() -> Iterator[tuple]:
-        columns = ("id_patient", "slice", "may_end", "reading_id", "at", "high", "deadline")
-        for key, readings in groupby(_rows(batches, columns), itemgetter(0, 1)):
-            possibilities, first_at = _Possibilities(), None
-            for _, _, may_end, reading_id, at, high, deadline in readings:
+        columns = ("id_patient", "slice", "odd_counter", "may_end", *STEP_COLUMNS)
+        for (*key, odd_counter), readings in groupby(_rows(batches, columns), itemgetter(0, 1, 2)):
+            possibilities, first_at = _Possibilities(odd_counter), None
+            for _, _, _, may_end, reading_id, at, high, deadline in readings:
                 possibilities.advance(may_end, reading_id, at, high, deadline)
                 first_at = at if first_at is None else first_at
             for if_counter, if_ends_by, state in possibilities.results():
@@ -168,42 +169,28 @@ def _leave(entry: State, outcomes: Iterable[Outcome]) -> State:
     return next((outcome.state for outcome in outcomes if outcome.applies_to(entry)), otherwise)
 
 
-def label_readings(batches: Iterable[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
-    """Apply the rule to sorted slices from their `entry` states, adding labels to the columns kept.
+def find_starts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk each sorted slice from its `entry` state, and name the readings that start a crisis.
 
-    The label of an END reading still names the crisis that it ends.
+    A slice that is entered calmly and starts none is left out.
     """
-    state, last_slice = CALM, None
-    for batch in batches:
-        batch = batch.filter(batch["reading_id"].is_valid())
-        if not batch.num_rows:
-            continue
-        opens, last_slice = _slice_openings(batch, last_slice)
-        columns = (_values(batch[name]) for name in ("reading_id", "at", "high", "deadline"))
-        labels, picks = [("NORMAL", 0, *CALM)], np.zeros(batch.num_rows, np.int64)
-        for row, (is_first, reading_id, at, high, deadline) in enumerate(zip(opens, *columns)):
-            if is_first:
-                entry = batch["entry"][row].as_py()
-                state = State(*entry) if entry else CALM
-            if high or state is not CALM:
-                before = state
-                event, state = step(before, reading_id, at, high, deadline)
-                crisis = before if event == "END" else state
-                picks[row] = len(labels)
-                labels.append((event, before.counter, state.counter, *crisis[1:]))
-        added = [*_batch(labels, _EVENT).take(picks).columns, pa.array([*opens[1:], True])]
-        yield pa.record_batch(batch.select(kept).columns + added, kept + LABEL.names)
-
-
-def _slice_openings(batch: pa.RecordBatch, last_slice: tuple | None) -> tuple[list[bool], tuple]:
-    """Which rows are the first of their slice, and the slice in which the batch ends."""
-    patients, slices = batch["id_patient"], batch["slice"]
-    changes = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in (patients, slices)))
-    return [(patients[0], slices[0]) != last_slice, *_values(changes)], (patients[-1], slices[-1])
+
+    def courses() -> Iterator[tuple]:
+        columns = ("id_patient", "slice", "entry", *STEP_COLUMNS)
+        for (*key, entry), readings in groupby(_rows(batches, columns), itemgetter(0, 1, 2)):
+            state, starts = State(*entry or ()), []
+            for reading in readings:
+                event, state = step(state, *reading[3:])
+                if event == "START":
+                    starts.append(state.start_id)
+            if entry or starts:
+                yield *key, entry, starts
+
+    return _batches(courses(), COURSE)
 
 
 def _values(column: pa.Array) -> list:
-    if column.null_count:
+    if column.null_count or pa.types.is_nested(column.type):
         return column.to_pylist()
     return column.to_numpy(zero_copy_only=False).tolist()
 

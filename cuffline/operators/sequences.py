@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cuffline.functions.times import MINUTE, period_number
+from cuffline.operators.columns import shuffled_once
 
 # Shorter slices spread a hot key over more tasks, and bring more rows together at the cuts.
 SLICE_SETTING = "spark.cuffline.sliceSeconds"
@@ -29,6 +30,24 @@ def time_slice(instant: Column | str) -> Column:
     return period_number(instant, slice_seconds())
 
 
+def arrival_part(rows: DataFrame, parts: int) -> Column:
+    """A number from 0 that cuts `received_at` into stretches with about equally many of the rows.
+
+    The rows of one instant stay together. Each row finds its stretch by bisection.
+    """
+    shares, arrival = [part / parts for part in range(1, parts)], F.unix_micros("received_at")
+    cuts = shares and rows.agg(F.percentile_approx(arrival, shares, 100 * parts)).first()[0]
+    if not cuts:
+        return F.lit(0)
+    ends = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(arrival > F.get(ends, passed + step - 1), passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+
+
 def trailing_week(key: str) -> WindowSpec:
     """A row's `day` and the six calendar days before it, for tables with one row a day and key."""
     return Window.partitionBy(key).orderBy(F.unix_date("day")).rangeBetween(-6, 0)
@@ -58,29 +77,27 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`: the values of the key's `depth` preceding rows, nearest first, null-padded.
 
-    Most rows find their predecessors within their slice. The first and last `depth` rows of all
-    slices then meet in one lane, where the first ones find theirs. The input is read once.
+    Most rows find their predecessors within their slice. Only the last `depth` values of each slice
+    go on to meet their key's other slices, and return to the rows where these already lie. The rows
+    are computed and shuffled once, with all their columns.
     """
 
-    def look_back(window) -> Column:
+    def look_back(window: WindowSpec) -> Column:
         return F.array(*(F.lag("_value", step).over(window) for step in range(1, depth + 1)))
 
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
-    in_lane = Window.partitionBy(key, "_lane").orderBy(*order)
-    is_head, is_tail = F.col("_is_head"), F.col("_is_tail")
+    in_slice = Window.partitionBy("_cell").orderBy(*order)
+    cell = F.struct(F.col(key).alias("key"), slice_of.alias("slice"))
+    sliced = shuffled_once(rows.withColumns({"_cell": cell, "_value": value}), "_cell")
+    tails = last_per_key(sliced.select("_cell", "_value", *order), ["_cell"], order, depth)
+    in_key = Window.partitionBy("_cell.key").orderBy(*order)
+    opens_slice = ~F.lag("_cell").over(in_key).eqNullSafe(F.col("_cell"))
+    carried = tails.select("_cell", look_back(in_key).alias("_carried"), opens_slice.alias("opens"))
+    completed = f"slice(concat(slice(previous, 1, _place - 1), _carried), 1, {depth})"
     return (
-        rows.withColumns({"_slice": slice_of, "_value": value})
-        .repartition(key, "_slice")
-        .withColumns(
-            {
-                "previous": look_back(in_slice),
-                "_is_head": F.row_number().over(in_slice) <= depth,
-                "_is_tail": F.lead(F.lit(False), depth, True).over(in_slice),
-            }
-        )
-        .withColumn("_lane", F.when(~is_head & ~is_tail, F.col("_slice")))
-        .withColumn("previous", F.when(is_head, look_back(in_lane)).otherwise(F.col("previous")))
-        .drop("_slice", "_value", "_is_head", "_is_tail", "_lane")
+        sliced.withColumns({"previous": look_back(in_slice), "_place": F.row_number().over(in_slice)})
+        .join(carried.where("opens").drop("opens"), "_cell", "left")
+        .withColumn("previous", F.expr(completed))
+        .drop("_cell", "_value", "_place", "_carried")
     )
 
 

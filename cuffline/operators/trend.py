@@ -1,14 +1,15 @@
 """Each observation's systolic trend against the patient's preceding ones."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuffline.functions.clinical import TREND_DEPTH, trend
 from cuffline.operators.columns import unite
-from cuffline.operators.sequences import last_per_key, time_slice, with_previous
+from cuffline.operators.sequences import time_slice, with_previous
 from cuffline.schemas import MESSAGE_ARRIVAL, TREND_HISTORY
 
 
@@ -17,11 +18,17 @@ def mean_of_previous(previous: Column) -> Column:
     return reduce(add, (F.get(previous, step) for step in range(TREND_DEPTH))) / TREND_DEPTH
 
 
-def with_trend(records: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def with_trend(
+    records: DataFrame, history: DataFrame | None = None, keep: Iterable[str] | None = None
+) -> DataFrame:
     """Add `previous_mean` and `indicateur_tendance`. Rejected rows pass but feed no trend.
 
     `history`, made by `trend_history`, stands for what was processed before these records.
+    Given `keep`, only those columns and the trend's own inputs are computed and shuffled.
     """
+    if keep is not None:
+        wanted = {"reason", *TREND_HISTORY, *keep}
+        records = records.select(*(name for name in records.columns if name in wanted))
     patient = F.when(F.col("reason").isNull(), F.col("id_patient"))
     rows = records.withColumns({"_series": patient, "_is_new": F.lit(True)})
     if history is not None:
@@ -48,4 +55,6 @@ def with_trend(records: DataFrame, history: DataFrame | None = None) -> DataFram
 def trend_history(*parts: DataFrame) -> DataFrame:
     """All that later trends need from valid records or earlier histories: three rows a patient."""
     rows = unite(part.select(*TREND_HISTORY) for part in parts)
-    return last_per_key(rows, ["id_patient"], MESSAGE_ARRIVAL, TREND_DEPTH)
+    newest_first = Window.partitionBy("id_patient").orderBy(*map(F.desc, MESSAGE_ARRIVAL))
+    ranked = rows.withColumn("age", F.dense_rank().over(newest_first))
+    return ranked.where(F.col("age") <= TREND_DEPTH).drop("age").distinct()

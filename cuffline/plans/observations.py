@@ -56,7 +56,7 @@ def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def systolic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid observation rises, falls or holds against the patient's last three."""
-    return with_trend(_records(spark, data_dir)).select(
+    return with_trend(_records(spark, data_dir), keep=()).select(
         *ORIGIN, "id_patient", "pression_systolique", "previous_mean", "indicateur_tendance"
     )
 
