@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cuffline import plans, schemas
 from cuffline.backfill import backfill
 from cuffline.ml import features, training
+from cuffline.recovery import recover
+from cuffline.reports import dashboard, live
 from cuffline.session import build_session
+from cuffline.sinks.bulk import Endpoint
 from cuffline.sinks.elasticsearch import ElasticsearchIndex
 from cuffline.sinks.layout import ConsumerSinks, OpenTopic, PublisherSinks
 from cuffline.sinks.topics import KafkaTopic
 from cuffline.sources import streams, tables
-from cuffline.storage import Location, write_table
+from cuffline.storage import Location, releasing_pins, write_table
 from cuffline.streaming import monitors, windows
 from cuffline.streaming.consumer import Consumer, ResumingConsumer
 from cuffline.streaming.delivery import DeliveryPolicy
@@ -42,6 +45,8 @@ WATCHES = {
     "sessions": (windows.MonitoringSessions, schemas.READING),
 }
 
+CRITERIA = ("category", "levels", "patient", "practitioner")
+
 TRAINERS = {"anomaly": training.train_anomaly_model, "category": training.train_category_model}
 
 
@@ -50,13 +55,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cuffline").setLevel(logging.INFO)
-    options.command(spark or build_session(options.master), options)
+    with releasing_pins():
+        options.command(spark or build_session(options.master), options)
 
 
 def consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate, enrich and route a stream of raw observations."""
     progress = Location(spark, options.progress)
-    index = options.elasticsearch and ElasticsearchIndex(options.elasticsearch)
+    index = options.elasticsearch and ElasticsearchIndex(Endpoint(options.elasticsearch))
     sinks = ConsumerSinks.under(Location(spark, options.output), _topics(options), index)
     settings = {
         "policy": DeliveryPolicy(keep_running=options.keep_running),
@@ -91,10 +97,33 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def reprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     """Route a stored raw topic in batch, replacing whole days of the sinks."""
-    messages = tables.read_messages(spark, options.source)
+    messages = tables.read_parquet(spark, options.source, schemas.MESSAGE)
     backfill(messages, Location(spark, options.output), options.first_day, options.last_day)
 
 
+def repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index a stopped consumer's held records, and redeliver what its sinks missed."""
+    recover(Location(spark, options.sinks))
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite finished days of the folder index as few files, without outdated versions."""
+    index = ConsumerSinks.under(Location(spark, options.sinks)).index
+    index.compact([d for d in index.versions.days() if options.first_day <= d <= options.last_day])
+
+
+def serve_panels(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the latest alerts and the hourly figures from a consumer's index and archive."""
+    criteria = {name: getattr(options, name) for name in CRITERIA}
+    _present(live.panels(Location(spark, options.sinks), **criteria), options)
+
+
+def search(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Find patients in a consumer's index by one word of their name."""
+    index = ConsumerSinks.under(Location(spark, options.sinks)).index
+    _present(dashboard.search_by_name(index.read(), options.word), options)
+
+
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a model on stored readings and save it, with its features, in a new folder."""
     folder = Location(spark, options.model)
@@ -105,7 +134,10 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made plan over a folder of tables."""
-    result = plans.catalogue()[options.name](spark, options.data)
+    _present(plans.catalogue()[options.name](spark, options.data), options)
+
+
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -192,6 +224,23 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--first-day", type=dt.date.fromisoformat, default=dt.date.min)
     sub.add_argument("--last-day", type=dt.date.fromisoformat, default=dt.date.max)
 
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--sinks", required=True, help="output folder of a consumer")
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--output", help="new folder for the result; without it, show the first rows")
+
+    add("recover", repair, parents=[stored])
+
+    sub = add("compact", compact, parents=[stored])
+    sub.add_argument("--first-day", type=dt.date.fromisoformat, required=True)
+    sub.add_argument("--last-day", type=dt.date.fromisoformat, required=True)
+
+    sub = add("dashboard", serve_panels, parents=[stored, shown])
+    for name in CRITERIA:
+        sub.add_argument(f"--{name}", nargs="+" if name == "levels" else None)
+
+    add("search", search, parents=[stored, shown]).add_argument("word")
+
     sub = add("train", train)
     sub.add_argument("target", choices=TRAINERS)
     sub.add_argument("--source", required=True, help="stored readings")
@@ -199,10 +248,8 @@ def _parser() -> argparse.ArgumentParser:
 
     catalogue = plans.catalogue()
     listing = "\n".join(f"  {name}\n      {_summary(plan)}" for name, plan in catalogue.items())
-    sub = add(
-        "query", query, epilog=f"plans:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
-    )
+    layout = {"epilog": f"plans:\n{listing}", "formatter_class": argparse.RawTextHelpFormatter}
+    sub = add("query", query, parents=[shown], **layout)
     sub.add_argument("name", choices=catalogue, metavar="PLAN")
     sub.add_argument("--data", required=True, help="folder with the tables")
-    sub.add_argument("--output", help="new folder for the result; without it, show the first rows")
     return parser

@@ -38,6 +38,21 @@ def is_sealed(envelope: Column, text: Column) -> Column:
     return F.try_variant_get(envelope, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
+def limit_in_reach(text: Column) -> Column:
+    """For text that wasn't parsed: which of the parser's limits, if any, may be the cause.
+
+    Spark refuses even well-formed JSON beyond these limits.
+    """
+    brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
+    excess = (
+        F.when(F.octet_length(text) > 16_000_000, "a string of over 20 million characters")
+        .when(text.rlike(r"(?<![\d.])[\d.]{990}"), "a number of over 1000 digits")
+        .when(brackets > 999, "nesting of over 999 levels")
+        .when(F.length(text) > 50_000, "a member name of over 50,000 characters")
+    )
+    return F.concat(F.lit("it is malformed or beyond a limit of the parser, such as "), excess)
+
+
 def content(envelope: Column, kind: str) -> Column:
     """The enclosed value as the given type, or null if it has another shape."""
     return F.try_variant_get(envelope, "$[0]", kind)

@@ -7,18 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.functions.times import period_number, period_start, seconds_between, utc_day
-from cuffline.operators.routing import ROUTES
+from cuffline.operators.routing import ROUTES, UNDELIVERED
+
+
+def _taken(route: str, destination: str | None = None) -> str:
+    return f"{ROUTES[route]} AND NOT array_contains(missed, '{destination or route}')"
+
 
 # Each counter with the condition under which a routed message or a published reading adds to it.
+# A sink's counter holds what that sink took, whatever became of the message elsewhere.
 CONSUMER_COUNTERS = {
     "consommes": "true",
-    "valides": ROUTES["validated"],
-    "indexes_bulk": ROUTES["index"],
-    "indexes_failed": ROUTES["index_rejects"],
-    "archives_normal": ROUTES["archive"],
-    "alertes": ROUTES["alerts"],
-    "erreurs": ROUTES["dead_letters"],
-    "dlq": ROUTES["dead_letters"],
+    "valides": _taken("validated"),
+    "indexes_bulk": _taken("index"),
+    "indexes_failed": _taken("index_rejects", "index"),
+    "archives_normal": _taken("archive"),
+    "alertes": _taken("alerts"),
+    **dict.fromkeys(("erreurs", "dlq"), f"{ROUTES['dead_letters']} OR {UNDELIVERED}"),
 }
 PUBLISHER_COUNTERS = {
     "observations_envoyees": "true",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cuffline.functions.times import MICROS_PER_SECOND
 from cuffline.operators.crises import CARRIED_STATE, planned_seconds, whole_micros
+from cuffline.operators.sequences import last_per_key
 
 # Besides the rule's own state: the last reading seen, the crisis as the key-value store spells it,
 # and the time and counter of the latest batch's last change that calls for a save.
@@ -17,6 +18,9 @@ TRACKED_STATE = {
     "saved_counter": "bigint",
 }
 
+# A restored counter may still go up by one, and must fit 64 bits then.
+_GREATEST_COUNTER = 2**63 - 2
+
 _CALLS_FOR_SAVE = "event IN ('START', 'END', 'COUNT') OR event = 'NORMAL' AND counter_before > 0"
 
 # The columns that change together, each group with the labelled readings that set it. A row
@@ -34,7 +38,7 @@ def start_tracking(restored: DataFrame) -> DataFrame:
     started = F.when(F.col("en_crise"), whole_micros(F.col("ts_debut_crise")))
     known = {
         **{name: F.col(name) for name in ("id_patient", "ts_debut_crise", "duree_crise_secondes")},
-        "counter": F.col("compteur_mesures_anormales"),
+        "counter": F.least("compteur_mesures_anormales", F.lit(_GREATEST_COUNTER)),
         "started": started,
         "deadline": started + whole_micros(F.col("duree_crise_secondes")),
     }
@@ -43,17 +47,23 @@ def start_tracking(restored: DataFrame) -> DataFrame:
     )
 
 
-def with_progress(readings: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Add whether the patient `is_tracked`, and whether the reading `is_behind` their last one.
+def latest(states: DataFrame) -> DataFrame:
+    """Of each patient's states, the one that has seen the most readings."""
+    return last_per_key(states, ["id_patient"], ["last_at", "last_id"])
+
+
+def with_progress(readings: DataFrame, tracked: DataFrame, horizon: int | None) -> DataFrame:
+    """Add whether the reading `is_behind` its patient's last one.
 
-    In a stream ordered by arrival, such a reading is a repeat that fell into a later batch.
+    For a patient without a state, readings up to `horizon`, in microseconds, count as behind.
     """
-    progress = tracked.selectExpr("id_patient", "array(last_at, last_id) AS reached")
-    return readings.join(progress, "id_patient", "left").selectExpr(
-        "* EXCEPT (reached)",
-        "reached IS NOT NULL AS is_tracked",
-        "(array(unix_micros(received_at), reading_id) <= reached) IS TRUE AS is_behind",
+    arrival = F.unix_micros("received_at")
+    behind = F.coalesce(
+        F.array(arrival, "reading_id") <= F.col("reached"), arrival <= F.lit(horizon), F.lit(False)
     )
+    progress = tracked.selectExpr("id_patient", "array(last_at, last_id) AS reached")
+    joined = readings.join(progress, "id_patient", "left")
+    return joined.withColumn("is_behind", behind).drop("reached")
 
 
 def advance(tracked: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -23,6 +23,15 @@ def after_positions(messages: DataFrame, group_positions: DataFrame) -> DataFram
     )
 
 
+def last_handled(handled: DataFrame, group: str) -> DataFrame:
+    """A commit of each partition's last message, stamped with that message's arrival.
+
+    The latest commit is then the last message so far, even after a replay or a batch out of order.
+    """
+    stamp = F.col("received_at").alias("committed_at")
+    return positions(handled.select(F.lit(group).alias("group_id"), *ORIGIN, stamp))
+
+
 def advanced_positions(group_positions: DataFrame, handled: DataFrame, group: str) -> DataFrame:
     """One group's positions once these messages are handled.
 

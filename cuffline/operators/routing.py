@@ -4,7 +4,7 @@ Valid messages all go to the validated topic. Normal ones are archived, the othe
 from the medium level up they also raise an alert. Everything else becomes a dead letter.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ INDEX_PREFIX = "observations-"
 DEAD_LETTER_KEY = "dlq"
 
 # The columns that decide a message's route, and which rows each destination takes.
-ROUTE_COLUMNS = ("reason", "niveau_alerte", "anomalie_detectee", "failed_field")
+ROUTE_COLUMNS = ("reason", "niveau_alerte", "anomalie_detectee", "failed_field", "missed")
 ROUTES = {
     "validated": "reason IS NULL",
     "alerts": f"reason IS NULL AND niveau_alerte IN {clinical.ALERT_LEVELS}",
@@ -33,6 +33,14 @@ ROUTES = {
     "dead_letters": "reason IS NOT NULL",
 }
 
+# The sinks that a valid record is delivered to, each of which may fail on its own. The index stands
+# for itself and its rejects.
+DESTINATIONS = {
+    **{name: ROUTES[name] for name in ("validated", "alerts", "archive")},
+    "index": "reason IS NULL AND anomalie_detectee",
+}
+UNDELIVERED = "size(array_remove(missed, 'index')) > 0"
+
 # The alert fields that go by another name in a record.
 _ALERT_SOURCES = {
     "ts": "horodatageIngestion",
@@ -41,9 +49,12 @@ _ALERT_SOURCES = {
     "tendance": "indicateur_tendance",
 }
 
+# All that a record needs to raise its alert.
+ALERT_COLUMNS = ("routing_key", *(_ALERT_SOURCES.get(name, name) for name in schemas.ALERT))
+
 # For each reason to reject a message: the stage that failed, and what to tell the sender.
 _FAILURES = {
-    "json": ("decodage_json_echoue", "the value is not exactly one JSON value"),
+    "json": ("decodage_json_echoue", "the value could not be read as exactly one JSON value"),
     "not_object": ("validation_echouee", "the value is not a JSON object"),
     "type": ("validation_echouee", "the resource is not an Observation"),
     "id": ("validation_echouee", "the observation has no id"),
@@ -59,22 +70,23 @@ def judge(messages: DataFrame) -> DataFrame:
     """Every message inspected, enriched and tried against the index's types, without a shuffle.
 
     That try adds `effective_at`, `issued_at` and the first `failed_field`, if any. A reason to
-    reject the message may come with a `detail`.
+    reject the message may come with a `detail`. No sink has `missed` a message yet.
     """
     judged = derive(enrich(inspect_messages(messages)), _judgement())
     return judged.drop("kind", "systolique", "diastolique", "crisis_marked")
 
 
-def route(messages: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Every message with all that any sink needs, parsed once. See `with_trend` for `history`."""
-    return with_trend(judge(messages), history)
+def route(
+    messages: DataFrame, history: DataFrame | None = None, keep: Iterable[str] | None = None
+) -> DataFrame:
+    """Every message with all that any sink needs, parsed once. The options are `with_trend`'s."""
+    return with_trend(judge(messages), history, keep)
 
 
-def mark_undelivered(routed: DataFrame, failed_sinks: Iterable[str]) -> DataFrame:
-    """Reject the valid messages that should have gone to any of these sinks, naming the sinks."""
-    missed = non_empty(F.concat_ws(", ", *(F.when(F.expr(ROUTES[s]), s) for s in failed_sinks)))
-    reason = F.when(missed.isNotNull(), "delivery").otherwise(F.col("reason"))
-    return routed.withColumns({"reason": reason, "detail": F.coalesce(missed, "detail")})
+def mark_missed(routed: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
+    """Note in `missed` each destination whose condition says that it didn't take the record."""
+    names = (F.when(F.expr(DESTINATIONS[name]) & failed, name) for name, failed in failures.items())
+    return routed.withColumn("missed", F.array_compact(F.array(*names)))
 
 
 def index_name(day: Column) -> Column:
@@ -98,6 +110,28 @@ def dead_letter_messages(routed: DataFrame) -> DataFrame:
     return _messages(rejected, F.lit(DEAD_LETTER_KEY), _dead_letter_payload())
 
 
+def undelivered_messages(routed: DataFrame) -> DataFrame:
+    """A dead letter for each valid record that a sink missed, unless it is held for the index."""
+    lost = routed.where(UNDELIVERED).withColumn("missed", F.array_remove("missed", "index"))
+    marked = lost.withColumns({"reason": F.lit("delivery"), "detail": F.array_join("missed", ", ")})
+    payload = _dead_letter_payload("missed", "indicateur_tendance AS tendance")
+    return _messages(marked, F.lit(DEAD_LETTER_KEY), payload)
+
+
+def from_undelivered(letters: DataFrame) -> DataFrame:
+    """The routed records behind the payloads of `undelivered_messages`."""
+    messages = letters.selectExpr(
+        "`partition` AS msg_partition",
+        "`offset` AS msg_offset",
+        "topic_original AS topic",
+        "ts_echec AS received_at",
+        "cle AS msg_key",
+        "valeur AS msg_value",
+        "struct(missed, tendance AS indicateur_tendance) AS noted",
+    )
+    return judge(messages).selectExpr("* EXCEPT (missed, noted)", "noted.*")
+
+
 def archive_lines(routed: DataFrame) -> DataFrame:
     return routed.where(ROUTES["archive"])
 
@@ -137,20 +171,22 @@ def _payload(*members: str) -> Column:
 
 
 @cache
-def _dead_letter_payload() -> Column:
+def _dead_letter_payload(*more: str) -> Column:
     reason = F.col("reason")
     stage = look_up(reason, {code: stage for code, (stage, _) in _FAILURES.items()})
     explanation = look_up(reason, {code: text for code, (_, text) in _FAILURES.items()})
+    limit = F.when(reason == "json", json_values.limit_in_reach(F.col("observation_complete")))
     return json_values.encode(
         F.col("received_at").alias("ts_echec"),
         reason,
         stage.alias("stage"),
-        F.concat_ws(": ", stage, explanation, "detail").alias("raison"),
+        F.concat_ws(": ", stage, explanation, "detail", limit).alias("raison"),
         F.col("topic").alias("topic_original"),
         F.col("msg_partition").alias("partition"),
         F.col("msg_offset").alias("offset"),
         non_empty("msg_key").alias("cle"),
         F.col("observation_complete").alias("valeur"),
+        *map(F.expr, more),
     )
 
 
@@ -171,5 +207,5 @@ def _judgement() -> Stages:
                 "IF(reason IN ('range', 'gap'), concat_ws('/', systolique, diastolique), NULL)"
             ),
         },
-        {"failed_field": F.coalesce(*failures)},
+        {"failed_field": F.coalesce(*failures), "missed": F.array().cast("array<string>")},
     )

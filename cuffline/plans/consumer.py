@@ -1,21 +1,29 @@
 """Run the consumer over the stored raw topic, as a stream or in batch."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuffline import recovery
 from cuffline.backfill import backfill
 from cuffline.functions.times import utc_day
 from cuffline.operators import counters, routing
-from cuffline.reports import deliveries
+from cuffline.operators.columns import unite
+from cuffline.plans.dashboard import SAVED_FILTERS
+from cuffline.reports import deliveries, live
 from cuffline.schemas import ORIGIN
 from cuffline.sinks.layout import ConsumerSinks
 from cuffline.sources import tables
-from cuffline.storage import new_workspace
+from cuffline.storage import Location, new_workspace, write_table
 from cuffline.streaming.consumer import Consumer, ConsumerMeter, ResumingConsumer
-from cuffline.streaming.delivery import DeliveryPolicy
-from cuffline.streaming.drill import with_outages
+from cuffline.streaming.drill import rehearse
 from cuffline.streaming.monitors import CriticalAlerts, Deduplicator
 
+# When the plans that look in on a running consumer do so, besides after the last message.
+LOOK_INS = tuple(dt.datetime(2026, 3, 2, hour, tzinfo=dt.UTC) for hour in (12, 18))
+
 _ENTRY_COLUMNS = ("sink", *ORIGIN, "sink_key", "day", "categorie", "tendance", "reason")
 
 
@@ -54,20 +62,54 @@ def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_through_sink_outage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse three outages while streaming the raw topic, and list what each sink then holds.
+    """Stream the raw topic through the recorded outages, and list what each sink then holds.
 
-    The archive refuses the first batch twice and takes it at the third try. The index is down
-    throughout that batch, whose documents are held and merged with the next. The alert topic is
-    down throughout the second batch, whose alerting messages become dead letters with the reason
-    'delivery'. The waits are a tenth of the usual ones, since nothing real has to recover.
+    A write is tried three times, with doubling waits. What the index then lacks is 'held' until it
+    is up again, and what another sink lacks becomes a dead letter with the reason 'delivery'.
     """
-    workspace = new_workspace(spark, "drill")
-    sinks = ConsumerSinks.under(workspace / "sinks")
-    failing = with_outages(sinks, archive={1, 2}, index={1, 2, 3}, alerts={2, 3, 4})
-    policy = DeliveryPolicy(first_wait_seconds=0.1, keep_running=True)
-    consumer = Consumer(failing, workspace / "progress", policy)
-    consumer.replay(tables.observation_messages(spark, data_dir))
-    return deliveries.sink_entries(sinks).select(*_ENTRY_COLUMNS)
+    return deliveries.sink_entries(ConsumerSinks.under(_drill(spark, data_dir))).select(
+        *_ENTRY_COLUMNS
+    )
+
+
+def recover_from_outage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the sinks that the recorded outages leave, and list what wrote each of their entries."""
+    kind = F.substring_index("load", "-", 1)
+    via = F.when(kind.isin(recovery.FLUSH, recovery.REDELIVERY), kind).otherwise("live")
+    sinks = recovery.recover(_drill(spark, data_dir))
+    return deliveries.sink_entries(sinks).select(*_ENTRY_COLUMNS, via.alias("via"))
+
+
+def live_dashboard_stream(
+    spark: SparkSession, data_dir: str, cuts: Sequence[dt.datetime] = LOOK_INS
+) -> DataFrame:
+    """Refresh the dashboard, under each saved filter, from a running consumer's index and archive."""
+    workspace = new_workspace(spark, "consumer")
+    output, refreshes = workspace / "sinks", []
+    consumer = Consumer(ConsumerSinks.under(output), workspace / "progress")
+    for number in consumer.replay_in_steps(tables.observation_messages(spark, data_dir), cuts):
+        views = (
+            live.panels(output, **criteria).select(
+                F.lit(number).alias("refresh"), F.lit(name).alias("filter_name"), "*"
+            )
+            for name, criteria in {"none": {}, **SAVED_FILTERS}.items()
+        )
+        refreshes.append(write_table(unite(views), workspace / f"refresh-{number}"))
+    return unite(refreshes)
+
+
+def consumer_commits_stream(
+    spark: SparkSession, data_dir: str, cuts: Sequence[dt.datetime] = LOOK_INS
+) -> DataFrame:
+    """Follow a running consumer from outside, by its commit log and its sinks."""
+    workspace, messages = new_workspace(spark, "consumer"), tables.observation_messages(spark, data_dir)
+    consumer = Consumer(ConsumerSinks.under(workspace / "sinks"), workspace / "progress")
+    reports = []
+    for number in consumer.replay_in_steps(messages, cuts):
+        report = deliveries.progress(messages, consumer.sinks, consumer.group)
+        numbered = report.select(F.lit(number).alias("delivery"), "*")
+        reports.append(write_table(numbered, workspace / f"report-{number}"))
+    return unite(reports)
 
 
 def consumer_final_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +142,11 @@ def dedup_observations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Deduplicator(workspace / "kept", workspace / "progress")
     job.replay(tables.observation_messages(spark, data_dir))
     return job.kept.read().select("id", "day", *ORIGIN, "id_patient", "lecture_pa")
+
+
+def _drill(spark: SparkSession, data_dir: str) -> Location:
+    """The output of a consumer that has been through the recorded outages."""
+    workspace = new_workspace(spark, "drill")
+    messages, outages = tables.observation_messages(spark, data_dir), tables.outages(spark, data_dir)
+    rehearse(messages, outages, workspace / "sinks", workspace / "progress")
+    return workspace / "sinks"

@@ -1,6 +1,8 @@
 """Fill the dashboard's panels from the stored raw topic."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +36,11 @@ def filter_index(
     """Store the index and serve named filters by category, level, patient and practitioner."""
     index = DailyIndex(new_workspace(spark, "index"))
     index.declare()
-    index.upsert(
-        routing.index_documents(routing.route(tables.observation_messages(spark, data_dir)))
-    )
+    routed = routing.route(tables.observation_messages(spark, data_dir))
+    index.write(routing.index_documents(routed))
     conditions = {name: dashboard.document_filter(**criteria) for name, criteria in filters.items()}
-    return dashboard.apply_filters(index.read(), conditions).select(
+    found = index.search(reduce(or_, conditions.values()))
+    return dashboard.apply_filters(found, conditions).select(
         "filter_name",
         routing.index_name(F.col("day")).alias("index_name"),
         "id",
@@ -67,7 +69,8 @@ def counts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counts_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's observations by category, with the verdict on the latest."""
-    return dashboard.counts_by_patient(with_trend(_records(spark, data_dir)))
+    shown = ("horodatageIngestion", "categorie_pression_arterielle", "score_risque", "lecture_pa")
+    return dashboard.counts_by_patient(with_trend(_records(spark, data_dir), keep=shown))
 
 
 def counts_by_practitioner(spark: SparkSession, data_dir: str) -> DataFrame:

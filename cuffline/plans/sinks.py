@@ -1,17 +1,20 @@
 """Fill one of the consumer's sinks from the stored raw topic, and read it back."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuffline import schemas
 from cuffline.concurrency import run_together
 from cuffline.operators import routing
+from cuffline.operators.sequences import arrival_part
 from cuffline.operators.trend import with_trend
 from cuffline.reports import deliveries
 from cuffline.schemas import ORIGIN
 from cuffline.sinks.layout import ConsumerSinks, open_archive
 from cuffline.sources import tables
-from cuffline.sources.replay import DEFAULT_DELIVERIES, delivery_number
+from cuffline.sources.replay import delivery_count
 from cuffline.storage import new_workspace, pin, spooled
 
 
@@ -26,7 +29,7 @@ def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an alert for every observation of medium, high or critical level."""
     topic = _new_sinks(spark).alerts
-    topic.write(routing.alert_messages(_routed(spark, data_dir)))
+    topic.write(routing.alert_messages(_routed(spark, data_dir, routing.ALERT_COLUMNS)))
     published = topic.read_payloads(schemas.ALERT)
     return published.selectExpr(*ORIGIN, "msg_key AS alert_key", *schemas.ALERT)
 
@@ -36,13 +39,14 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = _new_sinks(spark).dead_letters
     judged = routing.judge(tables.observation_messages(spark, data_dir))
     topic.write(routing.dead_letter_messages(judged))
-    return topic.read_payloads(schemas.DEAD_LETTER).drop("day", "msg_key", "partition", "offset")
+    letters = topic.read_payloads(schemas.DEAD_LETTER)
+    return letters.drop("day", "load", "msg_key", "partition", "offset")
 
 
 def archive_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the normal observations as daily JSON lines, without their raw documents."""
     archive = open_archive(new_workspace(spark, "archive"), with_origin=False)
-    archive.write(routing.archive_lines(_routed(spark, data_dir)))
+    archive.write(routing.archive_lines(_routed(spark, data_dir, ["day", *schemas.LIGHT_RECORD])))
     return archive.read().select("day", *schemas.LIGHT_RECORD)
 
 
@@ -68,13 +72,14 @@ def index_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge abnormal records into the daily index in successive loads; the last version wins."""
-    index = _new_sinks(spark).index.target
+    index = _new_sinks(spark).index
     index.declare()
     messages = tables.observation_messages(spark, data_dir)
-    load = delivery_number(messages)
+    loads = delivery_count(messages)
+    load = arrival_part(messages, loads)
     with spooled(routing.route(messages).where(routing.ROUTES["index"])) as accepted:
-        for number in range(DEFAULT_DELIVERIES):
-            index.upsert(routing.index_documents(accepted.where(load == number)))
+        for number in range(loads):
+            index.write(routing.index_documents(accepted.where(load == number)), number)
     return index.read().select(
         routing.index_name(F.col("day")).alias("index_name"),
         "id",
@@ -105,7 +110,7 @@ def reunite_archive_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
             spark,
             [
                 lambda: sinks.archive.write(routing.archive_lines(routed)),
-                lambda: sinks.index.target.upsert(routing.index_documents(routed)),
+                lambda: sinks.index.write(routing.index_documents(routed)),
             ],
         )
     return deliveries.reunite(sinks.archive.read(), sinks.index.read())
@@ -115,5 +120,5 @@ def _new_sinks(spark: SparkSession) -> ConsumerSinks:
     return ConsumerSinks.under(new_workspace(spark, "sinks"))
 
 
-def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.route(tables.observation_messages(spark, data_dir))
+def _routed(spark: SparkSession, data_dir: str, keep: Iterable[str] | None = None) -> DataFrame:
+    return routing.route(tables.observation_messages(spark, data_dir), keep=keep)

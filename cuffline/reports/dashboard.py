@@ -114,18 +114,21 @@ def counts_by_category(records: DataFrame) -> DataFrame:
         "score_risque",
         non_empty("id_patient").alias("patient"),
     ).count()
-    return (
-        per_patient.rollup("niveau_alerte", "categorie")
-        .agg(
-            F.sum("count").alias("observations"),
-            F.count_distinct("patient").alias("patients"),
-            F.expr("sum(score_risque * count) / sum(count) AS mean_risk"),
-        )
-        .selectExpr(
-            "* EXCEPT (mean_risk)", "observations / max(observations) OVER () AS share", "mean_risk"
-        )
-        .fillna(ALL)
+    keys = ["niveau_alerte", "categorie"]
+    totals = per_patient.rollup(*keys).agg(
+        F.sum("count").alias("observations"),
+        F.count_distinct("patient").alias("patients"),
+        F.expr("sum(score_risque * count) / sum(count) AS mean_risk"),
     )
+    share = "try_divide(observations, max(observations) OVER ()) AS share"
+    whole = with_grand_total(totals.fillna(ALL), keys, ["observations", "patients"])
+    return whole.selectExpr("* EXCEPT (mean_risk)", share, "mean_risk")
+
+
+def with_grand_total(margins: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    """A rollup of no rows has no total; this gives it one whose `counts` are zero."""
+    total = margins.sparkSession.range(1).select(*(F.lit(ALL).alias(key) for key in keys))
+    return margins.join(total, keys, "full").fillna(0, counts)
 
 
 def counts_by_patient(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cuffline.operators.sequences import (
     trailing_week,
     with_previous,
 )
-from cuffline.reports.dashboard import ALL
+from cuffline.reports.dashboard import ALL, with_grand_total
 from cuffline.schemas import READING_ARRIVAL
 from cuffline.storage import pin
 
@@ -30,7 +30,7 @@ def cohort_prevalence(classified: DataFrame, patients: DataFrame) -> DataFrame:
         F.expr("count_if(type_anomalie = 'HYPERTENSION') AS high"),
         F.expr("count_if(type_anomalie = 'HYPOTENSION') AS low"),
     )
-    return (
+    cohorts = (
         per_patient.join(patients, "id_patient")
         .cube("groupe_age", "genre_court")
         .agg(
@@ -42,6 +42,8 @@ def cohort_prevalence(classified: DataFrame, patients: DataFrame) -> DataFrame:
         )
         .fillna(ALL)
     )
+    counts = ["readings", "patients", "hypertensive_patients"]
+    return with_grand_total(cohorts, ["groupe_age", "genre_court"], counts)
 
 
 def top_risk_patients(classified: DataFrame, count: int = 5) -> DataFrame:
@@ -116,7 +118,7 @@ def stress_reclassification(classified: DataFrame) -> DataFrame:
 def category_transitions(classified: DataFrame, within_seconds: int = MINUTE) -> DataFrame:
     """How often a patient's next measurement, if it comes soon enough, falls in each category."""
     paired = with_previous(
-        classified,
+        classified.select("id_patient", "measured_at", "reading_id", "categorie"),
         key="id_patient",
         order=["measured_at", "reading_id"],
         slice_of=time_slice("measured_at"),

@@ -37,6 +37,8 @@ READING = {
     "duree_crise_secondes": "double",
 }
 
+HELD_BACK = {**READING, "reason": "string", "profile_reason": "string", "held_rows": "bigint"}
+
 PROFILE = {
     "id_patient": "string",
     "prenom": "string",
@@ -65,6 +67,8 @@ CRISIS_STATE = {
 
 COMMIT = {"group_id": "string", **ORIGIN, "committed_at": "timestamp"}
 
+OUTAGE = {"sink": "string", "down_from": "timestamp", "down_until": "timestamp"}
+
 # An enriched observation without its raw document, as the archive keeps it.
 LIGHT_RECORD = {
     "id": "string",
@@ -128,6 +132,9 @@ DEAD_LETTER = {
     "valeur": "string",
 }
 
+# The letter of a valid message also names the sinks that missed it, and keeps its trend.
+UNDELIVERED = {**DEAD_LETTER, "missed": "array<string>", "tendance": "string"}
+
 INDEX_DOCUMENT = {
     **ORIGIN,
     **RECORD,

@@ -1,23 +1,33 @@
 """Spark session set-up."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Run-time settings that the jobs depend on: the last of a repeated JSON member counts, and a
-# partition swollen by one patient or one day is split, even if that costs a further shuffle.
-REQUIRED_SETTINGS = {
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# The one setting that results depend on: the last of a repeated JSON member counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# What a streaming query starts with. Its state lies in RocksDB, off the heap and able to spill, and
+# tasks merge their own readings into sessions before these are shuffled.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # Spark parses JSON up to 1000 levels deep, but printing that much overflows a default stack.
 STACK_OPTION = "-Xss4m"
 
+# A partition swollen by one patient or one day is split, even if that costs a further shuffle.
 # Streams plan the same queries for every micro-batch, so planning is kept cheap and generated
 # code is kept for reuse.
 DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.driver.defaultJavaOptions": STACK_OPTION,
     "spark.executorEnv.JDK_JAVA_OPTIONS": STACK_OPTION,
     "spark.ui.enabled": "false",
@@ -41,6 +51,8 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_overriding = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,3 +69,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings for one block only. A streaming query started there keeps its own copy."""
+    with _overriding:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -1,16 +1,15 @@
 """Folders laid out by day, the form that most sinks take."""
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuffline.concurrency import run_together
 from cuffline.functions.json_values import JSON_OPTIONS
 from cuffline.schemas import Fields, ddl
-from cuffline.storage import Location, empty
+from cuffline.storage import Location, Scratch, empty
 
 WHOLE_DAY = "all"
 
@@ -27,49 +26,80 @@ class DailyFolder:
         self.fields = fields
         self._format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
+        self._leaving = location / "_swap" / "leaving"
 
     def days(self) -> list[dt.date]:
-        return [dt.date.fromisoformat(name) for name in self.location.names("day=")]
-
-    def size(self, days: Sequence[dt.date]) -> int:
-        return sum(self._folder_of(day).size() for day in days)
+        return _days_in(self.location)
 
     def read(self) -> DataFrame:
-        fields = {**self.fields, "day": "date"}
-        if not self.location.exists():
-            return empty(self.location.spark, fields)
-        reader = self.location.spark.read.schema(ddl(fields | {"load": "string"}))
-        return reader.load(self.location.path, self._format, **self._options).drop("load")
+        return self.read_loads().drop("load")
+
+    def read_loads(self) -> DataFrame:
+        """All rows with the name of their `load`. A day in mid-swap is read as it was before."""
+        rows = self._scan(self.location)
+        if stranded := [day for day in _days_in(self._leaving) if day not in self.days()]:
+            return rows.union(self._scan(self._leaving).where(F.col("day").isin(stranded)))
+        return rows
+
+    def read_except(self, load: int | str) -> DataFrame:
+        """The rows of all other loads: what a batch finds here, even when it is replayed."""
+        return self.read_loads().where(F.col("load") != str(load)).drop("load")
 
     def write(self, rows: DataFrame, load: int | str = WHOLE_DAY) -> None:
         """Store one load. Other loads, and days that it has no rows for, stay as they are."""
-        writer = self._writer(rows, load, "dynamic", "day")
-        writer.save(self.location.path)
+        self._settle_swaps()
+        self._store(rows, load, self.location)
 
     def replace_days(self, rows: DataFrame, days: Sequence[dt.date]) -> None:
-        """Make `rows` the whole content of these days, whichever loads filled them before."""
-        stored = set(self.days())
-        new_days = [day for day in days if day not in stored]
-        writes = [partial(self._replace_day, rows, day) for day in days if day in stored]
-        if new_days:
-            writes.append(partial(self.write, rows.where(F.col("day").isin(new_days))))
-        run_together(self.location.spark, writes)
-
-    def _replace_day(self, rows: DataFrame, day: dt.date) -> None:
-        writer = self._writer(rows.where(F.col("day") == day), WHOLE_DAY, "static")
-        writer.save(self._folder_of(day).path)
-
-    def _folder_of(self, day: dt.date) -> Location:
-        return self.location / f"day={day}"
-
-    def _writer(self, rows: DataFrame, load: int | str, mode: str, *by: str) -> DataFrameWriter:
+        """Make `rows` the whole content of these days, whichever loads filled them before.
+
+        All days are written in one job, and only then swapped in by renaming. What they held
+        before stays under `_replaced`, for its owner to restore or expire.
+        """
+        self._settle_swaps()
+        with Scratch() as scratch:
+            staged = scratch.make(self.location / "_swap" / uuid.uuid4().hex)
+            self._store(rows.where(F.col("day").isin(days)), WHOLE_DAY, staged)
+            old, new = set(self.days()), set(_days_in(staged))
+            for day in days:
+                if day in old:
+                    _move(day, self.location, self._leaving)
+                if day in new:
+                    _move(day, staged, self.location)
+                if day in old:
+                    self._retire(day)
+
+    def _settle_swaps(self) -> None:
+        """After a crash between two renames, put back a day whose successor never came."""
+        for day in _days_in(self._leaving):
+            if day in self.days():
+                self._retire(day)
+            else:
+                _move(day, self._leaving, self.location)
+
+    def _retire(self, day: dt.date) -> None:
+        _move(day, self._leaving, self.location / "_replaced" / uuid.uuid4().hex)
+
+    def _scan(self, folder: Location) -> DataFrame:
+        fields = {**self.fields, "day": "date", "load": "string"}
+        if not folder.exists():
+            return empty(folder.spark, fields)
+        reader = folder.spark.read.schema(ddl(fields))
+        return reader.load(folder.path, self._format, **self._options)
+
+    def _store(self, rows: DataFrame, load: int | str, folder: Location) -> None:
         """Whole days are regrouped into files of even size, lest every task write to every day."""
-        stored = rows.selectExpr(*self.fields, *by, f"'{load}' AS load")
+        stored = rows.selectExpr(*self.fields, "day", f"'{load}' AS load")
         if load == WHOLE_DAY:
-            stored = stored.hint("rebalance", *by)
-        return (
-            stored.write.format(self._format)
-            .options(partitionOverwriteMode=mode, **self._options)
-            .mode("overwrite")
-            .partitionBy(*by, "load")
-        )
+            stored = stored.hint("rebalance", "day")
+        writer = stored.write.options(partitionOverwriteMode="dynamic", **self._options)
+        writer.save(folder.path, self._format, "overwrite", ["day", "load"])
+
+
+def _days_in(folder: Location) -> list[dt.date]:
+    return [dt.date.fromisoformat(name) for name in folder.names("day=")]
+
+
+def _move(day: dt.date, source: Location, target: Location) -> None:
+    target.make_folder()
+    (source / f"day={day}").move_to(target / f"day={day}")

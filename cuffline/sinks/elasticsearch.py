@@ -1,19 +1,22 @@
-"""The daily index in Elasticsearch, through the elasticsearch-spark connector."""
+"""The daily index in Elasticsearch, which the tasks fill through its bulk interface."""
 
-import datetime as dt
 import json
 import urllib.error
-import urllib.request
-from collections.abc import Mapping, Sequence
+from functools import partial
 from http import HTTPStatus
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuffline.functions import json_values
 from cuffline.operators.routing import INDEX_PREFIX, index_name, latest_documents
-from cuffline.schemas import INDEX_DOCUMENT
+from cuffline.schemas import INDEX_DOCUMENT, ORIGIN, ddl
+from cuffline.sinks import bulk
+from cuffline.storage import pin
 
-REQUEST_TIMEOUT_SECONDS = 30
+# The bulk client travels with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(bulk)
 
 _FIELD_TYPES = {
     "string": "keyword",
@@ -36,20 +39,9 @@ _SPECIAL_FIELDS = {
 class ElasticsearchIndex:
     """One Elasticsearch index a day, with the observation id as the document id."""
 
-    def __init__(
-        self, url: str, prefix: str = "", options: Mapping[str, str] | None = None
-    ) -> None:
-        self.url = url.rstrip("/")
+    def __init__(self, endpoint: bulk.Endpoint, prefix: str = "") -> None:
+        self.endpoint = endpoint
         self.prefix = prefix
-        self.options = {
-            "es.nodes": self.url,
-            "es.nodes.wan.only": "true",
-            "es.resource.write": prefix + "{index_name}",
-            "es.mapping.id": "id",
-            "es.mapping.exclude": "index_name",
-            "es.batch.size.entries": "1000",
-            **(options or {}),
-        }
 
     def template(self) -> dict:
         """The index template, derived from the declared schema."""
@@ -65,29 +57,28 @@ class ElasticsearchIndex:
 
     def declare(self) -> None:
         """Install the template unless the cluster has it."""
+        path = f"_index_template/{self.prefix}{INDEX_PREFIX}template"
         try:
-            self._request_template("HEAD")
+            self.endpoint.request("HEAD", path)
         except urllib.error.HTTPError as error:
             if error.code != HTTPStatus.NOT_FOUND:
                 raise
-            self._request_template("PUT", json.dumps(self.template()).encode())
-
-    def upsert(self, documents: DataFrame) -> None:
-        writer = bulk_documents(documents).write.format("org.elasticsearch.spark.sql")
-        writer.options(**self.options).mode("append").save()
-
-    def worth_merging(self, size: int, days: Sequence[dt.date]) -> bool:
-        """Always: here a write costs the same whatever the index already holds."""
-        return True
-
-    def _request_template(self, method: str, body: bytes | None = None) -> None:
-        address = f"{self.url}/_index_template/{self.prefix}{INDEX_PREFIX}template"
-        headers = {"Content-Type": "application/json"}
-        request = urllib.request.Request(address, body, headers, method=method)
-        urllib.request.urlopen(request, timeout=REQUEST_TIMEOUT_SECONDS).close()
-
-
-def bulk_documents(documents: DataFrame) -> DataFrame:
-    """One version per document, since tasks write in no set order, with its `index_name`."""
-    latest = latest_documents(documents)
-    return latest.withColumn("index_name", index_name(F.col("day"))).drop("day")
+            self.endpoint.request("PUT", path, json.dumps(self.template()).encode())
+
+    def write(self, documents: DataFrame, load: int | str) -> DataFrame:
+        """Send the documents, and return the origin of each refused one with the complaint.
+
+        A document's version is its time of arrival, so a late load replaces nothing newer.
+        """
+        target = F.struct(
+            F.concat(F.lit(self.prefix), index_name(F.col("day"))).alias("_index"),
+            F.col("id").alias("_id"),
+            F.unix_micros("horodatageIngestion").alias("version"),
+            F.lit("external_gte").alias("version_type"),
+        )
+        lines = (json_values.encode(target.alias("index")), json_values.encode(*INDEX_DOCUMENT))
+        actions = latest_documents(documents).select(
+            *ORIGIN, "id", F.concat_ws("\n", *lines, F.lit("")).alias("action")
+        )
+        refusals = ddl(ORIGIN | {"failed_field": "string"})
+        return pin(actions.mapInArrow(partial(bulk.send, self.endpoint), refusals))

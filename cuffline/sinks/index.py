@@ -5,38 +5,34 @@ import json
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.operators.routing import latest_documents
-from cuffline.schemas import INDEX_DOCUMENT, ddl
-from cuffline.sinks.daily import DailyFolder
+from cuffline.schemas import INDEX_DOCUMENT, ORIGIN
+from cuffline.sinks.daily import WHOLE_DAY, DailyFolder
 from cuffline.storage import Location
 
 
 class Index(Protocol):
-    """What a `BufferedIndex` needs of the index behind it."""
+    """Where the consumer sends its documents."""
 
     def declare(self) -> None: ...
 
-    def upsert(self, documents: DataFrame) -> None: ...
-
-    def worth_merging(self, size: int, days: Sequence[dt.date]) -> bool: ...
+    def write(self, documents: DataFrame, load: int | str) -> DataFrame | None:
+        """Upsert documents. If any are refused, give their origin and a `failed_field`."""
 
 
 class DailyIndex:
-    """Whole records in Parquet, one folder a day and one document per day and observation id."""
+    """Whole records in Parquet, one folder a day and one document per day and observation id.
 
-    # Merging rewrites the days that it touches. Waiting until the new documents amount to a share
-    # of those days keeps the work of a merge proportional to what it adds.
-    MERGE_SHARE = 0.25
-    MERGE_MIN_BYTES = 32 * 1024 * 1024
+    Each load is a committed delta of the days that it touches, there for every reader at once.
+    Versions are resolved on reading, by their arrival, so loads may repeat and come in any order.
+    """
 
     def __init__(self, location: Location) -> None:
         self.location = location
-        self._files = DailyFolder(location, INDEX_DOCUMENT)
-        self._before_merge = location / "_merge" / "days-before"
-        self._merge_status = location / "_merge" / "status"
+        self.versions = DailyFolder(location, INDEX_DOCUMENT)
 
     def declare(self) -> None:
         """Create the index with its schema if it is absent; refuse one with another schema."""
@@ -46,112 +42,27 @@ class DailyIndex:
         elif json.loads(declaration.read_text()) != INDEX_DOCUMENT:
             raise ValueError(f"the index at {self.location} was declared with another schema")
 
+    def write(self, documents: DataFrame, load: int | str = WHOLE_DAY) -> None:
+        self.versions.write(documents, load)
+
     def read(self) -> DataFrame:
-        return self._files.read()
+        return latest_documents(self.versions.read())
 
-    def upsert(self, documents: DataFrame) -> None:
-        """Insert new ids and replace known ones, leaving all other days' files as they are.
+    def read_loads(self) -> DataFrame:
+        return latest_documents(self.versions.read_loads())
 
-        The later arrival wins whichever side it is on, so loads may repeat and come in any order.
+    def search(self, condition: Column) -> DataFrame:
+        """The documents that meet a condition, which reaches the scan.
+
+        A matching version may have been replaced by one that doesn't match, so of all other
+        versions the keys alone are read.
         """
-        self._recover()
-        if days := set(self._files.days()):
-            days &= set(documents.agg(F.collect_set("day")).first()[0])
-        if not days:
-            self._files.write(latest_documents(documents))
-            return
-        stored = self.read().where(F.col("day").isin(sorted(days)))
-        stored.write.parquet(self._before_merge.path, "overwrite")
-        self._merge_status.write_text("begun")
-        self._finish_merge(latest_documents(documents.unionByName(self._saved_days())))
+        matching = latest_documents(self.versions.read().where(condition))
+        return matching.join(self.read(), ["id", "day", *ORIGIN], "left_semi")
 
     def replace_days(self, documents: DataFrame, days: Sequence[dt.date]) -> None:
-        self._recover()
-        self._files.replace_days(latest_documents(documents), days)
-
-    def worth_merging(self, size: int, days: Sequence[dt.date]) -> bool:
-        return size >= self.MERGE_MIN_BYTES and size >= self.MERGE_SHARE * self._files.size(days)
-
-    def _saved_days(self) -> DataFrame:
-        fields = INDEX_DOCUMENT | {"day": "date"}
-        return self.location.spark.read.schema(ddl(fields)).parquet(self._before_merge.path)
-
-    def _finish_merge(self, documents: DataFrame) -> None:
-        self._files.write(documents)
-        self._merge_status.write_text("finished")
-
-    def _recover(self) -> None:
-        """Swapping a day's folder isn't atomic, so undo a merge that didn't finish."""
-        if self._merge_status.exists() and self._merge_status.read_text() == "begun":
-            self._finish_merge(self._saved_days())
-
-
-class BufferedIndex:
-    """An index behind a durable buffer, which holds a stream's documents until they are merged.
+        self.versions.replace_days(latest_documents(documents), days)
 
-    Documents wait there while a merge isn't worth its cost, or while the index is down. Each batch
-    takes the next numbered slot, and the slots are used again once they are merged.
-    """
-
-    # Reading many small slots is slow too, so this many are merged whatever their size.
-    MAX_WAITING_BATCHES = 100
-
-    def __init__(self, target: Index, buffer: Location) -> None:
-        self.target = target
-        self.buffer = buffer
-
-    def declare(self) -> None:
-        self.target.declare()
-
-    def write(self, documents: DataFrame, batch_id: int) -> None:
-        slot = self.buffer / f"slot={len(self._waiting())}"
-        documents.write.partitionBy("day").save(
-            slot.path, "parquet", "overwrite", partitionOverwriteMode="static"
-        )
-        (slot / f"_batch_{batch_id}").write_text()
-
-    def flush_if_due(self) -> None:
-        waiting = self._waiting()
-        size = sum(slot.size() for slot in waiting)
-        crowded = len(waiting) >= self.MAX_WAITING_BATCHES
-        if crowded or self.target.worth_merging(size, _days(waiting)):
-            self.flush()
-
-    def flush(self) -> None:
-        """Merge the held documents. After a failure they are still held, and merged again later."""
-        waiting = self._waiting()
-        if _days(waiting):
-            self.target.upsert(self._held(waiting))
-        for slot in reversed(waiting):
-            (slot / "_merged").write_text()
-
-    def read(self) -> DataFrame:
-        """The index as it will be once the held documents are merged."""
-        stored, waiting = self.target.read(), self._waiting()
-        if not (days := _days(waiting)):
-            return stored
-        touched = F.col("day").isin(days)
-        merged = latest_documents(stored.where(touched).unionByName(self._held(waiting)))
-        return stored.where(~touched).unionByName(merged)
-
-    def replace_days(self, documents: DataFrame, days: Sequence[dt.date]) -> None:
-        self.flush()
-        self.target.replace_days(documents, days)
-
-    def _waiting(self) -> list[Location]:
-        """The leading slots that are complete and not merged."""
-        waiting = []
-        while True:
-            slot = self.buffer / f"slot={len(waiting)}"
-            if not slot.names("_batch_") or (slot / "_merged").exists():
-                return waiting
-            waiting.append(slot)
-
-    def _held(self, waiting: list[Location]) -> DataFrame:
-        schema = ddl({**INDEX_DOCUMENT, "slot": "int", "day": "date"})
-        reader = self.buffer.spark.read.schema(schema).option("basePath", self.buffer.path)
-        return reader.parquet(*(slot.path for slot in waiting)).drop("slot")
-
-
-def _days(slots: list[Location]) -> list[dt.date]:
-    return sorted({dt.date.fromisoformat(day) for slot in slots for day in slot.names("day=")})
+    def compact(self, days: Sequence[dt.date]) -> None:
+        """Rewrite finished days as one load without outdated versions. No reader sees a change."""
+        self.replace_days(self.versions.read().where(F.col("day").isin(days)), days)

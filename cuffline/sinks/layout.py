@@ -6,10 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from cuffline import schemas
+from cuffline.operators import routing
 from cuffline.sinks import topics
 from cuffline.sinks.daily import DailyFolder
-from cuffline.sinks.index import BufferedIndex, DailyIndex, Index
+from cuffline.sinks.held import HeldRecords
+from cuffline.sinks.index import DailyIndex, Index
 from cuffline.sinks.topics import FolderTopic, Topic
 from cuffline.storage import Location
 
@@ -24,15 +28,22 @@ def open_archive(location: Location, with_origin: bool = True) -> DailyFolder:
 
 @dataclass(frozen=True)
 class ConsumerSinks:
-    """One sink for each of `routing.ROUTES`, under the same name, and the metrics topic."""
+    """One sink for each of `routing.ROUTES`, under the same name, and the consumer's own records.
+
+    Those are its `metrics`, its `commits`, the records `held` for the index, and the origins of the
+    dead letters that a recovery has `settled`.
+    """
 
     validated: Topic
     alerts: Topic
     dead_letters: Topic
     metrics: Topic
     archive: DailyFolder
-    index: BufferedIndex
+    index: Index
     index_rejects: DailyFolder
+    held: HeldRecords
+    settled: DailyFolder
+    commits: DailyFolder
 
     @classmethod
     def under(
@@ -46,10 +57,42 @@ class ConsumerSinks:
             dead_letters=open_topic(topics.DEAD_LETTERS),
             metrics=open_topic(topics.CONSUMER_METRICS),
             archive=open_archive(root / "archive"),
-            index=BufferedIndex(index or DailyIndex(root / "index"), root / "index-buffer"),
+            index=index or DailyIndex(root / "index"),
             index_rejects=DailyFolder(root / "index-rejects", schemas.INDEX_REJECT),
+            held=HeldRecords(root / "held"),
+            settled=DailyFolder(root / "settled-letters", schemas.ORIGIN),
+            commits=DailyFolder(root / "commits", schemas.COMMIT),
         )
 
+    def deliver(self, name: str, records: DataFrame, load: int | str) -> int:
+        """Write routed records to one of `routing.DESTINATIONS`.
+
+        Returns how many of them, though of the right types, the index refused and had set aside.
+        """
+        if name == "index":
+            return self._index(records, load)
+        if name == "validated":
+            notes = [field for field in schemas.ANNOTATION if field in records.columns]
+            rows = routing.validated_messages(records, [*schemas.RECORD, *notes])
+        else:
+            rows = routing.VALID_SHAPES[name](records)
+        getattr(self, name).write(rows, load)
+        return 0
+
+    def open_letters(self, fields: schemas.Fields) -> DataFrame:
+        """The payloads of the dead letters that no recovery has settled."""
+        letters = self.dead_letters.read_payloads(fields)
+        return letters.join(self.settled.read(), list(schemas.ORIGIN), "left_anti")
+
+    def _index(self, records: DataFrame, load: int | str) -> int:
+        refusals = self.index.write(routing.index_documents(records), load)
+        rejects = routing.index_rejects(records)
+        if refusals is not None:
+            refused = records.drop("failed_field").join(refusals, list(schemas.ORIGIN))
+            rejects = rejects.unionByName(refused)
+        self.index_rejects.write(rejects, load)
+        return 0 if refusals is None else refusals.count()
+
 
 @dataclass(frozen=True)
 class PublisherSinks:
@@ -70,5 +113,5 @@ class PublisherSinks:
             practitioners=open_topic(topics.PRACTITIONERS),
             observations=open_topic(topics.RAW),
             metrics=open_topic(topics.PUBLISHER_METRICS),
-            held_back=DailyFolder(root / "held-back", schemas.READING | {"reason": "string"}),
+            held_back=DailyFolder(root / "held-back", schemas.HELD_BACK),
         )

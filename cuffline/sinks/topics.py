@@ -5,6 +5,7 @@ Both kinds take rows with `msg_key`, `msg_value`, `received_at`, and the `msg_pa
 """
 
 import datetime as dt
+import math
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from cuffline.functions import json_values
 from cuffline.functions.times import utc_day
+from cuffline.operators.sequences import arrival_part
 from cuffline.schemas import MESSAGE, ORIGIN, Fields
 from cuffline.sinks.daily import WHOLE_DAY, DailyFolder
-from cuffline.storage import Location
+from cuffline.storage import Location, spooled
 
 # The names of the topics.
 RAW = "observations-raw"
@@ -34,6 +36,9 @@ PRODUCER_OPTIONS = {
     "kafka.linger.ms": "20",
 }
 
+# About so many messages of one key leave from one task at a time.
+MESSAGES_PER_SEND = 200_000
+
 
 class Topic(Protocol):
     """Where a job publishes. `load` names the delivery, for topics that can replace one."""
@@ -59,10 +64,10 @@ class FolderTopic:
         return self._files.read()
 
     def read_payloads(self, fields: Fields) -> DataFrame:
-        """Each message's origin, `day` and `msg_key`, and the given fields of its value."""
+        """Each message's origin, `day`, `load` and `msg_key`, and these fields of its value."""
         payload = json_values.decode("msg_value", fields).alias("payload")
-        header = (*ORIGIN, "day", "msg_key")
-        return self.read().select(*header, payload).select(*header, "payload.*")
+        header = (*ORIGIN, "day", "load", "msg_key")
+        return self._files.read_loads().select(*header, payload).select(*header, "payload.*")
 
     def _addressed(self, messages: DataFrame) -> DataFrame:
         return messages.withColumns({"topic": F.lit(self.name), "day": utc_day("received_at")})
@@ -72,11 +77,19 @@ class KafkaTopic:
     """A Kafka topic, through Spark's Kafka connector.
 
     Delivery is at least once. The origin travels in headers, so that readers can drop replays.
-    Trends depend on the order of the raw topic, so there each key's messages of a micro-batch leave
-    from one task, as they enter one partition. Other topics are written from all tasks at once.
+    Trends depend on the order of the raw topic, so there a key's messages leave from one task, as
+    they enter one partition. If a key has more than `per_send`, the batch goes in slices of time,
+    one after the other. Other topics are written from all tasks at once.
     """
 
-    def __init__(self, servers: str, name: str, options: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self,
+        servers: str,
+        name: str,
+        options: Mapping[str, str] | None = None,
+        per_send: int = MESSAGES_PER_SEND,
+    ) -> None:
+        self._per_send = per_send
         self.name = name
         self.options = {
             **PRODUCER_OPTIONS,
@@ -86,9 +99,21 @@ class KafkaTopic:
         }
 
     def write(self, messages: DataFrame, load: int | str = WHOLE_DAY) -> None:
-        if self.name == RAW:
-            messages = messages.repartition("msg_key")
-        kafka_records(messages).write.format("kafka").options(**self.options).save()
+        if self.name != RAW:
+            self._send(messages)
+            return
+        with spooled(messages) as stored:
+            hot = stored.groupBy("msg_key").count().where(F.col("count") > self._per_send)
+            crowded = stored.join(hot, "msg_key", "left_semi")
+            sends = max(math.ceil(crowded.count() / self._per_send), 1)
+            turn = arrival_part(crowded, sends)
+            # Messages without a key have no order to keep.
+            sender = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
+            for number in range(sends):
+                self._send(stored.where(turn == number).repartition(sender))
+
+    def _send(self, messages: DataFrame) -> None:
+        kafka_records(messages).write.save(format="kafka", mode="append", **self.options)
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:

@@ -1,22 +1,28 @@
 """Play a stored table back as a stream, in the order in which its rows arrived."""
 
-from collections.abc import Iterator
+import datetime as dt
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuffline.operators.sequences import arrival_part
 from cuffline.sources.streams import folder_stream
 from cuffline.storage import Location
 
-DEFAULT_DELIVERIES = 3
+FEWEST_DELIVERIES = 3
+ROWS_PER_DELIVERY = 10_000_000
 
 
-def delivery_number(rows: DataFrame, deliveries: int = DEFAULT_DELIVERIES) -> Column:
-    """Number rows by `received_at` into consecutive parts of about equal size."""
-    shares = [part / deliveries for part in range(1, deliveries)]
-    arrival = F.unix_micros("received_at")
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 1000)).first()[0] if shares else None
-    return sum(((arrival > cut).cast("int") for cut in cuts or ()), F.lit(0))
+def delivery_count(rows: DataFrame, rows_per_delivery: int = ROWS_PER_DELIVERY) -> int:
+    """Enough deliveries for the size of a micro-batch not to grow with the table."""
+    return max(math.ceil(rows.count() / rows_per_delivery), FEWEST_DELIVERIES)
+
+
+def delivery_by(cuts: Sequence[dt.datetime]) -> Column:
+    """Number the rows received before the first cut 1, those before the second 2, and so on."""
+    return sum(((F.col("received_at") >= cut).cast("int") for cut in cuts), F.lit(1))
 
 
 class Replay:
@@ -29,7 +35,7 @@ class Replay:
         self, rows: DataFrame, workspace: Location, delivery: Column | None = None
     ) -> None:
         self._staged, self._inbox = workspace / "staged", workspace / "inbox"
-        number = delivery_number(rows) if delivery is None else delivery
+        number = arrival_part(rows, delivery_count(rows)) if delivery is None else delivery
         rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(self._staged.path)
         self._inbox.make_folder()
         self.stream = folder_stream(rows.sparkSession, self._inbox.path, dict(rows.dtypes))
@@ -37,5 +43,9 @@ class Replay:
     def deliveries(self) -> Iterator[int]:
         """Make one more delivery at each step."""
         for number in sorted(map(int, self._staged.names("delivery="))):
-            (self._staged / f"delivery={number}").move_to(self._inbox / f"delivery-{number}")
+            self.deliver(number)
             yield number
+
+    def deliver(self, number: int) -> None:
+        if (folder := self._staged / f"delivery={number}").exists():
+            folder.move_to(self._inbox / f"delivery-{number}")

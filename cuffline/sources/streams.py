@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cuffline.schemas import Fields, ddl
-from cuffline.session import prepare
 
 
 def folder_stream(spark: SparkSession, path: str, fields: Fields, **options: str) -> DataFrame:
     """The rows of all files in a folder and below it, those already there first."""
-    reader = prepare(spark).readStream.schema(ddl(fields))
+    reader = spark.readStream.schema(ddl(fields))
     return reader.options(recursiveFileLookup="true", **options).parquet(path)
 
 
@@ -19,7 +18,7 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str)
         "subscribe": topic,
         "startingOffsets": "earliest",
     }
-    reader = prepare(spark).readStream.format("kafka").options(**settings | options)
+    reader = spark.readStream.format("kafka").options(**settings | options)
     return as_messages(reader.load())
 
 

@@ -3,31 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cuffline import schemas
-from cuffline.session import prepare
-from cuffline.storage import Location
-
-# JSON compresses so well that this many stored bytes are a task's worth of parsing, while Spark
-# cuts files no finer than its smallest split.
-PARSING_TASK_BYTES = 128 * 1024
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_parquet(spark: SparkSession, path: str, fields: schemas.Fields) -> DataFrame:
-    return prepare(spark).read.schema(schemas.ddl(fields)).parquet(path).select(*fields)
-
-
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """A stored topic. One whose few splits would leave most cores idle is dealt out first."""
-    messages = read_parquet(spark, path, schemas.MESSAGE)
-    size = Location(spark, path).size()
-    tasks = min(size // PARSING_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    if tasks >= 2 * (size // SMALLEST_SPLIT_BYTES + 1):
-        return messages.repartition(tasks, *schemas.ORIGIN)
-    return messages
+    return spark.read.schema(schemas.ddl(fields)).parquet(path).select(*fields)
 
 
 def observation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_messages(spark, f"{data_dir}/observation_messages.parquet")
+    return read_parquet(spark, f"{data_dir}/observation_messages.parquet", schemas.MESSAGE)
 
 
 def patient_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +35,7 @@ def crisis_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/consumer_commits.parquet", schemas.COMMIT)
+
+
+def outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_parquet(spark, f"{data_dir}/sink_outages.parquet", schemas.OUTAGE)

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,18 +45,15 @@ class Location:
         return self._file_system.exists(self._hadoop_path)
 
     def names(self, prefix: str) -> list[str]:
-        """What follows `prefix` in the names of this folder's entries that start with it."""
+        """What follows `prefix` in the names of this folder's entries that start with it.
+
+        To look further down, begin the prefix with a pattern for subfolders and a slash.
+        """
         literal = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self.path)
         pattern = Location(self.spark, f"{literal}/{prefix}*")
         entries = self._file_system.globStatus(pattern._hadoop_path) or ()
         names = (entries[position].getPath().getName() for position in range(len(entries)))
-        return sorted(name.removeprefix(prefix) for name in names)
-
-    def size(self) -> int:
-        """Bytes stored here and below."""
-        if not self.exists():
-            return 0
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+        return sorted(name.removeprefix(prefix.rpartition("/")[2]) for name in names)
 
     def write_text(self, text: str = "") -> None:
         stream = self._file_system.create(self._hadoop_path)
@@ -87,8 +84,12 @@ def shared_folder(spark: SparkSession) -> Location:
         return Location(spark, configured)
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cuffline-"))
-    return Location(spark, context.getCheckpointDir())
+    return Location(spark, _local_folder())
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="cuffline-")
 
 
 def new_workspace(spark: SparkSession, label: str) -> Location:
@@ -101,7 +102,7 @@ def new_workspace(spark: SparkSession, label: str) -> Location:
 def temporary_workspace(spark: SparkSession, label: str) -> Iterator[Location]:
     """A fresh folder that this block makes for itself, and takes away again when it ends."""
     with Scratch() as scratch:
-        yield scratch.folder(spark, label)
+        yield scratch.make(new_workspace(spark, label))
 
 
 class Scratch:
@@ -116,8 +117,9 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self.release()
 
-    def folder(self, spark: SparkSession, label: str) -> Location:
-        folder = new_workspace(spark, label)
+    def make(self, folder: Location) -> Location:
+        if folder.exists():
+            raise FileExistsError(folder.path)
         folder.make_folder()
         self._folders.append(folder)
         return folder
@@ -149,9 +151,9 @@ def releasing_pins() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A fresh folder that goes with its `Scratch` or, without one, when the application ends."""
-    if owner := _owner.get():
-        return owner.folder(spark, label)
     folder = new_workspace(spark, label)
+    if owner := _owner.get():
+        return owner.make(folder)
     folder.make_folder()
     folder._file_system.deleteOnExit(folder._hadoop_path)
     return folder

@@ -1,6 +1,10 @@
 """The consumer: validate, enrich and route a stream of raw observations."""
 
 import logging
+import math
+import threading
+import time
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -9,13 +13,15 @@ from pyspark.sql import functions as F
 
 from cuffline import schemas
 from cuffline.concurrency import run_together
+from cuffline.functions.times import utc_day
 from cuffline.operators import offsets, routing
+from cuffline.operators.columns import unite
 from cuffline.operators.trend import trend_history
+from cuffline.sinks.changes import ChangeLog
 from cuffline.sinks.layout import ConsumerSinks
-from cuffline.sinks.snapshots import SnapshotTable
 from cuffline.sinks.topics import Topic
-from cuffline.storage import Location, spooled
-from cuffline.streaming.delivery import Courier, DeliveryPolicy
+from cuffline.storage import Location, pin, releasing_pins
+from cuffline.streaming.delivery import Courier, DeliveryPolicy, Receipt, try_once
 from cuffline.streaming.job import BatchwiseJob
 from cuffline.streaming.metrics import DEFAULT_GROUP, RunningMetrics, consumer_metrics
 
@@ -23,11 +29,15 @@ log = logging.getLogger(__name__)
 
 Annotate = Callable[[DataFrame], DataFrame]
 
+IDLE_FLUSH_SECONDS = 5
+
 
 class Consumer(BatchwiseJob):
-    """Delivers each message to its sinks, keeping trend history and counters across restarts.
+    """Delivers each message to its sinks, and then commits its group's positions.
 
-    `annotate`, if given, adds a model's `ml_proba` and `ml_prediction` to the validated records.
+    Trend history and counters outlive a restart. `annotate`, if given, adds a model's `ml_proba` and
+    `ml_prediction` to the validated records. Records that the index was down for are held, and
+    offered again before each batch, after `IDLE_FLUSH_SECONDS` without one, and at a stop.
     """
 
     def __init__(
@@ -42,81 +52,110 @@ class Consumer(BatchwiseJob):
         self.sinks = sinks
         self.group = group
         self.metrics = RunningMetrics(consumer_metrics(group), sinks.metrics, progress / "counters")
-        self.history = SnapshotTable(progress / "trend-history", schemas.TREND_HISTORY)
+        self.history = ChangeLog(progress / "trend-history", schemas.TREND_HISTORY, trend_history)
         self._courier = Courier(policy)
         self._annotate = annotate
+        self._writing = threading.Lock()
+        self._flush_due = math.inf
 
     def open(self) -> None:
         self._courier.insist("index", self.sinks.index.declare)
+        if not self.sinks.held.is_empty():
+            self._flush_due = time.monotonic()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write to all sinks at once. After any trouble, correct the dead letters and counters."""
-        history = self.history.read_before(batch_id)
-        with spooled(routing.route(batch, history)) as routed:
-            steps = [partial(self._deliver, name) for name in routing.VALID_SHAPES]
-            steps += [self._quarantine, self._count, partial(self._remember, history)]
+        with self._writing:
+            self._flush(before_batch=batch_id)
+            routed = pin(routing.route(batch, self.history.read(before=batch_id)))
+            steps = [partial(self._deliver, name) for name in routing.DESTINATIONS]
+            steps += [self._quarantine, self._count, self._remember]
             outcomes = run_together(self.spark, (partial(step, routed, batch_id) for step in steps))
-            if failed := [name for name, taken in zip(routing.VALID_SHAPES, outcomes) if not taken]:
-                routed = routing.mark_undelivered(routed, failed)
-                self._quarantine(routed, batch_id)
-            if (retries := self._courier.take_retries()) or failed:
-                self._count(routed, batch_id, retries)
+            self._account(dict(zip(routing.DESTINATIONS, outcomes)), routed, batch_id)
+            reached = self._positions(routed, batch_id).withColumn("day", utc_day("committed_at"))
+            self.sinks.commits.write(reached, batch_id)
+
+    def tick(self) -> None:
+        if time.monotonic() >= self._flush_due:
+            with self._writing:
+                self._flush()
 
     def close(self) -> None:
-        self._courier.attempt("index", self.sinks.index.flush)
+        self._flush()
         log.info("consumer stopped: %s", self.metrics.final_statistics())
 
-    def _deliver(self, name: str, routed: DataFrame, batch_id: int) -> bool:
-        """Write the valid records bound for one sink, and tell whether it took them.
-
-        Documents count as taken once they are in the index's buffer, whether or not they merge.
-        """
+    def _deliver(self, name: str, routed: DataFrame, batch_id: int) -> Receipt:
+        records = routed.where(routing.DESTINATIONS[name])
         if name == "validated" and self._annotate:
-            annotated = self._annotate(routed.where(routing.ROUTES[name]))
-            rows = routing.validated_messages(annotated, schemas.RECORD | schemas.ANNOTATION)
-        else:
-            rows = routing.VALID_SHAPES[name](routed)
-        sink = getattr(self.sinks, name)
-        taken = self._courier.attempt(name, partial(sink.write, rows, batch_id))
-        if name == "index":
-            self._courier.attempt(name, sink.flush_if_due)
-        return taken
-
-    def _quarantine(self, routed: DataFrame, batch_id: int) -> None:
+            records = self._annotate(records)
+        return self._courier.attempt(name, partial(self.sinks.deliver, name, records, batch_id))
+
+    def _quarantine(self, routed: DataFrame, batch_id: int, *more: DataFrame) -> None:
         """Dead letters are the last resort, so a failure here always fails the batch."""
-        topic, letters = self.sinks.dead_letters, routing.dead_letter_messages(routed)
+        topic, letters = self.sinks.dead_letters, unite([routing.dead_letter_messages(routed), *more])
         self._courier.insist("dead_letters", partial(topic.write, letters, batch_id))
 
     def _count(self, routed: DataFrame, batch_id: int, retries: int = 0) -> None:
         update = partial(self.metrics.update, routed, batch_id, retries=retries)
         self._courier.attempt("metrics", update)
 
-    def _remember(self, history: DataFrame, routed: DataFrame, batch_id: int) -> None:
-        valid = routed.where(routing.ROUTES["validated"])
-        self.history.write(trend_history(history, valid), batch_id)
+    def _remember(self, routed: DataFrame, batch_id: int) -> None:
+        self.history.append(trend_history(routed.where(routing.ROUTES["validated"])), batch_id)
+
+    def _account(self, receipts: dict[str, Receipt], routed: DataFrame, batch_id: int) -> None:
+        """Dead letters and counters were written as if all went well. Correct them if it didn't."""
+        failures = {name: each.missed for name, each in receipts.items() if each.missed is not None}
+        if failures:
+            routed = routing.mark_missed(routed, failures)
+            self._quarantine(routed, batch_id, routing.undelivered_messages(routed))
+        if "index" in failures:
+            self.sinks.held.hold(routed.where(F.array_contains("missed", "index")), batch_id)
+            self._flush_due = time.monotonic() + IDLE_FLUSH_SECONDS
+        if (retries := self._courier.take_retries()) or failures:
+            self._count(routed, batch_id, retries)
+        if refused := receipts["index"].result:
+            self.metrics.add({"indexes_bulk": -refused, "indexes_failed": refused})
+
+    def _flush(self, before_batch: float = math.inf) -> None:
+        """Offer the held records, if any, to the index. They count once it has taken them."""
+        if self._flush_due == math.inf:
+            return
+        with releasing_pins():
+            held, load = pin(self.sinks.held.read()), f"held-{uuid.uuid4().hex}"
+            receipt = try_once("index", partial(self.sinks.deliver, "index", held, load))
+            is_done = receipt.missed is None
+            taken = held if is_done else held.where(~receipt.missed)
+            total, failed = taken.agg(F.count("*"), F.count("failed_field")).first()
+            if total:
+                self.sinks.held.release(taken)
+                failed += receipt.result or 0
+                amounts = {"indexes_bulk": total - failed, "indexes_failed": failed}
+                self.metrics.add(amounts, before_batch)
+        self._flush_due = math.inf if is_done else time.monotonic() + IDLE_FLUSH_SECONDS
+
+    def _positions(self, handled: DataFrame, batch_id: int) -> DataFrame:
+        return offsets.last_handled(handled, self.group)
 
 
 class ResumingConsumer(Consumer):
-    """A consumer that takes over from its group's committed offsets, and commits new ones."""
+    """A consumer that takes over from its group's committed offsets, and commits beyond them."""
 
     def __init__(self, sinks: ConsumerSinks, progress: Location, commits: DataFrame, **options):
         super().__init__(sinks, progress, **options)
         self._commits = commits
-        self._start = SnapshotTable(progress / "start-positions", schemas.COMMIT)
-        self.positions = SnapshotTable(progress / "positions", schemas.COMMIT)
+        self._start = ChangeLog(progress / "start-positions", schemas.COMMIT, lambda rows: rows)
 
     def open(self) -> None:
         super().open()
         if not self._start.exists():
             own = self._commits.where(F.col("group_id") == self.group)
-            self._start.write(offsets.positions(own))
+            self._start.append(offsets.positions(own))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        start = self._start.read()
-        taken = offsets.after_positions(batch, start)
-        super().write_batch(taken, batch_id)
-        reached = start.unionByName(self.positions.read_before(batch_id))
-        self.positions.write(offsets.advanced_positions(reached, taken, self.group), batch_id)
+        super().write_batch(offsets.after_positions(batch, self._start.read()), batch_id)
+
+    def _positions(self, handled: DataFrame, batch_id: int) -> DataFrame:
+        previous = self.sinks.commits.read_loads().where(F.col("load") == str(batch_id - 1))
+        return offsets.advanced_positions(unite([self._start.read(), previous]), handled, self.group)
 
 
 class ConsumerMeter(BatchwiseJob):
@@ -127,5 +166,5 @@ class ConsumerMeter(BatchwiseJob):
         self.metrics = RunningMetrics(consumer_metrics(group), topic, progress / "counters")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with spooled(routing.judge(batch).select("received_at", *routing.ROUTE_COLUMNS)) as judged:
-            self.metrics.update(judged, batch_id)
+        judged = pin(routing.judge(batch).select("received_at", *routing.ROUTE_COLUMNS))
+        self.metrics.update(judged, batch_id)

@@ -5,6 +5,10 @@ import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -20,40 +24,61 @@ class DeliveryPolicy:
     attempts: int = 3
     first_wait_seconds: float = 1.0
     keep_running: bool = False
+    sleep: Callable[[float], None] = time.sleep
+
+    def waits(self) -> list[float]:
+        return [self.first_wait_seconds * 2**failures for failures in range(self.attempts - 1)]
+
+
+class PartialDelivery(OSError):
+    """Raised by a sink that took all records but those for which `missed` holds."""
+
+    def __init__(self, message: str, missed: Column) -> None:
+        super().__init__(message)
+        self.missed = missed
+
+
+class Receipt(NamedTuple):
+    """What a write returned or, if it failed, a condition for the records that it `missed`."""
+
+    result: Any = None
+    missed: Column | None = None
+
+
+def try_once(sink: str, write: Callable[[], Any]) -> Receipt:
+    """Write, and report a failure rather than raise it."""
+    try:
+        return Receipt(write())
+    except Exception as error:
+        log.error("giving up on %s for now: %s", sink, error)
+        return Receipt(missed=error.missed if isinstance(error, PartialDelivery) else F.lit(True))
 
 
 class Courier:
     """Carries out writes under a policy, and counts the retries."""
 
-    def __init__(self, policy: DeliveryPolicy, sleep: Callable[[float], None] = time.sleep) -> None:
+    def __init__(self, policy: DeliveryPolicy) -> None:
         self._policy = policy
-        self._sleep = sleep
         self._retries = 0
         self._lock = threading.Lock()
 
-    def insist(self, sink: str, write: Callable[[], None]) -> None:
+    def insist(self, sink: str, write: Callable[[], Any]) -> Any:
         """Write, or raise the last failure."""
-        for failures in range(self._policy.attempts - 1):
+        for wait in self._policy.waits():
             try:
                 return write()
             except Exception as error:
-                wait = self._policy.first_wait_seconds * 2**failures
                 log.warning("writing to %s failed, next try in %.1f s: %s", sink, wait, error)
             with self._lock:
                 self._retries += 1
-            self._sleep(wait)
+            self._policy.sleep(wait)
         return write()
 
-    def attempt(self, sink: str, write: Callable[[], None]) -> bool:
-        """Write and tell whether it worked, if the policy lets the job outlive a failure."""
-        try:
-            self.insist(sink, write)
-        except Exception as error:
-            if not self._policy.keep_running:
-                raise
-            log.error("giving up on %s for this batch: %s", sink, error)
-            return False
-        return True
+    def attempt(self, sink: str, write: Callable[[], Any]) -> Receipt:
+        """As `insist`, but report the last failure if the policy lets the job outlive it."""
+        if self._policy.keep_running:
+            return try_once(sink, lambda: self.insist(sink, write))
+        return Receipt(self.insist(sink, write))
 
     def take_retries(self) -> int:
         """The number of retries since the last call."""

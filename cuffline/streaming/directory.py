@@ -7,9 +7,9 @@ from cuffline.functions.times import utc_day
 from cuffline.operators import directory
 from cuffline.operators.observations import valid_records
 from cuffline.schemas import MESSAGE, ORIGIN
+from cuffline.sinks.changes import ChangeLog
 from cuffline.sinks.daily import DailyFolder
-from cuffline.sinks.snapshots import SnapshotTable
-from cuffline.storage import Location, spooled
+from cuffline.storage import Location, pin
 from cuffline.streaming.job import BatchwiseJob
 
 ATTRIBUTED_OBSERVATION = {
@@ -29,22 +29,19 @@ class DirectoryKeeper(BatchwiseJob):
     def __init__(self, output: Location, progress: Location) -> None:
         super().__init__(progress)
         self.quarantine = DailyFolder(output / "quarantine", MESSAGE | {"reason": "string"})
-        self._deciding = SnapshotTable(output / "patients", directory.CHANGE)
+        self._deciding = ChangeLog(
+            output / "patients", directory.CHANGE, directory.deciding_changes
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._deciding.read_before(batch_id)
-        with spooled(directory.inspect_patient_messages(batch)) as inspected:
-            merged = directory.deciding_changes(directory.changes(inspected), known)
-            ignored = inspected.where("reason IS NOT NULL").withColumn(
-                "day", utc_day("received_at")
-            )
-            run_together(
-                self.spark,
-                [
-                    lambda: self._deciding.write(merged, batch_id),
-                    lambda: self.quarantine.write(ignored, batch_id),
-                ],
-            )
+        inspected = pin(directory.inspect_patient_messages(batch))
+        deciding = directory.deciding_changes(directory.changes(inspected))
+        ignored = inspected.where("reason IS NOT NULL").withColumn("day", utc_day("received_at"))
+        writes = [
+            lambda: self._deciding.append(deciding, batch_id),
+            lambda: self.quarantine.write(ignored, batch_id),
+        ]
+        run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
         return directory.current_patients(self._deciding.read())

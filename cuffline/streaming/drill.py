@@ -1,52 +1,84 @@
-"""Outage drills: make a consumer's sinks fail on schedule, to rehearse how it copes."""
+"""Outage drills: run a consumer through a table of recorded outages, to rehearse how it copes."""
 
-import dataclasses
-from collections.abc import Callable, Container
-from itertools import count
+from collections import Counter, defaultdict
+from functools import reduce
+from itertools import accumulate
+from operator import and_
 
-from cuffline.sinks.index import BufferedIndex
-from cuffline.sinks.layout import ConsumerSinks
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cuffline.functions.times import MICROS_PER_SECOND
+from cuffline.sinks.layout import ConsumerSinks
+from cuffline.storage import Location
+from cuffline.streaming.consumer import Consumer
+from cuffline.streaming.delivery import DeliveryPolicy, PartialDelivery
 
-class SinkOutage(OSError):
-    """Raised by a sink that a drill has taken down."""
+MAX_OUTAGES = 10_000
 
 
-class UnreliableSink:
-    """Stands in for a sink, refusing the write attempts with the given numbers, counted from 1."""
+def rehearse(
+    messages: DataFrame, outages: DataFrame, output: Location, progress: Location
+) -> Consumer:
+    """Replay messages through a consumer that outlives the outages. Its waits take no real time."""
+    policy = DeliveryPolicy(keep_running=True, sleep=lambda seconds: None)
+    consumer = Consumer(DrilledSinks(ConsumerSinks.under(output), outages, policy), progress, policy)
+    consumer.replay(messages)
+    return consumer
 
-    def __init__(self, sink: object, failing_attempts: Container[int]) -> None:
-        self._sink = sink
-        self._failing = failing_attempts
-        self._attempts = count(1)
 
-    def write(self, *arguments) -> None:
-        self._attempt(self._sink.write, arguments)
+class DrilledSinks:
+    """A consumer's sinks, each taking no record while `outages` has it down.
 
-    def upsert(self, *arguments) -> None:
-        self._attempt(self._sink.upsert, arguments)
+    A record is first tried when it arrives, and again after each of the policy's waits, all on the
+    clock of the data. A held record is taken once the stream has moved past the end of its outage.
+    """
 
-    def worth_merging(self, *_) -> bool:
-        """Have every batch try the index, so that the drill reaches it."""
-        return True
+    def __init__(self, sinks: ConsumerSinks, outages: DataFrame, policy: DeliveryPolicy) -> None:
+        self._sinks = sinks
+        self._down = _merged(outages)
+        self._delays = [round(s * MICROS_PER_SECOND) for s in accumulate(policy.waits(), initial=0)]
+        self._attempts: Counter[tuple[str, int]] = Counter()
+        self._now = 0
 
     def __getattr__(self, name: str):
-        return getattr(self._sink, name)
-
-    def _attempt(self, write: Callable, arguments: tuple) -> None:
-        if (attempt := next(self._attempts)) in self._failing:
-            raise SinkOutage(f"drill: attempt {attempt} is refused")
-        write(*arguments)
-
-
-def with_outages(sinks: ConsumerSinks, **failing_attempts: Container[int]) -> ConsumerSinks:
-    """The sinks, with those named failing at the given attempts. The index's buffer stays up."""
-
-    def unreliable(name: str, attempts: Container[int]):
-        if name == "index":
-            return BufferedIndex(UnreliableSink(sinks.index.target, attempts), sinks.index.buffer)
-        return UnreliableSink(getattr(sinks, name), attempts)
-
-    return dataclasses.replace(
-        sinks, **{name: unreliable(name, attempts) for name, attempts in failing_attempts.items()}
+        return getattr(self._sinks, name)
+
+    def deliver(self, name: str, records: DataFrame, load: int | str) -> int:
+        arrival = F.unix_micros("horodatageIngestion")
+        if isinstance(load, int):
+            self._attempts[name, load] += 1
+            tries = (arrival + delay for delay in self._delays[: self._attempts[name, load]])
+            missed = reduce(and_, (self._is_down(name, moment, moment) for moment in tries))
+        else:
+            missed = self._is_down(name, arrival, F.lit(self._now))
+        latest, failures = records.agg(F.max(arrival), F.count_if(missed)).first()
+        if name == "validated":
+            self._now = max(self._now, latest or 0)
+        refused = self._sinks.deliver(name, records.where(~missed), load)
+        if failures:
+            raise PartialDelivery(f"drill: {name} is down for {failures} records", missed)
+        return refused
+
+    def _is_down(self, name: str, first: Column, last: Column) -> Column:
+        """Whether the sink is down all the way from one instant to another."""
+        spans = ", ".join(f"array({start}L, {end}L)" for start, end in self._down[name] or [(0, 0)])
+        return F.exists(F.expr(f"array({spans})"), lambda s: (s[0] <= first) & (last < s[1]))
+
+
+def _merged(outages: DataFrame) -> dict[str, list[list[int]]]:
+    """Each sink's outages in microseconds, with those that overlap or adjoin made one."""
+    reported = (
+        outages.where("down_from < down_until AND sink IS NOT NULL")
+        .select(F.unix_micros("down_from"), F.unix_micros("down_until"), "sink")
+        .take(MAX_OUTAGES + 1)
     )
+    if len(reported) > MAX_OUTAGES:
+        raise ValueError(f"a drill takes at most {MAX_OUTAGES} outages")
+    spans = defaultdict(list)
+    for start, end, sink in sorted(reported):
+        if spans[sink] and start <= spans[sink][-1][1]:
+            spans[sink][-1][1] = max(spans[sink][-1][1], end)
+        else:
+            spans[sink].append([start, end])
+    return spans

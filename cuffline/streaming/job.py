@@ -1,8 +1,11 @@
 """The life cycle that all streaming jobs share."""
 
+import datetime as dt
 import threading
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
@@ -10,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cuffline.concurrency import run_together
-from cuffline.session import prepare
-from cuffline.sources.replay import Replay
-from cuffline.storage import Location, temporary_workspace
+from cuffline.session import STREAM_SETTINGS, overridden, prepare
+from cuffline.sources.replay import Replay, delivery_by
+from cuffline.storage import Location, releasing_pins, temporary_workspace
 
 
 class StreamJob(ABC):
@@ -21,14 +24,18 @@ class StreamJob(ABC):
     def __init__(self, progress: Location) -> None:
         self.spark = prepare(progress.spark)
         self.progress = progress
+        self.checkpoint = progress / "checkpoint-main"
         self.stop_requested = threading.Event()
 
     def open(self) -> None:
         """Do what must precede the first batch. It must be safe to do again after a restart."""
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, ready to start but for their checkpoint and trigger."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's query, ready to start but for its checkpoint and trigger."""
+
+    def tick(self) -> None:
+        """Do what is due by the clock. Called every second, even while a batch is being written."""
 
     def close(self) -> None:
         """Do what an orderly stop calls for. Nothing is lost if a crash skips it."""
@@ -41,53 +48,67 @@ class StreamJob(ABC):
 
     def replay(self, table: DataFrame, delivery: Column | None = None) -> None:
         """Run over a stored table, restarting from the checkpoint for each delivery of it."""
-        with temporary_workspace(self.spark, "replay") as folder:
-            stage = partial(Replay, table, folder, delivery)
-            replay, _ = run_together(self.spark, [stage, self.open])
+        with self._replaying(table, delivery) as replay:
             for _ in replay.deliveries():
                 self.process(replay.stream)
-            self.close()
+
+    def replay_in_steps(self, table: DataFrame, cuts: Sequence[dt.datetime]) -> Iterator[int]:
+        """Replay the rows received before each cut, then the rest.
+
+        After each delivery, even an empty one, yield its number while the job is idle but open.
+        """
+        with self._replaying(table, delivery_by(cuts)) as replay:
+            for number in range(1, len(cuts) + 2):
+                replay.deliver(number)
+                self.process(replay.stream)
+                yield number
 
     def process(self, stream: DataFrame, every_seconds: float | None = None) -> None:
-        """Run the queries alone, without `open` and `close`."""
+        """Run the query alone, without `open` and `close`."""
         interval = {"processingTime": f"{every_seconds} seconds"}
         trigger = {"availableNow": True} if every_seconds is None else interval
-        queries: list[StreamingQuery] = []
+        writer = self.writer(stream).trigger(**trigger)
+        with overridden(stream.sparkSession, STREAM_SETTINGS):
+            query = writer.start(checkpointLocation=self.checkpoint.path)
         try:
-            for name, writer in self.writers(stream).items():
-                checkpoint = self.progress / f"checkpoint-{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint.path))
-            running = queries
-            while running and not self.stop_requested.is_set():
-                running = [query for query in running if not query.awaitTermination(1)]
+            while not self.stop_requested.is_set() and not query.awaitTermination(1):
+                self.tick()
         except StreamingQueryException as error:
             if _Stopping.__name__ not in str(error):
                 raise
         finally:
-            for query in queries:
-                if query.isActive:
-                    _stop_after_batch(query)
+            if query.isActive:
+                _stop_after_batch(query)
+
+    @contextmanager
+    def _replaying(self, table: DataFrame, delivery: Column | None) -> Iterator[Replay]:
+        with temporary_workspace(self.spark, "replay") as folder:
+            stage = partial(Replay, table, folder, delivery)
+            yield run_together(self.spark, [stage, self.open])[0]
+            self.close()
 
 
 class BatchwiseJob(StreamJob):
     """A job that runs batch operators on each micro-batch.
 
-    Its state lives in tables, not in Spark's keyed state store, which would pass all of a hot
-    patient's rows through one task. Spark records a batch as done only after `write_batch`
-    returns, and otherwise offers it again under the same id.
+    A patient's sequential state lives in tables, not in Spark's keyed state store, which would pass
+    all of a hot patient's rows through one task. Spark records a batch as done only after
+    `write_batch` returns, and otherwise offers it again under the same id. Whatever the batch
+    pinned is released then.
     """
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write all outputs and state of one batch. Doing it twice must equal doing it once."""
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"main": stream.writeStream.foreachBatch(self._on_batch)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.stop_requested.is_set():
             raise _Stopping
-        self.write_batch(batch, batch_id)
+        with releasing_pins():
+            self.write_batch(batch, batch_id)
 
 
 class _Stopping(Exception):

@@ -1,6 +1,7 @@
 """Running counters, published as periodic snapshots and carried over restarts."""
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -72,11 +73,15 @@ class RunningMetrics:
             totals |= {name: totals[name] + added[name] for name in spec.counters}
             totals["first_at"] = min(added.first_at, totals.get("first_at", added.first_at))
             totals["last_at"] = max(added.last_at, totals.get("last_at", added.last_at))
-        saved = json.dumps(totals | {"batch_id": batch_id})
-        (self._state / f"totals-{batch_id % 2}.json").write_text(saved)
+        self._save(totals | {"batch_id": batch_id})
         if openings:
             self._topic.write(self._messages(rows, openings, totals), batch_id)
 
+    def add(self, amounts: Mapping[str, int], before_batch: float = math.inf) -> None:
+        """Count what happened between two batches. The next snapshot shows it."""
+        totals = self._totals(before_batch)
+        self._save(totals | {name: totals[name] + amount for name, amount in amounts.items()})
+
     def final_statistics(self) -> dict[str, float]:
         """The counters so far, the seconds that they span, and the rate over those."""
         totals = self._totals()
@@ -87,9 +92,6 @@ class RunningMetrics:
             "debit_msg_par_sec": totals[self._names[0]] / seconds,
         }
 
-    def last_arrival_micros(self) -> int | None:
-        return self._totals().get("last_at")
-
     def read(self) -> DataFrame:
         """The final snapshot of each window, from a topic that can be read back."""
         published = self._topic.read_payloads(self._spec.fields).select(*self._spec.fields)
@@ -111,7 +113,10 @@ class RunningMetrics:
             json_values.encode(*members).alias("msg_value"),
         )
 
-    def _totals(self, before_batch: float = float("inf")) -> dict:
+    def _save(self, totals: dict) -> None:
+        (self._state / f"totals-{totals['batch_id'] % 2}.json").write_text(json.dumps(totals))
+
+    def _totals(self, before_batch: float = math.inf) -> dict:
         """The totals alternate between two files, so a crash while writing one spares the other."""
         found = [dict.fromkeys(self._names, 0) | {"batch_id": -1}]
         for name in self._state.names("totals-"):

@@ -1,23 +1,25 @@
 """Streams that watch the readings and observations: crises, statuses, critical alerts, resends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cuffline.concurrency import run_together
 from cuffline.functions.clinical import CRITICAL
-from cuffline.functions.times import DAY, MICROS_PER_SECOND, utc_day
-from cuffline.operators import crisis_tracking
-from cuffline.operators.crises import RULE_COLUMNS, label_crises
+from cuffline.functions.times import DAY, utc_day
+from cuffline.operators.columns import unite
+from cuffline.operators.crises import RULE_COLUMNS
 from cuffline.operators.observations import valid_records
 from cuffline.operators.readings import classify, is_usable, usable_readings
-from cuffline.operators.sequences import last_per_key
+from cuffline.operators.sequences import last_per_key, top_per_key
 from cuffline.schemas import MESSAGE_ARRIVAL, ORIGIN
+from cuffline.sinks.changes import ChangeLog
 from cuffline.sinks.daily import DailyFolder
 from cuffline.sinks.logs import AppendLog
-from cuffline.sinks.snapshots import SnapshotTable
-from cuffline.storage import Location, spooled
+from cuffline.storage import Location
+from cuffline.streaming.following import CrisisFollower
 from cuffline.streaming.job import BatchwiseJob, StreamJob
+from cuffline.streaming.watermarks import WatermarkedJob
 
 CRISIS_EVENT = {
     "reading_id": "bigint",
@@ -44,7 +46,7 @@ FIRST_DELIVERY = {"id": "string", **ORIGIN, "id_patient": "string", "lecture_pa"
 
 
 class CrisisWatch(BatchwiseJob):
-    """Writes the start and end of every crisis in a stream of readings ordered by arrival.
+    """Writes the start and end of every crisis in a stream of readings.
 
     A patient silent for `forget_after_seconds` starts afresh, and is dropped from the state.
     """
@@ -52,34 +54,20 @@ class CrisisWatch(BatchwiseJob):
     def __init__(self, output: Location, progress: Location, forget_after_seconds: int = DAY):
         super().__init__(progress)
         self.events = DailyFolder(output, CRISIS_EVENT)
-        self.tracked = SnapshotTable(progress / "tracked", crisis_tracking.TRACKED_STATE)
-        self._forget_after = forget_after_seconds
+        self.crises = CrisisFollower(progress, forget_after_seconds)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        tracked = self.tracked.read_before(batch_id)
-        usable = usable_readings(batch, *RULE_COLUMNS)
-        fresh = crisis_tracking.with_progress(usable, tracked).where("NOT is_behind")
-        with spooled(label_crises(fresh, tracked, self._forget_after)) as labelled:
-            run_together(
-                self.spark,
-                [
-                    lambda: self.events.write(self._starts_and_ends(labelled), batch_id),
-                    lambda: self.tracked.write(self._still_heard(tracked, labelled), batch_id),
-                ],
-            )
-
-    @staticmethod
-    def _starts_and_ends(labelled: DataFrame) -> DataFrame:
-        return labelled.where("event IN ('START', 'END')").withColumns(
+        states = self.crises.states_for(batch, batch_id)
+        usable = usable_readings(batch, *RULE_COLUMNS).selectExpr("*", "string(NULL) AS reason")
+        rows = self.crises.label(usable, states, batch_id)
+        events = rows.where("event IN ('START', 'END')").withColumns(
             {"crisis_started_at": F.timestamp_micros("started"), "day": utc_day("received_at")}
         )
-
-    def _still_heard(self, tracked: DataFrame, labelled: DataFrame) -> DataFrame:
-        now = labelled.agg(F.unix_micros(F.max("received_at"))).first()[0]
-        if now is None:
-            return tracked
-        horizon = now - self._forget_after * MICROS_PER_SECOND
-        return crisis_tracking.advance(tracked, labelled).where(F.col("last_at") > horizon)
+        writes = [
+            lambda: self.events.write(events, batch_id),
+            lambda: self.crises.remember(rows, states, batch_id),
+        ]
+        run_together(self.spark, writes)
 
 
 class StatusBoard(BatchwiseJob):
@@ -87,14 +75,14 @@ class StatusBoard(BatchwiseJob):
 
     def __init__(self, output: Location, progress: Location) -> None:
         super().__init__(progress)
-        self.statuses = SnapshotTable(output, PATIENT_STATUS)
+        self.statuses = ChangeLog(output, PATIENT_STATUS, self._latest)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = classify(batch.where(is_usable())).select(*PATIENT_STATUS)
-        known = arrived.unionByName(self.statuses.read_before(batch_id))
-        self.statuses.write(
-            last_per_key(known, ["id_patient"], ["measured_at", "reading_id"]), batch_id
-        )
+        self.statuses.append(classify(self._latest(batch.where(is_usable()))), batch_id)
+
+    @staticmethod
+    def _latest(readings: DataFrame) -> DataFrame:
+        return last_per_key(readings, ["id_patient"], ["measured_at", "reading_id"])
 
 
 class CriticalAlerts(StreamJob):
@@ -104,30 +92,33 @@ class CriticalAlerts(StreamJob):
         super().__init__(progress)
         self.log = AppendLog(output, CRITICAL_ALERT)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         critical = valid_records(stream).where(F.col("niveau_alerte") == CRITICAL)
-        return {"main": self.log.writer(critical.withColumnRenamed("received_at", "ts"))}
+        return self.log.writer(critical.withColumnRenamed("received_at", "ts"))
 
 
-class Deduplicator(StreamJob):
+class Deduplicator(WatermarkedJob):
     """Passes on the first valid message of each observation id and UTC day, as soon as it comes.
 
-    A day's ids are released once arrivals are `lateness` past its end.
+    A day's ids are released once arrivals are `lateness` past its end. A message for such a day is
+    still passed on, unless the day's output has its id.
     """
 
+    output_mode = "update"
+
     def __init__(self, output: Location, progress: Location, lateness: str = "1 hour") -> None:
         super().__init__(progress)
         self.kept = DailyFolder(output, FIRST_DELIVERY)
         self._lateness = lateness
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def results(self, stream: DataFrame) -> DataFrame:
         """`dropDuplicates` would keep any one copy within a batch; a minimum keeps the first.
 
         Each message is stamped with its batch's time, which tells a first seen in this batch from
         one passed on before.
         """
         message = F.struct(*MESSAGE_ARRIVAL, "id_patient", "lecture_pa")
-        firsts = (
+        return (
             valid_records(stream)
             .select("id", "id_patient", "lecture_pa", *MESSAGE_ARRIVAL)
             .withColumn("batch_time", F.current_timestamp())
@@ -137,4 +128,13 @@ class Deduplicator(StreamJob):
             .where(F.col("first_seen") == F.current_timestamp())
             .select("id", "first.*", utc_day("window.start").alias("day"))
         )
-        return {"main": firsts.writeStream.outputMode("update").foreachBatch(self.kept.write)}
+
+    def is_passed_over(self, watermark: Column) -> Column:
+        return utc_day("received_at") < utc_day(watermark)
+
+    def store(self, results: DataFrame, passed_over: DataFrame, batch_id: int) -> None:
+        if days := passed_over.agg(F.collect_set(utc_day("received_at"))).first()[0]:
+            known = self.kept.read_except(batch_id).where(F.col("day").isin(days))
+            firsts = top_per_key(valid_records(passed_over), ["id", "day"], MESSAGE_ARRIVAL, 1)
+            results = unite([results, firsts.join(known, ["id", "day"], "left_anti")])
+        self.kept.write(results, batch_id)

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from cuffline.concurrency import run_together
 from cuffline.functions.times import utc_day
 from cuffline.operators import crisis_states, crisis_tracking, publishing
-from cuffline.operators.crises import RULE_COLUMNS, label_crises
+from cuffline.operators.crises import RULE_COLUMNS
 from cuffline.operators.readings import unusable_reason
-from cuffline.operators.register import accepted_patients
-from cuffline.schemas import READING, STATE_ENTRY
+from cuffline.operators.register import register
+from cuffline.schemas import READING
 from cuffline.sinks.layout import PublisherSinks
-from cuffline.sinks.snapshots import SnapshotTable
+from cuffline.sinks.states import StateStore
 from cuffline.sinks.topics import Topic
 from cuffline.sources import tables
-from cuffline.storage import Location, pin, spooled
+from cuffline.storage import Location, Scratch, pin
+from cuffline.streaming.following import CrisisFollower
 from cuffline.streaming.job import BatchwiseJob
 from cuffline.streaming.metrics import PUBLISHER_METRICS, RunningMetrics
 
@@ -51,55 +52,61 @@ class PublisherMeter(BatchwiseJob):
         super().__init__(progress)
         self.ward = ward
         self.metrics = RunningMetrics(PUBLISHER_METRICS, metrics_topic, progress / "counters")
-        self.tracked = SnapshotTable(progress / "tracked", crisis_tracking.TRACKED_STATE)
-        self._patients = accepted_patients(ward.profiles)
+        self.crises = CrisisFollower(progress)
+        self._pins = Scratch()
 
     def open(self) -> None:
-        self._patients = pin(self._patients)
-        self.tracked.write(self._aligned_with_register(self.tracked.read()))
-        in_crisis = self.tracked.read().where("started IS NOT NULL")
-        log.info("%d patients resume in crisis", in_crisis.count())
+        """Check the register and restore the states, once for the whole run."""
+        ward = self.ward
+        self._pins.release()
+        with self._pins.owning():
+            self._register = pin(register(ward.profiles))
+            self._patients = self._register.where("reason IS NULL").drop("reason")
+            states = crisis_states.restore_states(ward.saved_states, self._patients, ward.started_at)
+            self._restored = pin(crisis_tracking.start_tracking(states))
+        in_crisis = self._restored.where("started IS NOT NULL")
+        log.info("%d patients are restored in crisis", in_crisis.count())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        tracked = self.tracked.read_before(batch_id)
-        if self.tracked.is_replay(batch_id):
-            tracked = pin(self._aligned_with_register(tracked))
-        self._follow(self._screen(batch, tracked), tracked, batch_id)
-
-    def _aligned_with_register(self, tracked: DataFrame) -> DataFrame:
-        """A state for each accepted patient: as an earlier run left it, else from the store."""
-        known = tracked.join(self._patients, "id_patient", "left_semi")
-        new = self._patients.join(tracked, "id_patient", "left_anti")
-        restored = crisis_states.restore_states(self.ward.saved_states, new, self.ward.started_at)
-        return known.unionByName(crisis_tracking.start_tracking(restored))
-
-    def _screen(self, batch: DataFrame, tracked: DataFrame) -> DataFrame:
-        """Each reading once, with the `reason` to hold it back, if any."""
-        standing = F.when(~F.col("is_tracked"), "patient").when(F.col("is_behind"), "behind")
+        states = self.crises.states_for(batch, batch_id, self._restored)
+        rows = self.crises.label(self._screen(batch), states, batch_id)
+        steps = (partial(self._remember, states), self._count, self._publish)
+        run_together(self.spark, (partial(step, rows, batch_id) for step in steps))
+
+    def close(self) -> None:
+        self._pins.release()
+        log.info("publisher stopped: %s", self.metrics.final_statistics())
+
+    def _screen(self, batch: DataFrame) -> DataFrame:
+        """Each reading once, with its `copies` and the `reason` to hold it back, if any."""
+        verdicts = self._register.selectExpr(
+            "id_patient", "true AS registered", "reason AS profile_reason"
+        )
+        standing = F.expr("nvl2(registered, nvl2(profile_reason, 'refused', NULL), 'unregistered')")
         return (
-            crisis_tracking.with_progress(batch.distinct(), tracked)
+            batch.groupBy(*self._READING_COLUMNS)
+            .agg(F.count("*").alias("copies"))
+            .join(verdicts, "id_patient", "left")
             .withColumn("reason", F.coalesce(unusable_reason(), standing))
-            .drop("is_tracked", "is_behind")
+            .drop("registered")
         )
 
-    def _follow(self, screened: DataFrame, tracked: DataFrame, batch_id: int) -> None:
-        admitted = screened.where("reason IS NULL").select(*self._READING_COLUMNS)
-        with spooled(label_crises(admitted, tracked)) as labelled:
-            steps = (partial(self._remember, tracked), self.metrics.update, self._publish)
-            run_together(self.spark, (partial(step, labelled, batch_id) for step in steps))
+    def _remember(self, states: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        self.crises.remember(rows, states, batch_id)
 
-    def _remember(self, tracked: DataFrame, labelled: DataFrame, batch_id: int) -> None:
-        self.tracked.write(crisis_tracking.advance(tracked, labelled), batch_id)
+    def _count(self, rows: DataFrame, batch_id: int) -> None:
+        self.metrics.update(rows.where("reason IS NULL"), batch_id)
 
-    def _publish(self, labelled: DataFrame, batch_id: int) -> None:
+    def _publish(self, rows: DataFrame, batch_id: int) -> None:
         """The meter only counts what would be sent."""
 
 
 class Publisher(PublisherMeter):
-    """Publishes patients and practitioners, then an Observation for every admissible reading.
+    """Publishes patients and practitioners, then one Observation for every admissible reading.
 
-    Other readings are held back with their reason. `store`, kept in the `states` folder, starts
-    as a copy of the saved states, and receives every change and, at an orderly stop, all states.
+    A reading is published however late it comes. Every other row is held back with its reason.
+    `store`, kept in the `states` folder, starts as a copy of the saved states, and receives every
+    change and, at an orderly stop, all states. Its entries expire by the latest reading's arrival.
     """
 
     _READING_COLUMNS = tuple(READING)
@@ -109,39 +116,46 @@ class Publisher(PublisherMeter):
     ) -> None:
         super().__init__(ward, sinks.metrics, progress)
         self.sinks = sinks
-        self.store = SnapshotTable(states or progress / "crisis-states", STATE_ENTRY)
+        self.store = StateStore(states or progress / "crisis-states")
 
     def open(self) -> None:
         super().open()
-        patients = publishing.patient_messages(self._patients, self.ward.started_at)
-        staff = publishing.practitioner_messages(self.ward.practitioners, self.ward.started_at)
+        ward = self.ward
+        patients = publishing.patient_messages(self._patients, ward.started_at)
+        staff = publishing.practitioner_messages(ward.practitioners, ward.started_at)
         writes = [
             partial(self.sinks.patients.write, patients),
             partial(self.sinks.practitioners.write, staff),
         ]
-        if not self.store.exists():
-            writes.append(partial(self.store.write, self.ward.saved_states))
+        if not self.store.changes.exists():
+            writes.append(partial(self.store.put, ward.saved_states, F.lit(ward.started_at)))
         run_together(self.spark, writes)
 
     def close(self) -> None:
-        last_arrival = F.timestamp_micros(F.lit(self.metrics.last_arrival_micros()).cast("bigint"))
-        now = F.greatest(last_arrival, F.lit(self.ward.started_at))
-        saves = crisis_states.as_entries(crisis_tracking.all_saves(self.tracked.read(), now))
-        self.store.write(crisis_states.put_entries(self.store.read(), saves))
-        log.info("publisher stopped: %s", self.metrics.final_statistics())
-
-    def _follow(self, screened: DataFrame, tracked: DataFrame, batch_id: int) -> None:
-        with spooled(screened) as kept:
-            held_back = kept.where("reason IS NOT NULL").withColumn("day", utc_day("received_at"))
-            hold_back = partial(self.sinks.held_back.write, held_back, batch_id)
-            run_together(self.spark, [partial(super()._follow, kept, tracked, batch_id), hold_back])
-
-    def _remember(self, tracked: DataFrame, labelled: DataFrame, batch_id: int) -> None:
-        super()._remember(tracked, labelled, batch_id)
-        saves = crisis_states.as_entries(crisis_tracking.last_saves(self.tracked.read()))
-        merged = crisis_states.put_entries(self.store.read_before(batch_id), saves)
-        self.store.write(merged, batch_id)
-
-    def _publish(self, labelled: DataFrame, batch_id: int) -> None:
-        built = publishing.with_observation(labelled, self._patients, self.ward.practitioners)
-        self.sinks.observations.write(publishing.observation_messages(built), batch_id)
+        followed = self.crises.tracked.read().join(self._patients, "id_patient", "left_semi")
+        states, now = crisis_tracking.latest(followed.unionByName(self._restored)), self.store.clock()
+        self.store.put(crisis_states.as_entries(crisis_tracking.all_saves(states, now)), now)
+        super().close()
+
+    def _remember(self, states: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        changed = self.crises.remember(rows, states, batch_id)
+        saves = crisis_states.as_entries(crisis_tracking.last_saves(changed))
+        self.store.put(saves, rows.agg(F.max("received_at")).scalar(), batch_id)
+
+    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+        admitted = rows.where("reason IS NULL")
+        built = publishing.with_observation(admitted, self._patients, self.ward.practitioners)
+        messages = publishing.observation_messages(built)
+        held_back = rows.withColumns(
+            {
+                "held_rows": F.expr("copies - int(reason IS NULL)"),
+                "reason": F.expr("nvl(reason, 'repeated')"),
+                "profile_reason": F.expr("IF(reason = 'refused', profile_reason, NULL)"),
+                "day": utc_day("received_at"),
+            }
+        )
+        writes = [
+            partial(self.sinks.observations.write, messages, batch_id),
+            partial(self.sinks.held_back.write, held_back.where("held_rows > 0"), batch_id),
+        ]
+        run_together(self.spark, writes)

@@ -8,9 +8,9 @@ from cuffline.ml.classifier import Classifier
 from cuffline.ml.features import record_features
 from cuffline.operators.observations import valid_records
 from cuffline.operators.trend import trend_history, with_trend
+from cuffline.sinks.changes import ChangeLog
 from cuffline.sinks.daily import DailyFolder
-from cuffline.sinks.snapshots import SnapshotTable
-from cuffline.storage import Location, spooled
+from cuffline.storage import Location, pin
 from cuffline.streaming.consumer import Annotate
 from cuffline.streaming.job import BatchwiseJob
 
@@ -34,17 +34,14 @@ class Scorer(BatchwiseJob):
         self.scored = DailyFolder(
             output, schemas.ORIGIN | schemas.LIGHT_RECORD | schemas.ANNOTATION
         )
-        self._history = SnapshotTable(progress / "trend-history", schemas.TREND_HISTORY)
+        self._history = ChangeLog(progress / "trend-history", schemas.TREND_HISTORY, trend_history)
         self._annotate = load_annotator(model_folder, progress)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history.read_before(batch_id)
         light = valid_records(batch).drop("observation_complete")
-        with spooled(with_trend(light, history)) as records:
-            run_together(
-                self.spark,
-                [
-                    lambda: self.scored.write(self._annotate(records), batch_id),
-                    lambda: self._history.write(trend_history(history, records), batch_id),
-                ],
-            )
+        records = pin(with_trend(light, self._history.read(before=batch_id)))
+        writes = [
+            lambda: self.scored.write(self._annotate(records), batch_id),
+            lambda: self._history.append(trend_history(records), batch_id),
+        ]
+        run_together(self.spark, writes)

@@ -2,24 +2,27 @@
 
 A window is written once, when the watermark passes it, and its state is then released. Windows
 still open when the job stops stay in the checkpoint, from where `read` takes them, so a stop
-neither hides them nor closes them early.
+neither hides them nor closes them early. A reading that comes behind the watermark can change no
+window any more; it is `set_aside` with the reason 'late'.
 """
 
+import logging
 from abc import abstractmethod
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from cuffline.functions.times import MICROS_PER_SECOND, MINUTE, seconds_between
+from cuffline.functions.times import MICROS_PER_SECOND, MINUTE, seconds_between, utc_day
 from cuffline.operators.readings import is_usable
 from cuffline.schemas import READING, Fields, ddl
-from cuffline.sinks.logs import AppendLog
+from cuffline.sinks.daily import DailyFolder
 from cuffline.storage import Location, empty
-from cuffline.streaming.job import StreamJob
+from cuffline.streaming.watermarks import WatermarkedJob
+
+log = logging.getLogger(__name__)
 
 
 def _each_reading_once(stream: DataFrame, clock: str, lateness: str) -> DataFrame:
@@ -38,22 +41,33 @@ def _each_reading_once(stream: DataFrame, clock: str, lateness: str) -> DataFram
     return thinned.withWatermark(clock, lateness).dropDuplicates(["reading_id", clock])
 
 
-class _WindowedJob(StreamJob):
+class _WindowedJob(WatermarkedJob):
     """Aggregates with counts, sums, minima and maxima only, so that a state equals its result."""
 
-    def __init__(self, output: Location, progress: Location, totals: Fields) -> None:
+    def __init__(self, output: Location, progress: Location, totals: Fields, start: str) -> None:
         super().__init__(progress)
-        self.finished = AppendLog(output, totals)
+        self.finished = DailyFolder(output / "windows", totals)
+        self.set_aside = DailyFolder(output / "set-aside", READING | {"reason": "string"})
+        self._start = start
+
+    def store(self, results: DataFrame, passed_over: DataFrame, batch_id: int) -> None:
+        self.finished.write(results.withColumn("day", utc_day(self._start)), batch_id)
+        if count := passed_over.count():
+            notes = {"reason": self._reason(), "day": utc_day("received_at")}
+            self.set_aside.write(passed_over.withColumns(notes), batch_id)
+            log.info("batch %d: %d readings set aside", batch_id, count)
 
     def open_windows(self) -> DataFrame:
-        checkpoint = self.progress / "checkpoint-windows"
-        if not (checkpoint / "commits").names(""):
+        if not (self.checkpoint / "commits").names(""):
             return empty(self.spark, self.finished.fields)
-        state = self.spark.read.format("statestore").load(checkpoint.path)
+        state = self.spark.read.format("statestore").load(self.checkpoint.path)
         return self._totals_of(state).select(*self.finished.fields)
 
     def _all_windows(self) -> DataFrame:
-        return self.finished.read().unionByName(self.open_windows())
+        return self.finished.read().drop("day").unionByName(self.open_windows())
+
+    def _reason(self) -> Column:
+        return F.lit("late")
 
     @abstractmethod
     def _totals_of(self, state: DataFrame) -> DataFrame:
@@ -68,8 +82,8 @@ class _WindowedJob(StreamJob):
 class PressureWindows(_WindowedJob):
     """Per-patient figures for each minute of measurement time.
 
-    Usable readings received more than `tolerance_seconds` before or after their measurement go to
-    `untimely` instead.
+    Usable readings received more than `tolerance_seconds` before or after their measurement are set
+    aside as 'untimely'.
     """
 
     TOTALS = {
@@ -80,19 +94,17 @@ class PressureWindows(_WindowedJob):
     }
 
     def __init__(self, output: Location, progress: Location, tolerance_seconds: int = 10 * MINUTE):
-        super().__init__(output / "windows", progress, self.TOTALS)
-        self._untimely = AppendLog(output / "untimely", READING)
+        super().__init__(output, progress, self.TOTALS, "window_start")
         self._tolerance = tolerance_seconds
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def results(self, stream: DataFrame) -> DataFrame:
         """One timely reading can be ahead by the tolerance and the next behind by as much, so the
-        watermark trails by just over twice the tolerance and never drops a timely reading."""
-        usable = stream.where(is_usable())
-        timely = F.abs(seconds_between("measured_at", "received_at")) <= self._tolerance
+        watermark trails by just over twice the tolerance and, in order of arrival, none is late."""
+        timely = stream.where(is_usable() & self._is_timely())
         needed = ("reading_id", "id_patient", "measured_at", "systolique", "diastolique")
         lateness = f"{2 * self._tolerance + 1} seconds"
-        windows = (
-            _each_reading_once(usable.where(timely).select(*needed), "measured_at", lateness)
+        return (
+            _each_reading_once(timely.select(*needed), "measured_at", lateness)
             .groupBy("id_patient", F.window("measured_at", "1 minute"))
             .agg(
                 F.count("*").alias("readings"),
@@ -103,10 +115,9 @@ class PressureWindows(_WindowedJob):
             )
             .withColumn("window_start", F.col("window.start"))
         )
-        return {
-            "windows": self.finished.writer(windows),
-            "untimely": self._untimely.writer(usable.where(~timely)),
-        }
+
+    def is_passed_over(self, watermark: Column) -> Column:
+        return is_usable() & (~self._is_timely() | (F.col("measured_at") <= watermark))
 
     def read(self) -> DataFrame:
         return self._all_windows().selectExpr(
@@ -119,8 +130,11 @@ class PressureWindows(_WindowedJob):
             "min_dia",
         )
 
-    def untimely(self) -> DataFrame:
-        return self._untimely.read().distinct()
+    def _is_timely(self) -> Column:
+        return F.abs(seconds_between("measured_at", "received_at")) <= self._tolerance
+
+    def _reason(self) -> Column:
+        return F.when(self._is_timely(), "late").otherwise("untimely")
 
     def _totals_of(self, state: DataFrame) -> DataFrame:
         _, _, *totals = self.TOTALS.items()
@@ -145,22 +159,19 @@ class MonitoringSessions(_WindowedJob):
         gap_seconds: int = MINUTE,
         lateness: str = "1 minute",
     ) -> None:
-        super().__init__(output, progress, self.TOTALS)
+        super().__init__(output, progress, self.TOTALS, "first_at")
         self._gap_seconds = gap_seconds
         self._lateness = lateness
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def results(self, stream: DataFrame) -> DataFrame:
         """Tasks merge their own readings first, so a hot patient is shuffled as sessions.
 
         Spark joins sessions that merely touch, hence a gap shorter by one microsecond.
         """
-        self.spark.conf.set(
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"
-        )
         gap = f"{self._gap_seconds * MICROS_PER_SECOND - 1} microseconds"
         systolic = F.when(is_usable(), F.col("systolique")).alias("systolique")
         readings = stream.select("reading_id", "id_patient", "received_at", systolic)
-        sessions = (
+        return (
             _each_reading_once(readings, "received_at", self._lateness)
             .groupBy("id_patient", F.session_window("received_at", gap))
             .agg(
@@ -172,7 +183,9 @@ class MonitoringSessions(_WindowedJob):
                 F.max("systolique").alias("max_sys"),
             )
         )
-        return {"windows": self.finished.writer(sessions)}
+
+    def is_passed_over(self, watermark: Column) -> Column:
+        return F.col("received_at") <= watermark
 
     def read(self) -> DataFrame:
         return self._all_windows().selectExpr(
