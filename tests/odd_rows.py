@@ -43,6 +43,7 @@ def odd_tables(seed: int = 7) -> dict[str, tuple[list[dict], schemas.Fields]]:
         "practitioners": (_staff(), schemas.PRACTITIONER),
         "crisis_states": (_states(), schemas.STATE_ENTRY),
         "consumer_commits": (_commits(), schemas.COMMIT),
+        "sink_outages": ([], schemas.OUTAGE),
     }
 
 

@@ -4,10 +4,11 @@ import json
 import shutil
 
 from cuffline import cli, schemas
+from cuffline.backfill import backfill
 from cuffline.sinks import topics
 from cuffline.sinks.layout import ConsumerSinks
 from cuffline.streaming.monitors import StatusBoard
-from tests.builders import frame, reading, rows_of
+from tests.builders import extension, frame, message, observation, reading, rows_of
 
 
 def test_train_publish_and_consume(spark, data_root, folder, tmp_path, capsys):
@@ -55,6 +56,21 @@ def test_a_backfill_keeps_to_its_days(spark, data_root, folder):
     assert set(rows_of(validated, "string(day)")) == {("2026-03-07",)}
 
 
+def test_the_dashboard_is_served_from_existing_sinks(spark, folder, capsys):
+    name = [extension("patient-nom", valueString="Zed")]
+    values = [observation((185, 95), extension=name), observation((150, 95), "p2", id="o2")]
+    messages = [message(n, value) for n, value in enumerate([*values, observation(id="o3")])]
+    backfill(frame(spark, messages, schemas.MESSAGE), folder / "sinks")
+    stored, output = f"--sinks={folder / 'sinks'}", (folder / "panels").path
+    cli.main(["compact", stored, "--first-day=2026-02-23", "--last-day=2026-02-23"], spark)
+    cli.main(["recover", stored], spark)
+    cli.main(["dashboard", stored, "--patient=p1", "--output", output], spark)
+    panels = rows_of(spark.read.parquet(output), "panel", "id", "systolic", "normal", "abnormal")
+    assert panels == [("alerts", "o1", 185.0, None, None), ("hours", None, 147.5, 1, 1)]
+    cli.main(["search", "zed", stored], spark)
+    assert "p1" in capsys.readouterr().out
+
+
 def test_a_watch_follows_a_folder(spark, folder):
     frame(spark, [reading(1, 0)], schemas.READING).write.parquet((folder / "source").path)
     paths = [f"--{name}={folder / name}" for name in ("source", "output", "progress")]

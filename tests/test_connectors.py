@@ -5,14 +5,39 @@ import json
 import urllib.error
 import urllib.request
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from cuffline import schemas
-from cuffline.operators import routing
-from cuffline.sinks.elasticsearch import ElasticsearchIndex, bulk_documents
+from cuffline.sinks import bulk, topics
+from cuffline.sinks.elasticsearch import ElasticsearchIndex
+from cuffline.sinks.layout import ConsumerSinks
 from cuffline.sinks.topics import KafkaTopic, kafka_records
 from cuffline.sources.streams import as_messages
+from cuffline.streaming.consumer import Consumer
 from tests.builders import frame, message, observation, rows_of
 
 
+def stand_in_cluster(statuses: dict[str, int], log: str) -> bulk.Endpoint:
+    """Answers bulks with a status by document id, and appends the accepted lines to a file."""
+
+    class Cluster(bulk.Endpoint):
+        def request(self, method, path, body=None):
+            lines, items = body.decode().splitlines() if method == "POST" else [], []
+            for action, source in zip(lines[::2], lines[1::2]):
+                status = statuses.get(json.loads(action)["index"]["_id"])
+                error = status and {"type": "some_exception", "reason": "made up"}
+                items.append({"index": {"status": status or 201, "error": error}})
+                if not status:
+                    with open(log, "a") as accepted:
+                        accepted.write(f"[{action}, {source}]\n")
+            return json.dumps({"items": items}).encode()
+
+    return Cluster("http://search.example")
+
+
 def test_kafka_rows_become_messages_even_if_not_utf8(spark):
     rows = spark.sql(
         "SELECT binary('k') key, value, 't' topic, 0 partition, bigint(n) offset, now() timestamp"
@@ -31,13 +56,45 @@ def test_kafka_records_carry_their_origin(spark):
     assert KafkaTopic("broker.example:9092", "alerts").options["kafka.acks"] == "all"
 
 
-def test_a_bulk_holds_one_version_of_each_document(spark):
-    rows = [message(offset, observation((150 + offset, 95))) for offset in range(3)]
-    documents = routing.index_documents(routing.route(frame(spark, rows, schemas.MESSAGE)))
-    bulk = bulk_documents(documents)
-    assert rows_of(bulk, "index_name", "id", "lecture_pa") == [
-        ("observations-2026.02.23", "o1", "152/95")
-    ]
+def test_a_hot_key_goes_to_kafka_in_order_and_in_bounded_turns(spark, monkeypatch):
+    sends = []
+
+    def save(writer, format, mode, **options):
+        assert (format, options["kafka.enable.idempotence"]) == ("kafka", "true")
+        sends.append(writer._df.withColumn("task", F.spark_partition_id()).collect())
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    keys = ["hot", "hot", "cold", None] * 15 + ["hot"] * 50
+    rows = [message(n, str(n), key=key) for n, key in enumerate(keys)]
+    topic = KafkaTopic("broker.example:9092", topics.RAW, per_send=20)
+    topic.write(frame(spark, rows[::-1], schemas.MESSAGE).repartition(3))
+
+    hot = [[record for record in send if record.key == "hot"] for send in sends]
+    assert [(len(turn), len({record.task for record in turn})) for turn in hot] == [(20, 1)] * 4
+    assert [int(r.value) for turn in hot for r in turn] == [n for n in range(110) if keys[n] == "hot"]
+    assert sorted(int(record.value) for send in sends for record in send) == list(range(110))
+
+
+def test_a_refused_document_blocks_no_other_and_is_counted(spark, folder, tmp_path):
+    ids = ["o1", "o1", "refused", "outdated", "x" * 513]
+    rows = [message(n, observation((150 + n, 95), id=name)) for n, name in enumerate(ids)]
+    cluster = stand_in_cluster({"refused": 400, "outdated": 409}, str(tmp_path / "accepted"))
+    sinks = ConsumerSinks.under(folder / "sinks", index=ElasticsearchIndex(cluster))
+    consumer = Consumer(sinks, folder / "progress")
+    consumer.replay(frame(spark, rows, schemas.MESSAGE), F.lit(0))
+
+    [(action, source)] = map(json.loads, (tmp_path / "accepted").read_text().splitlines())
+    assert (action["index"]["_index"], source["lecture_pa"]) == ("observations-2026.02.23", "151/95")
+    rejects = rows_of(sinks.index_rejects.read(), "msg_offset", "failed_field")
+    assert rejects == [(2, "some_exception: made up"), (4, "id")]
+    totals = consumer.metrics.final_statistics()
+    assert (totals["indexes_bulk"], totals["indexes_failed"], totals["retries"]) == (3, 2, 0)
+
+
+def test_an_overloaded_cluster_fails_the_write_and_refuses_nothing(tmp_path):
+    batch = pa.record_batch({"id": ["a"], "action": ['{"index": {"_id": "a"}}\n{}\n']})
+    with pytest.raises(OSError, match="429"):
+        list(bulk.send(stand_in_cluster({"a": 429}, str(tmp_path / "accepted")), [batch]))
 
 
 def test_the_template_is_installed_only_if_absent(monkeypatch):
@@ -51,7 +108,7 @@ def test_the_template_is_installed_only_if_absent(monkeypatch):
         return io.BytesIO()
 
     monkeypatch.setattr(urllib.request, "urlopen", cluster)
-    index = ElasticsearchIndex("http://search.example")
+    index = ElasticsearchIndex(bulk.Endpoint("http://search.example"))
     index.declare()
     index.declare()
     [template] = installed

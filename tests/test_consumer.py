@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import threading
+import time
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,16 +13,20 @@ from pyspark.sql import functions as F
 from cuffline import schemas
 from cuffline.backfill import backfill
 from cuffline.operators import offsets
-from cuffline.plans.consumer import route_through_sink_outage
-from cuffline.reports import deliveries
+from cuffline.recovery import recover
+from cuffline.reports import deliveries, traffic
+from cuffline.sinks.daily import DailyFolder
+from cuffline.sinks.index import DailyIndex
 from cuffline.sinks.layout import ConsumerSinks
+from cuffline.sources import tables
 from cuffline.sources.replay import Replay
 from cuffline.storage import Location
 from cuffline.streaming.consumer import Consumer, ResumingConsumer
 from cuffline.streaming.delivery import Courier, DeliveryPolicy
-from cuffline.streaming.drill import SinkOutage, with_outages
+from cuffline.streaming.drill import rehearse
 from tests.builders import DAY, at, frame, message, observation, rows_of
 from tests.comparison import run_sql
+from tests.outages import with_outages
 
 MESSAGES = [
     message(0, observation((110, 70), id="a")),
@@ -53,7 +60,7 @@ class CrashingConsumer(Consumer):
 
     def write_batch(self, batch, batch_id):
         super().write_batch(batch, batch_id)
-        raise SinkOutage("crash")
+        raise OSError("crash")
 
 
 def entries(sinks: ConsumerSinks) -> list[tuple]:
@@ -104,6 +111,41 @@ def test_topics_carry_exactly_their_declared_fields(streamed):
         assert list(json.loads(topic.read().first().msg_value)) == list(fields)
 
 
+def test_the_commit_log_tells_the_lag(spark, streamed, messages):
+    log = tables.read_parquet(spark, (streamed / "sinks" / "commits").path, schemas.COMMIT)
+    assert rows_of(log, "group_id", "msg_offset") == [("router", 3), ("router", 5)]
+    assert rows_of(traffic.consumer_lag(messages, log), "committed_offset", "pending") == [(5, 0)]
+
+
+def test_one_small_batch_reaches_the_stored_index_without_a_stop(messages, folder):
+    replay = Replay(messages, folder / "source", F.lit(0))
+    replay.deliver(0)
+    Consumer(ConsumerSinks.under(folder / "sinks"), folder / "progress").process(replay.stream)
+    assert rows_of(DailyIndex(folder / "sinks" / "index").read(), "msg_offset") == [(4,)]
+
+
+def test_a_backfill_notices_that_an_earlier_day_has_grown(spark, folder):
+    pressures = [110] * 3 + [170] * 3
+    rows = [message(n, observation((value, 70), id=f"o{n}")) for n, value in enumerate(pressures)]
+    rows.append(message(6, observation((140, 70)), DAY))
+    backfill(frame(spark, rows[:3], schemas.MESSAGE), folder)
+    sinks = backfill(frame(spark, rows, schemas.MESSAGE), folder, SECOND_DAY)
+    assert ("validated", 6, "DIMINUE") in entries(sinks)
+
+
+def test_a_rerun_takes_no_more_jobs_for_more_days(spark, folder):
+    def jobs_of_a_rerun(days: int) -> int:
+        rows = [message(n, observation(id=f"o{n}"), n % days * DAY) for n in range(12)]
+        arguments = frame(spark, rows, schemas.MESSAGE), folder / str(days)
+        backfill(*arguments)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"rerun-{days}")
+        backfill(*arguments)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rerun-{days}"))
+
+    assert 7 < jobs_of_a_rerun(12) <= jobs_of_a_rerun(1) + 2
+
+
 def test_backfilling_a_streamed_day_changes_nothing(streamed, messages):
     assert entries(backfill(messages, streamed / "sinks", SECOND_DAY, SECOND_DAY)) == ENTRIES
 
@@ -125,7 +167,7 @@ def test_new_positions_leave_nothing_for_a_second_restart(spark, messages, folde
     ending_in_a_reject = messages.where("msg_offset <= 2")
     consumer.replay(ending_in_a_reject, F.lit(0))
     assert entries(consumer.sinks) == [("dead_letters", 2, None)]
-    reached = offsets.positions(commits.unionByName(consumer.positions.read()))
+    reached = offsets.positions(commits.unionByName(consumer.sinks.commits.read().drop("day")))
     own = reached.where("group_id = 'router'")
     assert offsets.after_positions(ending_in_a_reject, own).isEmpty()
 
@@ -145,31 +187,95 @@ def test_documents_are_held_while_the_index_is_down(messages, folder):
     ]
     totals = consumer.metrics.final_statistics()
     assert (totals["retries"], totals["dlq"], sinks.archive.read().count()) == (8, 3, 2)
-    assert sinks.index.target.read().isEmpty()
+    assert [totals[name] for name in ("valides", "alertes", "indexes_bulk")] == [5, 0, 0]
+    assert sinks.index.read().isEmpty()
 
-    Consumer(sinks, folder / "progress").close()
-    assert rows_of(sinks.index.target.read(), "msg_offset") == [(4,)]
+    successor = Consumer(sinks, folder / "progress")
+    successor.open()
+    successor.close()
+    assert rows_of(sinks.index.read(), "msg_offset") == [(4,)]
+    assert successor.metrics.final_statistics()["indexes_bulk"] == 2
 
 
-def test_the_drill_only_moves_alerts_to_the_dead_letters(spark, data_root):
+def test_an_idle_consumer_flushes_held_documents_by_the_clock(messages, folder):
+    sinks = ConsumerSinks.under(folder / "sinks")
+    policy = DeliveryPolicy(first_wait_seconds=0, keep_running=True)
+    consumer = Consumer(with_outages(sinks, index={1, 2, 3}), folder / "progress", policy)
+    replay = Replay(messages, folder / "source", F.lit(0))
+    replay.deliver(0)
+    running = threading.Thread(target=consumer.process, args=(replay.stream, 0.5))
+    running.start()
+    deadline = time.monotonic() + 180
+    while not sinks.index_rejects.days() and time.monotonic() < deadline:
+        time.sleep(0.5)
+    consumer.stop_requested.set()
+    running.join()
+    assert entries(sinks) == ENTRIES
+
+
+def test_an_interrupted_and_repeated_recovery_restores_every_sink(spark, messages, folder):
+    reported = [
+        ("validated", 0, 3.5),
+        ("archive", 1, 2),
+        ("archive", 2, 4.5),
+        ("alerts", DAY + 2, DAY + 6),
+        ("Alerts", 0, 2 * DAY),
+        ("index", DAY + 2, 2 * DAY),
+        ("index", DAY + 1, DAY),
+    ]
+    rows = [dict(zip(schemas.OUTAGE, (sink, at(start), at(end)))) for sink, start, end in reported]
+    rehearse(messages, frame(spark, rows, schemas.OUTAGE), folder / "sinks", folder / "progress")
+    left = set(entries(ConsumerSinks.under(folder / "sinks")))
+    assert {entry[:2] for entry in set(ENTRIES) - left} == {
+        *(("validated", 0), ("archive", 1), ("alerts", 4), ("index", 4), ("index_rejects", 5))
+    }
+    assert {entry[:2] for entry in left - set(ENTRIES)} == {
+        *(("dead_letters", offset) for offset in (0, 1, 4)),
+        *(("index", 3), ("held", 4), ("held", 5)),
+    }
+
+    def crash_before_settling(sink, *arguments, write=DailyFolder.write):
+        if sink.fields == schemas.ORIGIN:
+            raise OSError("crash")
+        write(sink, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(DailyFolder, "write", crash_before_settling)
+        recover(folder / "sinks")
+    for _ in range(2):
+        assert entries(recover(folder / "sinks")) == ENTRIES
+
+
+def test_after_a_drill_each_counter_is_what_its_sink_took(spark, data_root, folder):
     data_dir, key = str(data_root / "sf0.001"), ("sink", *schemas.ORIGIN)
-    usual = {
-        tuple(row.values())
-        for row in run_sql("route_observations_stream", data_dir).select(key).to_pylist()
+    messages = tables.observation_messages(spark, data_dir)
+    consumer = rehearse(messages, tables.outages(spark, data_dir), folder / "sinks", folder / "run")
+    sinks, totals = ConsumerSinks.under(folder / "sinks"), consumer.metrics.final_statistics()
+    drilled = rows_of(deliveries.sink_entries(sinks), *key)
+    held = Counter(sink for sink, *_ in drilled)
+    taken = {
+        "valides": held["validated"],
+        "alertes": held["alerts"],
+        "archives_normal": held["archive"],
+        "indexes_bulk": sinks.index.versions.read().count(),
+        "indexes_failed": held["index_rejects"],
+        "dlq": held["dead_letters"],
     }
-    drilled = rows_of(route_through_sink_outage(spark, data_dir), *key)
-    missing, extra = usual - set(drilled), set(drilled) - usual
-    assert len(drilled) == len(usual)
-    assert {entry[0] for entry in missing} == {"alerts"}
-    assert extra == {("dead_letters", *entry[1:]) for entry in missing}
+    assert {name: totals[name] for name in taken} == taken
+    assert set(rows_of(deliveries.reconcile(messages, sinks), "lost", "doubled")) == {(0, 0)}
+
+    usual = run_sql("route_observations_stream", data_dir).select(key).to_pylist()
+    missing = {tuple(row.values()) for row in usual} - set(drilled)
+    waiting = {tuple(origin) for sink, *origin in drilled if sink in ("held", "dead_letters")}
+    assert missing and {entry[1:] for entry in missing} <= waiting
 
 
 def test_waits_double_and_the_last_failure_ends_the_job():
     def write():
-        raise SinkOutage("down")
+        raise OSError("down")
 
     waits = []
-    courier = Courier(DeliveryPolicy(), waits.append)
-    with pytest.raises(SinkOutage):
+    courier = Courier(DeliveryPolicy(sleep=waits.append))
+    with pytest.raises(OSError):
         courier.attempt("sink", write)
     assert (waits, courier.take_retries(), courier.take_retries()) == ([1.0, 2.0], 2, 0)

@@ -1,9 +1,12 @@
 """No payload may stop a job or vanish. All payloads here are made up for the test."""
 
+import json
+
 import pytest
 
 from cuffline import schemas
 from cuffline.backfill import backfill
+from cuffline.operators import routing
 from cuffline.operators.observations import inspect_messages
 from cuffline.reports.traffic import message_shapes
 from cuffline.storage import pin
@@ -65,3 +68,19 @@ def test_each_payload_ends_up_whole_as_a_record_or_a_dead_letter(messages, folde
 def test_the_shapes_of_all_payloads_can_be_told(messages):
     shapes = message_shapes(inspect_messages(messages)).where("member = 'note'")
     assert rows_of(shapes, "json_type") == [("array",), ("number",), ("object",), ("string",)]
+
+
+@pytest.mark.parametrize(
+    ("member", "limit"),
+    [
+        pytest.param('"a":' + "[" * 1100 + "]" * 1100, "999 levels", id="deep"),
+        pytest.param('"a":' + "9" * 1001, "1000 digits", id="number"),
+        pytest.param(f'"{"n" * 60_000}":1', "50,000 characters", id="name"),
+        pytest.param(f'"a":"{"s" * 21_000_000}"', "20 million characters", id="string"),
+        pytest.param('"a"', "exactly one JSON value", id="malformed"),
+    ],
+)
+def test_a_letter_names_the_parser_limit_that_its_payload_exceeds(spark, member, limit):
+    messages = frame(spark, [message(0, f"{observation()[:-1]},{member}}}")], schemas.MESSAGE)
+    letter = routing.dead_letter_messages(routing.judge(messages)).first()
+    assert json.loads(letter.msg_value)["raison"].endswith(limit)

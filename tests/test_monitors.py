@@ -6,7 +6,9 @@ import threading
 from pyspark.sql import functions as F
 
 from cuffline import schemas
-from cuffline.sources.replay import Replay
+from cuffline.operators.sequences import arrival_part
+from cuffline.session import STREAM_SETTINGS
+from cuffline.sources.replay import Replay, delivery_count
 from cuffline.streaming.directory import DirectoryKeeper
 from cuffline.streaming.job import BatchwiseJob
 from cuffline.streaming.monitors import CrisisWatch, Deduplicator, StatusBoard
@@ -32,7 +34,17 @@ def test_crisis_watch_ignores_repeats_and_releases_silent_patients(folder):
     late = [early[-1], reading(4, DAY + 1, HIGH)]
     watch = feed(CrisisWatch, folder, schemas.READING, early, late)
     assert rows_of(watch.events.read(), "reading_id", "event") == [(4, "START")]
-    assert rows_of(watch.tracked.read(), "id_patient") == [("p1",)]
+    assert rows_of(watch.crises.tracked.read(), "id_patient") == [("p1",)]
+
+
+def test_late_readings_still_start_their_crisis_once(folder):
+    gone = [reading(n, n, HIGH, "forgotten") for n in (11, 12, 13)]
+    first = [*gone, reading(8, 2 * DAY, HIGH), reading(9, 2 * DAY + 1, HIGH)]
+    late = [reading(n, 2 * DAY - 100 + n, HIGH) for n in (1, 2, 3)]
+    last = [*gone, *late, reading(10, 2 * DAY + 2, HIGH)]
+    watch = feed(CrisisWatch, folder, schemas.READING, first, late, last)
+    assert rows_of(watch.events.read(), "reading_id", "event") == [(n, "START") for n in (3, 10, 13)]
+    assert rows_of(watch.crises.late_readings(), "reading_id") == [(1,), (2,), (3,)]
 
 
 def test_an_older_measurement_replaces_no_status(folder):
@@ -71,10 +83,38 @@ def test_the_deduplicator_remembers_ids_only_for_their_day(spark, folder):
     second = [message(3, observation((120, 70))), message(4, observation(), 2 * DAY)]
     job = feed(Deduplicator, folder, schemas.MESSAGE, first, second)
     assert rows_of(job.kept.read(), "msg_offset") == [(1,), (4,)]
-    state = spark.read.format("statestore").load((job.progress / "checkpoint-main").path)
+    state = spark.read.format("statestore").load(job.checkpoint.path)
     assert state.count() == 1
 
 
+def test_a_lagging_partition_loses_no_new_id_of_a_released_day(folder):
+    first = [message(0, observation(id="known"), DAY - 9), message(1, observation(), DAY + 7200)]
+    second = [message(2, observation(id="just in time"), DAY - 8, partition=1)]
+    names = ("known", "just in time", "new", "new")
+    third = [message(n, observation(id=name), DAY - 7, 1) for n, name in enumerate(names, 3)]
+    fourth = [message(7, observation(id="new"), DAY - 6, partition=1)]
+    job = feed(Deduplicator, folder, schemas.MESSAGE, first, second, third, fourth)
+    assert rows_of(job.kept.read(), "msg_offset") == [(0,), (1,), (2,), (5,)]
+
+
+def test_each_reading_is_in_a_session_or_set_aside(spark, folder):
+    behind = [reading(n, 1000 - lag, patient=f"p{n}") for n, lag in ((2, 100), (3, 60), (4, 59.999))]
+    job = feed(MonitoringSessions, folder, schemas.READING, [reading(1, 1000)], behind)
+    assert rows_of(job.read(), "id_patient") == [("p1",), ("p4",)]
+    assert rows_of(job.set_aside.read(), "id_patient", "reason") == [("p2", "late"), ("p3", "late")]
+
+    assert "RocksDB" in (job.checkpoint / "offsets" / "0").read_text()
+    assert not any(spark.conf.get(name, None) for name in STREAM_SETTINGS)
+
+
+def test_deliveries_are_bounded_and_follow_one_another(spark):
+    rows = spark.range(5000).selectExpr("id", "timestamp_seconds(id * id) AS received_at")
+    parts = rows.groupBy(arrival_part(rows, delivery_count(rows, 100)).alias("part"))
+    found = rows_of(parts.agg(F.min("id"), F.count("*")))
+    assert len(found) == 50 and max(size for *_, size in found) <= 103
+    assert all(start + size == after[1] for (_, start, size), after in zip(found, found[1:]))
+
+
 def test_the_latest_timely_reading_still_reaches_its_window(folder):
     ahead, behind = reading(2, 600, measured_at=at(1200)), reading(
         3, 600, (130, 60), measured_at=at(0)
@@ -92,7 +132,7 @@ def test_the_latest_timely_reading_still_reaches_its_window(folder):
         (at(1200), 1, 110.0, 70),
         (at(9000), 1, 110.0, 70),
     ]
-    assert rows_of(job.untimely(), "reading_id") == [(4,)]
+    assert rows_of(job.set_aside.read(), "reading_id", "reason") == [(4, "untimely")]
     assert rows_of(job.open_windows(), "window_start") == [(at(9000),)]
 
 

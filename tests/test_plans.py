@@ -18,6 +18,7 @@ PARTLY_STATED = {
     "build_observations": "observation_contents",
     "publish_readings_stream": "published_readings",
     "crisis_early_warning": "early_warning_labels",
+    "recover_from_outage": "route_observations_stream",
 }
 STATEMENTS = {name: name for name in PLANS if sql.has_statement(name)} | PARTLY_STATED
 

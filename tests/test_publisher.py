@@ -1,7 +1,9 @@
 """The publisher's documents, and its state through a crash and a stop."""
 
 import json
+import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,9 +14,11 @@ from cuffline.operators.observations import inspect_messages
 from cuffline.plans.publisher import build_observations
 from cuffline.sinks.layout import PublisherSinks
 from cuffline.sources.replay import Replay
+from cuffline.sources.streams import folder_stream
 from cuffline.storage import Location
 from cuffline.streaming.publisher import Publisher, Ward
-from tests.builders import START, at, frame, profile, reading, rows_of, saved_state
+from tests.builders import DAY, START, at, frame, profile, reading, rows_of, saved_state
+from tests.comparison import run_sql
 
 HIGH = (190, 100)
 
@@ -94,7 +98,7 @@ def test_each_admissible_reading_is_published_once(publisher):
         ("obs-7", "p2", False, None),
     ]
     held_back = rows_of(publisher.sinks.held_back.read(), "reading_id", "reason")
-    assert held_back == [(2, "missing"), (3, "patient"), (4, "behind")]
+    assert held_back == [(2, "missing"), (3, "refused"), (4, "repeated")]
     assert list(publisher.metrics.final_statistics().values())[:3] == [5, 1, 1]
 
 
@@ -123,6 +127,50 @@ def test_states_are_saved_as_they_change_and_at_stop(publisher):
     ]
 
 
+def test_unordered_files_are_published_completely_and_once(spark, data_root, folder, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    readings = pq.read_table(f"{data_dir}/bp_readings.parquet")
+    order = random.Random(0).sample(range(len(readings)), len(readings))
+    (tmp_path / "inbox").mkdir()
+    for part in range(3):
+        pq.write_table(readings.take(order[part::3]), tmp_path / "inbox" / f"{part}.parquet")
+    sinks = PublisherSinks.under(folder / "sinks")
+    stream = folder_stream(spark, str(tmp_path / "inbox"), schemas.READING, maxFilesPerTrigger="1")
+    Publisher(Ward.load(spark, data_dir, START), sinks, folder / "progress").run(stream)
+
+    expected = sorted(zip(run_sql("published_readings", data_dir)["id"].to_pylist()))
+    assert rows_of(sinks.observations.read(), "'obs-' || msg_offset") == expected
+    assert rows_of(sinks.held_back.read(), "sum(held_rows)") == [(len(readings) - len(expected),)]
+
+
+def test_a_batch_writes_only_its_own_patients_and_lets_the_store_expire(spark, folder):
+    patients = [f"p{n}" for n in range(1, 41)]
+    ward = Ward(
+        frame(spark, map(profile, patients), schemas.PROFILE),
+        frame(spark, [], schemas.PRACTITIONER),
+        frame(
+            spark,
+            [saved_state(p, -n, compteur_mesures_anormales=2) for n, p in enumerate(patients)],
+            schemas.STATE_ENTRY,
+        ),
+        START,
+    )
+    publisher = Publisher(ward, PublisherSinks.under(folder / "sinks"), folder / "progress")
+    rows = [reading(1, 1), reading(2, DAY - 2, (0, 0)), reading(3, DAY + 1, HIGH, "p9")]
+    alive = [
+        rows_of(publisher.store.read(), "substr(state_key, 14)", "state_json LIKE '%true%'")
+        for _ in publisher.replay_in_steps(frame(spark, rows, schemas.READING), [at(DAY)])
+    ]
+    assert alive == [[("p1", False), ("p2", False)], [("p9", True)]]
+    assert publisher.store.read().count() == 40
+
+    def rows_written(log) -> list[tuple]:
+        return rows_of(spark.read.parquet(log.location.path).groupBy("version").count())
+
+    assert rows_written(publisher.crises.tracked) == [(1, 1), (2, 1)]
+    assert rows_written(publisher.store.changes) == [(1, 41), (2, 2), (3, 2), (4, 41)]
+
+
 def test_extraction_returns_what_went_into_a_document(spark, data_root):
     built = build_observations(spark, str(data_root / "sf0.001"))
     sources = {

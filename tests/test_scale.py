@@ -1,17 +1,21 @@
 """Properties of the physical plans that matter on a cluster, with one patient holding all rows."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuffline import schemas
 from cuffline.ml.features import risk_features
-from cuffline.operators import crises, publishing
+from cuffline.operators import crises, publishing, routing
 from cuffline.operators.readings import classified_readings
 from cuffline.operators.register import accepted_patients
 from cuffline.operators.sequences import SLICE_SETTING
 from cuffline.plans.readings import adjust_for_stress
 from cuffline.reports.physiology import with_resting_pressure
+from cuffline.session import overridden
+from cuffline.sources import tables
 from cuffline.storage import pin
 from tests.builders import frame, profile, rows_of
 
@@ -64,9 +68,31 @@ def test_one_patients_sequence_is_spread_over_the_tasks(hot, operator):
 
 def test_the_crisis_passes_share_one_shuffle_of_the_readings(hot, capsys):
     plan = executed_plan(crises.crisis_events(hot, "id_praticien"), capsys)
-    [reused] = [line for line in plan.splitlines() if "ReusedExchange" in line]
-    assert "slice" in reused
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert len(reused) == 2 and all("slice" in line for line in reused)
     assert plan.count("FileScan") == 1
+    assert not any("MapInArrow" in line and "id_praticien" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("counter", [7, -2, -30_000])
+def test_a_patient_restored_with_an_odd_counter_is_spread_too(spark, hot, counter):
+    carried = frame(spark, [{"id_patient": "p1", "counter": counter}], crises.CARRIED_STATE)
+    labelled = crises.label_crises(hot.withColumn("systolique", F.lit(190)), carried)
+    starts = F.min(F.when(F.col("event") == "START", F.col("reading_id")))
+    tasks = labelled.groupBy(F.spark_partition_id()).agg(F.count("*"), starts).collect()
+    assert max(load for _, load, _ in tasks) < ROWS / 4
+    assert min(start for *_, start in tasks if start is not None) == max(2 - counter, 0)
+
+
+def test_raw_documents_are_parsed_once_and_shuffled_once(spark, hot, data_root, capsys):
+    routed = routing.route(tables.observation_messages(spark, str(data_root / "sf0.001")))
+    assert executed_plan(routed, capsys).count("FileScan") == 1
+    with overridden(spark, {"spark.sql.debug.maxToStringFields": "999"}):
+        routed.explain("formatted")
+    tree, _, details = capsys.readouterr().out.partition("== Initial Plan ==")
+    numbers = re.findall(r" Exchange \((\d+)\)", tree)
+    inputs = [re.search(rf"\({number}\) Exchange\n(.*)", details)[1] for number in numbers]
+    assert sum("observation_complete" in columns for columns in inputs) == 1
 
 
 def test_skew_handling_never_tears_a_slice_apart(spark, hot):

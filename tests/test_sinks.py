@@ -6,13 +6,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuffline import schemas, storage
+from cuffline.concurrency import run_together
 from cuffline.operators import routing
+from cuffline.operators.sequences import last_per_key
+from cuffline.sinks.changes import ChangeLog
 from cuffline.sinks.daily import DailyFolder
-from cuffline.sinks.index import BufferedIndex, DailyIndex
+from cuffline.sinks.index import DailyIndex
 from cuffline.sinks.layout import open_archive
-from cuffline.sinks.snapshots import SnapshotTable
 from tests.builders import DAY, extension, frame, message, observation, rows_of
 
 FIRST, SECOND, THIRD = (dt.date(2026, 2, day) for day in (23, 24, 25))
@@ -74,10 +77,10 @@ def test_archive_lines_survive_the_round_trip(routed, folder):
 def test_the_last_arrival_wins_in_the_index_whatever_the_order_of_loads(routed, folder):
     index = DailyIndex(folder / "index")
     index.declare()
-    index.upsert(documents(routed, 0, 3))
+    index.write(documents(routed, 0, 3), 0)
     untouched = files_in(index.location / f"day={SECOND}")
-    index.upsert(documents(routed, 2))
-    index.upsert(documents(routed, 0, 1))
+    index.write(documents(routed, 2), 1)
+    index.write(documents(routed, 0, 1), 2)
     assert rows_of(index.read(), "day", "id", "msg_offset") == [
         (FIRST, "A", 1),
         (FIRST, "a", 2),
@@ -86,19 +89,25 @@ def test_the_last_arrival_wins_in_the_index_whatever_the_order_of_loads(routed,
     assert files_in(index.location / f"day={SECOND}") == untouched
 
 
-def test_a_merge_that_dies_half_way_loses_no_document(routed, folder, monkeypatch):
-    def write_too_little(files, rows):
-        monkeypatch.undo()
-        files.write(rows.where("id = 'a'"))
-        raise OSError("crash")
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_crash_in_mid_swap_leaves_a_whole_day_readable(spark, folder, monkeypatch, renames):
+    move, done = storage.Location.move_to, []
 
-    index = DailyIndex(folder / "index")
-    index.upsert(documents(routed, 0, 1))
-    monkeypatch.setattr(DailyFolder, "write", write_too_little)
+    def move_until_the_crash(source, target):
+        if len(done) == renames:
+            raise OSError("crash")
+        done.append(move(source, target))
+
+    sink = DailyFolder(folder / "sink", NUMBER)
+    sink.write(numbers(spark, (FIRST, 1), (SECOND, 2)), load=0)
+    monkeypatch.setattr(storage.Location, "move_to", move_until_the_crash)
     with pytest.raises(OSError, match="crash"):
-        index.upsert(documents(routed, 2))
-    index.upsert(documents(routed, 2))
-    assert rows_of(index.read(), "id", "msg_offset") == [("A", 1), ("a", 2)]
+        sink.replace_days(numbers(spark, (FIRST, 0)), [FIRST])
+    monkeypatch.undo()
+    expected = [(0 if renames == 2 else 1, FIRST), (2, SECOND)]
+    assert rows_of(sink.read()) == expected
+    sink.write(numbers(spark, (FIRST, 3)), load=1)
+    assert rows_of(sink.read()) == [*expected, (3, FIRST)]
 
 
 def test_an_index_with_another_schema_is_refused(folder):
@@ -107,37 +116,56 @@ def test_an_index_with_another_schema_is_refused(folder):
         DailyIndex(folder).declare()
 
 
-def test_held_documents_are_visible_before_and_after_their_merge(routed, folder):
-    index = BufferedIndex(DailyIndex(folder / "index"), folder / "buffer")
-    index.write(documents(routed, 0), 0)
-    index.write(documents(routed, 3), 1)
-    index.flush()
-    index.write(documents(routed, 2), 2)
-    index.flush_if_due()
-    assert rows_of(index.target.read(), "msg_offset") == [(0,), (3,)]
-    assert rows_of(index.read(), "msg_offset") == [(2,), (3,)]
-    index.flush()
-    assert rows_of(index.target.read(), "msg_offset") == [(2,), (3,)]
-
-
-def test_a_replayed_batch_builds_on_the_same_snapshot(spark, folder):
-    state = SnapshotTable(folder / "state", NUMBER)
-    for batch_id in (0, 1, 1, 1, 2, 3, 3):
-        added = frame(spark, [{"n": batch_id}], NUMBER)
-        state.write(state.read_before(batch_id).union(added), batch_id)
-    state.write(state.read().where("n > 0"))
-    assert rows_of(state.read()) == [(1,), (2,), (3,)]
-    assert rows_of(state.read_before(3)) == [(0,), (1,), (2,)]
+def test_compaction_changes_nothing_that_a_reader_of_the_index_sees(routed, folder):
+    index = DailyIndex(folder / "index")
+    for offset in range(4):
+        index.write(documents(routed, offset), offset)
+    before = rows_of(index.read())
+    index.compact([FIRST])
+    assert rows_of(index.read()) == rows_of(index.versions.read()) == before
+
+
+def test_a_search_reaches_the_scan_and_finds_no_outdated_version(routed, folder, capsys):
+    index = DailyIndex(folder / "index")
+    index.write(documents(routed, 0, 1, 2))
+    found = index.search(F.col("pression_systolique") < 152)
+    assert rows_of(found, "msg_offset") == [(1,)]
+    found.explain("formatted")
+    assert "LessThan(pression_systolique,152)" in capsys.readouterr().out
+
+
+def latest_by_day(folder, **options) -> ChangeLog:
+    fields = NUMBER | {"day": "date"}
+    return ChangeLog(folder, fields, lambda rows: last_per_key(rows, ["day"], ["version"]), **options)
+
+
+def test_a_replayed_batch_builds_on_the_same_state_across_compactions(spark, folder):
+    state = latest_by_day(folder, compact_every=2)
+    state.append(numbers(spark, (FIRST, 0), (SECOND, 50)))
+    for batch_id in (0, 1, 1, 1, 2, 3, 3, 4, 5):
+        count = state.read(before=batch_id).where(F.col("day") == FIRST)
+        state.append(count.withColumn("n", F.col("n") + 1), batch_id)
+    state.append(numbers(spark, (SECOND, 60)))
+    assert rows_of(state.read(), "n") == [(6,), (60,)]
+    assert rows_of(state.read(before=5), "n") == [(5,), (50,)]
+    assert "1" not in folder.names("version=")
     with pytest.raises(ValueError, match="ahead"):
-        state.read_before(0)
+        state.read(before=0)
 
 
-def test_a_failed_write_leaves_the_snapshot_as_it_was(spark, folder):
-    state = SnapshotTable(folder / "state", NUMBER)
-    state.write(frame(spark, [{"n": 1}], NUMBER), 0)
+def test_a_failed_write_leaves_the_state_as_it_was(spark, folder):
+    state = latest_by_day(folder)
+    state.append(numbers(spark, (FIRST, 1)), 0)
     with pytest.raises(Exception, match="lost"):
-        state.write(state.read().selectExpr("int(raise_error('lost')) AS n"), 1)
-    assert rows_of(state.read()) == [(1,)]
+        state.append(state.read().selectExpr("int(raise_error('lost')) AS n", "day"), 1)
+    assert rows_of(state.read(), "n") == [(1,)]
+
+
+def test_pins_go_with_their_owner_even_from_other_threads(spark):
+    with storage.releasing_pins():
+        [pinned] = run_together(spark, [lambda: storage.pin(spark.range(3))])
+        files = [Path(name.removeprefix("file://")) for name in pinned.inputFiles()]
+    assert files and not any(file.exists() for file in files)
 
 
 def test_intermediate_results_live_in_the_shared_folder(spark):
