@@ -11,8 +11,9 @@ problems" (2013):
 3. The partitions are read again. Rows that the bitmaps clear stay where they are; only the suspects
    are shuffled, and compared byte by byte.
 
-A row is cleared only by a bitmap that names its fingerprint as unique. So if the second reading is
-partitioned differently, more rows are suspects, and the result is the same.
+Each owner also leaves a coded list of all its repeated fingerprints. A partition that is read again
+with other rows than it had, as may follow a shuffle or the loss of an executor, looks these up there.
+That is slower, but whether a row is a suspect never depends on where it is read.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,8 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow import fs, parquet
+import pyarrow.compute as pc
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ FINGERPRINTS_PER_OWNER = 2_000_000
 SPARSITY = 1024
 
 _SENDERS_PER_MAILBOX = 16
+_OWNERS_MAILBOX = -1
 _MESSAGE = "sender long, base long, code binary"
 
 
@@ -82,25 +85,29 @@ def screen(
     rows = docs.select(
         columns.whole_row(), F.spark_partition_id().alias("sender"), fingerprint.alias("print")
     )
+    width = per_owner * sparsity
     mailboxes = scratch_folder(docs.sparkSession, "bitmaps") / "replies"
     (
         rows.select("sender", "print")
-        .mapInArrow(partial(_send, per_owner * sparsity, per_owner), _MESSAGE)
+        .mapInArrow(partial(_send, width, per_owner), _MESSAGE)
         .groupBy("base")
         .applyInArrow(_answer, f"{_MESSAGE}, bitmap binary")
-        .withColumn("mailbox", F.expr(f"sender DIV {_SENDERS_PER_MAILBOX}"))
-        .repartition("mailbox")
+        .withColumn("mailbox", F.expr(f"nvl(sender DIV {_SENDERS_PER_MAILBOX}, {_OWNERS_MAILBOX})"))
+        .repartition(F.expr("nvl2(sender, mailbox, base)"))
         .write.parquet(mailboxes.path, partitionBy="mailbox")
     )
     uri = mailboxes.uri
 
     @F.pandas_udf("boolean")
     def is_suspect(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        cleared = None
+        verdicts = None
         for senders, prints in batches:
-            if cleared is None:
-                cleared = _receive(uri, int(senders.iloc[0]))
-            yield ~prints.isin(cleared)
+            if verdicts is None:
+                verdicts = _receive(uri, int(senders.iloc[0]))
+            unique, repeated = (prints.isin(values) for values in verdicts)
+            if len(strays := prints[~unique & ~repeated].to_numpy()):
+                repeated |= prints.isin(_look_up(uri, width, strays))
+            yield repeated
 
     return rows.select("row", is_suspect("sender", "print").alias("suspect"))
 
@@ -131,20 +138,37 @@ def _messages(width: int, rows: pa.Table) -> pa.RecordBatch:
 
 
 def _answer(messages: pa.Table) -> pa.Table:
+    """Each message with its bitmap and, without a sender, the owner's repeated fingerprints."""
     shares = [golomb.decode(code) for code in messages["code"].to_pylist()]
-    _, value, copies = np.unique(np.concatenate(shares), return_inverse=True, return_counts=True)
-    repeated = np.split(copies[value] > 1, np.cumsum([len(share) for share in shares])[:-1])
-    return messages.append_column("bitmap", [[np.packbits(bits).tobytes() for bits in repeated]])
-
-
-def _receive(mailboxes: str, sender: int) -> np.ndarray:
-    """The fingerprints of this sender that occur once in the whole table."""
-    store, path = files.resolve(f"{mailboxes}/mailbox={sender // _SENDERS_PER_MAILBOX}")
-    cleared = [np.empty(0, np.int64)]
-    if store.get_file_info(path).type != fs.FileType.NotFound:
-        replies = parquet.read_table(path, filesystem=store, filters=[("sender", "=", sender)])
-        for reply in replies.to_pylist():
-            values = golomb.decode(reply["code"]) + reply["base"]
-            repeated = np.unpackbits(np.frombuffer(reply["bitmap"], np.uint8), count=len(values))
-            cleared.append(values[repeated == 0])
-    return np.concatenate(cleared)
+    values, which, copies = np.unique(np.concatenate(shares), return_inverse=True, return_counts=True)
+    repeated = np.split(copies[which] > 1, np.cumsum([len(share) for share in shares])[:-1])
+    replies = messages.append_column("bitmap", [[np.packbits(bits).tobytes() for bits in repeated]])
+    summary = pa.table({"base": messages["base"][:1], "code": [golomb.encode(values[copies > 1])]})
+    return pa.concat_tables([replies, summary], promote_options="default")
+
+
+def _receive(mailboxes: str, sender: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints of this sender that occur once in the whole table, and the others."""
+    prints, repeated = [np.empty(0, np.int64)], [np.empty(0, bool)]
+    for reply in _mail(mailboxes, sender // _SENDERS_PER_MAILBOX, pc.field("sender") == sender):
+        prints.append(golomb.decode(reply["code"]) + reply["base"])
+        bitmap = np.frombuffer(reply["bitmap"], np.uint8)
+        repeated.append(np.unpackbits(bitmap, count=len(prints[-1])) == 1)
+    prints, repeated = np.concatenate(prints), np.concatenate(repeated)
+    return prints[~repeated], prints[repeated]
+
+
+def _look_up(mailboxes: str, width: int, prints: np.ndarray) -> np.ndarray:
+    """Those of any fingerprints that their owners list as repeated."""
+    found = [np.empty(0, np.int64)]
+    their_owners = pc.field("base").isin(np.unique(prints // width * width))
+    for summary in _mail(mailboxes, _OWNERS_MAILBOX, their_owners):
+        found.append(np.intersect1d(prints, golomb.decode(summary["code"]) + summary["base"]))
+    return np.concatenate(found)
+
+
+def _mail(mailboxes: str, number: int, wanted: pc.Expression) -> Iterator[dict]:
+    store, path = files.resolve(f"{mailboxes}/mailbox={number}")
+    if number == _OWNERS_MAILBOX or store.get_file_info(path).type != fs.FileType.NotFound:
+        for batch in dataset.dataset(path, filesystem=store).to_batches(filter=wanted):
+            yield from batch.to_pylist()

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cuffline.llm import exact_dedup, golomb
+from cuffline.storage import pin
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 DICE = random.Random(1)
@@ -53,9 +54,10 @@ def test_groups_are_exact_however_often_fingerprints_collide(spark, exchange):
     assert bag(exact_dedup.mark_copies(documents(spark, ROWS), **exchange)) == verdicts(ROWS)
 
 
-def test_hardly_any_unique_text_is_a_suspect(spark):
-    by_text = groups(ROWS)
-    screened = exact_dedup.screen(documents(spark, ROWS, partitions=20), per_owner=200)
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_hardly_any_unique_text_is_a_suspect(spark, is_stored):
+    by_text, docs = groups(ROWS), documents(spark, ROWS, partitions=20)
+    screened = exact_dedup.screen(pin(docs) if is_stored else docs, per_owner=200)
     found = bag(screened, "coalesce(row.text, '')", "suspect")
     assert all(suspect for text, suspect in found if by_text[text][1] > 1)
     assert sum(suspect for text, suspect in found if by_text[text][1] == 1) <= 4
