@@ -74,10 +74,11 @@ def write_archives(
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
+    candidate = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
     originals = (
         rows.where(F.octet_length("payload") >= revisit_bytes)
         .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
+        .agg(F.min(candidate).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
@@ -119,33 +120,31 @@ def _write_archive(
     name = f"part-{TaskContext.get().partitionId():06d}{SUFFIX}"
     unfinished = f"{path}/_{name}.{uuid.uuid4().hex}"
     with store.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as archive:
-        archive.write(_page_record(date, **first))
+        archive.write(_page_record(date, first))
         for page in pages:
-            archive.write(_page_record(date, **page))
+            archive.write(_page_record(date, page))
     store.move(unfinished, f"{path}/{name}")
     yield pa.record_batch({"file": [name]})
 
 
-def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
-) -> bytes:
-    is_revisit = original not in (None, page_id)
-    original_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date} {original} {digest}').urn}>"
-    is_original = original is not None and not is_revisit
+def _page_record(date: str, page: dict) -> bytes:
+    page_id, payload, original = page["page_id"], page["payload"], page["original"]
+    is_revisit = original is not None and original["page_id"] != page_id
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": original_id if is_original else f"<{uuid.uuid4().urn}>",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url or _NO_URI, _URI_MARKS),
-        "WARC-Payload-Digest": f"sha256:{digest}",
+        "WARC-Target-URI": quote(page["url"] or _NO_URI, _URI_MARKS),
+        "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Content-Type": "application/http; msgtype=response",
     }
     if page_id is not None:
         headers["Page-ID"] = page_id
     if is_revisit:
         headers["WARC-Profile"] = _IDENTICAL_PAYLOAD
-        headers["WARC-Refers-To"] = original_id
-        headers["Refers-To-Page-ID"] = original
+        headers["WARC-Refers-To-Target-URI"] = quote(original["url"] or _NO_URI, _URI_MARKS)
+        headers["WARC-Refers-To-Date"] = date
+        headers["Refers-To-Page-ID"] = original["page_id"]
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = warc_format.head("HTTP/1.1 200 OK", http) + (b"" if is_revisit else payload)
     return warc_format.member(headers, block)

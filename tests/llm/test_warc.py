@@ -74,8 +74,8 @@ def test_pages_come_back_with_their_payloads_or_as_revisits(spark, folder, tmp_p
     records = warc.read_archives(spark, (folder / "a b").path, split_bytes=30_000)
     assert bag(records, *fields) == expected
 
-    named = bag(records, "headers['warc-record-id']", "headers['warc-refers-to']")
-    assert {refers for _, refers in named} - {None} <= {own for own, _ in named}
+    named = bag(records, "headers['warc-record-id']", "headers['warc-refers-to-target-uri']")
+    assert {refers for _, refers in named} == {None, "about:blank"}
     assert len({own for own, _ in named}) == len(PAGES)
     for file in (tmp_path / "a b").iterdir():
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: re")
