@@ -25,8 +25,8 @@ def table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFr
 
 
 def is_held_out() -> Column:
-    """The quarter of the documents whose labels are kept back, to measure the classifier by."""
-    return F.crc32(columns.doc_id().cast("string")) % 4 == 2
+    """The quarter of the documents whose labels are kept back. A null id is not among them."""
+    return (F.crc32(columns.doc_id().cast("string")) % 4).eqNullSafe(2)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
