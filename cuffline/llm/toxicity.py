@@ -28,6 +28,7 @@ MAX_FEATURES = 4096
 _STEM_BYTES = range(4, 9)
 # The information, in nats, that the best of very many unrelated features may show by chance.
 _CHANCE_INFORMATION = 15.0
+_LEAST_ODDS_RATIO = 3
 _FILTER_BITS = 20
 # Without any labelled row, every text scores about 0.01.
 _UNTRAINED_INTERCEPT = -4.6
@@ -69,7 +70,7 @@ class ToxicityModel:
         return paired_logistic.sigmoid(evidence + self.intercept)
 
     def score(self) -> Column:
-        """From 0 to 1, for the whole of `text`. A null or empty text scores as one without clues."""
+        """From 0 to 1, for the whole of `text`. A null or empty text has no clue, and scores so."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -116,10 +117,11 @@ def fit(
             .groupBy("columns", "values")
             .agg(F.round(F.sum("weight"), 6).alias("weight"))
         )
-        described, changes = sorted(described.collect()), sorted(changes.collect())
-    if not described:
+        described = described.orderBy("columns", "toxic").toArrow()
+        changes = changes.orderBy("columns", "values").toArrow()
+    if not len(described):
         return ToxicityModel(features, np.empty(0), _UNTRAINED_INTERCEPT)
-    toxic = np.array([example.toxic for example in described])
+    toxic = described["toxic"].to_numpy()
     doubt = 1 + _CHANCE_INFORMATION / np.maximum(information, 1)
     solution = paired_logistic.minimise(
         _as_rows(described), toxic, _as_rows(changes), doubt, objective
@@ -150,16 +152,20 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _select_features(examples: DataFrame, limit: int) -> tuple[Features, np.ndarray]:
-    """The features of two texts or more that hold most information on the labels, and how much."""
+    """The features that hold most information on the labels, and how much.
+
+    Only signs of toxicity are eligible, so that no amount of harmless text can hide an insult.
+    """
     total, toxic = map(F.lit, examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first())
-    with_it = _entropy(F.col("toxic"), F.col("texts"))
-    without_it = _entropy(toxic - F.col("toxic"), total - F.col("texts"))
+    with_it = F.col("toxic"), F.col("texts")
+    without_it = toxic - F.col("toxic"), total - F.col("texts")
+    information = _entropy(toxic, total) - _entropy(*with_it) - _entropy(*without_it)
     chosen = (
         examples.mapInArrow(_count_features, "feature long, texts long, toxic long")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where("texts > 1")
-        .select("feature", (_entropy(toxic, total) - with_it - without_it).alias("information"))
+        .where((F.col("toxic") > 1) & (_odds(*with_it) >= _LEAST_ODDS_RATIO * _odds(*without_it)))
+        .select("feature", information.alias("information"))
         .orderBy(F.desc("information"), "feature")
         .limit(limit)
         .toArrow()
@@ -168,6 +174,10 @@ def _select_features(examples: DataFrame, limit: int) -> tuple[Features, np.ndar
     return Features(hashes), chosen["information"].to_numpy()[np.argsort(hashes)]
 
 
+def _odds(toxic: Column, texts: Column) -> Column:
+    return (toxic + 0.5) / (texts - toxic + 0.5)
+
+
 def _entropy(toxic: Column, texts: Column) -> Column:
     """The nats that it takes to tell which of so many texts are the toxic ones."""
     whole, *parts = (n * F.log(F.greatest(n, F.lit(1))) for n in (texts, toxic, texts - toxic))
@@ -218,11 +228,10 @@ def _counterfactual_changes(
             yield pa.RecordBatch.from_pylist(changes, _CHANGE)
 
 
-def _as_rows(collected: list) -> Rows:
-    lengths = np.array([len(row["columns"]) for row in collected], np.int64)
+def _as_rows(table: pa.Table) -> Rows:
     return Rows(
-        np.repeat(np.arange(len(collected)), lengths),
-        np.array([column for row in collected for column in row["columns"]], np.int64),
-        np.array([value for row in collected for value in row["values"]], np.float64),
-        np.array([row["weight"] for row in collected], np.float64),
+        pc.list_parent_indices(table["columns"]).to_numpy(),
+        pc.list_flatten(table["columns"]).to_numpy(),
+        pc.list_flatten(table["values"]).to_numpy().astype(np.float64),
+        table["weight"].to_numpy().astype(np.float64),
     )
