@@ -3,8 +3,9 @@
 Fingerprints within `radius` bits agree in at least `m` of any `radius + m` blocks of bits. Each
 choice of `m` blocks therefore sorts the distinct fingerprints into buckets, and every linked pair
 shares some bucket. A bucket is cut into shards of bounded size, each shard is a BK-tree, and each
-tree is broadcast to the shards of its own bucket, whose fingerprints search it. That broadcast goes
-from task to task through the shuffle, since the trees together grow with the corpus.
+tree is broadcast to the shards of its own bucket, whose fingerprints search it. The trees together
+grow with the corpus, so they go from task to task through the shuffle. A tree travels as its
+fingerprints, and is built where it arrives.
 
 The search is exact. Tasks return spanning links rather than all pairs.
 """
@@ -16,7 +17,7 @@ from itertools import combinations, count, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.llm import arrays, columns, components
@@ -57,16 +58,24 @@ def drop_near_copies(
 
     Of rows that tie in their id, the same one stays in every run.
     """
-    keepers = (
+    keepers = pin(
         _grouped(docs, shingle, radius, tree_size)
         .where("doc_id <=> component_id")
+        .groupBy("root", F.struct("key", "doc_id").alias("name"))
+        .count()
         .groupBy("root")
-        .agg(F.min(F.struct("key", "doc_id")).alias("name"))
+        .agg(F.min(F.struct("name", "count")).alias("keeper"))
+        .select("keeper.*")
     )
     name = F.struct(columns.row_key(), columns.doc_id()).alias("name")
-    copy = F.row_number().over(Window.partitionBy("name").orderBy(columns.tie_break()))
-    kept = docs.select(name, columns.whole_row()).join(keepers, "name", "left_semi")
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    rows = docs.select(name, columns.whole_row())
+    repeated = (
+        rows.join(pin(keepers.where("count > 1")), "name", "left_semi")
+        .groupBy("name")
+        .agg(F.min_by("row", columns.tie_break()).alias("row"))
+    )
+    single = rows.join(keepers.where("count = 1"), "name", "left_semi")
+    return single.union(repeated).select("row.*")
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
@@ -86,7 +95,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def hamming_links(nodes: DataFrame, radius: int = RADIUS, tree_size: int = TREE_SIZE) -> DataFrame:
-    """Links that connect just what all pairs within `radius` would, among distinct 64-bit `node`s."""
+    """Links among distinct `node`s that connect just what all pairs within `radius` would."""
     total = nodes.count()
     masks = bucket_masks(total, radius)
     buckets = (F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
