@@ -12,10 +12,11 @@ problems" (2013):
    are shuffled, and compared byte by byte.
 
 Each owner also leaves a coded list of all its repeated fingerprints. A partition that is read again
-with other rows than it had, as may follow a shuffle or the loss of an executor, looks these up there.
-That is slower, but whether a row is a suspect never depends on where it is read.
+with other rows than it had, as may follow a shuffle or the loss of an executor, looks these up
+there. That is slower, but whether a row is a suspect never depends on where it is read.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -79,13 +80,15 @@ def screen(
 ) -> DataFrame:
     """Each `row`, and whether it is a `suspect`: every copy is, and one in `sparsity` of the rest.
 
-    An owner's range is as wide as holds `per_owner` fingerprints.
+    There is an owner for each shuffle partition, or for every `per_owner` rows if that is more.
     """
-    fingerprint = F.pmod(F.xxhash64(columns.text()), F.lit(max(docs.count(), 1) * sparsity))
+    total = max(docs.count(), 1)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = min(math.ceil(total / partitions), per_owner) * sparsity
+    fingerprint = F.pmod(F.xxhash64(columns.text()), F.lit(total * sparsity))
     rows = docs.select(
         columns.whole_row(), F.spark_partition_id().alias("sender"), fingerprint.alias("print")
     )
-    width = per_owner * sparsity
     mailboxes = scratch_folder(docs.sparkSession, "bitmaps") / "replies"
     (
         rows.select("sender", "print")
@@ -140,7 +143,8 @@ def _messages(width: int, rows: pa.Table) -> pa.RecordBatch:
 def _answer(messages: pa.Table) -> pa.Table:
     """Each message with its bitmap and, without a sender, the owner's repeated fingerprints."""
     shares = [golomb.decode(code) for code in messages["code"].to_pylist()]
-    values, which, copies = np.unique(np.concatenate(shares), return_inverse=True, return_counts=True)
+    received = np.concatenate(shares)
+    values, which, copies = np.unique(received, return_inverse=True, return_counts=True)
     repeated = np.split(copies[which] > 1, np.cumsum([len(share) for share in shares])[:-1])
     replies = messages.append_column("bitmap", [[np.packbits(bits).tobytes() for bits in repeated]])
     summary = pa.table({"base": messages["base"][:1], "code": [golomb.encode(values[copies > 1])]})
