@@ -23,7 +23,7 @@ from cuffline.llm.warc_format import Record
 from cuffline.storage import Location, pin, releasing_pins
 
 REVISIT_BYTES = 100
-SPLIT_BYTES = 16 << 20
+SMALLEST_SPLIT, LARGEST_SPLIT = 256 << 10, 128 << 20
 SUFFIX = ".warc.gz"
 UNKNOWN_DATE = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
 
@@ -60,9 +60,9 @@ def write_archives(
     Of equal payloads, by SHA-256, of at least `revisit_bytes`, the one with the least id is a
     response and the others are revisits of it. Rows that tie in that id, such as repeated rows, are
     all responses, and a null id counts as the largest. A null html is empty, and any length is
-    written whole. Marks that a URI may not hold are escaped. Other columns are ignored, and an empty
-    table leaves an empty folder. An archive gets its name only when it is complete, so a task that
-    is lost or runs twice leaves no record missing or doubled.
+    written whole. Marks that a URI may not hold are escaped. Other columns are ignored, and an
+    empty table leaves an empty folder. An archive gets its name only when it is complete, so a task
+    that is lost or runs twice leaves no record missing or doubled.
     """
     if any(name.endswith(SUFFIX) for name in folder.names("")):
         raise FileExistsError(f"{folder} holds archives already")
@@ -89,16 +89,21 @@ def write_archives(
         written.write.format("noop").mode("append").save()
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """One row per record of the `.warc.gz` files at `path`, one task per `split_bytes` of them.
 
     A row has the record's `file` and `offset`, `record_type`, `url` and all `headers` by lower-case
     name, and the `page_id` and `refers_to` that `write_archives` notes. `payload` is the block
     without its HTTP header, and null for a revisit. `payload_bytes` and the SHA-256
     `payload_digest` describe the full payload: measured, or for a revisit as declared. Damage in an
-    archive fails the read rather than losing records.
+    archive fails the read rather than losing records. By default there are a few splits per core,
+    none above `LARGEST_SPLIT`.
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    if split_bytes is None:
+        total = listed.agg(F.sum("length")).first()[0] or 0
+        per_core = total // spark.sparkContext.defaultParallelism
+        split_bytes = min(max(per_core // 4, SMALLEST_SPLIT), LARGEST_SPLIT)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = listed.where("length > 0").select("path", F.explode(starts).alias("start"))
     return splits.repartition(max(splits.count(), 1)).mapInArrow(
@@ -178,8 +183,8 @@ def _describe(file: str, record: Record) -> dict:
         http, payload = warc_format.split_head(payload)
     if headers.get("warc-type") == "revisit":
         algorithm, _, declared = headers.get("warc-payload-digest", "").partition(":")
-        length, digest = _integer(http, "content-length"), declared if algorithm == "sha256" else None
-        payload = None
+        digest = declared if algorithm == "sha256" else None
+        payload, length = None, _integer(http, "content-length")
     else:
         length, digest = len(payload), hashlib.sha256(payload).hexdigest()
     return {
