@@ -30,6 +30,7 @@ _STEM_BYTES = range(4, 9)
 _CHANCE_INFORMATION = 15.0
 _LEAST_ODDS_RATIO = 3
 _FILTER_BITS = 20
+_PAIRED_CHARACTERS = 1 << 20
 # Without any labelled row, every text scores about 0.01.
 _UNTRAINED_INTERCEPT = -4.6
 _BLANK_ASCII_MARKS = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], "u1")
@@ -210,22 +211,29 @@ def _describe(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _counterfactual_changes(
     features: Features, swapper: Swapper, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each pair of sentences, the features that only the one or only the other holds."""
+    """The `_changes` of all counterfactual pairs, a few megabytes of sentences at a time."""
+    waiting, size = [], 0
     for batch in batches:
-        mentioning = batch["text"].filter(
-            pc.match_substring_regex(batch["text"], swapper.any_term, ignore_case=True)
-        )
-        for part in units.slices(mentioning):
-            pairs = [pair for text in mentioning[part].to_pylist() for pair in swapper.pairs(text)]
-            sentences = pa.array([sentence for pair in pairs for sentence in pair[:2]], pa.string())
-            held = list(map(set, _feature_lists(features, sentences).to_pylist()))
-            changes = [
-                {"columns": differing, "values": [1 if f in said else -1 for f in differing]}
-                | {"weight": weight}
-                for said, swapped, (*_, weight) in zip(held[::2], held[1::2], pairs)
-                if (differing := sorted(said ^ swapped))
-            ]
-            yield pa.RecordBatch.from_pylist(changes, _CHANGE)
+        mentions = pc.match_substring_regex(batch["text"], swapper.any_term, ignore_case=True)
+        for text in batch["text"].filter(mentions):
+            for pair in swapper.pairs(text.as_py()):
+                waiting.append(pair)
+                size += len(pair[0])
+                if size >= _PAIRED_CHARACTERS:
+                    yield _changes(features, waiting)
+                    waiting, size = [], 0
+    yield _changes(features, waiting)
+
+
+def _changes(features: Features, pairs: list[tuple[str, str, float]]) -> pa.RecordBatch:
+    """For each pair that differs, +1 for a feature of the original alone and -1 for the reverse."""
+    sentences = pa.array([sentence for pair in pairs for sentence in pair[:2]], pa.string())
+    held, changes = list(map(set, _feature_lists(features, sentences).to_pylist())), []
+    for said, swapped, (*_, weight) in zip(held[::2], held[1::2], pairs):
+        if differing := sorted(said ^ swapped):
+            signs = [1 if feature in said else -1 for feature in differing]
+            changes.append({"columns": differing, "values": signs, "weight": weight})
+    return pa.RecordBatch.from_pylist(changes, _CHANGE)
 
 
 def _as_rows(table: pa.Table) -> Rows:
