@@ -13,8 +13,8 @@ _EDGES = 65
 class BKForest:
     """One tree for each run of equal numbers in the ascending `trees`, over 64-bit `values`.
 
-    Node `i` holds `values[i]`. Below the edge `d` of a node lie all those values of its subtree that
-    differ from it in exactly `d` bits.
+    Node `i` holds `values[i]`. Below the edge `d` of a node lie all those values of its subtree
+    that differ from it in exactly `d` bits.
     """
 
     def __init__(self, values: np.ndarray, trees: np.ndarray) -> None:

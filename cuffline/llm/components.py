@@ -1,9 +1,9 @@
 """Connected components of a graph of any size, with no step that gathers a node's neighbours.
 
 The rounds follow Kiveris et al., "Connected components in MapReduce and beyond" (2014). Links point
-from the larger node to the smaller. A node's outgoing links meet in one task, where union-find turns
-all that the task holds into stars; then each link skips ahead to its target's least target. A hub
-has many incoming links, but these meet only in a join, which Spark splits when it is skewed.
+from the larger node to the smaller. A node's outgoing links meet in one task, where union-find
+turns all that the task holds into stars; then each link skips ahead to its target's least target. A
+hub has many incoming links, but these meet only in a join, which Spark splits when it is skewed.
 """
 
 import math

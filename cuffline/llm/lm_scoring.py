@@ -2,8 +2,8 @@
 
 A target model is counted from the documents that show what is wanted, and a background model from
 all documents. They are matched: both have the same order, the same smoothing relative to their
-size, and one vocabulary, the words that the target holds at least `min_count` times. All other words
-are one unknown word. Each order is smoothed towards the one below by a Dirichlet prior,
+size, and one vocabulary, the words that the target holds at least `min_count` times. All other
+words are one unknown word. Each order is smoothed towards the one below by a Dirichlet prior,
 
     P(word | context) = (count(context, word) + prior * P(word | shorter context))
                         / (count(context) + prior),
@@ -57,7 +57,8 @@ def cross_entropy_difference(
     Tokens are the words of the whole text, lower-cased in A-Z, and then an end mark, which is all
     that a null or empty text has. Each row is a document whatever its id, so repeated rows count
     again. Without a target all words are unknown. Other columns are ignored, and an empty table
-    gives no rows. `sizing` holds options of `tally.Network.sized_for`, and never changes the result.
+    gives no rows. `sizing` holds options of `tally.Network.sized_for`, and never changes the
+    result.
     """
     network = tally.Network.sized_for(docs, **sizing)
     steps = _Steps(network, smoothing)
@@ -159,7 +160,8 @@ class _Steps:
         for model, counted in zip(_MODELS, (tokens.in_target, True)):
             size, unknown, vocabulary = gram_totals[model][-len(_TOTALS) :].tolist()
             unigrams = np.where(known, word_totals[model], unknown)[word]
-            counts = np.vstack([np.full(len(word), float(size)), unigrams, gram_totals[model][gram]])
+            longer = gram_totals[model][gram]
+            counts = np.vstack([np.full(len(word), float(size)), unigrams, longer])
             prior = self.smoothing.prior * max(size, 1) / corpus_size
             result[f"{model}_loss"] = _losses(tokens, counts - own * counted, prior, vocabulary + 1)
         return pa.table(result)

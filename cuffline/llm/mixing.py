@@ -54,17 +54,18 @@ def in_rotation(*schedules: Schedule) -> Column:
 def plan(docs: DataFrame, curriculum: Curriculum, size: Column | None = None) -> DataFrame:
     """Each `row` with its `size`, `source_size`, its source's `target`, and its `positions`.
 
-    There is one position, from 0 to 1, for each time that the document is taken. Documents are taken
-    whole, so a source misses its target by half a document at most. `size` defaults to the number
-    of words; a document without any, as with a null text, is never taken. The null source is a
-    source like any other. Each row is a document whatever its id; only rows alike in source, id and
-    size may trade places between runs. Other columns stay inside `row`, and an empty table gives no
-    rows.
+    There is one position, from 0 to 1, for each time that the document is taken. Documents are
+    taken whole, so a source misses its target by half a document at most. `size` defaults to the
+    number of words; a document without any, as with a null text, is never taken. The null source is
+    a source like any other. Each row is a document whatever its id; only rows alike in source, id
+    and size may trade places between runs. Other columns stay inside `row`, and an empty table
+    gives no rows.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_bits = (partitions * _BUCKETS_PER_PARTITION).bit_length()
     size = columns.word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    source, lot = F.col("source").cast("string"), F.xxhash64(columns.doc_id(), F.lit(curriculum.seed))
+    source = F.col("source").cast("string")
+    lot = F.xxhash64(columns.doc_id(), F.lit(curriculum.seed))
     rows = docs.select(
         columns.whole_row(),
         F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("name"),

@@ -93,9 +93,9 @@ def pack(
     """One row per piece of a document, which is its token ids and then the packer's `end_id`.
 
     A piece has `doc_id`, its `start` and `length` within the `doc_tokens` of that document, its
-    `sequence_id` and its `offset` there, its `cost`, and its `ids` as little-endian 32-bit integers.
-    Sequence ids are unique and rise within a partition, but are not consecutive. Rows whose `shard`,
-    an optional number, differs never share a sequence.
+    `sequence_id` and its `offset` there, its `cost`, and its `ids` as little-endian 32-bit
+    integers. Sequence ids are unique and rise within a partition, but are not consecutive. Rows
+    whose `shard`, an optional number, differs never share a sequence.
 
     A null or empty text is the `end_id` alone, and a long one is cut into as many pieces as it
     needs. Each row is packed whatever its id, so a repeated row is packed again. Pieces of equal

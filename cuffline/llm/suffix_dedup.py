@@ -1,11 +1,11 @@
 """Removal of bytes that an earlier document holds, by suffix order from a prefix-free parse.
 
 After Boucher et al., "Prefix-free parsing for building big BWTs" (2019). A rolling hash picks
-trigger strings, which cut the text into phrases that overlap by one trigger. No phrase suffix longer
-than a trigger is a proper prefix of another. So two suffixes of the text compare as the rests of
-their phrases do and, if these are equal, as the sequences of phrases that follow. Only the distinct
-phrases and the short parse need suffix arrays, which pays on the blocks of suspected copies that
-`passages` gathers.
+trigger strings, which cut the text into phrases that overlap by one trigger. No phrase suffix
+longer than a trigger is a proper prefix of another. So two suffixes of the text compare as the
+rests of their phrases do and, if these are equal, as the sequences of phrases that follow. Only the
+distinct phrases and the short parse need suffix arrays, which pays on the blocks of suspected
+copies that `passages` gathers.
 """
 
 import numpy as np

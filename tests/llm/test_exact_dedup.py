@@ -26,7 +26,9 @@ def groups(rows: list[tuple]) -> dict[str, tuple]:
     ids = defaultdict(list)
     for doc_id, text in rows:
         ids[text or ""].append(doc_id)
-    return {text: (max(set(group) - {None}, default=None), len(group)) for text, group in ids.items()}
+    return {
+        text: (max(set(group) - {None}, default=None), len(group)) for text, group in ids.items()
+    }
 
 
 def verdicts(rows: list[tuple]) -> Counter:

@@ -90,7 +90,9 @@ def test_every_token_lies_in_exactly_one_piece(spark, encoder, ids_of):
         ids = np.frombuffer(piece.ids, "<u4").tolist()
         assert (piece.offset, piece.length) == (filled[piece.sequence_id], len(ids))
         filled[piece.sequence_id] += piece.length
-        found.update((piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start))
+        found.update(
+            (piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start)
+        )
     whole = [(doc_id, [*ids_of(text), 0]) for doc_id, text in rows]
     assert found == Counter((i, len(ids), *each) for i, ids in whole for each in enumerate(ids))
     assert max(filled.values()) == 1024

@@ -20,7 +20,9 @@ STATED = {
 
 # The other queries, each with the table whose every id it must return and a law of its rows.
 LAWS = {
-    queries.packed_pieces: ("documents", "offset + length <= 1024 AND start + length <= doc_tokens"),
+    queries.packed_pieces: (
+        "documents", "offset + length <= 1024 AND start + length <= doc_tokens"
+    ),
     queries.simhash_components: (
         "documents",
         "fingerprint RLIKE '^[0-9a-f]{16}$' AND component_id <= doc_id",

@@ -126,7 +126,8 @@ def test_short_windows_over_few_words(spark, window):
     dice = random.Random(window)
     rows = [(n, prose(dice, dice.randrange(30), vocabulary=2)) for n in range(40)]
     docs, shape = documents(spark, rows), {"crowd": 5, "chunk_bytes": 500}
-    words, seen = remove_repeated_words(docs, window, **shape), remove_seen_bytes(docs, window, **shape)
+    words = remove_repeated_words(docs, window, **shape)
+    seen = remove_seen_bytes(docs, window, **shape)
     assert words_found(words) == without_repeated_words(rows, window)
     assert bytes_found(seen) == without_seen_bytes(rows, window)
 

@@ -79,6 +79,8 @@ def test_no_more_examples_are_used_than_allowed(biased):
 def test_held_out_quality(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, data_dir).where("held_out AND score BETWEEN 0 AND 1")
-    found = bag(scored.join(queries.table(spark, data_dir, "labels"), "doc_id"), "toxic", "predicted")
+    found = bag(
+        scored.join(queries.table(spark, data_dir, "labels"), "doc_id"), "toxic", "predicted"
+    )
     assert found[1, 1] / (found[1, 1] + found[1, 0]) > 0.85
     assert found[1, 1] / (found[1, 1] + found[0, 1]) > 0.9
