@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as often as the curriculum takes it, in training order. Wordless ones aren't taken."""
+    """Each row as often as the curriculum takes it, in training order; none without words."""
     return mixing.mix(docs, queries.curriculum())
 
 
