@@ -6,8 +6,9 @@ Each patient's readings are cut into time slices, and the work takes three passe
 2. these few outcomes are chained per patient, which tells the true entry state of every slice;
 3. every slice finds, from that state, the readings that start a crisis.
 
-Only the second pass sees a whole patient, and it sees outcomes, not readings. The other two see just
-the decisive readings. With the starts known, all labels follow from window functions in the JVM.
+Only the second pass sees a whole patient, and it sees outcomes, not readings. The other two see
+just the decisive readings. With the starts known, all labels follow from window functions in the
+JVM.
 """
 
 import math
@@ -24,7 +25,7 @@ from cuffline.functions.times import MICROS_PER_SECOND
 from cuffline.operators import crisis_rule
 from cuffline.operators.columns import Stages, derive, shuffled_once, unite
 from cuffline.operators.readings import usable_readings
-from cuffline.operators.sequences import slice_seconds
+from cuffline.operators.sequences import slice_micros
 
 DEFAULT_CRISIS_SECONDS = 45.0
 
@@ -78,7 +79,7 @@ def label_crises(
     Patients resume from their row in `carried` (see `CARRIED_STATE`), and start afresh after a
     silence of `forget_after_seconds`. No slice is longer than that, so it falls between slices.
     """
-    width = int(min(slice_seconds(), forget_after_seconds) * MICROS_PER_SECOND)
+    width = int(min(slice_micros(), forget_after_seconds * MICROS_PER_SECOND))
     timeline = _timeline(usable, carried, width)
     decisive = _decisive_readings(timeline)
     outcomes = (

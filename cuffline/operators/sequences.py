@@ -2,32 +2,36 @@
 
 A plain window sends all rows of a key through one task. These operators cut each key's sequence
 into consecutive *slices*, usually by time, work on the slices side by side, and bring only a fixed
-number of rows per slice together to settle what crosses the cuts. What meets in one task then
-grows with the calendar, not with the traffic.
+number of rows per slice together to settle what crosses the cuts. Slices get shorter as the
+session has more shuffle partitions, so their number follows the size of the job.
 
 A slice expression must never decrease along the order of the rows.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cuffline.functions.times import MINUTE, period_number
+from cuffline.functions.times import DAY, MICROS_PER_SECOND, MINUTE
 from cuffline.operators.columns import shuffled_once
 
 # Shorter slices spread a hot key over more tasks, and bring more rows together at the cuts.
 SLICE_SETTING = "spark.cuffline.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 30 * MINUTE
+LONGEST_SLICE_SECONDS = 30 * MINUTE
 
 
-def slice_seconds() -> int:
-    return int(SparkSession.active().conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
+def slice_micros() -> int:
+    """The length of a slice. Unless set, it lets one key's day reach every shuffle partition."""
+    settings = SparkSession.active().conf
+    fitting = min(DAY / int(settings.get("spark.sql.shuffle.partitions")), LONGEST_SLICE_SECONDS)
+    return math.ceil(float(settings.get(SLICE_SETTING, str(fitting))) * MICROS_PER_SECOND)
 
 
 def time_slice(instant: Column | str) -> Column:
     """The slice expression for rows ordered by this instant."""
-    return period_number(instant, slice_seconds())
+    return F.floor(F.unix_micros(instant) / slice_micros())
 
 
 def arrival_part(rows: DataFrame, parts: int) -> Column:
@@ -92,9 +96,10 @@ def with_previous(
     in_key = Window.partitionBy("_cell.key").orderBy(*order)
     opens_slice = ~F.lag("_cell").over(in_key).eqNullSafe(F.col("_cell"))
     carried = tails.select("_cell", look_back(in_key).alias("_carried"), opens_slice.alias("opens"))
+    within = {"previous": look_back(in_slice), "_place": F.row_number().over(in_slice)}
     completed = f"slice(concat(slice(previous, 1, _place - 1), _carried), 1, {depth})"
     return (
-        sliced.withColumns({"previous": look_back(in_slice), "_place": F.row_number().over(in_slice)})
+        sliced.withColumns(within)
         .join(carried.where("opens").drop("opens"), "_cell", "left")
         .withColumn("previous", F.expr(completed))
         .drop("_cell", "_value", "_place", "_carried")
