@@ -15,12 +15,12 @@ _HELD = {
     **schemas.INDEX_REJECT,
     "day": "date",
     "reason": "string",
-    "released": "boolean",
+    "held_by": "bigint",
 }
 
 
 class HeldRecords:
-    """A durable backlog. A record that is held twice, by a replayed batch, is in it once."""
+    """A durable backlog, in which each record names the batch that it is `held_by`."""
 
     def __init__(self, location: Location) -> None:
         self._log = ChangeLog(location, _HELD, _waiting)
@@ -32,12 +32,13 @@ class HeldRecords:
         return self._log.read()
 
     def hold(self, records: DataFrame, batch_id: int) -> None:
-        self._log.append(records.withColumn("released", F.lit(False)), batch_id)
+        self._log.append(records.withColumn("held_by", F.lit(batch_id).cast("bigint")), batch_id)
 
     def release(self, records: DataFrame) -> None:
-        marks = records.selectExpr(*schemas.ORIGIN, "true AS released")
-        self._log.append(unite([marks, empty(records.sparkSession, _HELD)]))
+        self._log.append(
+            unite([records.select(*schemas.ORIGIN), empty(records.sparkSession, _HELD)])
+        )
 
 
 def _waiting(changes: DataFrame) -> DataFrame:
-    return last_per_key(changes, list(schemas.ORIGIN), ["version"]).where("NOT released")
+    return last_per_key(changes, list(schemas.ORIGIN), ["version"]).where("held_by IS NOT NULL")

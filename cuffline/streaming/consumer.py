@@ -35,8 +35,8 @@ IDLE_FLUSH_SECONDS = 5
 class Consumer(BatchwiseJob):
     """Delivers each message to its sinks, and then commits its group's positions.
 
-    Trend history and counters outlive a restart. `annotate`, if given, adds a model's `ml_proba` and
-    `ml_prediction` to the validated records. Records that the index was down for are held, and
+    Trend history and counters outlive a restart. `annotate`, if given, adds a model's `ml_proba`
+    and `ml_prediction` to the validated records. Records that the index was down for are held, and
     offered again before each batch, after `IDLE_FLUSH_SECONDS` without one, and at a stop.
     """
 
@@ -60,12 +60,11 @@ class Consumer(BatchwiseJob):
 
     def open(self) -> None:
         self._courier.insist("index", self.sinks.index.declare)
-        if not self.sinks.held.is_empty():
-            self._flush_due = time.monotonic()
+        self._plan_flush()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self._writing:
-            self._flush(before_batch=batch_id)
+            self._flush(starting=True)
             routed = pin(routing.route(batch, self.history.read(before=batch_id)))
             steps = [partial(self._deliver, name) for name in routing.DESTINATIONS]
             steps += [self._quarantine, self._count, self._remember]
@@ -91,8 +90,9 @@ class Consumer(BatchwiseJob):
 
     def _quarantine(self, routed: DataFrame, batch_id: int, *more: DataFrame) -> None:
         """Dead letters are the last resort, so a failure here always fails the batch."""
-        topic, letters = self.sinks.dead_letters, unite([routing.dead_letter_messages(routed), *more])
-        self._courier.insist("dead_letters", partial(topic.write, letters, batch_id))
+        letters = unite([routing.dead_letter_messages(routed), *more])
+        write = partial(self.sinks.dead_letters.write, letters, batch_id)
+        self._courier.insist("dead_letters", write)
 
     def _count(self, routed: DataFrame, batch_id: int, retries: int = 0) -> None:
         update = partial(self.metrics.update, routed, batch_id, retries=retries)
@@ -109,28 +109,38 @@ class Consumer(BatchwiseJob):
             self._quarantine(routed, batch_id, routing.undelivered_messages(routed))
         if "index" in failures:
             self.sinks.held.hold(routed.where(F.array_contains("missed", "index")), batch_id)
-            self._flush_due = time.monotonic() + IDLE_FLUSH_SECONDS
+            self._plan_flush()
         if (retries := self._courier.take_retries()) or failures:
             self._count(routed, batch_id, retries)
         if refused := receipts["index"].result:
             self.metrics.add({"indexes_bulk": -refused, "indexes_failed": refused})
 
-    def _flush(self, before_batch: float = math.inf) -> None:
-        """Offer the held records, if any, to the index. They count once it has taken them."""
+    def _flush(self, starting: bool = False) -> None:
+        """Offer the records that finished batches hold to the index. They count once it takes them.
+
+        What an unfinished batch holds is let go when that batch is `starting` again.
+        """
         if self._flush_due == math.inf:
             return
+        next_batch, load = self.next_batch_id(), f"held-{uuid.uuid4().hex}"
+        is_due = F.col("held_by") < next_batch
         with releasing_pins():
-            held, load = pin(self.sinks.held.read()), f"held-{uuid.uuid4().hex}"
-            receipt = try_once("index", partial(self.sinks.deliver, "index", held, load))
-            is_done = receipt.missed is None
-            taken = held if is_done else held.where(~receipt.missed)
-            total, failed = taken.agg(F.count("*"), F.count("failed_field")).first()
-            if total:
-                self.sinks.held.release(taken)
-                failed += receipt.result or 0
-                amounts = {"indexes_bulk": total - failed, "indexes_failed": failed}
-                self.metrics.add(amounts, before_batch)
-        self._flush_due = math.inf if is_done else time.monotonic() + IDLE_FLUSH_SECONDS
+            held = pin(self.sinks.held.read())
+            offer = partial(self.sinks.deliver, "index", held.where(is_due), load)
+            receipt = try_once("index", offer)
+            is_taken = is_due if receipt.missed is None else is_due & ~receipt.missed
+            total, failed = held.where(is_taken).agg(F.count("*"), F.count("failed_field")).first()
+            leaving = held.where(is_taken | (~is_due & F.lit(starting)))
+            if not leaving.isEmpty():
+                self.sinks.held.release(leaving)
+        if total:
+            failed += receipt.result or 0
+            self.metrics.add({"indexes_bulk": total - failed, "indexes_failed": failed}, next_batch)
+        self._plan_flush()
+
+    def _plan_flush(self) -> None:
+        is_needed = not self.sinks.held.is_empty()
+        self._flush_due = time.monotonic() + IDLE_FLUSH_SECONDS if is_needed else math.inf
 
     def _positions(self, handled: DataFrame, batch_id: int) -> DataFrame:
         return offsets.last_handled(handled, self.group)
@@ -155,7 +165,8 @@ class ResumingConsumer(Consumer):
 
     def _positions(self, handled: DataFrame, batch_id: int) -> DataFrame:
         previous = self.sinks.commits.read_loads().where(F.col("load") == str(batch_id - 1))
-        return offsets.advanced_positions(unite([self._start.read(), previous]), handled, self.group)
+        reached = unite([self._start.read(), previous])
+        return offsets.advanced_positions(reached, handled, self.group)
 
 
 class ConsumerMeter(BatchwiseJob):

@@ -40,6 +40,11 @@ class StreamJob(ABC):
     def close(self) -> None:
         """Do what an orderly stop calls for. Nothing is lost if a crash skips it."""
 
+    def next_batch_id(self) -> int:
+        """The first batch that Spark has not recorded as done."""
+        done = (int(name) for name in (self.checkpoint / "commits").names("") if name.isdigit())
+        return max(done, default=-1) + 1
+
     def run(self, stream: DataFrame, every_seconds: float | None = None) -> None:
         """Process what the stream holds now or, given an interval, go on until told to stop."""
         self.open()

@@ -58,7 +58,7 @@ class _WindowedJob(WatermarkedJob):
             log.info("batch %d: %d readings set aside", batch_id, count)
 
     def open_windows(self) -> DataFrame:
-        if not (self.checkpoint / "commits").names(""):
+        if not self.next_batch_id():
             return empty(self.spark, self.finished.fields)
         state = self.spark.read.format("statestore").load(self.checkpoint.path)
         return self._totals_of(state).select(*self.finished.fields)

@@ -197,6 +197,20 @@ def test_documents_are_held_while_the_index_is_down(messages, folder):
     assert successor.metrics.final_statistics()["indexes_bulk"] == 2
 
 
+def test_what_a_crashed_batch_held_is_not_delivered_twice(messages, folder):
+    sinks = ConsumerSinks.under(folder / "sinks")
+    policy = DeliveryPolicy(attempts=1, keep_running=True)
+    replay = Replay(messages, folder / "source", F.lit(0))
+    replay.deliver(0)
+    crashing = CrashingConsumer(with_outages(sinks, index={1}), folder / "progress", policy)
+    with pytest.raises(StreamingQueryException, match="crash"):
+        crashing.run(replay.stream)
+    successor = Consumer(sinks, folder / "progress")
+    successor.run(replay.stream)
+    assert entries(sinks) == ENTRIES
+    assert successor.metrics.final_statistics()["indexes_bulk"] == 2
+
+
 def test_an_idle_consumer_flushes_held_documents_by_the_clock(messages, folder):
     sinks = ConsumerSinks.under(folder / "sinks")
     policy = DeliveryPolicy(first_wait_seconds=0, keep_running=True)
