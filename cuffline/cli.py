@@ -227,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--sinks", required=True, help="output folder of a consumer")
     shown = argparse.ArgumentParser(add_help=False)
-    shown.add_argument("--output", help="new folder for the result; without it, show the first rows")
+    shown.add_argument("--output", help="new folder for the result; else show the first rows")
 
     add("recover", repair, parents=[stored])
 

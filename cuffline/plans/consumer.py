@@ -67,13 +67,12 @@ def route_through_sink_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     A write is tried three times, with doubling waits. What the index then lacks is 'held' until it
     is up again, and what another sink lacks becomes a dead letter with the reason 'delivery'.
     """
-    return deliveries.sink_entries(ConsumerSinks.under(_drill(spark, data_dir))).select(
-        *_ENTRY_COLUMNS
-    )
+    sinks = ConsumerSinks.under(_drill(spark, data_dir))
+    return deliveries.sink_entries(sinks).select(*_ENTRY_COLUMNS)
 
 
 def recover_from_outage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the sinks that the recorded outages leave, and list what wrote each of their entries."""
+    """Repair the sinks that the recorded outages leave, and list what wrote each entry."""
     kind = F.substring_index("load", "-", 1)
     via = F.when(kind.isin(recovery.FLUSH, recovery.REDELIVERY), kind).otherwise("live")
     sinks = recovery.recover(_drill(spark, data_dir))
@@ -83,7 +82,7 @@ def recover_from_outage(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_dashboard_stream(
     spark: SparkSession, data_dir: str, cuts: Sequence[dt.datetime] = LOOK_INS
 ) -> DataFrame:
-    """Refresh the dashboard, under each saved filter, from a running consumer's index and archive."""
+    """Refresh the dashboard, under each saved filter, from a running consumer's stores."""
     workspace = new_workspace(spark, "consumer")
     output, refreshes = workspace / "sinks", []
     consumer = Consumer(ConsumerSinks.under(output), workspace / "progress")
@@ -102,7 +101,8 @@ def consumer_commits_stream(
     spark: SparkSession, data_dir: str, cuts: Sequence[dt.datetime] = LOOK_INS
 ) -> DataFrame:
     """Follow a running consumer from outside, by its commit log and its sinks."""
-    workspace, messages = new_workspace(spark, "consumer"), tables.observation_messages(spark, data_dir)
+    workspace = new_workspace(spark, "consumer")
+    messages = tables.observation_messages(spark, data_dir)
     consumer = Consumer(ConsumerSinks.under(workspace / "sinks"), workspace / "progress")
     reports = []
     for number in consumer.replay_in_steps(messages, cuts):
@@ -147,6 +147,6 @@ def dedup_observations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _drill(spark: SparkSession, data_dir: str) -> Location:
     """The output of a consumer that has been through the recorded outages."""
     workspace = new_workspace(spark, "drill")
-    messages, outages = tables.observation_messages(spark, data_dir), tables.outages(spark, data_dir)
-    rehearse(messages, outages, workspace / "sinks", workspace / "progress")
+    messages = tables.observation_messages(spark, data_dir)
+    rehearse(messages, tables.outages(spark, data_dir), workspace / "sinks", workspace / "progress")
     return workspace / "sinks"

@@ -33,19 +33,19 @@ def recover(output: Location) -> ConsumerSinks:
 
         letters = sinks.open_letters(schemas.UNDELIVERED).where("reason = 'delivery'")
         records = pin(routing.from_undelivered(letters))
-        redeliveries = (
-            partial(_supply, sinks, name, records.where(F.array_contains("missed", name)), REDELIVERY)
-            for name in routing.DESTINATIONS
-        )
-        run_together(output.spark, redeliveries)
+        names = routing.DESTINATIONS
+        lacking = {name: records.where(F.array_contains("missed", name)) for name in names}
+        writes = [partial(_supply, sinks, name, lacking[name], REDELIVERY) for name in names]
+        run_together(output.spark, writes)
         sinks.settled.write(records, _new_load(REDELIVERY))
     return sinks
 
 
 def _supply(sinks: ConsumerSinks, name: str, records: DataFrame, kind: str) -> None:
-    stores = (sinks.index.versions, sinks.index_rejects) if name == "index" else [getattr(sinks, name)]
+    """Deliver to a destination those of the records that none of its stores holds."""
+    index_stores = [sinks.index.versions, sinks.index_rejects]
     if days := records.agg(F.collect_set("day")).first()[0]:
-        for store in stores:
+        for store in index_stores if name == "index" else [getattr(sinks, name)]:
             present = store.read().where(F.col("day").isin(days))
             records = records.join(present, list(schemas.ORIGIN), "left_anti")
         sinks.deliver(name, records, _new_load(kind))

@@ -22,7 +22,8 @@ def rehearse(
 ) -> Consumer:
     """Replay messages through a consumer that outlives the outages. Its waits take no real time."""
     policy = DeliveryPolicy(keep_running=True, sleep=lambda seconds: None)
-    consumer = Consumer(DrilledSinks(ConsumerSinks.under(output), outages, policy), progress, policy)
+    sinks = DrilledSinks(ConsumerSinks.under(output), outages, policy)
+    consumer = Consumer(sinks, progress, policy)
     consumer.replay(messages)
     return consumer
 

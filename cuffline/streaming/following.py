@@ -26,8 +26,9 @@ class CrisisFollower:
     """Labels every reading exactly once, and keeps the states of the patients that a batch touches.
 
     A reading behind its patient's last one is looked up by id among those seen. If it is new, it is
-    late: too late to change the patient's state, so the late readings of a batch are put through the
-    rule among themselves. A crisis in a session that was delayed as a whole is thus still found.
+    late: too late to change the patient's state, so the late readings of a batch are put through
+    the rule among themselves. A crisis in a session that was delayed as a whole is thus still
+    found.
     """
 
     def __init__(self, progress: Location, forget_after_seconds: float = math.inf) -> None:

@@ -62,7 +62,9 @@ class PublisherMeter(BatchwiseJob):
         with self._pins.owning():
             self._register = pin(register(ward.profiles))
             self._patients = self._register.where("reason IS NULL").drop("reason")
-            states = crisis_states.restore_states(ward.saved_states, self._patients, ward.started_at)
+            states = crisis_states.restore_states(
+                ward.saved_states, self._patients, ward.started_at
+            )
             self._restored = pin(crisis_tracking.start_tracking(states))
         in_crisis = self._restored.where("started IS NOT NULL")
         log.info("%d patients are restored in crisis", in_crisis.count())
@@ -133,7 +135,8 @@ class Publisher(PublisherMeter):
 
     def close(self) -> None:
         followed = self.crises.tracked.read().join(self._patients, "id_patient", "left_semi")
-        states, now = crisis_tracking.latest(followed.unionByName(self._restored)), self.store.clock()
+        states = crisis_tracking.latest(followed.unionByName(self._restored))
+        now = self.store.clock()
         self.store.put(crisis_states.as_entries(crisis_tracking.all_saves(states, now)), now)
         super().close()
 

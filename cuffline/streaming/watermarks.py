@@ -15,8 +15,8 @@ from cuffline.streaming.job import BatchwiseJob
 class WatermarkedJob(BatchwiseJob):
     """A job whose state is Spark's own, in RocksDB, and is released by a watermark.
 
-    Spark drops rows behind the watermark without a trace. So the input also runs beside the stateful
-    operators, and each batch picks out of it just what they have passed over.
+    Spark drops rows behind the watermark without a trace. So the input also runs beside the
+    stateful operators, and each batch picks out of it just what they have passed over.
     """
 
     output_mode = "append"

@@ -45,9 +45,11 @@ def topic(*sent: str | None | tuple, name: str = "observation_messages") -> dict
 
 
 def readings(*taken: tuple | dict) -> dict:
-    """Readings with ids from 1, each twice. A dict that ends the arguments holds further columns."""
+    """Readings with ids from 1, each twice. A final dict holds further columns."""
     split = [(each[:-1], each[-1]) if isinstance(each[-1], dict) else (each, {}) for each in taken]
-    return {"bp_readings": [reading(n, *rest, **more) for n, (rest, more) in enumerate(split, 1)] * 2}
+    return {
+        "bp_readings": [reading(n, *rest, **more) for n, (rest, more) in enumerate(split, 1)] * 2
+    }
 
 
 def crisis(start: float, patient: str = "p1", **more) -> list[tuple]:
@@ -134,7 +136,11 @@ EXAMPLES = {
             observation(WILD, id=""),
         ),
         "msg_offset, reason, recovered, replacement_partition, replacement_offset, wait_seconds",
-        [(1, "range", False, *[None] * 3), (2, "range", True, 1, 4, 2.5), (3, "gap", True, 1, 4, 0.0)],
+        [
+            (1, "range", False, *[None] * 3),
+            (2, "range", True, 1, 4, 2.5),
+            (3, "gap", True, 1, 4, 0.0),
+        ],
     ),
     "repeated_observations": Example(
         topic(
@@ -154,7 +160,11 @@ EXAMPLES = {
         topic(*map(delayed, (-0.5, 0, 4.5, 5, HOUR, DAY)), observation(effectiveDateTime="soon")),
         "band, observations, mean_seconds, max_seconds",
         [
-            *(("days", 1, 86400.0, 86400.0), ("future", 1, -0.5, -0.5), ("hours", 1, 3600.0, 3600.0)),
+            *(
+                ("days", 1, 86400.0, 86400.0),
+                ("future", 1, -0.5, -0.5),
+                ("hours", 1, 3600.0, 3600.0),
+            ),
             *(("live", 2, 2.25, 4.5), ("minutes", 1, 5.0, 5.0), ("unknown", 1, None, None)),
         ],
     ),
@@ -216,7 +226,10 @@ EXAMPLES = {
     "search_by_name": Example(
         topic(
             *(observation(HIGH, id=name, **named("ZÉLVANE-Ana", "Zélvane")) for name in "aab"),
-            *(observation(HIGH, id=n, **named("A", n)) for n in ("Zelvane", "Zélvanes", "Ze\u0301lvane")),
+            *(
+                observation(HIGH, id=n, **named("A", n))
+                for n in ("Zelvane", "Zélvanes", "Ze\u0301lvane")
+            ),
             observation(CALM, **named("B", "Zélvane")),
         ),
         "*",
@@ -240,7 +253,12 @@ EXAMPLES = {
             observation(RAISED, "patient-1820d501"),
         ),
         "filter_name, id",
-        [("category", "low"), ("level", "both"), ("patient", "o1"), ("practitioner_and_level", "both")],
+        [
+            ("category", "low"),
+            ("level", "both"),
+            ("patient", "o1"),
+            ("practitioner_and_level", "both"),
+        ],
     ),
     "volume_normal_abnormal": Example(
         topic(observation(), (observation(LOW), HOUR - 1), (observation(), 2 * HOUR), ("{", DAY)),
@@ -254,7 +272,10 @@ EXAMPLES = {
             ("ALL", "ALL", 4, 1, 1.0, 0.3),
             *(("AUCUN", name, 2, 0, 0.5, 0.05) for name in ("ALL", NORMAL)),
             ("MOYEN", "ALL", 2, 1, 0.5, 0.55),
-            *(("MOYEN", name, 1, 1, 0.25, 0.55) for name in ("HYPERTENSION_STADE_1", "HYPOTENSION")),
+            *(
+                ("MOYEN", name, 1, 1, 0.25, 0.55)
+                for name in ("HYPERTENSION_STADE_1", "HYPOTENSION")
+            ),
         ],
     ),
     "counts_by_category without rows": Example(topic("{"), "*", [("ALL", "ALL", 0, 0, None, None)]),
@@ -276,7 +297,9 @@ EXAMPLES = {
         ],
     ),
     "recent_history": Example(
-        topic(*(observation((100 + n, 70)) for n in range(101)), *[observation(subject=ABSENT)] * 2),
+        topic(
+            *(observation((100 + n, 70)) for n in range(101)), *[observation(subject=ABSENT)] * 2
+        ),
         "*",
         [("", [110, 110], 2, at(102), None), ("p1", list(range(101, 201)), 101, at(100), 199.0)],
     ),
@@ -349,7 +372,11 @@ EXAMPLES = {
             **readings((TEN + 59,), (TEN, CALM, "p2"), (TEN, CALM, "p3", {"niveau_stress": None})),
         },
         "* EXCEPT (id_patient)",
-        [(1, 106.0, 68.0, 106.0, 68.0), (2, 104.0, 67.0, 104.0, 67.0), (3, 104.0, 67.0, 98.0, 64.3)],
+        [
+            (1, 106.0, 68.0, 106.0, 68.0),
+            (2, 104.0, 67.0, 104.0, 67.0),
+            (3, 104.0, 67.0, 98.0, 64.3),
+        ],
     ),
     "baseline_outliers": Example(
         {
@@ -361,7 +388,10 @@ EXAMPLES = {
     ),
     "baseline_drift": Example(
         readings(
-            *((day * DAY + FOUR, (value, 70)) for day, value in ((0, 100), (0, 120), (1, 112), (3, 116))),
+            *(
+                (day * DAY + FOUR, (value, 70))
+                for day, value in ((0, 100), (0, 120), (1, 112), (3, 116))
+            ),
             *((day * DAY + FOUR, CALM, "p2") for day in (0, 1)),
             *((day * DAY + FOUR, (110 - 2 * day, 70), "p3") for day in (0, 1, 2)),
         ),
@@ -379,7 +409,9 @@ EXAMPLES = {
         [(1, 140.0, 140, 120.0), (1, 160.0, 160, 150.0), (2, 110.0, 100, 110.0)],
     ),
     "risk_features": Example(
-        readings((0, (120, 60), {"niveau_stress": 99}), (0, WILD), (0, RAISED), (0, LOW), (0, HIGH)),
+        readings(
+            (0, (120, 60), {"niveau_stress": 99}), (0, WILD), (0, RAISED), (0, LOW), (0, HIGH)
+        ),
         "reading_id, stress_level, pulse_pressure, trend_delta, label_anomalie, is_test",
         [
             *((1, 10, 60, 0.0, True, False), (3, 1, 55, 0.0, True, False)),
@@ -395,7 +427,9 @@ EXAMPLES = {
         [
             (age, *figures)
             for age in ("ALL", "adulte")
-            for figures in (("ALL", 4, 2, 1, 0.75, 0.25), ("F", 2, 1, 0, 0.5, 0.5), ("H", 2, 1, 1, 1, 0))
+            for figures in (
+                ("ALL", 4, 2, 1, 0.75, 0.25), ("F", 2, 1, 0, 0.5, 0.5), ("H", 2, 1, 1, 1, 0)
+            )
         ],
     ),
     "cohort_prevalence without rows": Example({}, "*", [("ALL", "ALL", 0, 0, 0, None, None)]),
@@ -407,7 +441,11 @@ EXAMPLES = {
             (0, HIGH),
         ),
         "position, id_patient, alerts, mean_risk",
-        [(1, "z", 1, 0.5), (2, "y", 2, 0.55), *((n, name, 1, 0.55) for n, name in enumerate("Bac", 3))],
+        [
+            (1, "z", 1, 0.5),
+            (2, "y", 2, 0.55),
+            *((n, name, 1, 0.55) for n, name in enumerate("Bac", 3)),
+        ],
     ),
     "silent_patients": Example(
         {
@@ -418,7 +456,9 @@ EXAMPLES = {
         [("never", None, None, 0), ("p1", at(0), "HYPOTENSION", 1)],
     ),
     "stress_reclassification": Example(
-        readings((0, CALM), (0, CALM, {"niveau_stress": 10}), (0, (85, 58), {"niveau_stress": None})),
+        readings(
+            (0, CALM), (0, CALM, {"niveau_stress": 10}), (0, (85, 58), {"niveau_stress": None})
+        ),
         "measured_categorie, adjusted_categorie, effect, share",
         [
             ("HYPOTENSION", NORMAL, "alert_hidden", 1.0),
@@ -442,13 +482,23 @@ EXAMPLES = {
         [("p1", 1100, 1104), ("p2", 3, 1104)],
     ),
     "abnormal_runs": Example(
-        readings((0, (180, 90)), (1, WILD), (DAY, (140, 120)), (DAY, HIGH), (DAY, (179, 119)), (DAY, HIGH)),
+        readings(
+            (0, (180, 90)),
+            (1, WILD),
+            (DAY, (140, 120)),
+            (DAY, HIGH),
+            (DAY, (179, 119)),
+            (DAY, HIGH),
+        ),
         "first_reading_id, last_reading_id, readings, peak_systolique, sustained",
         [(1, 4, 3, 190, True), (6, 6, 1, 190, False)],
     ),
     "crisis_episodes": Example(
-        readings(*crisis(0), (44.9, (150, 110)), (45, (240, 140)), *crisis(50, duree_crise_secondes=30)),
-        "episode_no, planned_seconds, ended_at, flagged_readings, peak_systolique, peak_diastolique",
+        readings(
+            *crisis(0), (44.9, (150, 110)), (45, (240, 140)), *crisis(50, duree_crise_secondes=30)
+        ),
+        "episode_no, planned_seconds, ended_at, flagged_readings, "
+        "peak_systolique, peak_diastolique",
         [(1, 45.0, at(45), 2, 190, 110), (2, 30.0, None, 1, 190, 100)],
     ),
     "concurrent_crises": Example(
@@ -462,16 +512,28 @@ EXAMPLES = {
         [(3, 1, 1), (6, 2, 2), (9, 2, None), (12, 2, 0)],
     ),
     "alert_lead_time": Example(
-        readings((0, LOW), (0.5, STAGE_2), (60, STAGE_1), *crisis(120.5), *crisis(0, "p2")[1:], (121, HIGH, "p2")),
+        readings(
+            (0, LOW),
+            (0.5, STAGE_2),
+            (60, STAGE_1),
+            *crisis(120.5),
+            *crisis(0, "p2")[1:],
+            (121, HIGH, "p2"),
+        ),
         "* EXCEPT (start_reading_id)",
         [("p1", 4, 3, 120.0, 135), ("p2", 0, 0, None, None)],
     ),
     "readings_to_alerts": Example(
         WARD,
         "*",
-        [("p1", "Ana Test", 4, 0, 1, 3, 3, 3, 0, at(2)), ("p2", "Ana Test", 1, 0, 1, 0, 0, 0, 0, None)],
+        [
+            ("p1", "Ana Test", 4, 0, 1, 3, 3, 3, 0, at(2)),
+            ("p2", "Ana Test", 1, 0, 1, 0, 0, 0, 0, None),
+        ],
+    ),
+    "publisher_metrics_stream": Example(
+        WARD, "*", [(at(10), 4, 1, 1, 0.5), (at(20), 5, 1, 1, 0.278)]
     ),
-    "publisher_metrics_stream": Example(WARD, "*", [(at(10), 4, 1, 1, 0.5), (at(20), 5, 1, 1, 0.278)]),
     "publisher_final_stats": Example(WARD, "*", [(5, 1, 1, 8.0, 0.625)]),
     "active_crises": Example(
         WARD, "*", [("p1", at(2), 45.0, False, at(10)), ("p3", at(-10), 45.0, True, None)]
@@ -479,7 +541,12 @@ EXAMPLES = {
     "held_back_readings": Example(
         WARD | readings((0,), (0, CALM, "refused"), (0, WILD, "refused"), (0, CALM, "P1")),
         "reading_id, reason, profile_reason, held_rows",
-        [(1, "repeated", None, 1), (2, "refused", "age", 2), (3, "range", None, 2), (4, "unregistered", None, 2)],
+        [
+            (1, "repeated", None, 1),
+            (2, "refused", "age", 2),
+            (3, "range", None, 2),
+            (4, "unregistered", None, 2),
+        ],
     ),
     "crisis_state_inventory": Example(
         STORE,

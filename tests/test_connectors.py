@@ -71,7 +71,9 @@ def test_a_hot_key_goes_to_kafka_in_order_and_in_bounded_turns(spark, monkeypatc
 
     hot = [[record for record in send if record.key == "hot"] for send in sends]
     assert [(len(turn), len({record.task for record in turn})) for turn in hot] == [(20, 1)] * 4
-    assert [int(r.value) for turn in hot for r in turn] == [n for n in range(110) if keys[n] == "hot"]
+    assert [int(r.value) for turn in hot for r in turn] == [
+        n for n in range(110) if keys[n] == "hot"
+    ]
     assert sorted(int(record.value) for send in sends for record in send) == list(range(110))
 
 
@@ -84,7 +86,9 @@ def test_a_refused_document_blocks_no_other_and_is_counted(spark, folder, tmp_pa
     consumer.replay(frame(spark, rows, schemas.MESSAGE), F.lit(0))
 
     [(action, source)] = map(json.loads, (tmp_path / "accepted").read_text().splitlines())
-    assert (action["index"]["_index"], source["lecture_pa"]) == ("observations-2026.02.23", "151/95")
+    assert (action["index"]["_index"], source["lecture_pa"]) == (
+        "observations-2026.02.23", "151/95"
+    )
     rejects = rows_of(sinks.index_rejects.read(), "msg_offset", "failed_field")
     assert rejects == [(2, "some_exception: made up"), (4, "id")]
     totals = consumer.metrics.final_statistics()

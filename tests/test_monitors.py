@@ -43,7 +43,9 @@ def test_late_readings_still_start_their_crisis_once(folder):
     late = [reading(n, 2 * DAY - 100 + n, HIGH) for n in (1, 2, 3)]
     last = [*gone, *late, reading(10, 2 * DAY + 2, HIGH)]
     watch = feed(CrisisWatch, folder, schemas.READING, first, late, last)
-    assert rows_of(watch.events.read(), "reading_id", "event") == [(n, "START") for n in (3, 10, 13)]
+    assert rows_of(watch.events.read(), "reading_id", "event") == [
+        (n, "START") for n in (3, 10, 13)
+    ]
     assert rows_of(watch.crises.late_readings(), "reading_id") == [(1,), (2,), (3,)]
 
 
@@ -98,7 +100,9 @@ def test_a_lagging_partition_loses_no_new_id_of_a_released_day(folder):
 
 
 def test_each_reading_is_in_a_session_or_set_aside(spark, folder):
-    behind = [reading(n, 1000 - lag, patient=f"p{n}") for n, lag in ((2, 100), (3, 60), (4, 59.999))]
+    behind = [
+        reading(n, 1000 - lag, patient=f"p{n}") for n, lag in ((2, 100), (3, 60), (4, 59.999))
+    ]
     job = feed(MonitoringSessions, folder, schemas.READING, [reading(1, 1000)], behind)
     assert rows_of(job.read(), "id_patient") == [("p1",), ("p4",)]
     assert rows_of(job.set_aside.read(), "id_patient", "reason") == [("p2", "late"), ("p3", "late")]

@@ -136,7 +136,9 @@ def test_a_search_reaches_the_scan_and_finds_no_outdated_version(routed, folder,
 
 def latest_by_day(folder, **options) -> ChangeLog:
     fields = NUMBER | {"day": "date"}
-    return ChangeLog(folder, fields, lambda rows: last_per_key(rows, ["day"], ["version"]), **options)
+    return ChangeLog(
+        folder, fields, lambda rows: last_per_key(rows, ["day"], ["version"]), **options
+    )
 
 
 def test_a_replayed_batch_builds_on_the_same_state_across_compactions(spark, folder):
