@@ -1,12 +1,11 @@
 """Near-duplicate vectors, screened by binary codes of a random rotation.
 
-The codes are those of Gao and Long, "RaBitQ" (2024): the signs of the rotated unit vector, stored
-with their inner product with that vector as a correction factor. The inner product of a code with
-another vector, divided by the factor, estimates the cosine without bias and with a known spread.
-Only pairs whose confidence bound reaches the threshold are recomputed, in double precision, and
-only that value makes a link.
+Every vector is stored with a binary code and a correction factor: see `rotation_codes`. Only codes
+and rounded queries are sent to meet one another. Where the confidence bound of an estimate reaches
+the threshold, the two full vectors follow, their cosine is recomputed in double precision, and only
+that value makes a link.
 
-Codes meet the vectors that share a cell of random hyperplanes with them. Cells get finer as the
+Codes meet the queries that share a cell of random hyperplanes with them. Cells get finer as the
 table grows, and there are as many independent layers of them as it takes for a pair exactly at the
 threshold to be missed with a chance of `miss` at most, whatever the data. Closer pairs are missed
 far more rarely.
@@ -16,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.llm import arrays, components, tiles
+from cuffline.llm.rotation_codes import Quantizer
 from cuffline.llm.union_find import UnionFind
 from cuffline.storage import pin
 
@@ -31,8 +32,10 @@ THRESHOLD = 0.9
 MISS = 0.001
 CELL_SIZE = 1500
 
-_CODED = "node long, copies long, vector array<double>, code binary, factor double, "
-_CODED += "cells array<long>"
+_CODED = (
+    "node long, dimension int, code binary, factor float, levels binary, step float, "
+    "cells array<int>"
+)
 _QUERIES_AT_ONCE = 256
 
 
@@ -65,51 +68,36 @@ def near_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     index = _Index.sized_for(distinct.count(), threshold, miss, cell_size, seed)
-    coded = pin(distinct.drop("id").mapInArrow(lambda batches: index.encode(batches), _CODED))
-    placed = coded.select("*", F.posexplode("cells").alias("layer", "cell"))
-    bucket = F.struct(F.size("vector").alias("dimension"), "layer", "cell")
-    found = pin(
-        tiles.tiled(placed.withColumn("bucket", bucket), 2 * cell_size)
-        .groupBy(*tiles.TILE)
-        .applyInArrow(lambda tile: index.search(tile), f"{components.LINK}, links long")
-    )
+    found = pin(_links(distinct, index, 2 * cell_size))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    verdicts = (
-        distinct.join(components.label(distinct.select("node", "id"), found), "node")
-        .join(degrees, "node", "left")
-        .selectExpr("vector", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
+    members = distinct.where("copies = 1").selectExpr("node", "copies", "id AS vec_id")
+    copies = rows.join(pin(distinct.where("copies > 1")), "vector").select(*members.columns)
+    linked = (
+        members.union(copies)
+        .join(components.label(distinct.select("node", "id"), found), "node")
+        .join(pin(degrees), "node", "left")
+        .selectExpr("vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
     )
-    linked = rows.where(usable).join(verdicts, "vector").drop("vector")
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    return linked.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
-
-
-class Quantizer:
-    """One bit per rotated coordinate. Vectors are padded to a multiple of 64 coordinates."""
-
-    def __init__(self, dimension: int, seed: int) -> None:
-        self.bits = -(-dimension // 64) * 64
-        basis, triangle = np.linalg.qr(_gaussian((self.bits, dimension), seed, 0))
-        self._rotation = (basis * np.sign(np.diag(triangle))).T
+    return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
-    def rotate(self, units: np.ndarray) -> np.ndarray:
-        return (units @ self._rotation).astype(np.float32)
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed codes of unit vectors, and their correction factors."""
-        rotated = self.rotate(units)
-        factors = np.abs(rotated).sum(axis=1, dtype=np.float64) / math.sqrt(self.bits)
-        return np.packbits(rotated > 0, axis=1), factors
-
-    def estimators(self, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """Rows whose product with a rotated unit vector estimates its cosine with the coded one."""
-        signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-        return signs / (factors * math.sqrt(self.bits)).astype(np.float32)[:, None]
-
-    def spread(self, factors: np.ndarray, cosine: float) -> np.ndarray:
-        """The standard deviation of each code's estimate, for a vector at this true cosine."""
-        variance = np.maximum(1 / factors**2 - 1, 0) * (1 - cosine**2) / (self.bits - 1)
-        return np.sqrt(variance)
+def _links(distinct: DataFrame, index: "_Index", shard_size: int) -> DataFrame:
+    """For each tile, its linked nodes with their `links` there and a `parent` that spans them."""
+    coded = pin(distinct.select("node", "vector").mapInArrow(lambda b: index.encode(b), _CODED))
+    placed = coded.select("*", F.posexplode("cells").alias("layer", "cell")).selectExpr(
+        "* EXCEPT (dimension, cells, layer, cell)",
+        "struct(dimension, layer, cell) AS bucket",
+        "slice(cells, 1, layer) AS earlier_cells",
+    )
+    tiled = tiles.tiled(placed, shard_size)
+    return (
+        tiled.groupBy(*tiles.TILE)
+        .applyInArrow(lambda tile: index.screen(tile), tiled.schema)
+        .join(distinct.drop("id"), "node")
+        .groupBy(*tiles.TILE)
+        .applyInArrow(lambda tile: index.recompute(tile), f"{components.LINK}, links long")
+    )
 
 
 @dataclass
@@ -124,7 +112,9 @@ class _Index:
         self._quantizers: dict[int, Quantizer] = {}
 
     @classmethod
-    def sized_for(cls, total: int, threshold: float, miss: float, cell_size: int, seed: int):
+    def sized_for(
+        cls, total: int, threshold: float, miss: float, cell_size: int, seed: int
+    ) -> Self:
         """The cells may lose nearly all of `miss`, and the confidence bound a thousandth of it."""
         planes = math.ceil(math.log2(max(total / cell_size, 2)))
         together = (1 - math.acos(threshold) / math.pi) ** planes
@@ -137,58 +127,74 @@ class _Index:
             for dimension in np.unique(dimensions).tolist():
                 rows = batch.filter(dimensions == dimension)
                 vectors, norms = _scaled(rows["vector"])
-                codes, factors = self._quantizer(dimension).encode(vectors / norms[:, None])
-                above = vectors @ _gaussian((dimension, self.layers * self.planes), self.seed, 1) > 0
-                cells = above.reshape(-1, self.planes) @ (1 << np.arange(self.planes))
-                steps = np.arange(len(rows) + 1)
+                units, quantizer = vectors / norms[:, None], self._quantizer(dimension)
+                (codes, factors), (levels, steps) = quantizer.encode(units), quantizer.round(units)
+                bounds = np.arange(len(rows) + 1)
                 yield pa.record_batch(
                     {
-                        **{name: rows[name] for name in ("node", "copies", "vector")},
-                        "code": arrays.to_binary(codes.ravel(), steps * codes.shape[1]),
-                        "factor": factors,
-                        "cells": pa.ListArray.from_arrays(steps * self.layers, cells),
+                        "node": rows["node"],
+                        "dimension": np.full(len(rows), dimension, np.int32),
+                        "code": arrays.to_binary(codes.ravel(), bounds * codes.shape[1]),
+                        "factor": factors.astype(np.float32),
+                        "levels": arrays.to_binary(levels.ravel(), bounds * levels.shape[1]),
+                        "step": steps.astype(np.float32),
+                        "cells": pa.ListArray.from_arrays(bounds * self.layers, self._cells(units)),
                     }
                 )
 
-    def search(self, tile: pa.Table) -> pa.Table:
-        """Each linked node of a tile, with its links there and a parent that spans them."""
-        tile = tile.sort_by("node")
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile that the estimates can't rule out of every pair."""
+        suspect = np.zeros(len(tile), bool)
+        for left, right, possible in self._candidates(tile):
+            suspect[left[possible.any(axis=1)]] = suspect[right[possible.any(axis=0)]] = True
+        return tile.filter(suspect)
+
+    def recompute(self, tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        forest, links = UnionFind(len(tile)), np.zeros(len(tile), np.int64)
-        for left, right in self._pairs(tile):
-            forest.link(left, right)
+        vectors, norms = _scaled(tile["vector"])
+        linked, links = UnionFind(len(tile)), np.zeros(len(tile), np.int64)
+        for left, right, possible in self._candidates(tile):
+            cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+            rows, cols = np.nonzero(possible & (cosines >= self.threshold))
+            left, right = left[rows], right[cols]
+            linked.link(left, right)
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
-        found = pa.table({"node": nodes, "parent": nodes[forest.roots], "links": links})
+        found = pa.table({"node": nodes, "parent": nodes[linked.roots], "links": links})
         return found.filter(links > 0)
 
-    def _pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Linked rows. A pair counts only in the first layer in which it shares a cell."""
-        layer, low, high = (tile[name][0].as_py() for name in ("layer", "low", "high"))
-        shard, earlier_cells = tile["shard"].to_numpy(), _matrix(tile["cells"])[:, :layer].T
-        coded, asking = np.flatnonzero(shard == low), np.flatnonzero(shard == high)
-        vectors, norms = _scaled(tile["vector"])
-        quantizer = self._quantizer(vectors.shape[1])
-        codes = arrays.from_binary(tile["code"])[0].reshape(len(tile), -1)[coded]
-        factors = tile["factor"].to_numpy()[coded]
-        estimators = quantizer.estimators(codes, factors)
-        # The last term allows for the rounding of the single-precision estimates.
-        least = self.threshold - self.deviations * quantizer.spread(factors, self.threshold) - 1e-4
+    def _candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of asking rows, coded rows, and which of their pairs may be links.
+
+        A pair counts only in the first layer in which it shares a cell.
+        """
+        bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
+        order = np.argsort(tile["node"].to_numpy())
+        coded, asking = (order[tile["shard"].to_numpy()[order] == shard] for shard in (low, high))
+        quantizer = self._quantizer(bucket["dimension"])
+        earlier_cells = _matrix(tile["earlier_cells"])
+        factors, steps = tile["factor"].to_numpy()[coded], tile["step"].to_numpy()
+        estimators = quantizer.estimators(_byte_rows(tile["code"])[coded], factors)
+        queries = quantizer.queries(_byte_rows(tile["levels"]), steps)
+        margins = self.deviations * quantizer.spread(factors, self.threshold, steps.max())
 
         for first in range(0, len(asking), _QUERIES_AT_ONCE):
             some = asking[first : first + _QUERIES_AT_ONCE]
             reach = first + len(some) if low == high else len(coded)
-            estimates = quantizer.rotate(vectors[some] / norms[some, None]) @ estimators[:reach].T
-            possible = estimates >= least[:reach].astype(np.float32)
+            possible = queries[some] @ estimators[:reach].T >= self.threshold - margins[:reach]
             if low == high:
                 possible[:, first:] &= np.tri(len(some), k=-1, dtype=bool)
             rows, cols = possible.any(axis=1), possible.any(axis=0)
             left, right, possible = some[rows], coded[:reach][cols], possible[rows][:, cols]
-            for cells in earlier_cells:
+            for cells in earlier_cells.T:
                 possible &= cells[left, None] != cells[right]
-            cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-            rows, cols = np.nonzero(possible & (cosines >= self.threshold))
-            yield left[rows], right[cols]
+            yield left, right, possible
+
+    def _cells(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's cell in each layer: on which side of each of its hyperplanes it lies."""
+        dice = np.random.default_rng([self.seed, 1])
+        above = units @ dice.standard_normal((units.shape[1], self.layers * self.planes)) > 0
+        return above.reshape(-1, self.planes) @ (1 << np.arange(self.planes, dtype=np.int32))
 
     def _quantizer(self, dimension: int) -> Quantizer:
         if dimension not in self._quantizers:
@@ -196,8 +202,8 @@ class _Index:
         return self._quantizers[dimension]
 
 
-def _gaussian(shape: tuple[int, int], *seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal(shape)
+def _byte_rows(items: pa.ChunkedArray) -> np.ndarray:
+    return arrays.from_binary(items)[0].reshape(len(items), -1)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cuffline.llm.embedding_dedup import Quantizer, near_vectors
+from cuffline.llm.embedding_dedup import near_vectors
+from cuffline.llm.rotation_codes import Quantizer
 from tests.llm.corpora import bag, with_clashes
 from tests.llm.graphs import components_of
 
@@ -32,9 +33,9 @@ def test_estimates_are_unbiased_and_spread_as_stated(dimension):
     query, errors = at_cosine(np.random.default_rng(0), coded, 0.9), []
     for seed in range(150):
         quantizer = Quantizer(dimension, seed)
-        codes, factors = quantizer.encode(coded)
-        estimate = quantizer.rotate(query) @ quantizer.estimators(codes, factors).T
-        errors.append(((estimate - 0.9) / quantizer.spread(factors, 0.9)).item())
+        (codes, factors), (levels, steps) = quantizer.encode(coded), quantizer.round(query)
+        estimate = quantizer.queries(levels, steps) @ quantizer.estimators(codes, factors).T
+        errors.append(((estimate - 0.9) / quantizer.spread(factors, 0.9, steps[0])).item())
     assert abs(np.mean(errors)) < 0.25
     assert 0.8 < np.std(errors) < 1.2
 
@@ -42,7 +43,9 @@ def test_estimates_are_unbiased_and_spread_as_stated(dimension):
 def test_recall_at_the_threshold_and_no_link_just_below_it(spark):
     dice = np.random.default_rng(1)
     bases = unit(dice.standard_normal((2000, 64)))
-    partners = [at_cosine(dice, bases[:1500], 0.9 + 1e-9), at_cosine(dice, bases[1500:], 0.9 - 1e-9)]
+    partners = [
+        at_cosine(dice, bases[:1500], 0.9 + 1e-9), at_cosine(dice, bases[1500:], 0.9 - 1e-9)
+    ]
     rows = list(enumerate(np.concatenate([bases, *partners]).tolist()))
     found = bag(near_vectors(embeddings(spark, rows), cell_size=300))
     linked = {(vec_id, links, least) for vec_id, links, least, _ in found if links}
