@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Groups of derived columns, each free to use those of the groups before it. Modules build their
 # stages once and cache them, since a stream would otherwise rebuild them for every micro-batch.
@@ -35,6 +36,8 @@ def shuffled_once(rows: DataFrame, *keys: str) -> DataFrame:
 
     Catalyst would prune each branch's columns below the shuffle, and so compute the rows again for
     each. A filter that names all columns, and is true before it looks at any, holds the pruning
-    off. All columns are shuffled, so select the needed ones first.
+    off; within a lambda, they cost no generated code. All columns are shuffled, so select the
+    needed ones first.
     """
-    return rows.repartition(*keys).where("spark_partition_id() >= 0 OR hash(*) = 0")
+    names_all = F.exists(F.array(), lambda _: F.hash(*rows.columns) == 0)
+    return rows.repartition(*keys).where((F.spark_partition_id() >= 0) | names_all)

@@ -99,11 +99,11 @@ def label_crises(
 
     # The joins are on the timeline's own partitioning, so its slices stay whole and where they are.
     courses = (
-        decisive.join(entries.hint("merge"), _SLICE, "left")
+        decisive.join(entries, _SLICE, "left")
         .sortWithinPartitions(*_SLICE, *_ARRIVAL)
         .mapInArrow(crisis_rule.find_starts, from_arrow_schema(crisis_rule.COURSE))
     )
-    readings = timeline.where("reading_id IS NOT NULL").join(courses.hint("merge"), _SLICE, "left")
+    readings = timeline.where("reading_id IS NOT NULL").join(courses, _SLICE, "left")
     return derive(readings, _labelling()).selectExpr(
         *usable.columns,
         "event",
@@ -174,7 +174,7 @@ def _with_odd_counters(
         .join(carried.where(f"NOT ({regular})").select("id_patient", "counter"), "id_patient")
         .selectExpr(*_SLICE, f"counter + IF(counter < 0, {counted_before}, 0) AS odd_counter")
     )
-    return decisive.join(odd.hint("merge"), _SLICE, "left")
+    return decisive.join(odd, _SLICE, "left")
 
 
 @cache

@@ -101,5 +101,6 @@ def _days_in(folder: Location) -> list[dt.date]:
 
 
 def _move(day: dt.date, source: Location, target: Location) -> None:
-    target.make_folder()
+    if not target.exists():
+        target.make_folder()
     (source / f"day={day}").move_to(target / f"day={day}")

@@ -28,7 +28,7 @@ def delivery_by(cuts: Sequence[dt.datetime]) -> Column:
 class Replay:
     """A copy of a table, cut into deliveries that enter the folder behind `stream` one by one.
 
-    All tasks write the copy together, and each delivery is a folder of many files.
+    Each delivery is a folder of a few files per core at most, however the table itself is laid out.
     """
 
     def __init__(
@@ -36,9 +36,13 @@ class Replay:
     ) -> None:
         self._staged, self._inbox = workspace / "staged", workspace / "inbox"
         number = arrival_part(rows, delivery_count(rows)) if delivery is None else delivery
-        rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(self._staged.path)
+        spark = rows.sparkSession
+        share = F.pmod(F.hash("received_at"), F.lit(4 * spark.sparkContext.defaultParallelism))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.withColumn("delivery", number).repartition(tasks, "delivery", share)
+        dealt.write.partitionBy("delivery").parquet(self._staged.path)
         self._inbox.make_folder()
-        self.stream = folder_stream(rows.sparkSession, self._inbox.path, dict(rows.dtypes))
+        self.stream = folder_stream(spark, self._inbox.path, dict(rows.dtypes))
 
     def deliveries(self) -> Iterator[int]:
         """Make one more delivery at each step."""
