@@ -8,7 +8,7 @@ import pytest
 from cuffline import schemas
 from cuffline.operators import routing
 from cuffline.operators.observations import inspect_messages, valid_records
-from cuffline.sources.tables import read_messages
+from cuffline.sources.tables import read_parquet
 from tests.builders import (
     ABSENT,
     at,
@@ -184,7 +184,7 @@ def messages(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("messages") / "topic")
     rows = (message(number, text) for number, (text, _) in enumerate(CASES))
     frame(spark, rows, schemas.MESSAGE).write.parquet(path)
-    return read_messages(spark, path)
+    return read_parquet(spark, path, schemas.MESSAGE)
 
 
 @pytest.fixture(scope="module")
