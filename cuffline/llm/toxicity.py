@@ -1,14 +1,18 @@
 """A toxicity classifier that is regularised against reacting to who is mentioned.
 
 The model is linear in the words and word beginnings that a text holds anywhere, so a few toxic
-words count in a long text as in a short one. Labelled sentences that name a group of people are
-paired with copies that name another, and training is penalised for every change of score within a
-pair. That keeps a neutral mention from being flagged just because that group is often attacked.
+words count in a long text as in a short one. Holding one of them repeatedly is a feature of its
+own, which tells a run of insults from a harmless word that happens to begin like them.
+
+Labelled sentences that name a group of people are paired with copies that name another, and
+training is penalised for every change of score within a pair. That keeps a neutral mention from
+being flagged just because that group is often attacked.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,9 @@ MAX_EXAMPLES = 50_000
 MAX_FEATURES = 4096
 
 _STEM_BYTES = range(4, 9)
+# A feature asks for at least so many occurrences. The last bits of its hash tell which.
+_OCCURRENCES = (1, 2, 3)
+_LEVEL_BITS = 2
 # The information, in nats, that the best of very many unrelated features may show by chance.
 _CHANCE_INFORMATION = 15.0
 _LEAST_ODDS_RATIO = 3
@@ -41,19 +48,19 @@ _CHANGE = pa.schema(
 
 
 class Features:
-    """A fixed set of words and word beginnings, numbered in the order of their hashes."""
+    """A fixed set of features, numbered in the order of their hashes."""
 
     def __init__(self, hashes: np.ndarray) -> None:
         self.hashes = np.sort(hashes)
 
-    def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a text and a feature in it, once, in that order."""
+    def present(self, texts: pa.Array, times: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a text, said so many `times`, and a feature in it, once, in that order."""
         maybe = np.zeros(1 << _FILTER_BITS, bool)
         maybe[self.hashes >> (64 - _FILTER_BITS)] = True
         pairs = [np.empty(0, np.int64)]
         for rows, hashes in _occurrences(texts):
             likely = np.flatnonzero(maybe[(hashes >> (64 - _FILTER_BITS)).view(np.int64)])
-            rows, hashes = rows[likely], hashes[likely]
+            rows, hashes = _held(rows[likely], hashes[likely], times)
             numbers = np.searchsorted(self.hashes[:-1], hashes)
             pairs.append((rows << 32 | numbers)[self.hashes[numbers] == hashes])
         return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
@@ -140,7 +147,7 @@ def _valid_text() -> Column:
 
 
 def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row and the hash of each feature found. A text's features of one kind come together."""
+    """The row and hash of each word and beginning. Those of one text and kind come together."""
     for part in units.slices(texts):
         lowered = pc.utf8_lower(pc.replace_substring_regex(texts[part], _OTHER_MARKS, " "))
         data, bounds = arrays.from_binary(lowered)
@@ -152,6 +159,15 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows[long_enough], arrays.mix(words.heads[long_enough] << (64 - 8 * length))
 
 
+def _held(rows: np.ndarray, hashes: np.ndarray, times: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """From occurrences to each pair of a row and a feature, once. Equal features are adjacent."""
+    distinct, numbers = np.unique(hashes >> _LEVEL_BITS << _LEVEL_BITS, return_inverse=True)
+    pairs, counts = np.unique(numbers << 32 | rows, return_counts=True)
+    levels, reached = np.nonzero(np.less_equal.outer(_OCCURRENCES, counts * times))
+    numbers, rows = np.divmod(pairs[reached], 1 << 32)
+    return rows, distinct[numbers] | levels.astype(np.uint64)
+
+
 def _select_features(examples: DataFrame, limit: int) -> tuple[Features, np.ndarray]:
     """The features that hold most information on the labels, and how much.
 
@@ -188,17 +204,14 @@ def _entropy(toxic: Column, texts: Column) -> Column:
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["toxic"].to_numpy()
-        for rows, hashes in _occurrences(batch["text"]):
-            distinct, numbers = np.unique(hashes, return_inverse=True)
-            pairs = np.sort(numbers << 32 | rows)
-            numbers, rows = np.divmod(pairs[arrays.runs(pairs)[0]], 1 << 32)
-            starts, texts = arrays.runs(numbers)
-            toxic = np.add.reduceat(labels[rows], starts)
-            yield pa.record_batch({"feature": distinct.view("i8"), "texts": texts, "toxic": toxic})
+        for rows, hashes in starmap(_held, _occurrences(batch["text"])):
+            starts, texts = arrays.runs(hashes)
+            features, toxic = hashes[starts].view("i8"), np.add.reduceat(labels[rows], starts)
+            yield pa.record_batch({"feature": features, "texts": texts, "toxic": toxic})
 
 
-def _feature_lists(features: Features, texts: pa.Array) -> pa.Array:
-    rows, numbers = features.present(texts)
+def _feature_lists(features: Features, texts: pa.Array, times: int = 1) -> pa.Array:
+    rows, numbers = features.present(texts, times)
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), numbers)
 
 
@@ -226,13 +239,18 @@ def _counterfactual_changes(
 
 
 def _changes(features: Features, pairs: list[tuple[str, str, float]]) -> pa.RecordBatch:
-    """For each pair that differs, +1 for a feature of the original alone and -1 for the reverse."""
+    """For each pair that differs, +1 for a feature of the original alone and -1 for the reverse.
+
+    Pairs are also compared as if said repeatedly, for a text may name a group in many sentences.
+    """
     sentences = pa.array([sentence for pair in pairs for sentence in pair[:2]], pa.string())
-    held, changes = list(map(set, _feature_lists(features, sentences).to_pylist())), []
-    for said, swapped, (*_, weight) in zip(held[::2], held[1::2], pairs):
-        if differing := sorted(said ^ swapped):
-            signs = [1 if feature in said else -1 for feature in differing]
-            changes.append({"columns": differing, "values": signs, "weight": weight})
+    changes = []
+    for times in _OCCURRENCES:
+        held = list(map(set, _feature_lists(features, sentences, times).to_pylist()))
+        for said, swapped, (*_, weight) in zip(held[::2], held[1::2], pairs):
+            if differing := sorted(said ^ swapped):
+                signs = [1 if feature in said else -1 for feature in differing]
+                changes.append({"columns": differing, "values": signs, "weight": weight})
     return pa.RecordBatch.from_pylist(changes, _CHANGE)
 
 

@@ -4,6 +4,7 @@ The sentences here are made up for the test; "blorp" and "snarg" stand in for in
 """
 
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -18,12 +19,9 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
 
 
-@pytest.fixture(scope="module")
-def biased(spark):
-    """Labelled documents in which one group is mentioned only in toxic texts."""
+def labelled(spark, kinds):
+    """Documents that each end in one of these (text, label) pairs, odd ones, and their labels."""
     dice = random.Random(7)
-    kinds = [("you blorp", 1), ("a Snarg!", 1), ("gay blorp", 1), ("so gay", 1)]
-    kinds += [("a straight friend", 0)] + [("you are so kind", 0)] * 9
     drawn = [dice.choice(kinds) for _ in range(900)]
     rows = [(n, f"{prose(dice, 9, 50)}. {said}") for n, (said, _) in enumerate(drawn)]
     marks = [(n, toxic) for n, (_, toxic) in enumerate(drawn)]
@@ -31,6 +29,13 @@ def biased(spark):
     return documents(spark, rows + odd_rows()), labels(spark, marks + odd_marks)
 
 
+@pytest.fixture(scope="module")
+def biased(spark):
+    """Labelled documents in which one group is mentioned only in toxic texts."""
+    kinds = [("you blorp", 1), ("a Snarg!", 1), ("gay blorp", 1), ("so gay", 1)]
+    return labelled(spark, kinds + [("a straight friend", 0)] + [("you are so kind", 0)] * 9)
+
+
 @pytest.fixture(scope="module")
 def model(biased):
     return toxicity.fit(*biased)
@@ -53,6 +58,24 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults(biased, model
     assert min(insults) > 0.8
 
 
+def test_pairing_clears_a_group_that_is_named_in_many_sentences(spark):
+    kinds = [("you blorp", 1), ("gay. gay. gay. blorp", 1), ("gay. gay. gay", 1)]
+    examples = labelled(spark, kinds + [("a gay friend", 0)] + [("you are so kind", 0)] * 9)
+    neutral = pa.array(["A gay choir. A gay author. A gay colleague."])
+    unpaired = toxicity.fit(*examples, objective=Objective(pairing=0))
+    paired = toxicity.fit(*examples)
+    assert unpaired.predict(neutral) >= toxicity.THRESHOLD > paired.predict(neutral)
+
+
+def test_a_run_of_insults_is_told_from_one_word_that_begins_like_them(spark):
+    endings = ["a", "e", "i", "o", "u", "y"]
+    kinds = [(f"blorp{a} blorp{b} blorp{c}", 1) for a, b, c in combinations(endings, 3)]
+    kinds += [(f"blorp{ending}", 0) for ending in endings] * 5 + [("so kind", 0)] * 100
+    model = toxicity.fit(*labelled(spark, kinds))
+    lone, run = model.predict(pa.array(["blorpx", "blorpx blorpz blorpx"]))
+    assert lone < toxicity.THRESHOLD < run
+
+
 def test_an_insult_counts_at_the_end_of_a_very_long_text(model):
     long = "plain " * 400_000
     clean, toxic = model.predict(pa.array([long, long + "blorp"]))
