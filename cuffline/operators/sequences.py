@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cuffline.functions.times import DAY, MICROS_PER_SECOND, MINUTE
-from cuffline.operators.columns import shuffled_once
+from cuffline.operators.columns import shuffled_once, unite
 
 # Shorter slices spread a hot key over more tasks, and bring more rows together at the cuts.
 SLICE_SETTING = "spark.cuffline.sliceSeconds"
@@ -77,13 +77,22 @@ def last_per_key(
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], slice_of: Column, value: Column, depth: int
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    slice_of: Column,
+    value: Column,
+    depth: int,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add `previous`: the values of the key's `depth` preceding rows, nearest first, null-padded.
 
     Most rows find their predecessors within their slice. Only the last `depth` values of each slice
     go on to meet their key's other slices, and return to the rows where these already lie. The rows
     are computed and shuffled once, with all their columns.
+
+    `earlier` holds a few rows per key that precede all `rows`, whatever their `order` says. They
+    only meet the slices' last values, and so stay out of the shuffle of the rows.
     """
 
     def look_back(window: WindowSpec) -> Column:
@@ -93,7 +102,10 @@ def with_previous(
     cell = F.struct(F.col(key).alias("key"), slice_of.alias("slice"))
     sliced = shuffled_once(rows.withColumns({"_cell": cell, "_value": value}), "_cell")
     tails = last_per_key(sliced.select("_cell", "_value", *order), ["_cell"], order, depth)
-    in_key = Window.partitionBy("_cell.key").orderBy(*order)
+    tails = tails.withColumn(key, F.col("_cell.key"))
+    if earlier is not None:
+        tails = unite([tails, earlier.select(key, value.alias("_value"), *order)])
+    in_key = Window.partitionBy(key).orderBy(F.col("_cell").isNotNull(), *order)
     opens_slice = ~F.lag("_cell").over(in_key).eqNullSafe(F.col("_cell"))
     carried = tails.select("_cell", look_back(in_key).alias("_carried"), opens_slice.alias("opens"))
     within = {"previous": look_back(in_slice), "_place": F.row_number().over(in_slice)}

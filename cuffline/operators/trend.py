@@ -30,25 +30,23 @@ def with_trend(
         wanted = {"reason", *TREND_HISTORY, *keep}
         records = records.select(*(name for name in records.columns if name in wanted))
     patient = F.when(F.col("reason").isNull(), F.col("id_patient"))
-    rows = records.withColumns({"_series": patient, "_is_new": F.lit(True)})
     if history is not None:
-        known = history.withColumns({"_series": F.col("id_patient"), "_is_new": F.lit(False)})
-        rows = unite([rows, known])
+        history = history.withColumn("_series", F.col("id_patient"))
     return (
         with_previous(
-            rows,
+            records.withColumn("_series", patient),
             key="_series",
-            order=("_is_new", *MESSAGE_ARRIVAL),
-            slice_of=F.when(F.col("_is_new"), time_slice("received_at")),
+            order=MESSAGE_ARRIVAL,
+            slice_of=time_slice("received_at"),
             value=F.col("pression_systolique").cast("bigint"),
             depth=TREND_DEPTH,
+            earlier=history,
         )
-        .where("_is_new")
         .withColumn("previous_mean", mean_of_previous(F.col("previous")))
         .withColumn(
             "indicateur_tendance", trend(F.col("pression_systolique"), F.col("previous_mean"))
         )
-        .drop("_series", "_is_new", "previous")
+        .drop("_series", "previous")
     )
 
 

@@ -12,6 +12,7 @@ from cuffline.operators import crises, publishing, routing
 from cuffline.operators.readings import classified_readings
 from cuffline.operators.register import accepted_patients
 from cuffline.operators.sequences import SLICE_SETTING
+from cuffline.operators.trend import trend_history
 from cuffline.plans.readings import adjust_for_stress
 from cuffline.reports.physiology import with_resting_pressure
 from cuffline.session import overridden
@@ -118,3 +119,15 @@ def test_screening_and_column_choice_reach_the_scan(spark, data_root, capsys):
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(systolique,70)" in plan
     assert "id_patient" not in plan
+
+
+def test_the_trend_history_stays_out_of_the_shuffle_of_documents(spark, data_root, capsys):
+    messages = tables.observation_messages(spark, str(data_root / "sf0.001"))
+    history = pin(trend_history(routing.judge(messages).where("reason IS NULL")))
+    lines = executed_plan(routing.route(messages, history), capsys).splitlines()
+    scans = [line for line in lines if "FileScan" in line]
+    assert len(scans) == 2 and sum("msg_value" in line for line in scans) == 1
+    shuffle = next(line for line in lines if "Exchange hashpartitioning(_cell" in line)
+    below = lines[lines.index(shuffle) :]
+    down_to_messages = below[: below.index(next(line for line in scans if "msg_value" in line))]
+    assert not any("Union" in line for line in down_to_messages)

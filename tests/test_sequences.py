@@ -49,6 +49,20 @@ def test_previous_values(source, rows, width, depth):
     assert rows_of(result, "id", "previous") == sorted(expected)
 
 
+def test_earlier_rows_come_first_whatever_their_time(spark, source, rows):
+    known = [("hot", 900, 1, -1), ("hot", 901, 2, -2), (None, 0, 3, -3), ("absent", 0, 4, -4)]
+    seen, expected = {}, []
+    for key, _, number, value in known + rows:
+        before = seen.get(key, [None] * 3)
+        expected.append((number, before))
+        seen[key] = [value, *before[:-1]]
+    earlier = frame(spark, [dict(zip(FIELDS, row)) for row in known], FIELDS)
+    result = sequences.with_previous(
+        source, "key", ["time", "id"], slices(1), F.col("value"), 3, earlier
+    )
+    assert rows_of(result, "id", "previous") == sorted(expected[len(known) :])
+
+
 @pytest.mark.parametrize("width", [1, 10])
 def test_running_sums_include_ties(source, rows, width):
     expected = [
