@@ -34,7 +34,6 @@ from cuffline.storage import pin, scratch_folder
 FINGERPRINTS_PER_OWNER = 2_000_000
 SPARSITY = 1024
 
-_SENDERS_PER_MAILBOX = 16
 _OWNERS_MAILBOX = -1
 _MESSAGE = "sender long, base long, code binary"
 
@@ -95,8 +94,8 @@ def screen(
         .mapInArrow(partial(_send, width, per_owner), _MESSAGE)
         .groupBy("base")
         .applyInArrow(_answer, f"{_MESSAGE}, bitmap binary")
-        .withColumn("mailbox", F.expr(f"nvl(sender DIV {_SENDERS_PER_MAILBOX}, {_OWNERS_MAILBOX})"))
-        .repartition(F.expr("nvl2(sender, mailbox, base)"))
+        .withColumn("mailbox", F.coalesce("sender", F.lit(_OWNERS_MAILBOX)))
+        .repartition(F.coalesce("sender", "base"))
         .write.parquet(mailboxes.path, partitionBy="mailbox")
     )
     uri = mailboxes.uri
@@ -154,7 +153,7 @@ def _answer(messages: pa.Table) -> pa.Table:
 def _receive(mailboxes: str, sender: int) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of this sender that occur once in the whole table, and the others."""
     prints, repeated = [np.empty(0, np.int64)], [np.empty(0, bool)]
-    for reply in _mail(mailboxes, sender // _SENDERS_PER_MAILBOX, pc.field("sender") == sender):
+    for reply in _mail(mailboxes, sender):
         prints.append(golomb.decode(reply["code"]) + reply["base"])
         bitmap = np.frombuffer(reply["bitmap"], np.uint8)
         repeated.append(np.unpackbits(bitmap, count=len(prints[-1])) == 1)
@@ -171,7 +170,7 @@ def _look_up(mailboxes: str, width: int, prints: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _mail(mailboxes: str, number: int, wanted: pc.Expression) -> Iterator[dict]:
+def _mail(mailboxes: str, number: int, wanted: pc.Expression | None = None) -> Iterator[dict]:
     store, path = files.resolve(f"{mailboxes}/mailbox={number}")
     if number == _OWNERS_MAILBOX or store.get_file_info(path).type != fs.FileType.NotFound:
         for batch in dataset.dataset(path, filesystem=store).to_batches(filter=wanted):
