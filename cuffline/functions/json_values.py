@@ -22,15 +22,34 @@ JSON_OPTIONS = {
 # A type that every JSON object, and nothing else, can be cast to.
 ANY_OBJECT = "struct<_:variant>"
 
+# Deeper nesting would overflow a task's stack, and a number takes time by the square of its digits.
+MOST_LEVELS = 1500
+MOST_DIGITS = 100_000
+
+# As strict as the first parse, but with more room. The envelope and its wrapper add two levels.
+_SECOND_PARSE = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(MOST_LEVELS + 2),
+    "maxNumLen": str(MOST_DIGITS),
+    "maxStringLen": JSON_OPTIONS["maxStringLen"],
+}
+
 _DECIMAL_TEXT = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 _INTEGER_TEXT = r"\A[+-]?\d++\z"
 _VOID_LITERALS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
 
 def envelope_of(text: Column) -> Column:
-    """Parse text into an envelope, or null if it is malformed."""
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    """Parse text into an envelope, or null if it is malformed.
+
+    `try_parse_json` has fixed limits on depth, numbers and strings. What it refuses, and only that,
+    is parsed again by `from_json`, whose limits can be set.
+    """
+    sealed = (text, F.lit(","), F.xxhash64(text).cast("string"))
+    first = F.try_parse_json(F.concat(F.lit("["), *sealed, F.lit("]")))
+    wrapped = F.concat(F.lit("[["), *sealed, F.lit("]]"))
+    return F.coalesce(first, F.get(F.from_json(wrapped, "array<variant>", _SECOND_PARSE), 0))
 
 
 def is_sealed(envelope: Column, text: Column) -> Column:
@@ -41,13 +60,14 @@ def is_sealed(envelope: Column, text: Column) -> Column:
 def limit_in_reach(text: Column) -> Column:
     """For text that wasn't parsed: which of the parser's limits, if any, may be the cause.
 
-    Spark refuses even well-formed JSON beyond these limits.
+    Even well-formed JSON is refused beyond these limits. Those on size and names are Spark's own.
     """
     brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
+    long_number = rf"(?<![\d.])[\d.]{{{MOST_DIGITS - 10}}}"
     excess = (
-        F.when(F.octet_length(text) > 16_000_000, "a string of over 20 million characters")
-        .when(text.rlike(r"(?<![\d.])[\d.]{990}"), "a number of over 1000 digits")
-        .when(brackets > 999, "nesting of over 999 levels")
+        F.when(F.octet_length(text) > 16_000_000, "a parsed size of over 128 MiB")
+        .when(text.rlike(long_number), f"a number of over {MOST_DIGITS:,} digits")
+        .when(brackets > MOST_LEVELS, f"nesting of over {MOST_LEVELS} levels")
         .when(F.length(text) > 50_000, "a member name of over 50,000 characters")
     )
     return F.concat(F.lit("it is malformed or beyond a limit of the parser, such as "), excess)

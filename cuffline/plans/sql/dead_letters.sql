@@ -5,9 +5,10 @@ SELECT msg_partition, msg_offset, received_at AS ts_echec, reason,
   stage || ': ' || CASE reason
     WHEN 'json' THEN concat_ws(': it is malformed or beyond a limit of the parser, such as ',
       'the value could not be read as exactly one JSON value',
-      CASE WHEN strlen(msg_value) > 16000000 THEN 'a string of over 20 million characters'
-           WHEN regexp_matches(msg_value, '[0-9.]{990}') THEN 'a number of over 1000 digits'
-           WHEN len(regexp_extract_all(msg_value, '[\[{]')) > 999 THEN 'nesting of over 999 levels'
+      CASE WHEN strlen(msg_value) > 16000000 THEN 'a parsed size of over 128 MiB'
+           WHEN list_max([length(run) FOR run IN regexp_extract_all(msg_value, '[0-9.]+')]) >= 99990
+             THEN 'a number of over 100,000 digits'
+           WHEN len(regexp_extract_all(msg_value, '[\[{]')) > 1500 THEN 'nesting of over 1500 levels'
            WHEN length(msg_value) > 50000 THEN 'a member name of over 50,000 characters' END)
     WHEN 'not_object' THEN 'the value is not a JSON object'
     WHEN 'type' THEN 'the resource is not an Observation'

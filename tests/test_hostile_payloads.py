@@ -3,10 +3,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuffline import schemas
 from cuffline.backfill import backfill
+from cuffline.functions.json_values import MOST_DIGITS, MOST_LEVELS, limit_in_reach
 from cuffline.operators import routing
+from cuffline.operators.decoding import with_envelope
 from cuffline.operators.observations import inspect_messages
 from cuffline.reports.traffic import message_shapes
 from cuffline.storage import pin
@@ -15,6 +18,8 @@ from tests.builders import diastolic, extension, frame, message, observation, ro
 VALUES = [
     "[" * 980 + "]" * 980,
     '{"a":' * 980 + "1" + "}" * 980,
+    "[" * 1_490 + "]" * 1_490,
+    '{"a":' * 1_490 + "1" + "}" * 1_490,
     "[" * 5_000 + "]" * 5_000,
     "{" + ",".join(f'"é{n}":{n}' for n in range(300)) + ',"":null}',
     '[1, "a", 2.5, {"b": []}, null, 1e400, 99999999999999999999999999999999999999, 0.1]',
@@ -49,6 +54,16 @@ TEMPLATES = [
 PAYLOADS = [template.replace(f'"{HOLE}"', value) for template in TEMPLATES for value in VALUES]
 
 
+def with_member(member: str) -> str:
+    return f"{observation()[:-1]},{member}}}"
+
+
+def verdicts(spark, payloads: list[str]) -> list[str | None]:
+    rows = frame(spark, [message(*numbered) for numbered in enumerate(payloads)], schemas.MESSAGE)
+    found = dict(rows_of(inspect_messages(rows), "msg_offset", "reason"))
+    return [found[number] for number in range(len(payloads))]
+
+
 @pytest.fixture(scope="module")
 def messages(spark):
     return pin(
@@ -73,14 +88,45 @@ def test_the_shapes_of_all_payloads_can_be_told(messages):
 @pytest.mark.parametrize(
     ("member", "limit"),
     [
-        pytest.param('"a":' + "[" * 1100 + "]" * 1100, "999 levels", id="deep"),
-        pytest.param('"a":' + "9" * 1001, "1000 digits", id="number"),
+        pytest.param('"a":' + "[" * MOST_LEVELS + "]" * MOST_LEVELS, "1500 levels", id="deep"),
+        pytest.param('"a":' + "9" * (MOST_DIGITS + 1), "100,000 digits", id="number"),
         pytest.param(f'"{"n" * 60_000}":1', "50,000 characters", id="name"),
-        pytest.param(f'"a":"{"s" * 21_000_000}"', "20 million characters", id="string"),
         pytest.param('"a"', "exactly one JSON value", id="malformed"),
     ],
 )
 def test_a_letter_names_the_parser_limit_that_its_payload_exceeds(spark, member, limit):
-    messages = frame(spark, [message(0, f"{observation()[:-1]},{member}}}")], schemas.MESSAGE)
+    messages = frame(spark, [message(0, with_member(member))], schemas.MESSAGE)
     letter = routing.dead_letter_messages(routing.judge(messages)).first()
     assert json.loads(letter.msg_value)["raison"].endswith(limit)
+
+
+def test_a_very_large_unrelated_member_leaves_an_observation_valid(spark):
+    inner_levels = MOST_LEVELS - 1
+    values = ["[" * inner_levels + "]" * inner_levels, "9" * MOST_DIGITS, f'"{"s" * 21_000_000}"']
+    assert verdicts(spark, [with_member(f'"a":{value}') for value in values]) == [None] * 3
+
+
+def test_the_second_parse_is_as_strict_as_the_first(spark):
+    def variations(number: str) -> list[str]:
+        flaws = ("'x'", "NaN", "-Infinity", "01", "[1,]", '"\\x"', '"\t"', "1/**/", "{b:1}")
+        whole = with_member(f'"a":{number}')
+        return [
+            whole,
+            with_member(f'"a":{number},"resourceType":"Patient"'),
+            number,
+            *(with_member(f'"a":{number},"b":{flaw}') for flaw in flaws),
+            *(whole + tail for tail in ("x", ",1", "]", "]]", f"],[{whole}")),
+            whole[:-1],
+        ]
+
+    expected = [None, "type", "not_object", *["json"] * 15]
+    assert verdicts(spark, variations("9") + variations("9" * 1001)) == expected * 2
+
+
+def test_a_value_too_large_for_spark_is_refused_by_its_size(spark):
+    huge = spark.range(1, numPartitions=1).selectExpr(
+        """concat('"', repeat('s', int(id) + 135000000), '"') AS msg_value"""
+    )
+    kind, limit = with_envelope(huge).select("kind", limit_in_reach(F.col("msg_value"))).first()
+    assert kind == "json"
+    assert limit.endswith("128 MiB")
