@@ -23,7 +23,7 @@ JSON_OPTIONS = {
 ANY_OBJECT = "struct<_:variant>"
 
 # Deeper nesting would overflow a task's stack, and a number takes time by the square of its digits.
-MOST_LEVELS = 1500
+MOST_LEVELS = 999
 MOST_DIGITS = 100_000
 
 # As strict as the first parse, but with more room. The envelope and its wrapper add two levels.
@@ -43,7 +43,7 @@ _VOID_LITERALS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 def envelope_of(text: Column) -> Column:
     """Parse text into an envelope, or null if it is malformed.
 
-    `try_parse_json` has fixed limits on depth, numbers and strings. What it refuses, and only that,
+    `try_parse_json` has low, fixed limits on numbers and strings. What it refuses, and only that,
     is parsed again by `from_json`, whose limits can be set.
     """
     sealed = (text, F.lit(","), F.xxhash64(text).cast("string"))

@@ -88,7 +88,7 @@ def test_the_shapes_of_all_payloads_can_be_told(messages):
 @pytest.mark.parametrize(
     ("member", "limit"),
     [
-        pytest.param('"a":' + "[" * MOST_LEVELS + "]" * MOST_LEVELS, "1500 levels", id="deep"),
+        pytest.param('"a":' + "[" * MOST_LEVELS + "]" * MOST_LEVELS, "999 levels", id="deep"),
         pytest.param('"a":' + "9" * (MOST_DIGITS + 1), "100,000 digits", id="number"),
         pytest.param(f'"{"n" * 60_000}":1', "50,000 characters", id="name"),
         pytest.param('"a"', "exactly one JSON value", id="malformed"),
