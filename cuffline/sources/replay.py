@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuffline.operators.sequences import arrival_part
+from cuffline.operators.tasks import task_count
 from cuffline.sources.streams import folder_stream
 from cuffline.storage import Location
 
@@ -25,6 +26,16 @@ def delivery_by(cuts: Sequence[dt.datetime]) -> Column:
     return sum(((F.col("received_at") >= cut).cast("int") for cut in cuts), F.lit(1))
 
 
+def deliveries_in_steps(rows: DataFrame, cuts: Sequence[dt.datetime]) -> tuple[Column, list[range]]:
+    """Each row's delivery, and the deliveries of each step that `delivery_by` numbers.
+
+    A long step has several, so that the size of a micro-batch doesn't grow with the table.
+    """
+    parts = max(math.ceil(rows.count() / ROWS_PER_DELIVERY), 1)
+    steps = [range(step * parts, (step + 1) * parts) for step in range(1, len(cuts) + 2)]
+    return delivery_by(cuts) * parts + arrival_part(rows, parts), steps
+
+
 class Replay:
     """A copy of a table, cut into deliveries that enter the folder behind `stream` one by one.
 
@@ -38,7 +49,7 @@ class Replay:
         number = arrival_part(rows, delivery_count(rows)) if delivery is None else delivery
         spark = rows.sparkSession
         share = F.pmod(F.hash("received_at"), F.lit(4 * spark.sparkContext.defaultParallelism))
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_count(rows))
         dealt = rows.withColumn("delivery", number).repartition(tasks, "delivery", share)
         dealt.write.partitionBy("delivery").parquet(self._staged.path)
         self._inbox.make_folder()
@@ -50,6 +61,9 @@ class Replay:
             self.deliver(number)
             yield number
 
-    def deliver(self, number: int) -> None:
-        if (folder := self._staged / f"delivery={number}").exists():
+    def deliver(self, number: int) -> bool:
+        """Make one delivery, and tell whether it had any rows."""
+        folder = self._staged / f"delivery={number}"
+        if has_rows := folder.exists():
             folder.move_to(self._inbox / f"delivery-{number}")
+        return has_rows

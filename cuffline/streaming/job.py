@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cuffline.concurrency import run_together
 from cuffline.session import STREAM_SETTINGS, overridden, prepare
-from cuffline.sources.replay import Replay, delivery_by
+from cuffline.sources.replay import Replay, deliveries_in_steps
 from cuffline.storage import Location, releasing_pins, temporary_workspace
 
 
@@ -60,12 +60,14 @@ class StreamJob(ABC):
     def replay_in_steps(self, table: DataFrame, cuts: Sequence[dt.datetime]) -> Iterator[int]:
         """Replay the rows received before each cut, then the rest.
 
-        After each delivery, even an empty one, yield its number while the job is idle but open.
+        After each step, even an empty one, yield its number while the job is idle but open.
         """
-        with self._replaying(table, delivery_by(cuts)) as replay:
-            for number in range(1, len(cuts) + 2):
-                replay.deliver(number)
-                self.process(replay.stream)
+        delivery, steps = deliveries_in_steps(table, cuts)
+        with self._replaying(table, delivery) as replay:
+            for number, parts in enumerate(steps, 1):
+                for part in parts:
+                    if replay.deliver(part) or part == parts[-1]:
+                        self.process(replay.stream)
                 yield number
 
     def process(self, stream: DataFrame, every_seconds: float | None = None) -> None:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cuffline import schemas
 from cuffline.operators.tasks import TASK_SETTING
 from cuffline.plans import catalogue
-from tests.builders import profile, reading, rows_of, table
+from cuffline.sources import replay
+from tests.builders import at, profile, reading, rows_of, table
 
 PLANS = catalogue()
 PER_TASK = 60
@@ -81,3 +82,18 @@ def test_the_chain_stores_documents_compressed_and_without_shuffling_them(
         assert document_shuffles(rows, capsys) == 0
         assert codecs_in(path.partition("/_swap")[0]) == {"ZSTD"}
     assert largest_task(writes_to("observations-raw", saved)[0][1]) <= 2 * PER_TASK
+
+
+def test_a_long_step_comes_in_bounded_batches_with_the_same_snapshots(
+    spark, data_dir, row_count, saved, monkeypatch
+):
+    def snapshots() -> list[tuple]:
+        return rows_of(PLANS["crisis_store_expiry_stream"](spark, data_dir, cuts=[at(-1)]))
+
+    spark.conf.unset(TASK_SETTING)
+    expected = snapshots()
+    assert len(writes_to("observations-raw", saved)) == 1
+    saved.clear()
+    monkeypatch.setattr(replay, "ROWS_PER_DELIVERY", row_count // 2)
+    assert snapshots() == expected
+    assert len(writes_to("observations-raw", saved)) == 2
