@@ -15,6 +15,7 @@ from cuffline.operators import crisis_states, crisis_tracking, publishing
 from cuffline.operators.crises import RULE_COLUMNS
 from cuffline.operators.readings import unusable_reason
 from cuffline.operators.register import register
+from cuffline.operators.tasks import task_count
 from cuffline.schemas import READING
 from cuffline.sinks.layout import PublisherSinks
 from cuffline.sinks.states import StateStore
@@ -147,7 +148,9 @@ class Publisher(PublisherMeter):
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         admitted = rows.where("reason IS NULL")
-        built = publishing.with_observation(admitted, self._patients, self.ward.practitioners)
+        built = publishing.with_observation(
+            admitted, self._patients, self.ward.practitioners, task_count(admitted)
+        )
         messages = publishing.observation_messages(built)
         held_back = rows.withColumns(
             {

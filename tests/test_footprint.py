@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from cuffline import schemas
 from cuffline.operators.tasks import TASK_SETTING
 from cuffline.plans import catalogue
-from cuffline.sources import replay
+from cuffline.sinks.layout import PublisherSinks
+from cuffline.sources import replay, tables
+from cuffline.streaming.publisher import Publisher, Ward
 from tests.builders import at, profile, reading, rows_of, table
 
 PLANS = catalogue()
@@ -97,3 +99,15 @@ def test_a_long_step_comes_in_bounded_batches_with_the_same_snapshots(
     monkeypatch.setattr(replay, "ROWS_PER_DELIVERY", row_count // 2)
     assert snapshots() == expected
     assert len(writes_to("observations-raw", saved)) == 2
+
+
+def test_the_publisher_builds_a_bounded_number_of_documents_in_a_task(
+    spark, data_dir, row_count, saved, folder
+):
+    sinks = PublisherSinks.under(folder / "sinks")
+    publisher = Publisher(Ward.load(spark, data_dir, at(0)), sinks, folder / "progress")
+    publisher.open()
+    publisher.write_batch(tables.readings(spark, data_dir), 0)
+    [(_, rows)] = writes_to("observations-raw", saved)
+    assert largest_task(rows) <= 2 * PER_TASK
+    assert sinks.observations.read().count() == row_count
