@@ -68,7 +68,10 @@ def crisis_events(readings: DataFrame, *columns: str) -> DataFrame:
 
 
 def label_crises(
-    usable: DataFrame, carried: DataFrame | None = None, forget_after_seconds: float = math.inf
+    usable: DataFrame,
+    carried: DataFrame | None = None,
+    forget_after_seconds: float = math.inf,
+    tasks: int = 0,
 ) -> DataFrame:
     """Add each reading's `event` (NORMAL, COUNT, START, IN or END) and `flagged`.
 
@@ -78,9 +81,10 @@ def label_crises(
 
     Patients resume from their row in `carried` (see `CARRIED_STATE`), and start afresh after a
     silence of `forget_after_seconds`. No slice is longer than that, so it falls between slices.
+    `tasks`, from `task_count`, sizes the shuffle of the readings.
     """
     width = int(min(slice_micros(), forget_after_seconds * MICROS_PER_SECOND))
-    timeline = _timeline(usable, carried, width)
+    timeline = _timeline(usable, carried, width, tasks)
     decisive = _decisive_readings(timeline)
     outcomes = (
         _with_odd_counters(decisive, timeline, carried)
@@ -115,7 +119,7 @@ def label_crises(
     )
 
 
-def _timeline(usable: DataFrame, carried: DataFrame | None, width: int) -> DataFrame:
+def _timeline(usable: DataFrame, carried: DataFrame | None, width: int, tasks: int) -> DataFrame:
     """The readings by slice, mixed with markers. All passes share this shuffle.
 
     A marker, a row without a `reading_id`, stands at each deadline that might reach over from an
@@ -135,7 +139,7 @@ def _timeline(usable: DataFrame, carried: DataFrame | None, width: int) -> DataF
     if carried is not None:
         marker = (f"{landing} AS slice", "deadline AS at", "true AS high")
         parts.append(carried.where("deadline IS NOT NULL").selectExpr("id_patient", *marker))
-    return shuffled_once(unite(parts), *_SLICE)
+    return shuffled_once(unite(parts), *_SLICE, tasks=tasks)
 
 
 def _decisive_readings(timeline: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cuffline.functions.times import MICROS_PER_SECOND, utc_day
 from cuffline.operators import crisis_tracking
 from cuffline.operators.columns import unite
 from cuffline.operators.crises import label_crises
+from cuffline.operators.tasks import task_count
 from cuffline.sinks.changes import ChangeLog
 from cuffline.sinks.daily import DailyFolder
 from cuffline.storage import Location, pin
@@ -39,22 +40,27 @@ class CrisisFollower:
     def states_for(self, batch: DataFrame, batch_id: int, *initial: DataFrame) -> DataFrame:
         """The states of the batch's patients: as earlier batches left them, else `initial` ones."""
         known = unite([self.tracked.read(before=batch_id), *initial])
-        return pin(crisis_tracking.latest(known.join(batch, "id_patient", "left_semi")))
+        patients = batch.select("id_patient").distinct()
+        return pin(crisis_tracking.latest(known.join(patients, "id_patient", "left_semi")))
 
-    def label(self, screened: DataFrame, states: DataFrame, batch_id: int) -> DataFrame:
+    def label(
+        self, screened: DataFrame, states: DataFrame, batch_id: int, tasks: int = 0
+    ) -> DataFrame:
         """The distinct readings of a batch, labelled unless there is a `reason` to pass them over.
 
-        Readings that an earlier batch has labelled get the reason 'repeated'.
+        Readings that an earlier batch has labelled get the reason 'repeated'. `tasks` is the
+        batch's `task_count`.
         """
         marked = crisis_tracking.with_progress(screened, states, self._horizon(batch_id))
-        labelled = label_crises(marked.where(_IN_ORDER), states, self._forget_after)
+        labelled = label_crises(marked.where(_IN_ORDER), states, self._forget_after, tasks)
         rows = pin(unite([labelled, marked.where(f"NOT ({_IN_ORDER})")]))
         behind = rows.where(_BEHIND).select(*marked.columns)
         if not (days := behind.agg(F.collect_set(utc_day("received_at"))).first()[0]):
             return rows
         seen = self._seen.read_except(batch_id).where(F.col("day").isin(days))
         repeats = behind.join(seen, "reading_id", "left_semi").fillna({"reason": "repeated"})
-        late = label_crises(behind.join(seen, "reading_id", "left_anti"), None, self._forget_after)
+        unseen = behind.join(seen, "reading_id", "left_anti")
+        late = label_crises(unseen, None, self._forget_after, task_count(behind))
         settled = pin(unite([late, repeats]))
         log.info("batch %d: %d late readings", batch_id, settled.where(_BEHIND).count())
         return unite([rows.where(f"NOT ({_BEHIND})"), settled])

@@ -12,6 +12,7 @@ from cuffline.operators.crises import RULE_COLUMNS
 from cuffline.operators.observations import valid_records
 from cuffline.operators.readings import classify, is_usable, usable_readings
 from cuffline.operators.sequences import last_per_key, top_per_key
+from cuffline.operators.tasks import task_count
 from cuffline.schemas import MESSAGE_ARRIVAL, ORIGIN
 from cuffline.sinks.changes import ChangeLog
 from cuffline.sinks.daily import DailyFolder
@@ -59,7 +60,7 @@ class CrisisWatch(BatchwiseJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         states = self.crises.states_for(batch, batch_id)
         usable = usable_readings(batch, *RULE_COLUMNS).selectExpr("*", "string(NULL) AS reason")
-        rows = self.crises.label(usable, states, batch_id)
+        rows = self.crises.label(usable, states, batch_id, task_count(batch))
         events = rows.where("event IN ('START', 'END')").withColumns(
             {"crisis_started_at": F.timestamp_micros("started"), "day": utc_day("received_at")}
         )

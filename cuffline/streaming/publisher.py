@@ -72,7 +72,7 @@ class PublisherMeter(BatchwiseJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         states = self.crises.states_for(batch, batch_id, self._restored)
-        rows = self.crises.label(self._screen(batch), states, batch_id)
+        rows = self.crises.label(self._screen(batch), states, batch_id, task_count(batch))
         steps = (partial(self._remember, states), self._count, self._publish)
         run_together(self.spark, (partial(step, rows, batch_id) for step in steps))
 

@@ -13,6 +13,8 @@ from cuffline.operators.tasks import TASK_SETTING
 from cuffline.plans import catalogue
 from cuffline.sinks.layout import PublisherSinks
 from cuffline.sources import replay, tables
+from cuffline.storage import pin
+from cuffline.streaming import following
 from cuffline.streaming.publisher import Publisher, Ward
 from tests.builders import at, profile, reading, rows_of, table
 
@@ -111,3 +113,17 @@ def test_the_publisher_builds_a_bounded_number_of_documents_in_a_task(
     [(_, rows)] = writes_to("observations-raw", saved)
     assert largest_task(rows) <= 2 * PER_TASK
     assert sinks.observations.read().count() == row_count
+
+
+def test_the_publisher_labels_a_bounded_number_of_readings_in_a_task(
+    spark, data_dir, folder, monkeypatch
+):
+    pinned, readings = [], tables.readings(spark, data_dir)
+    monkeypatch.setattr(following, "pin", lambda rows: pinned.append(rows) or pin(rows))
+    sinks = PublisherSinks.under(folder / "sinks")
+    publisher = Publisher(Ward.load(spark, data_dir, at(0)), sinks, folder / "progress")
+    publisher.open()
+    publisher.write_batch(readings.union(readings.where("reading_id = 7")), 0)
+    [labelled] = [rows for rows in pinned if "event" in rows.columns]
+    assert largest_task(labelled) <= 3 * PER_TASK
+    assert rows_of(sinks.held_back.read(), "reading_id", "reason") == [(7, "repeated")]
