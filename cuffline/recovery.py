@@ -42,12 +42,15 @@ def recover(output: Location) -> ConsumerSinks:
 
 
 def _supply(sinks: ConsumerSinks, name: str, records: DataFrame, kind: str) -> None:
-    """Deliver to a destination those of the records that none of its stores holds."""
+    """Deliver to a destination those of the records that none of its stores holds.
+
+    A compressed store looks far smaller than it is, so Spark is kept from broadcasting it.
+    """
     index_stores = [sinks.index.versions, sinks.index_rejects]
     if days := records.agg(F.collect_set("day")).first()[0]:
         for store in index_stores if name == "index" else [getattr(sinks, name)]:
             present = store.read().where(F.col("day").isin(days))
-            records = records.join(present, list(schemas.ORIGIN), "left_anti")
+            records = records.join(present.hint("merge"), list(schemas.ORIGIN), "left_anti")
         sinks.deliver(name, records, _new_load(kind))
 
 

@@ -33,6 +33,7 @@ class DrilledSinks:
 
     A record is first tried when it arrives, and again after each of the policy's waits, all on the
     clock of the data. A held record is taken once the stream has moved past the end of its outage.
+    Each try of a batch replaces the load of the one before, so only the last of them stores it.
     """
 
     def __init__(self, sinks: ConsumerSinks, outages: DataFrame, policy: DeliveryPolicy) -> None:
@@ -56,6 +57,8 @@ class DrilledSinks:
         latest, failures = records.agg(F.max(arrival), F.count_if(missed)).first()
         if name == "validated":
             self._now = max(self._now, latest or 0)
+        if failures and isinstance(load, int) and self._attempts[name, load] < len(self._delays):
+            raise OSError(f"drill: {name} is down for {failures} records")
         refused = self._sinks.deliver(name, records.where(~missed), load)
         if failures:
             raise PartialDelivery(f"drill: {name} is down for {failures} records", missed)

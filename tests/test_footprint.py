@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from cuffline import schemas
 from cuffline.operators.tasks import TASK_SETTING
 from cuffline.plans import catalogue
+from cuffline.recovery import recover
 from cuffline.sinks.layout import PublisherSinks
 from cuffline.sources import replay, tables
 from cuffline.storage import pin
 from cuffline.streaming import following
+from cuffline.streaming.drill import rehearse
 from cuffline.streaming.publisher import Publisher, Ward
-from tests.builders import at, profile, reading, rows_of, table
+from tests.builders import at, frame, message, observation, profile, reading, rows_of, table
 
 PLANS = catalogue()
 PER_TASK = 60
@@ -127,3 +129,20 @@ def test_the_publisher_labels_a_bounded_number_of_readings_in_a_task(
     [labelled] = [rows for rows in pinned if "event" in rows.columns]
     assert largest_task(labelled) <= 3 * PER_TASK
     assert rows_of(sinks.held_back.read(), "reading_id", "reason") == [(7, "repeated")]
+
+
+@pytest.fixture
+def messages(spark) -> DataFrame:
+    sent = [("a", 110), ("b", 150), ("b", 160), ("c", 170)]
+    values = (observation((systolic, 70), id=name) for name, systolic in sent)
+    rows = [message(n, value, 10 * n) for n, value in enumerate(values)]
+    return frame(spark, rows, schemas.MESSAGE).coalesce(1)
+
+
+def test_a_batch_that_is_tried_three_times_is_stored_once(spark, messages, saved, folder):
+    outage = {"sink": "validated", "down_from": at(0), "down_until": at(5)}
+    arguments = frame(spark, [outage], schemas.OUTAGE), folder / "sinks", folder / "progress"
+    drilled = rehearse(messages.where("msg_offset = 0"), *arguments)
+    assert drilled.metrics.final_statistics()["retries"] == 2
+    assert len(writes_to("observations-validees", saved)) == 1
+    assert rows_of(recover(folder / "sinks").validated.read(), "msg_offset") == [(0,)]
