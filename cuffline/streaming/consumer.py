@@ -20,7 +20,7 @@ from cuffline.operators.trend import trend_history
 from cuffline.sinks.changes import ChangeLog
 from cuffline.sinks.layout import ConsumerSinks
 from cuffline.sinks.topics import Topic
-from cuffline.storage import Location, pin, releasing_pins
+from cuffline.storage import DOCUMENT_FILES, Location, pin, releasing_pins
 from cuffline.streaming.delivery import Courier, DeliveryPolicy, Receipt, try_once
 from cuffline.streaming.job import BatchwiseJob
 from cuffline.streaming.metrics import DEFAULT_GROUP, RunningMetrics, consumer_metrics
@@ -65,7 +65,7 @@ class Consumer(BatchwiseJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self._writing:
             self._flush(starting=True)
-            routed = pin(routing.route(batch, self.history.read(before=batch_id)))
+            routed = pin(routing.route(batch, self.history.read(before=batch_id)), **DOCUMENT_FILES)
             steps = [partial(self._deliver, name) for name in routing.DESTINATIONS]
             steps += [self._quarantine, self._count, self._remember]
             outcomes = run_together(self.spark, (partial(step, routed, batch_id) for step in steps))

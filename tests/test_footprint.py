@@ -1,5 +1,7 @@
 """What the jobs put on disk, and how much a task holds. All readings and messages are made up."""
 
+import gzip
+import json
 import re
 from pathlib import Path
 
@@ -12,10 +14,11 @@ from cuffline import schemas
 from cuffline.operators.tasks import TASK_SETTING
 from cuffline.plans import catalogue
 from cuffline.recovery import recover
-from cuffline.sinks.layout import PublisherSinks
+from cuffline.sinks.layout import ConsumerSinks, PublisherSinks
 from cuffline.sources import replay, tables
 from cuffline.storage import pin
 from cuffline.streaming import following
+from cuffline.streaming.consumer import Consumer
 from cuffline.streaming.drill import rehearse
 from cuffline.streaming.publisher import Publisher, Ward
 from tests.builders import at, frame, message, observation, profile, reading, rows_of, table
@@ -146,3 +149,15 @@ def test_a_batch_that_is_tried_three_times_is_stored_once(spark, messages, saved
     assert drilled.metrics.final_statistics()["retries"] == 2
     assert len(writes_to("observations-validees", saved)) == 1
     assert rows_of(recover(folder / "sinks").validated.read(), "msg_offset") == [(0,)]
+
+
+def test_the_consumer_compresses_its_routed_batch_and_its_archive(messages, saved, folder):
+    sinks = ConsumerSinks.under(folder / "sinks")
+    Consumer(sinks, folder / "progress").write_batch(messages, 0)
+    [(_, rows)] = writes_to("observations-validees", saved)
+    assert codecs_in(Path(rows.inputFiles()[0].removeprefix("file://")).parent) == {"ZSTD"}
+    [file] = Path(sinks.archive.location.path).rglob("part-*")
+    line = gzip.decompress(file.read_bytes())
+    assert list(json.loads(line)) == [*schemas.LIGHT_RECORD, *schemas.ORIGIN]
+    file.with_name("part-plain.json").write_bytes(line)
+    assert rows_of(sinks.archive.read(), "id") == [("a",), ("a",)]
