@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cuffline.operators.routing import latest_documents
 from cuffline.schemas import INDEX_DOCUMENT, ORIGIN
 from cuffline.sinks.daily import WHOLE_DAY, DailyFolder
-from cuffline.storage import Location
+from cuffline.storage import Location, spooled
 
 
 class Index(Protocol):
@@ -63,7 +63,15 @@ class DailyIndex:
     def replace_days(
         self, documents: DataFrame, days: Sequence[dt.date], regroup: bool = True
     ) -> None:
-        self.versions.replace_days(latest_documents(documents), days, regroup)
+        """Store the last version of each id. Only ids with several have their documents compared.
+
+        Those are found by a hash of the key. Two keys that share one are merely compared in vain.
+        """
+        keyed = documents.withColumn("_key", F.xxhash64("id", "day"))
+        with spooled(keyed.groupBy("_key").count().where("count > 1").select("_key")) as resent:
+            single = keyed.join(resent, "_key", "left_anti")
+            winners = latest_documents(keyed.join(resent, "_key", "left_semi"))
+            self.versions.replace_days(single.unionByName(winners), days, regroup)
 
     def compact(self, days: Sequence[dt.date]) -> None:
         """Rewrite finished days as one load without outdated versions. No reader sees a change."""

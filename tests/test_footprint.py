@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cuffline import schemas
+from cuffline.backfill import backfill
+from cuffline.operators import routing
 from cuffline.operators.tasks import TASK_SETTING
 from cuffline.plans import catalogue
 from cuffline.recovery import recover
+from cuffline.sinks import index
 from cuffline.sinks.layout import ConsumerSinks, PublisherSinks
 from cuffline.sources import replay, tables
 from cuffline.storage import pin
@@ -161,3 +164,16 @@ def test_the_consumer_compresses_its_routed_batch_and_its_archive(messages, save
     assert list(json.loads(line)) == [*schemas.LIGHT_RECORD, *schemas.ORIGIN]
     file.with_name("part-plain.json").write_bytes(line)
     assert rows_of(sinks.archive.read(), "id") == [("a",), ("a",)]
+
+
+def test_a_backfill_compares_only_the_documents_that_were_resent(messages, folder, monkeypatch):
+    compared = []
+
+    def latest(documents: DataFrame) -> DataFrame:
+        compared.extend(rows_of(documents, "msg_offset"))
+        return routing.latest_documents(documents)
+
+    monkeypatch.setattr(index, "latest_documents", latest)
+    sinks = backfill(messages, folder)
+    assert compared == [(1,), (2,)]
+    assert rows_of(sinks.index.versions.read(), "id", "msg_offset") == [("b", 2), ("c", 3)]
