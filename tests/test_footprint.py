@@ -16,6 +16,7 @@ from cuffline.operators import routing
 from cuffline.operators.tasks import TASK_SETTING
 from cuffline.plans import catalogue
 from cuffline.recovery import recover
+from cuffline.reports import deliveries
 from cuffline.sinks import index
 from cuffline.sinks.layout import ConsumerSinks, PublisherSinks
 from cuffline.sources import replay, tables
@@ -177,3 +178,9 @@ def test_a_backfill_compares_only_the_documents_that_were_resent(messages, folde
     sinks = backfill(messages, folder)
     assert compared == [(1,), (2,)]
     assert rows_of(sinks.index.versions.read(), "id", "msg_offset") == [("b", 2), ("c", 3)]
+
+
+def test_an_audit_keeps_its_listing_of_the_sinks_compressed(messages, folder):
+    audit = deliveries.reconcile(messages, backfill(messages, folder))
+    assert rows_of(audit, "consumed", "overwritten", "lost", "balanced") == [(4, 1, 0, True)]
+    assert codecs_in(Path(audit.inputFiles()[0].removeprefix("file://")).parent) == {"ZSTD"}
