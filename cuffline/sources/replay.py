@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cuffline.operators.sequences import arrival_part
 from cuffline.operators.tasks import task_count
 from cuffline.sources.streams import folder_stream
-from cuffline.storage import Location
+from cuffline.storage import PARQUET_CODEC, Location
 
 FEWEST_DELIVERIES = 3
 ROWS_PER_DELIVERY = 10_000_000
@@ -51,7 +51,7 @@ class Replay:
         share = F.pmod(F.hash("received_at"), F.lit(4 * spark.sparkContext.defaultParallelism))
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_count(rows))
         dealt = rows.withColumn("delivery", number).repartition(tasks, "delivery", share)
-        dealt.write.partitionBy("delivery").parquet(self._staged.path)
+        dealt.write.partitionBy("delivery").parquet(self._staged.path, compression=PARQUET_CODEC)
         self._inbox.make_folder()
         self.stream = folder_stream(spark, self._inbox.path, dict(rows.dtypes))
 

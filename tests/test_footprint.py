@@ -184,3 +184,8 @@ def test_an_audit_keeps_its_listing_of_the_sinks_compressed(messages, folder):
     audit = deliveries.reconcile(messages, backfill(messages, folder))
     assert rows_of(audit, "consumed", "overwritten", "lost", "balanced") == [(4, 1, 0, True)]
     assert codecs_in(Path(audit.inputFiles()[0].removeprefix("file://")).parent) == {"ZSTD"}
+
+
+def test_a_replay_keeps_its_copy_of_the_table_compressed(messages, folder):
+    replay.Replay(messages, folder)
+    assert codecs_in(folder.path) == {"ZSTD"}
