@@ -26,6 +26,7 @@ from cuffline.operators import crisis_rule
 from cuffline.operators.columns import Stages, derive, shuffled_once, unite
 from cuffline.operators.readings import usable_readings
 from cuffline.operators.sequences import slice_micros
+from cuffline.operators.tasks import task_count
 
 DEFAULT_CRISIS_SECONDS = 45.0
 
@@ -64,7 +65,8 @@ def whole_micros(seconds: Column) -> Column:
 
 def crisis_events(readings: DataFrame, *columns: str) -> DataFrame:
     """Every usable reading once, with the given columns and those of `label_crises`."""
-    return label_crises(usable_readings(readings, *RULE_COLUMNS, *columns))
+    usable = usable_readings(readings, *RULE_COLUMNS, *columns)
+    return label_crises(usable, tasks=task_count(readings))
 
 
 def label_crises(

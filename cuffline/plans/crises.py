@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuffline.operators import crises
 from cuffline.operators.readings import classify, usable_readings
+from cuffline.operators.tasks import task_count
 from cuffline.reports import crises as studies
 from cuffline.sources import tables
 from cuffline.storage import new_workspace
@@ -35,7 +36,8 @@ def concurrent_crises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much warning the threshold alerts gave in the two minutes before each crisis."""
-    return studies.alert_lead_time(classify(_labelled(spark, data_dir, "niveau_stress")))
+    classified = classify(_labelled(spark, data_dir, "niveau_stress"))
+    return studies.alert_lead_time(classified, tasks=task_count(tables.readings(spark, data_dir)))
 
 
 def crisis_stream_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:

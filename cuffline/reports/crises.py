@@ -8,6 +8,7 @@ from cuffline.functions.times import DAY, MICROS_PER_SECOND, period_number
 from cuffline.operators.crises import planned_seconds
 from cuffline.operators.crisis_rule import READINGS_TO_START
 from cuffline.operators.sequences import time_slice, with_running_sums
+from cuffline.operators.tasks import dealt
 from cuffline.schemas import READING_ARRIVAL
 from cuffline.storage import pin
 
@@ -110,12 +111,15 @@ def concurrency(labelled: DataFrame) -> DataFrame:
     )
 
 
-def alert_lead_time(classified: DataFrame, seconds: int = LEAD_UP_SECONDS) -> DataFrame:
+def alert_lead_time(
+    classified: DataFrame, seconds: int = LEAD_UP_SECONDS, tasks: int = 0
+) -> DataFrame:
     """The readings and urgent alerts in the `seconds` before each crisis started.
 
     With time cut into buckets of that length, a lead-up is the head of the start's own bucket plus
     the tail of the one before. A probe placed in that earlier bucket marks where the tail begins,
-    so two running aggregates give both parts and no reading is paired with a crisis.
+    so two running aggregates give both parts and no reading is paired with a crisis. `tasks`, from
+    `task_count`, sizes the shuffle into buckets.
     """
     span = seconds * MICROS_PER_SECOND
     timeline = classified.selectExpr(
@@ -142,8 +146,9 @@ def alert_lead_time(classified: DataFrame, seconds: int = LEAD_UP_SECONDS) -> Da
         name: F.when(F.col("probe"), measure.over(tail)).otherwise(measure.over(head))
         for name, measure in measures.items()
     }
+    bucketed = timeline.withColumn("bucket", F.expr(f"at - pmod(at, {span}L)"))
     return (
-        timeline.withColumn("bucket", F.expr(f"at - pmod(at, {span}L)"))
+        dealt(bucketed, tasks, "id_patient", "bucket")
         .withColumns(parts)
         .where("start_reading_id IS NOT NULL")
         .groupBy("start_reading_id", "id_patient")

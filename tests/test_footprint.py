@@ -189,3 +189,14 @@ def test_an_audit_keeps_its_listing_of_the_sinks_compressed(messages, folder):
 def test_a_replay_keeps_its_copy_of_the_table_compressed(messages, folder):
     replay.Replay(messages, folder)
     assert codecs_in(folder.path) == {"ZSTD"}
+
+
+def test_the_sorts_behind_lead_times_get_more_tasks_for_more_readings(
+    spark, data_dir, row_count, capsys
+):
+    leads = PLANS["alert_lead_time"](spark, data_dir)
+    leads.explain()
+    shuffles = re.findall(r"(slice|bucket)#\d+L, (\d+)\), REPARTITION", capsys.readouterr().out)
+    assert set(shuffles) == {(key, str(row_count // PER_TASK)) for key in ("slice", "bucket")}
+    expected = [(2, 2, 2.0)] * (row_count // 4)
+    assert rows_of(leads, "readings_before", "warnings", "lead_seconds") == expected
