@@ -12,10 +12,10 @@ TASK_SETTING = "spark.cuffline.rowsPerTask"
 ROWS_PER_TASK = 160_000
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks these rows call for. They are counted, so they should be cheap to read."""
+def task_count(rows: DataFrame, size: int | None = None) -> int:
+    """How many tasks these rows call for. Unless their `size` is given, they are read for it."""
     per_task = int(rows.sparkSession.conf.get(TASK_SETTING, str(ROWS_PER_TASK)))
-    return math.ceil(rows.count() / per_task)
+    return math.ceil((rows.count() if size is None else size) / per_task)
 
 
 def dealt(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuffline.concurrency import run_together
@@ -71,9 +71,18 @@ class PublisherMeter(BatchwiseJob):
         log.info("%d patients are restored in crisis", in_crisis.count())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        states = self.crises.states_for(batch, batch_id, self._restored)
-        rows = self.crises.label(self._screen(batch), states, batch_id, task_count(batch))
-        steps = (partial(self._remember, states), self._count, self._publish)
+        senders = pin(_senders(batch))
+        size, identified, last_at = senders.selectExpr(
+            "nvl(sum(readings), 0)", "nvl(sum(identified), 0)", "unix_micros(max(last_at))"
+        ).first()
+        tasks = task_count(batch, size)
+        states = self.crises.states_for(senders, batch_id, self._restored)
+        rows = self.crises.label(self._screen(batch), states, batch_id, tasks)
+        now = F.timestamp_micros(F.lit(last_at).cast("bigint"))
+        if identified < size:
+            # The rule drops readings without an id, and those don't move the clock.
+            now = rows.agg(F.max("received_at")).scalar()
+        steps = (partial(self._remember, states, now), self._count, partial(self._publish, tasks))
         run_together(self.spark, (partial(step, rows, batch_id) for step in steps))
 
     def close(self) -> None:
@@ -94,13 +103,13 @@ class PublisherMeter(BatchwiseJob):
             .drop("registered")
         )
 
-    def _remember(self, states: DataFrame, rows: DataFrame, batch_id: int) -> None:
+    def _remember(self, states: DataFrame, now: Column, rows: DataFrame, batch_id: int) -> None:
         self.crises.remember(rows, states, batch_id)
 
     def _count(self, rows: DataFrame, batch_id: int) -> None:
         self.metrics.update(rows.where("reason IS NULL"), batch_id)
 
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+    def _publish(self, tasks: int, rows: DataFrame, batch_id: int) -> None:
         """The meter only counts what would be sent."""
 
 
@@ -141,16 +150,15 @@ class Publisher(PublisherMeter):
         self.store.put(crisis_states.as_entries(crisis_tracking.all_saves(states, now)), now)
         super().close()
 
-    def _remember(self, states: DataFrame, rows: DataFrame, batch_id: int) -> None:
+    def _remember(self, states: DataFrame, now: Column, rows: DataFrame, batch_id: int) -> None:
         changed = self.crises.remember(rows, states, batch_id)
         saves = crisis_states.as_entries(crisis_tracking.last_saves(changed))
-        self.store.put(saves, rows.agg(F.max("received_at")).scalar(), batch_id)
+        self.store.put(saves, now, batch_id)
 
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+    def _publish(self, tasks: int, rows: DataFrame, batch_id: int) -> None:
         admitted = rows.where("reason IS NULL")
-        built = publishing.with_observation(
-            admitted, self._patients, self.ward.practitioners, task_count(admitted)
-        )
+        staff = self.ward.practitioners
+        built = publishing.with_observation(admitted, self._patients, staff, tasks)
         messages = publishing.observation_messages(built)
         held_back = rows.withColumns(
             {
@@ -165,3 +173,12 @@ class Publisher(PublisherMeter):
             partial(self.sinks.held_back.write, held_back.where("held_rows > 0"), batch_id),
         ]
         run_together(self.spark, writes)
+
+
+def _senders(batch: DataFrame) -> DataFrame:
+    """A row per patient, so that one pass tells a batch's patients, size and latest arrival."""
+    return batch.groupBy("id_patient").agg(
+        F.count("*").alias("readings"),
+        F.count("reading_id").alias("identified"),
+        F.max("received_at").alias("last_at"),
+    )
