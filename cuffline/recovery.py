@@ -1,6 +1,8 @@
 """Repair a consumer's folder sinks after an outage, from what they themselves hold."""
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,27 +29,35 @@ def recover(output: Location) -> ConsumerSinks:
     sinks.index.declare()
     with releasing_pins():
         held = pin(sinks.held.read())
-        if not held.isEmpty():
-            _supply(sinks, "index", held, FLUSH)
+        waiting, held_days = held.agg(F.count("*"), F.collect_set("day")).first()
+        if waiting:
+            _supply(sinks, "index", held, held_days, FLUSH)
             sinks.held.release(held)
 
         letters = sinks.open_letters(schemas.UNDELIVERED).where("reason = 'delivery'")
         records = pin(routing.from_undelivered(letters))
-        names = routing.DESTINATIONS
-        lacking = {name: records.where(F.array_contains("missed", name)) for name in names}
-        writes = [partial(_supply, sinks, name, lacking[name], REDELIVERY) for name in names]
+        missed = {name: F.array_contains("missed", name) for name in routing.DESTINATIONS}
+        days = records.agg(
+            *(F.collect_set(F.when(missed[name], F.col("day"))).alias(name) for name in missed)
+        ).first()
+        writes = [
+            partial(_supply, sinks, name, records.where(missed[name]), days[name], REDELIVERY)
+            for name in missed
+        ]
         run_together(output.spark, writes)
         sinks.settled.write(records, _new_load(REDELIVERY))
     return sinks
 
 
-def _supply(sinks: ConsumerSinks, name: str, records: DataFrame, kind: str) -> None:
-    """Deliver to a destination those of the records that none of its stores holds.
+def _supply(
+    sinks: ConsumerSinks, name: str, records: DataFrame, days: Sequence[dt.date], kind: str
+) -> None:
+    """Deliver to a destination those of the records that none of its stores holds on their `days`.
 
     A compressed store looks far smaller than it is, so Spark is kept from broadcasting it.
     """
     index_stores = [sinks.index.versions, sinks.index_rejects]
-    if days := records.agg(F.collect_set("day")).first()[0]:
+    if days:
         for store in index_stores if name == "index" else [getattr(sinks, name)]:
             present = store.read().where(F.col("day").isin(days))
             records = records.join(present.hint("merge"), list(schemas.ORIGIN), "left_anti")

@@ -1,7 +1,6 @@
 """Outage drills: run a consumer through a table of recorded outages, to rehearse how it copes."""
 
 from collections import Counter, defaultdict
-from functools import reduce
 from itertools import accumulate
 from operator import and_
 
@@ -34,6 +33,7 @@ class DrilledSinks:
     A record is first tried when it arrives, and again after each of the policy's waits, all on the
     clock of the data. A held record is taken once the stream has moved past the end of its outage.
     Each try of a batch replaces the load of the one before, so only the last of them stores it.
+    The first try counts the failures of all, so the next ones need not read the batch to fail.
     """
 
     def __init__(self, sinks: ConsumerSinks, outages: DataFrame, policy: DeliveryPolicy) -> None:
@@ -41,6 +41,7 @@ class DrilledSinks:
         self._down = _merged(outages)
         self._delays = [round(s * MICROS_PER_SECOND) for s in accumulate(policy.waits(), initial=0)]
         self._attempts: Counter[tuple[str, int]] = Counter()
+        self._foreseen: dict[tuple[str, int], list[int]] = {}
         self._now = 0
 
     def __getattr__(self, name: str):
@@ -49,15 +50,19 @@ class DrilledSinks:
     def deliver(self, name: str, records: DataFrame, load: int | str) -> int:
         arrival = F.unix_micros("horodatageIngestion")
         if isinstance(load, int):
+            tries = (arrival + delay for delay in self._delays)
+            misses = list(accumulate((self._is_down(name, at, at) for at in tries), and_))
+            turn = min(self._attempts[name, load], len(misses) - 1)
             self._attempts[name, load] += 1
-            tries = (arrival + delay for delay in self._delays[: self._attempts[name, load]])
-            missed = reduce(and_, (self._is_down(name, moment, moment) for moment in tries))
         else:
-            missed = self._is_down(name, arrival, F.lit(self._now))
-        latest, failures = records.agg(F.max(arrival), F.count_if(missed)).first()
-        if name == "validated":
-            self._now = max(self._now, latest or 0)
-        if failures and isinstance(load, int) and self._attempts[name, load] < len(self._delays):
+            misses, turn = [self._is_down(name, arrival, F.lit(self._now))], 0
+        if not (counts := self._foreseen.pop((name, load), None)):
+            latest, *counts = records.agg(F.max(arrival), *map(F.count_if, misses)).first()
+            if name == "validated":
+                self._now = max(self._now, latest or 0)
+        missed, failures = misses[turn], counts[turn]
+        if failures and turn < len(misses) - 1:
+            self._foreseen[name, load] = counts
             raise OSError(f"drill: {name} is down for {failures} records")
         refused = self._sinks.deliver(name, records.where(~missed), load)
         if failures:
