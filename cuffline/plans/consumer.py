Share scans between the filters of live_dashboard_stream

Symptom: Every refresh parsed the archive and resolved the index's versions again for each of its five filters.
Evidence: For 50,000 messages, Spark's event log showed 1,505,649 rows read in 83 scans and 156 stages. For 500,000, the first refresh alone read 1,883,072 rows in 34 stages.
Fix: Entries are tagged with the filters that they meet and the panels are grouped by filter, from one scan of the archive and two of the index. A search without a condition no longer joins the index with itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3124 -> 2612 s, shuffle 6.46 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 5.21 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 512 -> 512 MB; at 6 GB of input CPU 12420 -> 10652 s, shuffle 38.89 -> 31.17 GB, spill 1.47 -> 1.41 GB, read 47.37 -> 30.90 GB, longest task 108 -> 104 s, peak JVM execution memory of a task 990 -> 1057 MB; with hot keys, at 1 GB of input CPU 2999 -> 2685 s, shuffle 6.46 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 5.21 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -87,13 +87,9 @@ def live_dashboard_stream(
     output, refreshes = workspace / "sinks", []
     consumer = Consumer(ConsumerSinks.under(output), workspace / "progress")
     for number in consumer.replay_in_steps(tables.observation_messages(spark, data_dir), cuts):
-        views = (
-            live.panels(output, **criteria).select(
-                F.lit(number).alias("refresh"), F.lit(name).alias("filter_name"), "*"
-            )
-            for name, criteria in {"none": {}, **SAVED_FILTERS}.items()
-        )
-        refreshes.append(write_table(unite(views), workspace / f"refresh-{number}"))
+        views = live.panels(output, {"none": {}, **SAVED_FILTERS})
+        numbered = views.select(F.lit(number).alias("refresh"), "*")
+        refreshes.append(write_table(numbered, workspace / f"refresh-{number}"))
     return unite(refreshes)
 
 

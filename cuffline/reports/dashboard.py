@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cuffline.functions import clinical
 from cuffline.functions.text import has_word, non_empty
 from cuffline.functions.times import HOUR, period_number, period_start
+from cuffline.operators.sequences import top_per_key
 from cuffline.operators.trend import mean_of_previous
 from cuffline.schemas import ORIGIN, RECORD_ARRIVAL
 from cuffline.storage import pin
@@ -29,8 +30,8 @@ _CATEGORY_COLUMNS = {
 }
 
 
-def latest_alerts(documents: DataFrame, count: int = 100) -> DataFrame:
-    """The newest alerting documents, numbered from 1."""
+def latest_alerts(documents: DataFrame, count: int = 100, per: str | None = None) -> DataFrame:
+    """The newest alerting documents, numbered from 1, overall or `per` value of a column."""
     newest_first = [F.desc(name) for name in RECORD_ARRIVAL]
     shown = (
         "id",
@@ -43,9 +44,11 @@ def latest_alerts(documents: DataFrame, count: int = 100) -> DataFrame:
         "categorie_pression_arterielle",
         "niveau_alerte",
     )
+    alerting = documents.where(clinical.raises_alert(F.col("niveau_alerte")))
+    if per is not None:
+        return top_per_key(alerting, [per], newest_first, count).select(per, "position", *shown)
     return (
-        documents.where(clinical.raises_alert(F.col("niveau_alerte")))
-        .select(*shown, *ORIGIN)
+        alerting.select(*shown, *ORIGIN)
         .orderBy(*newest_first)
         .limit(count)
         .select(F.row_number().over(Window.orderBy(*newest_first)).alias("position"), *shown)

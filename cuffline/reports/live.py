@@ -1,5 +1,9 @@
 """The dashboard, served from what a consumer has stored so far."""
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,21 +15,30 @@ from cuffline.sinks.layout import ConsumerSinks
 from cuffline.storage import Location
 
 
-def panels(output: Location, **criteria) -> DataFrame:
+def panels(output: Location, filters: Mapping[str, Mapping] | None = None, **criteria) -> DataFrame:
     """The 'alerts' and 'hours' panels over the index and the archive under a consumer's `output`.
 
     `criteria` are those of `dashboard.document_filter`, and reach the scans of both stores. Each
     panel's rows are numbered from the newest.
+
+    `filters` are named sets of criteria that add to or replace those. Each gets its own panels,
+    under its `filter_name`, and all of them share the same scans.
     """
-    sinks, condition = ConsumerSinks.under(output), dashboard.document_filter(**criteria)
+    views = {name: {**criteria, **own} for name, own in (filters or {"": {}}).items()}
+    conditions = {name: dashboard.document_filter(**view) for name, view in views.items()}
+    shows_all = any(all(value is None for value in view.values()) for view in views.values())
+    sinks = ConsumerSinks.under(output)
     practitioner = reference_id(F.col("executant.reference"))
-    lines = sinks.archive.read().withColumn("id_praticien", practitioner).where(condition)
-    documents = sinks.index.search(condition)
-    return unite([_alerts(documents), _hours(unite([lines, documents]))])
+    archived = sinks.archive.read().withColumn("id_praticien", practitioner)
+    found = sinks.index.search(None if shows_all else reduce(or_, conditions.values()))
+    lines, documents = (dashboard.apply_filters(rows, conditions) for rows in (archived, found))
+    shown = unite([_alerts(documents), _hours(unite([lines, documents]))])
+    return shown if filters else shown.drop("filter_name")
 
 
 def _alerts(documents: DataFrame) -> DataFrame:
-    return dashboard.latest_alerts(documents).selectExpr(
+    return dashboard.latest_alerts(documents, per="filter_name").selectExpr(
+        "filter_name",
         "'alerts' AS panel",
         "position",
         "horodatageIngestion AS ts",
@@ -39,11 +52,11 @@ def _alerts(documents: DataFrame) -> DataFrame:
 
 
 def _hours(entries: DataFrame) -> DataFrame:
-    """Volume and mean pressures for each hour that has entries."""
+    """Volume and mean pressures for each filter and hour that has entries."""
     hour = period_start(period_number("horodatageIngestion", HOUR), HOUR)
-    newest_first = F.row_number().over(Window.orderBy(F.desc("ts")))
+    newest_first = F.row_number().over(Window.partitionBy("filter_name").orderBy(F.desc("ts")))
     return (
-        entries.groupBy(hour.alias("ts"))
+        entries.groupBy("filter_name", hour.alias("ts"))
         .agg(
             F.avg("pression_systolique").alias("systolic"),
             F.avg("pression_diastolique").alias("diastolic"),

@@ -51,14 +51,17 @@ class DailyIndex:
     def read_loads(self) -> DataFrame:
         return latest_documents(self.versions.read_loads())
 
-    def search(self, condition: Column) -> DataFrame:
+    def search(self, condition: Column | None = None) -> DataFrame:
         """The documents that meet a condition, which reaches the scan.
 
         A matching version may have been replaced by one that doesn't match, so of all other
-        versions the keys alone are read.
+        versions the keys alone are read. Without a condition there are no others.
         """
+        keys = ["id", "day", *ORIGIN]
+        if condition is None:
+            return self.read().dropna(subset=keys)
         matching = latest_documents(self.versions.read().where(condition))
-        return matching.join(self.read(), ["id", "day", *ORIGIN], "left_semi")
+        return matching.join(self.read(), keys, "left_semi")
 
     def replace_days(
         self, documents: DataFrame, days: Sequence[dt.date], regroup: bool = True
